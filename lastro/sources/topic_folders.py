@@ -24,9 +24,10 @@ def write_topic_folders(records: DataFrame, parent: str) -> str:
     return folder
 
 
-def _read_lines(spark: SparkSession, folder: str, *topics: str) -> DataFrame:
-    paths = [path for topic in topics if files.exists(spark, path := f"{folder}/topic={topic}")]
-    return spark.read.schema("payload string, topic string").option("basePath", folder).text(paths)
+def _read_folder(spark: SparkSession, folder: str, kind: EventType) -> DataFrame:
+    path = f"{folder}/topic={kind.topic}"
+    lines = spark.read.schema("payload string").text([path] if files.exists(spark, path) else [])
+    return decode(lines.withColumn("topic", F.lit(kind.topic)), folder_fields(kind))
 
 
 def read_topic_folders(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -34,12 +35,8 @@ def read_topic_folders(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
 
     Each folder is read with its own schema, so a misrouted line loses its type's own fields.
     """
-    events, *others = [decode(_read_lines(spark, folder, kind.topic), folder_fields(kind)) for kind in EVENT_TYPES]
+    lines, *others = [_read_folder(spark, folder, kind) for kind in EVENT_TYPES]
     for other in others:
-        events = events.unionByName(other, allowMissingColumns=True)
-    quarantined = (
-        decode(_read_lines(spark, folder, *TOPICS), event_fields())
-        .select("topic", F.col("payload").alias("line"), rejection_reason().alias("reason"))
-        .where(F.col("reason") != "empty")
-    )
-    return events.where(is_filled(RECEIVABLE)).drop("payload", "is_object"), quarantined
+        lines = lines.unionByName(other, allowMissingColumns=True)
+    rejected = lines.where(~is_filled(RECEIVABLE)).select("topic", "payload", rejection_reason().alias("reason"))
+    return lines.where(is_filled(RECEIVABLE)).drop("payload", "is_object"), rejected.where(F.col("reason") != "empty")
