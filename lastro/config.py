@@ -38,6 +38,7 @@ class JobConfig:
         topics: the topics to read. For Parquet, an empty list means all that are there.
         trigger_seconds: time between batches; null takes what is waiting and stops.
         window_minutes: size of the windows in which a receivable's events are counted.
+        lateness: how long the window jobs keep a window open, such as ``1 minute``; null is for good.
         id_path, sort_key_path: JSON paths of the store key, for the jobs without a fixed schema.
         added_fields: members to store besides the fixed schema's, with their types.
         keep_every_operation: key the store by operation too, so none overwrites another.
@@ -56,6 +57,7 @@ class JobConfig:
     topics: Sequence[str] = TOPICS
     trigger_seconds: float | None = None
     window_minutes: float = 0.25
+    lateness: str | None = None
     id_path: str = "$.id_recebivel"
     sort_key_path: str = "$.tipo_evento"
     added_fields: Mapping[str, str] = field(default_factory=dict)

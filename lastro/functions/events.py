@@ -9,6 +9,8 @@ from lastro.functions.columns import non_empty
 from lastro.functions.money import cents, exact, total
 from lastro.schema import EVENT_TYPES, OPERATIONS, SCHEDULING, TYPE, UNKNOWN_TYPE, EventType
 
+_MOVEMENTS = dict(zip(("scheduled", "cancelled", "negotiated"), EVENT_TYPES))
+
 
 def is_type(*kinds: EventType) -> Column:
     return F.col(TYPE).isin([kind.name for kind in kinds])
@@ -57,7 +59,11 @@ def type_total(kind: EventType, amount: str = "amount") -> Column:
     return total(F.when(is_type(kind), exact(amount)))
 
 
-def movement_totals(amount: str = "amount") -> list[Column]:
-    """Aggregates of the amounts ``scheduled``, ``cancelled`` and ``negotiated``, in cents."""
-    names = ("scheduled", "cancelled", "negotiated")
-    return [cents(type_total(kind, amount)).alias(name) for name, kind in zip(names, EVENT_TYPES)]
+def movement_totals() -> list[Column]:
+    """Aggregates of the ``amount`` that was ``scheduled``, ``cancelled`` and ``negotiated``, in cents."""
+    return [cents(type_total(kind)).alias(name) for name, kind in _MOVEMENTS.items()]
+
+
+def movement_counts() -> list[Column]:
+    """Aggregates ``scheduled_count``, ``cancelled_count`` and ``negotiated_count``."""
+    return [F.count_if(is_type(kind)).alias(f"{name}_count") for name, kind in _MOVEMENTS.items()]

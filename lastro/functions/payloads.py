@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lastro.functions.columns import ColumnLike, as_column
 
 FENCE = "_fence"
+ATTRIBUTE = "struct<kind: string, string_value: string, number_value: double, bool_value: boolean, json_value: string>"
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # How the name of a variant's Spark type begins, and the JSON type it stands for.

@@ -33,5 +33,5 @@ def negotiated_share_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, split: date | str = "2025-03-01"
 ) -> DataFrame:
     """Learn the negotiated share from the receivables scheduled before a day; predict the later ones."""
-    examples = share_examples(read_archive(spark, data_dir))
-    return backtest(examples, "actual_share", "predicted_share", split, output_folder(spark, out_dir, "negotiated_share"))
+    out_dir = output_folder(spark, out_dir, "negotiated_share")
+    return backtest(share_examples(read_archive(spark, data_dir)), "actual_share", "predicted_share", split, out_dir)

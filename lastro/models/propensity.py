@@ -1,7 +1,7 @@
 """One learner for any outcome between 0 and 1, predicted from a receivable's scheduling.
 
-It is a logistic regression over hashed features, so the model's size does not grow with the
-number of clients, and unseen or missing values need no special case. A fractional outcome enters
+It is a logistic regression over hashed features, so the model's size is bounded however many
+clients there are, and unseen or missing values need no special case. A fractional outcome enters
 as a success and a failure weighted by the fraction (Papke and Wooldridge, 1996).
 """
 
@@ -27,7 +27,9 @@ log = logging.getLogger(__name__)
 
 INPUT_FIELDS = (PRODUCT, "modalidade", CLIENT, ORIGINAL, DUE_DATE, "event_time")
 
-_HASHED_FEATURES = 1 << 18
+_FEATURE_BITS = (15, 22)
+# Each iteration is a pass over the examples, and the held-out error is flat after about ten.
+_ITERATIONS = 12
 # The ridge penalty in units of examples: a client's effect shows after some ten receivables.
 _PRIOR_PRECISION = 3.0
 _TYPICAL_AMOUNT = 100.0
@@ -78,10 +80,11 @@ def fit(examples: DataFrame, outcome: str, count: int) -> PipelineModel:
         weightCol="weight",
         regParam=_PRIOR_PRECISION / (count + 1),
         standardization=False,
-        maxIter=50,
-        tol=1e-4,
+        maxIter=_ITERATIONS,
     )
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
+    fewest, most = _FEATURE_BITS
+    slots = 1 << min(max((count // 4).bit_length(), fewest), most)
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=slots)
     return Pipeline(stages=[hasher, learner]).fit(observed.unionByName(prior, allowMissingColumns=True))
 
 

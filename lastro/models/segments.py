@@ -64,7 +64,8 @@ def segment_clients(traits: DataFrame, segments: int = 4, seed: int = 0) -> Data
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:
     """Each segment's number of clients and its centre, in the traits' own units."""
-    return segmented.groupBy("segment").agg(F.count("*").alias("clients"), *[F.avg(name).alias(name) for name in TRAITS])
+    centre = [F.avg(name).alias(name) for name in TRAITS]
+    return segmented.groupBy("segment").agg(F.count("*").alias("clients"), *centre)
 
 
 def client_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None, segments: int = 4) -> DataFrame:

@@ -41,24 +41,37 @@ def column_name(member: str) -> str:
 
 
 def _parse(fields: Mapping[str, str]) -> Column:
+    """The fenced payload as ``pair`` and ``fault``, in a list of one for a lambda to take apart."""
     layout = ", ".join(f"`{name}`: {kind}" for name, kind in {**fields, FENCE: "string"}.items())
-    return F.from_json(
-        fenced("payload", '{"pair":', "}"),
-        f"pair array<struct<{layout}>>, fault string",
-        {**STRICT, "columnNameOfCorruptRecord": "fault"},
+    schema = f"pair array<struct<{layout}>>, fault string"
+    options = {**STRICT, "columnNameOfCorruptRecord": "fault"}
+    return F.array(F.from_json(fenced("payload", '{"pair":', "}"), schema, options))
+
+
+def _read_object(fields: Mapping[str, str]) -> Column:
+    """A list of one struct: the payload's fields, or null unless the payload is a JSON object."""
+    checked = {name: kind for name, kind in fields.items() if kind in _ACCEPTS}
+
+    def whole_object(parsed: Column) -> Column:
+        is_whole = parsed.fault.isNull() & (F.get(parsed.pair, 1)[FENCE] == fence_mark("payload"))
+        return F.when(is_whole, F.get(parsed.pair, 0))
+
+    def with_types(event: Column) -> Column:
+        typed = event
+        for name, kind in checked.items():
+            fits = F.schema_of_variant(event[name]).rlike(f"^({_ACCEPTS[kind]})")
+            typed = typed.withField(f"`{name}`", F.when(fits, event[name].try_cast(kind)))
+        return typed
+
+    if not checked:
+        return F.transform(_parse(fields), whole_object)
+    loose = F.transform(_parse({**fields, **dict.fromkeys(checked, "variant")}), whole_object)
+    second_try = F.get(F.transform(loose, with_types), 0)
+    return F.transform(
+        _parse(fields), lambda parsed: F.when(parsed.fault.isNull(), whole_object(parsed)).otherwise(second_try)
     )
 
 
-def _field_sql(name: str, kind: str) -> str:
-    typed, loose = (f"get({parsed}.pair, 0).`{name}`" for parsed in ("_typed", "_loose"))
-    if kind in _ACCEPTS:
-        loose = f"if(schema_of_variant({loose}) rlike '^({_ACCEPTS[kind]})', try_cast({loose} as {kind}), null)"
-    value = f"if(_typed.fault is null, {typed}, {loose})"
-    if kind == "double":
-        value = f"if(abs({value}) < double('inf'), {value}, null)"
-    return f"{value} as `{column_name(name)}`"
-
-
 def decode(records: DataFrame, fields: Mapping[str, str] = EVENT_FIELDS) -> DataFrame:
     """Add ``is_object`` and one typed column per field of each record's ``payload``.
 
@@ -67,19 +80,16 @@ def decode(records: DataFrame, fields: Mapping[str, str] = EVENT_FIELDS) -> Data
     with its last value. Clean payloads are parsed once. Only those that the typed parse faults
     are parsed again, loosely, to tell a mistyped value from broken syntax.
     """
-    loose_fields = {name: kind if kind == "string" else "variant" for name, kind in fields.items()}
-    fence = F.expr(
-        f"""case when _typed.fault is null and get(_typed.pair, 0) is not null
-                 then get(_typed.pair, 1).{FENCE}
-                 when _loose.fault is null and get(_loose.pair, 0) is not null
-                 then get(_loose.pair, 1).{FENCE} end"""
-    )
-    event = F.expr(f"struct({', '.join(_field_sql(name, kind) for name, kind in fields.items())})")
+
+    def column(member: str, kind: str) -> str:
+        value = f"_event.`{member}`"
+        finite = f"if(abs({value}) < double('inf'), {value}, null)" if kind == "double" else value
+        return f"{finite} as `{column_name(member)}`"
+
     return (
-        records.withColumn("_typed", _parse(fields))
-        .withColumn("_loose", F.when(F.col("_typed.fault").isNotNull(), _parse(loose_fields)))
-        .select(*records.columns, F.inline(F.array(F.struct(F.when(fence == fence_mark("payload"), event).alias("_event")))))
-        .select(*records.columns, F.col("_event").isNotNull().alias("is_object"), "_event.*")
+        records.withColumn("_event", F.explode(_read_object(fields)))
+        .selectExpr("*", "_event is not null as is_object", *[column(*field) for field in fields.items()])
+        .drop("_event")
     )
 
 

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastro.session import pin
+from lastro.session import pin_and_measure
 
 
 def running(
@@ -31,7 +31,7 @@ def running(
     }
     in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sliced = pin(
+    accumulated = (
         rows.repartitionByRange(*keys, *order)
         .withColumn("_slice", F.spark_partition_id())
         .select(
@@ -40,6 +40,9 @@ def running(
             *[fold(value).over(so_far).alias(name) for name, (fold, value) in folds.items()],
         )
     )
+    sliced, slices_beyond_first = pin_and_measure(accumulated, F.max("_slice") - F.min("_slice"))
+    if not slices_beyond_first:
+        return sliced.drop("_slice", "_place")
 
     key = F.struct(*keys) if keys else F.lit(0)
     ends = sliced.groupBy("_slice").agg(

@@ -41,14 +41,14 @@ def _store_facts(items: DataFrame) -> DataFrame:
 def comparison_rules(tolerance: Decimal = TOLERANCE) -> dict[str, Column]:
     """When a document that has stored items breaks each rule, in the order of the report."""
     events, cancellations, negotiations = map(F.col, _STORE_COUNTS)
-    original = F.col("store_original")
+    original, cancelled, negotiated = map(F.col, ("store_original", "store_cancelled", "store_negotiated"))
     return {
         "event_count": ~events.eqNullSafe(F.col("quantidade_eventos")),
         "cancel_count": ~cancellations.eqNullSafe(F.col(CANCELLATION.count)),
         "negotiation_count": ~negotiations.eqNullSafe(F.col(NEGOTIATION.count)),
         "original_value": original.isNotNull() & ~original.eqNullSafe(F.col(ORIGINAL)),
-        "cancel_total": (cancellations > 0) & differs(exact(CANCELLATION.total), F.col("store_cancelled"), tolerance),
-        "negotiation_total": (negotiations > 0) & differs(exact(NEGOTIATION.total), F.col("store_negotiated"), tolerance),
+        "cancel_total": (cancellations > 0) & differs(exact(CANCELLATION.total), cancelled, tolerance),
+        "negotiation_total": (negotiations > 0) & differs(exact(NEGOTIATION.total), negotiated, tolerance),
         "cancel_list": list_length(CANCELLATION.entries) != cancellations,
         "negotiation_list": list_length(NEGOTIATION.entries) != negotiations,
     }

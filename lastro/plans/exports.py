@@ -1,5 +1,7 @@
 """Archived events in the encodings that topics and key-value stores take."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from lastro.operators.latest import keep_last
 from lastro.operators.messages import message_columns, sparse_json
 from lastro.schema import CLIENT, EVENT_FIELDS, RECEIVABLE, TYPE
 from lastro.session import output_folder, side_by_side, stamped
+from lastro.sinks.connectors import send, to_kafka_layout
 from lastro.sinks.reports import write_record
 from lastro.sinks.tables import Table
 from lastro.sources.tables import read_archive
@@ -46,8 +49,14 @@ def replay_messages(events: DataFrame) -> DataFrame:
     )
 
 
-def event_publish_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the archive as keyed JSON messages, one folder per topic, ready to be replayed."""
+def event_publish_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, connector: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Write the archive as keyed JSON messages, one folder per topic, ready to be replayed.
+
+    A ``connector`` such as Kafka's also receives them. Tasks send side by side, so the order of a
+    receivable that fills several is kept only in the folders.
+    """
     out_dir = output_folder(spark, out_dir, "publish")
     events = read_archive(spark, data_dir)
     messages, folder = replay_messages(events), f"{out_dir}/{stamped('messages')}"
@@ -58,6 +67,8 @@ def event_publish_job(spark: SparkSession, data_dir: str, out_dir: str | None =
         lambda: messages.write.partitionBy("topic").parquet(folder),
         lambda: Table(spark, f"{out_dir}/unroutable").replace(set_aside),
     )
+    if connector:
+        send(to_kafka_layout(messages), connector)
     write_record(spark, {"messages": folder, **counted.get}, out_dir, "publish")
     return spark.read.schema(messages.schema).parquet(folder).select(*messages.columns)
 

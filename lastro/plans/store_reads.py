@@ -47,7 +47,8 @@ def build_client_index(items: DataFrame, path: str, size: int = 0) -> KeyedTable
 
 def client_items(index: KeyedTable, clients: DataFrame) -> DataFrame:
     """The items of the given clients, read from their buckets of the index alone."""
-    items = index.lookup(clients).select(*TYPE_KEY, CLIENT, PAYMENT, "event_ts", own_amount().alias("amount"))
+    indexed = index.lookup(clients, crowded=True)
+    items = indexed.select(*TYPE_KEY, CLIENT, PAYMENT, "event_ts", own_amount().alias("amount"))
     counts = items.groupBy(CLIENT).agg(F.count("*").alias("client_items"))
     return attach(items, counts, CLIENT, TYPE_KEY).select(*items.columns, "client_items")
 

@@ -43,9 +43,11 @@ def member_profile(records: DataFrame) -> DataFrame:
         .otherwise("mistyped")
     )
     share = F.col("records") / F.sum("objects").over(Window.partitionBy("topic"))
-    return seen.select(
-        "topic", "member", "json_type", "records", share.alias("share"), "first_seen", "last_seen", status.alias("status")
-    ).where(F.col("member").isNotNull())
+    return (
+        seen.withColumns({"share": share, "status": status})
+        .where(F.col("member").isNotNull())
+        .select("topic", "member", "json_type", "records", "share", "first_seen", "last_seen", "status")
+    )
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def pin_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """``pin`` the rows and evaluate a counting aggregate over them in the same pass."""
+    """``pin`` the rows and evaluate an aggregate over them in the same pass; null gives 0."""
     observation = Observation()
     pinned = pin(rows.observe(observation, measure.alias("measure")))
     return pinned, observation.get.get("measure") or 0

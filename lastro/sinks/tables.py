@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,7 +60,7 @@ class Table:
     def refresh(self) -> None:
         """Catch up with writes made through another object or by another process."""
         self._parts = sorted(map(_Part.parse, files.finished_children(self.spark, self.path)))
-        self._schema = self.spark.read.parquet(self._folder(self._parts[-1])).drop("_bucket").schema if self._parts else None
+        self._schema = self._reader().parquet(self._folder(self._parts[-1])).schema if self._parts else None
 
     @property
     def is_new(self) -> bool:
@@ -80,11 +80,9 @@ class Table:
         number = self._next_number()
         return self._write(rows.withColumn(WRITE_NO, F.lit(number)), number, number, label)
 
-    def replace(self, rows: DataFrame, label: str = "", buckets: int = 1) -> DataFrame:
-        if label and self.has(label):
-            return self.read()
+    def replace(self, rows: DataFrame, buckets: int = 1) -> DataFrame:
         number = self._next_number()
-        return self._write(rows.withColumn(WRITE_NO, F.lit(number)), 0, number, label, buckets)
+        return self._write(rows.withColumn(WRITE_NO, F.lit(number)), 0, number, buckets=buckets)
 
     def superseded(self) -> list[str]:
         """Folders that no longer count, which housekeeping may remove once no reader is on them."""
@@ -105,11 +103,13 @@ class Table:
                 live.append(part)
         return live
 
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.option("recursiveFileLookup", "true")
+
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if self._schema is None and self._empty_schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        reader = self.spark.read.schema(self._schema or self._empty_schema)
-        rows = reader.option("recursiveFileLookup", "true").parquet(*folders)
+        rows = self._reader().schema(self._schema or self._empty_schema).parquet(*folders)
         return rows if self._schema else rows.withColumn(WRITE_NO, F.lit(0))
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
@@ -183,16 +183,24 @@ class KeyedTable(Table):
         parts = [part for part in self._live() if part.last > 0]
         return self._winners(self._scan(parts).where(F.col(WRITE_NO) > 0), parts).drop(WRITE_NO)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose first key column has a value found in that column of ``wanted``."""
+    def lookup(self, wanted: DataFrame, crowded: bool = False) -> DataFrame:
+        """The current rows whose first key column has a value found in that column of ``wanted``.
+
+        ``crowded`` says that one such value may have very many rows, which calls for a salted join.
+        """
         parts = self._live()
         if not parts:
             return self.read()
-        wanted = wanted.select(self.keys[0]).distinct()
+        column = self.keys[0]
+        wanted = wanted.select(column).distinct()
         rows = self._load([folder for part in parts for folder in self._folders_with(wanted, part)])
-        return self._winners(attach(rows, wanted, self.keys[0], self.keys, "left_semi"), parts).drop(WRITE_NO)
+        if crowded:
+            found = attach(rows, wanted, column, self.keys, "left_semi")
+        else:
+            found = rows.join(wanted, column, "left_semi")
+        return self._winners(found, parts).drop(WRITE_NO)
 
-    def _bucket(self, buckets: int):
+    def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(self.keys[0]), F.lit(buckets)).alias("_bucket")
 
     def _folders_with(self, wanted: DataFrame, part: _Part) -> list[str]:
@@ -222,3 +230,6 @@ class KeyedTable(Table):
         bucketed = rows.select("*", self._bucket(part.buckets)).hint("rebalance", "_bucket")
         writer = bucketed.sortWithinPartitions("_bucket", *self.keys).write.options(**_MARK_SUCCESS)
         writer.partitionBy("_bucket").parquet(self._folder(part))
+        if not any(name.startswith("_bucket=") for name in files.children(self.spark, self._folder(part))):
+            # Without rows there are no bucket folders, and so no file that tells the columns.
+            rows.limit(0).write.mode("append").parquet(self._folder(part))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lastro import files
 from lastro.functions.columns import is_filled
 from lastro.operators.decode import decode, event_fields, rejection_reason
-from lastro.schema import EVENT_TYPES, PAYMENT, RECEIVABLE, SCHEDULING, TOPICS, TYPE, EventType
+from lastro.schema import EVENT_TYPES, PAYMENT, RECEIVABLE, SCHEDULING, TYPE, EventType
 from lastro.session import stamped
 
 

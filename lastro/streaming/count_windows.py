@@ -106,7 +106,8 @@ def client_count_windows(feed: Feed, out_dir: str, size: int = 10) -> DataFrame:
 def stream_count_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 10) -> DataFrame:
     """Close a window after every ten events of a client."""
     out_dir = output_folder(spark, out_dir, "count_windows")
-    return client_count_windows(replay_in_order(spark, data_dir, "receivable_events", "event_id", out_dir), out_dir, size)
+    feed = replay_in_order(spark, data_dir, "receivable_events", "event_id", out_dir)
+    return client_count_windows(feed, out_dir, size)
 
 
 def recent_cancellations(feed: Feed, out_dir: str, size: int = 20, slide: int = 5) -> DataFrame:
@@ -119,7 +120,8 @@ def recent_cancellations(feed: Feed, out_dir: str, size: int = 20, slide: int =
         F.avg(amount).alias("mean_amount"),
         F.slice(F.sort_array(F.collect_list(amount), asc=False), 1, 3).alias("top_amounts"),
     ]
-    return count_windows(feed, events, CLIENT, size, slide, summary, out_dir).withColumnRenamed("window_end", "event_no")
+    windows = count_windows(feed, events, CLIENT, size, slide, summary, out_dir)
+    return windows.withColumnRenamed("window_end", "event_no")
 
 
 def stream_sliding_count_windows(

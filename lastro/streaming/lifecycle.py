@@ -8,15 +8,15 @@ in that arrival's window, and items merge by a rule that does not depend on thei
 record is ever too late, and it does not matter how records fall into batches.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastro import files
 from lastro.config import JobConfig
 from lastro.functions.money import finite
-from lastro.functions.payloads import members, typed_attributes
+from lastro.functions.payloads import ATTRIBUTE, members, typed_attributes
 from lastro.functions.times import window_floor
 from lastro.operators.decode import column_name, decode, key_by_paths, rejection_reason
 from lastro.operators.fold import INDEX_FIELDS, finish_documents, fold_documents
@@ -32,8 +32,15 @@ from lastro.streaming.intake import dead_letter_table, screened
 from lastro.streaming.runner import StreamRun, run_stream
 
 
-def _last_per_window(items: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return keep_last(items, [*keys, "window_start"], ARRIVAL, window_events=F.sum("window_events"))
+# What an item holds besides its event. Items from before the stream have nulls here.
+_TRACKING = {
+    "received_at": "timestamp",
+    "topic": "string",
+    "partition_no": "int",
+    "record_offset": "bigint",
+    "window_start": "bigint",
+    "window_events": "bigint",
+}
 
 
 def _last_window_events() -> Column:
@@ -59,9 +66,13 @@ class LifecycleJob:
     def __init__(self, spark: SparkSession, config: JobConfig):
         self.spark = spark
         self.config = config
-        self.store = KeyedTable(spark, config.store, self.store_key(), self.empty_store(), self.merge_items)
+        keys = self.store_key()
+        layout = {**dict.fromkeys(keys, "string"), **self.item_layout(), **_TRACKING}
+        item_schema = ", ".join(f"`{name}` {kind}" for name, kind in layout.items())
+        self.store = KeyedTable(spark, config.store, keys, item_schema, self._merge_items)
         self.index = KeyedTable(spark, config.index, [RECEIVABLE], TABLES["lifecycle_docs"])
         self.dead_letters = dead_letter_table(spark, config.dead_letters)
+        self._few_items_each = keys == TYPE_KEY
 
     def run(self, feed: Feed | None = None) -> StreamRun:
         """Prepare the tables and ingest ``feed``, by default the configured source."""
@@ -70,18 +81,28 @@ class LifecycleJob:
         handle = screened(self.dead_letters, self.process)
         return run_stream(feed, self.decode(feed.for_parsing()), handle, self.config.checkpoint)
 
+    def documents(self) -> DataFrame:
+        """The whole index, in the layout of ``lifecycle_docs``."""
+        documents = self.index.read()
+        if "ultima_atualizacao" in documents.columns:
+            return documents
+        return documents.withColumn("ultima_atualizacao", F.lit(None).cast("string"))
+
     def prepare(self) -> None:
         """Start a new store and index as copies of their seeds; existing ones stay as they are."""
 
-        def seed(table: KeyedTable, path: str | None, layout: str, convert) -> None:
-            if path and table.is_new:
-                table.seed(convert(self.spark.read.schema(TABLES[layout]).parquet(path)), files.size(self.spark, path))
+        def seed_store() -> None:
+            if (path := self.config.store_seed) and self.store.is_new:
+                items = self.seed_items(self.spark.read.schema(TABLES["event_store"]).parquet(path))
+                untracked = {name: F.lit(None).cast(kind) for name, kind in _TRACKING.items()}
+                self.store.seed(items.withColumns(untracked), files.size(self.spark, path))
 
-        side_by_side(
-            self.spark,
-            lambda: seed(self.store, self.config.store_seed, "event_store", self.seed_items),
-            lambda: seed(self.index, self.config.index_seed, "lifecycle_docs", lambda documents: documents),
-        )
+        def seed_index() -> None:
+            if (path := self.config.index_seed) and self.index.is_new:
+                documents = self.spark.read.schema(TABLES["lifecycle_docs"]).parquet(path)
+                self.index.seed(documents, files.size(self.spark, path))
+
+        side_by_side(self.spark, seed_store, seed_index)
 
     def process(self, events: DataFrame, label: str) -> Mapping[str, int]:
         """Store a batch's accepted events, then refresh the documents that they bear on."""
@@ -89,12 +110,15 @@ class LifecycleJob:
         return {"documents_written": self.write_documents(touched, label).count()}
 
     def write_store(self, events: DataFrame, label: str) -> DataFrame:
-        window = {"window_start": window_floor("received_at", self.config.window_seconds), "window_events": F.lit(1)}
-        return self.store.upsert(self.to_items(_last_per_window(events.withColumns(window), self.store.keys)), label)
+        """Write the last event of each key and arrival window, with that window's count."""
+        windowed = events.withColumn("window_start", window_floor("received_at", self.config.window_seconds))
+        latest = keep_last(windowed, [*self.store.keys, "window_start"], ARRIVAL, window_events=F.count("*"))
+        return self.store.upsert(self.to_items(latest), label)
 
     def write_documents(self, touched: DataFrame, label: str) -> DataFrame:
+        """Fold the stored history of the ``touched`` receivables, and upsert their documents."""
         folded = fold_documents(
-            self.to_events(self.store.lookup(touched)),
+            self.to_events(self.store.lookup(touched, crowded=not self._few_items_each)),
             [*ARRIVAL, "event_ts"],
             quantidade_eventos=_last_window_events(),
             window_start=F.max("window_start"),
@@ -105,43 +129,54 @@ class LifecycleJob:
             send(documents, self.config.index_connector)
         return documents
 
-    def merge_items(self, versions: DataFrame) -> DataFrame:
-        """Per key the last arrival, with the records that all batches counted in its window."""
-        keys = self.store.keys
-        # Writes are pre-aggregated per key and window, so one shuffle can serve both steps. With
-        # one item per type, a receivable is small enough for it to serve the fold as well.
-        clustered = versions.repartition(*([RECEIVABLE] if keys == TYPE_KEY else keys))
-        return keep_last(_last_per_window(clustered, keys), keys, ARRIVAL)
+    def _merge_items(self, versions: DataFrame) -> DataFrame:
+        """Per key the last arrival, with the records that all batches counted in its window.
+
+        However hot a key is, a write holds one row of it per window, so no group here is large.
+        """
+        if self._few_items_each:
+            # The fold that follows can then reuse this shuffle.
+            versions = versions.repartition(RECEIVABLE)
+        of_key = Window.partitionBy(*self.store.keys)
+        return (
+            versions.withColumn("age", F.row_number().over(of_key.orderBy(*map(F.desc, ["window_start", *ARRIVAL]))))
+            .withColumn("window_events", F.sum("window_events").over(of_key.orderBy(F.desc("window_start"))))
+            .where(F.col("age") == 1)
+            .drop("age")
+        )
 
     def store_key(self) -> tuple[str, ...]:
         return OPERATION_KEY if self.config.keep_every_operation else TYPE_KEY
 
-    def empty_store(self) -> str:
-        layout = {**ITEM_FIELDS, **dict.fromkeys(self.store_key(), "string")}
-        columns = ", ".join(f"{column_name(member)} {kind}" for member, kind in layout.items())
-        return f"""{columns}, received_at timestamp, topic string, partition_no int, record_offset bigint,
-            window_start bigint, window_events bigint"""
+    def item_layout(self) -> dict[str, str]:
+        """The columns in which an item holds its event, and their types."""
+        return {column_name(member): kind for member, kind in self._fields().items()}
 
     def decode(self, records: DataFrame) -> DataFrame:
-        """Records with their store key, event and arrival, or a ``reason`` and their payload."""
-        fields = {**ITEM_FIELDS, **self.config.added_fields}
-        events = decode(records, fields).withColumn("reason", rejection_reason())
-        return self._keyed(events.select(*item_columns(fields), *ARRIVAL, "reason", "record_key", _payload_if_rejected()))
+        """Records with their store key, event and arrival, or with a ``reason`` and their payload."""
+        events = decode(records, self._fields()).withColumn("reason", rejection_reason())
+        record = [*ARRIVAL, "reason", "record_key", _payload_if_rejected()]
+        return self._keyed(events.select(*item_columns(self._fields()), *record))
 
     def seed_items(self, text_items: DataFrame) -> DataFrame:
-        """Items from before the stream. They have no arrival, so any record replaces them."""
-        layout = self.store.read()
-        return layout.unionByName(self._keyed(typed_items(text_items)), allowMissingColumns=True)
+        """The items of a store from before the stream, in this job's layout."""
+        return self._keyed(typed_items(text_items))
 
     def to_items(self, events: DataFrame) -> DataFrame:
+        """Decoded events as they are stored."""
         return events
 
     def to_events(self, items: DataFrame) -> DataFrame:
+        """Stored items with the columns of the fixed schema, which the fold reads."""
         return items
 
     def finish(self, documents: DataFrame) -> DataFrame:
+        """Folded documents as they are indexed."""
         return finish_documents(documents)
 
+    def _fields(self) -> dict[str, str]:
+        return {**ITEM_FIELDS, **self.config.added_fields}
+
     def _keyed(self, items: DataFrame) -> DataFrame:
         return with_item_key(items) if self.config.keep_every_operation else items
 
@@ -155,6 +190,9 @@ class GenericLifecycleJob(LifecycleJob):
     def store_key(self) -> tuple[str, ...]:
         return (RECEIVABLE, "sort_key")
 
+    def item_layout(self) -> dict[str, str]:
+        return {"attributes": f"map<string, {ATTRIBUTE}>"}
+
     def decode(self, records: DataFrame) -> DataFrame:
         keyed = key_by_paths(records, self.config.id_path, self.config.sort_key_path)
         return keyed.withColumn("payload", _payload_if_rejected())

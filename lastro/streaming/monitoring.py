@@ -1,7 +1,10 @@
 """What is coming in: totals over the whole stream, and rates and delays per topic."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from lastro.config import whole_seconds
 from lastro.functions.columns import is_filled
@@ -16,11 +19,34 @@ from lastro.sources.feeds import Feed, replay
 from lastro.streaming.runner import run_stream, upsert_stream
 from lastro.streaming.time_windows import windowed
 
+log = logging.getLogger(__name__)
+
 LATE_AFTER_MS = 60_000
 
 _GROSS_TOTALS = ("total_original", "total_cancelado", "total_negociado")
 
 
+class ProgressLog(StreamingQueryListener):
+    """Logs each batch's rate, the rows held in state and what its watermark dropped."""
+
+    def onQueryStarted(self, event) -> None:
+        log.info("stream %s started", event.id)
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        log.info(
+            "batch %d: %d rows at %.0f a second, %d in state, %d dropped as late",
+            progress.batchId,
+            progress.numInputRows,
+            progress.processedRowsPerSecond,
+            sum(state.numRowsTotal for state in progress.stateOperators),
+            sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
+        )
+
+    def onQueryTerminated(self, event) -> None:
+        log.info("stream %s %s", event.id, "failed" if event.exception else "stopped")
+
+
 def global_totals(feed: Feed, out_dir: str) -> DataFrame:
     """Publish, after every batch, the one row of counts and gross amounts since the stream began."""
     accepted = is_filled(RECEIVABLE)

@@ -56,13 +56,11 @@ def _stream_settings(feed: Feed) -> dict[str, str]:
     """State on disk unless the session chose otherwise, in no more partitions than a backlog fills.
 
     Adaptive execution cannot merge the partitions of a stateful stream, hence the sizing here.
-    A backlog also needs no empty batches to close windows; its next batch does that.
     """
     conf = feed.spark.conf
     settings = {} if conf.get(_STATE_PROVIDER, None) else dict(_STATE_ON_DISK)
     if feed.size is not None:
         needed = max(useful_tasks(feed.spark, feed.size), math.ceil(feed.size / _INPUT_BYTES_PER_PARTITION))
-        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
         settings["spark.sql.shuffle.partitions"] = str(min(needed, int(conf.get("spark.sql.shuffle.partitions"))))
     return settings
 

@@ -10,25 +10,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastro.config import whole_seconds
-from lastro.functions.events import is_type
+from lastro.functions.events import movement_counts
 from lastro.functions.times import MICROS, micros_between
-from lastro.schema import CANCELLATION, CLIENT, NEGOTIATION, SCHEDULING
+from lastro.schema import CLIENT
 from lastro.session import output_folder
 from lastro.sources.feeds import Feed, replay
 from lastro.streaming.runner import upsert_stream
 from lastro.streaming.time_windows import windowed
 
-_TYPE_COUNTS = {"scheduled_count": SCHEDULING, "cancelled_count": CANCELLATION, "negotiated_count": NEGOTIATION}
-
 
 def activity_slots(events: DataFrame, gap_minutes: float, lateness: str | None = None) -> DataFrame:
     """Per client and slot, its first and last event time and its counts."""
-    summary = [
-        F.min("event_time").alias("first_time"),
-        F.max("event_time").alias("last_time"),
-        *[F.count_if(is_type(kind)).alias(name) for name, kind in _TYPE_COUNTS.items()],
-    ]
-    return windowed(events.where(F.col(CLIENT).isNotNull()), CLIENT, "event_time", gap_minutes, summary, lateness=lateness)
+    summary = [F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"), *movement_counts()]
+    return windowed(events.dropna(subset=[CLIENT]), CLIENT, "event_time", gap_minutes, summary, lateness=lateness)
 
 
 def stitch_sessions(slots: DataFrame, gap_minutes: float) -> DataFrame:
@@ -42,7 +36,7 @@ def stitch_sessions(slots: DataFrame, gap_minutes: float) -> DataFrame:
         .agg(
             F.min("first_time").alias("session_start"),
             F.timestamp_micros(F.unix_micros(F.max("last_time")) + gap).alias("session_end"),
-            *[F.sum(name).alias(name) for name in ("event_count", *_TYPE_COUNTS)],
+            *[F.sum(name).alias(name) for name in slots.columns if name.endswith("_count")],
         )
         .drop("session_no")
     )

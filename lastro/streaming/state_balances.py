@@ -79,7 +79,7 @@ def balance_updates(events: DataFrame, shards: int) -> DataFrame:
     return bookings.groupBy(RECEIVABLE).agg(
         original.alias(ORIGINAL),
         *balance_columns(exact(original), *[total(F.when(is_type(kind), signed_amount)) for kind in OPERATIONS]),
-        *[F.sum(F.when(is_type(kind), F.col("sign")).otherwise(0)).cast("int").alias(kind.count) for kind in OPERATIONS],
+        *[F.sum(F.col("sign") * is_type(kind).cast("int")).cast("int").alias(kind.count) for kind in OPERATIONS],
         F.max("event_id").alias("last_event_id"),
     )
 

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.config import whole_seconds
-from lastro.functions.events import is_type, movement_totals, own_amount
+from lastro.functions.events import is_type, movement_counts, movement_totals, own_amount
 from lastro.functions.money import total_cents
 from lastro.functions.payloads import id_at
-from lastro.operators.decode import accepted_events, column_name, event_fields, parse_documents
-from lastro.schema import AMOUNTS, ARRIVAL, CLIENT, EVENT_FIELDS, EVENT_TYPES, ORIGINAL, PRODUCT, RECEIVABLE, SCHEDULING, TYPE
+from lastro.operators.decode import accepted_events, event_fields, parse_documents
+from lastro.schema import AMOUNTS, ARRIVAL, CLIENT, EVENT_TYPES, ORIGINAL, PRODUCT, RECEIVABLE, SCHEDULING, TYPE
 from lastro.session import output_folder
 from lastro.sinks.reports import write_record
 from lastro.sinks.tables import KeyedTable
@@ -48,14 +48,10 @@ def windowed(
     return grouped.select(key, *bounds, *grouped.columns[2:])
 
 
-def _in_arrival_order(value: Column) -> Column:
-    return F.sort_array(F.collect_list(F.struct(*ARRIVAL, value.alias("value"))))["value"]
-
-
 def arrival_windows(feed: Feed, out_dir: str, window_minutes: float = 0.25, lateness: str | None = None) -> DataFrame:
     """Per receivable and window of ``received_at``, the count and the raw payloads in order."""
     records = accepted_events(feed.for_parsing(), event_fields())
-    payloads = _in_arrival_order(F.col("payload")).alias("payloads")
+    payloads = F.sort_array(F.collect_list(F.struct(*ARRIVAL, "payload")))["payload"].alias("payloads")
     windows = windowed(records, RECEIVABLE, "received_at", window_minutes, [payloads], lateness=lateness)
     stamped = windows.withColumn("processing_time", F.current_timestamp())
     return upsert_stream(feed, stamped, _RECEIVABLE_WINDOW, out_dir, "windows")[0]
@@ -70,16 +66,19 @@ def stream_arrival_windows(
 
 
 def wall_clock_windows(feed: Feed, out_dir: str, window_minutes: float = 0.25) -> DataFrame:
-    """Per receivable and window of the job's own clock, the count and the decoded events.
+    """Per receivable and window of the job's own clock, its events' counts and amounts by type.
 
     A record's time is the start of its batch, which the checkpoint keeps, so a repeated batch
-    lands in the same window. That clock only advances, so past windows leave the state.
+    lands in the same window. That clock only advances, so past windows leave the state. A whole
+    backlog can fall into one window, which is why its events are summed up and not listed.
     """
-    events = accepted_events(feed.for_parsing()).withColumn("seen_at", F.current_timestamp())
-    event = F.struct(*[column_name(member) for member in EVENT_FIELDS if member != RECEIVABLE])
-    aggregates = [_in_arrival_order(event).alias("events"), F.max("seen_at").alias("processing_time")]
-    windows = windowed(events, RECEIVABLE, "seen_at", window_minutes, aggregates, lateness="1 minute")
-    return upsert_stream(feed, windows, _RECEIVABLE_WINDOW, out_dir, "windows")[0]
+    events = accepted_events(feed.for_parsing(), event_fields(TYPE, *AMOUNTS)).withColumns(
+        {"amount": own_amount(), "seen_at": F.current_timestamp()}
+    )
+    summary = [*movement_counts(), *movement_totals()]
+    windows = windowed(events, RECEIVABLE, "seen_at", window_minutes, summary, lateness="1 minute")
+    stamped = windows.withColumn("processing_time", F.current_timestamp())
+    return upsert_stream(feed, stamped, _RECEIVABLE_WINDOW, out_dir, "windows")[0]
 
 
 def stream_wall_clock_windows(
@@ -91,7 +90,9 @@ def stream_wall_clock_windows(
     return wall_clock_windows(feed, output_folder(spark, out_dir, "wall_clock_windows"))
 
 
-def event_time_windows(feed: Feed, out_dir: str, window_minutes: float = 0.25, lateness: str | None = None) -> DataFrame:
+def event_time_windows(
+    feed: Feed, out_dir: str, window_minutes: float = 0.25, lateness: str | None = None
+) -> DataFrame:
     """Per receivable and window of ``event_time``, its distinct events in order.
 
     Copies of a row share its window, so keeping a set there drops them with no state of their own.
@@ -113,7 +114,9 @@ def stream_event_time_windows(
     return event_time_windows(replay(spark, data_dir, "receivable_events"), out_dir, window_minutes)
 
 
-def watermarked_windows(feed: Feed, out_dir: str, window_minutes: float = 0.25, lateness: str = "1 minute") -> DataFrame:
+def watermarked_windows(
+    feed: Feed, out_dir: str, window_minutes: float = 0.25, lateness: str = "1 minute"
+) -> DataFrame:
     """Count events per receivable in event-time windows that close after ``lateness``.
 
     A record under ``reports`` tells how many of the run's rows came too late to be counted.
@@ -126,9 +129,7 @@ def watermarked_windows(feed: Feed, out_dir: str, window_minutes: float = 0.25,
 
     earlier = KeyedTable(feed.spark, f"{out_dir}/windows", _RECEIVABLE_WINDOW)
     counted_before = 0 if earlier.is_new else rows_counted(earlier.read())
-    # With a single stateful step, the watermark can apply from the very next batch.
-    settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-    table, run = upsert_stream(feed, windows, _RECEIVABLE_WINDOW, out_dir, "windows", settings)
+    table, run = upsert_stream(feed, windows, _RECEIVABLE_WINDOW, out_dir, "windows")
 
     rows_read = run.observed("input", "rows")
     report = {
@@ -165,8 +166,8 @@ def client_rollup(feed: Feed, out_dir: str, window_minutes: float = 5, lateness:
     """Per client and event-time window, the number, sum and mean of the amounts scheduled."""
     schedulings = feed.rows.where(is_type(SCHEDULING) & F.col(CLIENT).isNotNull())
     amounts = [total_cents(ORIGINAL).alias("soma_valores"), F.avg(ORIGINAL).alias("media_valor")]
-    rollup = windowed(schedulings, CLIENT, "event_time", window_minutes, amounts, lateness=lateness)
-    named = rollup.drop("window_end").withColumnsRenamed({"window_start": "janela_tempo", "event_count": "total_recebiveis"})
+    rollup = windowed(schedulings, CLIENT, "event_time", window_minutes, amounts, lateness=lateness).drop("window_end")
+    named = rollup.withColumnsRenamed({"window_start": "janela_tempo", "event_count": "total_recebiveis"})
     return upsert_stream(feed, named, [CLIENT, "janela_tempo"], out_dir, "rollup")[0]
 
 
@@ -223,4 +224,5 @@ def stream_other_schema_windows(
 ) -> DataFrame:
     """Window the ``events`` table, a stream of another shape, by an id inside its ``props``."""
     out_dir = output_folder(spark, out_dir, "path_keyed_windows")
-    return path_keyed_windows(replay(spark, data_dir, "events"), out_dir, id_path, window_minutes, "props", "ts", "event_id")
+    feed = replay(spark, data_dir, "events")
+    return path_keyed_windows(feed, out_dir, id_path, window_minutes, payload="props", time="ts", event_id="event_id")

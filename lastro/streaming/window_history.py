@@ -64,20 +64,23 @@ class WindowHistoryJob:
         # The running sum sees one narrow row per window; payloads only ever meet by window.
         so_far = Window.partitionBy(RECEIVABLE).orderBy("window_start")
         history = (
-            self.store.lookup(touched)
+            self.store.lookup(touched, crowded=True)
             .groupBy(*_WINDOW_KEY)
             .count()
             .select(*_WINDOW_KEY, F.sum("count").over(so_far).alias("history_count"))
         )
         arrived = events.select(*_WINDOW_KEY, F.struct(*ARRIVAL, "payload").alias("arrived"))
-        indexed = self.index.lookup(touched).select(*_WINDOW_KEY, "records", F.col("history_count").alias("before"))
+        indexed = self.index.lookup(touched, crowded=True).select(
+            *_WINDOW_KEY, "records", F.col("history_count").alias("before")
+        )
+        old_and_new = F.concat(F.flatten(F.collect_list("records")), F.collect_list("arrived"))
         windows = (
             history.unionByName(arrived, allowMissingColumns=True)
             .unionByName(indexed, allowMissingColumns=True)
             .groupBy(*_WINDOW_KEY)
             .agg(
                 F.max("history_count").alias("history_count"),
-                F.sort_array(F.concat(F.flatten(F.collect_list("records")), F.collect_list("arrived"))).alias("records"),
+                F.sort_array(old_and_new).alias("records"),
                 ((F.count("arrived") > 0) | (F.max("history_count") != F.max("before"))).alias("changed"),
             )
         )

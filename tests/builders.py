@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from lastro.schema import TABLES
+from lastro.sources.feeds import Feed, file_feed
 
 START = datetime(2025, 7, 1, tzinfo=UTC)
 
@@ -43,6 +44,24 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+class Inbox:
+    """A landing folder into which a test drops one file of rows at a time."""
+
+    def __init__(self, folder: Path, name: str):
+        self.path = str(folder)
+        self._name = name
+        self._drops = 0
+
+    def drop(self, rows: list[dict]) -> None:
+        self._drops += 1
+        write_rows(Path(self.path, f"{self._drops}.parquet"), self._name, rows)
+
+    def feed(self, spark, rows: list[dict]) -> Feed:
+        """Drop rows and open the folder, as a job does when it is started again."""
+        self.drop(rows)
+        return file_feed(spark, self.path, TABLES.get(self._name))
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

@@ -1,5 +1,7 @@
 """Compare Spark's rows with DuckDB's, or with each other."""
 
+import contextlib
+import io
 import json
 import math
 from datetime import UTC, datetime
@@ -40,7 +42,8 @@ def sql_rows(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
         connection.sql("set timezone = 'UTC'")
         for name in (*TABLES, "events"):
-            connection.sql(f"create view {name} as select * from '{data_dir}/{name}.parquet'")
+            path = Path(data_dir, f"{name}.parquet")
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return _plain(pa.table(connection.sql(sql)).to_pylist())
 
 
@@ -82,3 +85,9 @@ def saved_json(folder: str, pattern: str) -> list[dict]:
     """The objects in the JSON-lines files that match a pattern, oldest file first."""
     paths = sorted(Path(folder).glob(pattern), key=lambda path: path.stat().st_mtime_ns)
     return [json.loads(line) for path in paths for line in path.read_text().split("\n") if line]
+
+
+def plan_of(frame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()

@@ -3,7 +3,7 @@ import time
 
 import pytest
 
-from lastro.session import CHECKPOINT_DIR, create_session
+from lastro.session import CHECKPOINT_DIR, create_session, settings_applied
 from tests.awkward_tables import write_awkward_tables
 from tests.builders import write_tables
 
@@ -29,6 +29,19 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Make small tables take the paths of large ones: many partitions, and nothing broadcast."""
+    monkeypatch.setattr("lastro.sources.tables._LEAST_TASK_BYTES", 1)
+    settings = {
+        "spark.sql.shuffle.partitions": "5",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings_applied(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

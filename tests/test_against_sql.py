@@ -1,4 +1,7 @@
-"""Every job that SQL can state returns what DuckDB computes from the same tables."""
+"""Every job that SQL can state returns what DuckDB computes from the same tables.
+
+Streaming jobs meet the awkward tables in ``test_recovery``, in several batches and with failures.
+"""
 
 import pytest
 
@@ -10,12 +13,19 @@ STATED = sorted(name for name, job in JOBS.items() if expected_sql(job))
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_job_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, data_dir), JOBS[name], data_dir)
+def test_sample_tables(spark, sample_dir, name):
+    assert_matches_sql(JOBS[name](spark, sample_dir), JOBS[name], sample_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in STATED if JOBS[name].__module__.startswith("lastro.plans")])
+def test_awkward_tables(spark, awkward_dir, as_if_large, name):
+    assert_matches_sql(JOBS[name](spark, awkward_dir), JOBS[name], awkward_dir)
 
 
-@pytest.mark.parametrize("name", sorted(set(JOBS) - set(STATED)))
-def test_job_without_sql_takes_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == (1 if name == "portfolio_report_job" else 0)
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_empty_tables(spark, empty_dir, name):
+    result = JOBS[name](spark, empty_dir)
+    if name in STATED:
+        assert_matches_sql(result, JOBS[name], empty_dir)
+    else:
+        assert len(result.collect()) == (1 if name == "portfolio_report_job" else 0)
