@@ -27,11 +27,6 @@ def is_filled(text: ColumnLike) -> Column:
     return text.isNotNull() & (text != "")
 
 
-def list_length(entries: ColumnLike) -> Column:
-    """The length of a list, a null list being empty."""
-    return F.coalesce(F.array_size(entries), F.lit(0))
-
-
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The list of the names whose condition is true, in the order given."""
     return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))

@@ -1,12 +1,28 @@
-"""Expressions over the nested lists of a life-cycle document."""
+"""Expressions over the nested lists of a life-cycle document. A null list counts as empty.
+
+They name single fields of the entries wherever they can, so that a scan skips the long reasons.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lastro.functions.money import exact
+from lastro.functions.money import list_total
 from lastro.schema import OPERATIONS, TYPE, Operation
 
 
+def listed(kind: Operation, field: str) -> Column:
+    """One field of every entry of a list."""
+    return F.coalesce(F.col(kind.entries)[field], F.array())
+
+
+def listed_count(kind: Operation) -> Column:
+    return F.array_size(listed(kind, kind.amount))
+
+
+def listed_total(kind: Operation) -> Column:
+    return list_total(listed(kind, kind.amount))
+
+
 def listed_operations() -> Column:
     """The entries of both lists as one list in one layout, each with its type and ``entry_no``."""
 
@@ -24,10 +40,3 @@ def listed_operations() -> Column:
         return F.coalesce(F.transform(kind.entries, uniform), F.array())
 
     return F.concat(*map(entries, OPERATIONS))
-
-
-def listed_total(kind: Operation) -> Column:
-    """The exact sum of the amounts in one of the lists; 0 for a null list."""
-    sum_type = "decimal(36,12)"
-    amounts = F.coalesce(F.col(kind.entries)[kind.amount], F.array())
-    return F.aggregate(amounts, F.lit(0).cast(sum_type), lambda so_far, amount: (so_far + exact(amount)).cast(sum_type))

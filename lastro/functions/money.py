@@ -35,6 +35,11 @@ def total(exact_amount: ColumnLike) -> Column:
     return F.coalesce(F.sum(exact_amount), F.lit(0)).cast(_TOTAL)
 
 
+def list_total(amounts: ColumnLike) -> Column:
+    """The exact sum of a list of doubles."""
+    return F.aggregate(amounts, F.lit(0).cast(_TOTAL), lambda so_far, amount: (so_far + exact(amount)).cast(_TOTAL))
+
+
 def cents(amount: ColumnLike) -> Column:
     """An amount rounded half-up to cents, as a double."""
     return F.round(amount, 2).cast("double")

@@ -28,17 +28,21 @@ def opening_balance() -> Column:
 
 
 def allocate(requests: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``granted`` and ``remaining`` to requests that carry ``asked`` and ``available``.
+    """Add ``granted`` and ``remaining`` to requests that carry ``asked``.
 
-    ``available`` is the receivable's balance before the first of them. A request that lacks
-    either is granted 0 and has no ``remaining``.
+    ``available`` is the receivable's balance before the first of them. It is carried down from
+    any row that has it, so one row at the head of a receivable's order is enough. A request that
+    lacks either amount is granted 0 and has no ``remaining``.
     """
-    asked, available = F.col("asked"), F.col("available")
+    asked, available = F.col("asked"), F.col("_available")
     served = asked.isNotNull() & available.isNotNull()
     uncapped = available - F.col("_asked_so_far")
     remaining = F.greatest(uncapped, F.lit(0))
     granted = F.greatest(uncapped + asked, F.lit(0)) - remaining
-    return running(requests, [RECEIVABLE], order, sums={"_asked_so_far": asked}).select(
+    accumulated = running(
+        requests, [RECEIVABLE], order, sums={"_asked_so_far": asked}, maxima={"_available": F.col("available")}
+    )
+    return accumulated.withColumn("available", available).select(
         *requests.columns,
         F.when(served, granted).otherwise(0).cast(WHOLE_CENTS).alias("granted"),
         F.when(served, remaining).cast(WHOLE_CENTS).alias("remaining"),

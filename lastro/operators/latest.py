@@ -4,7 +4,7 @@ The winner is an aggregate, not a ranked window, so every task first reduces its
 key that holds much of the table sends one row per task through the shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,34 +19,19 @@ VERSION_KEY = (RECEIVABLE, TYPE, "operation_id")
 _FIXED_WIDTH = {"boolean", "int", "bigint", "double", "date", "timestamp"}
 
 
-def _keep(
-    pick: Callable[..., Column],
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    aggregates: dict[str, Column],
-) -> DataFrame:
-    types = dict(rows.dtypes)
-    values = [name for name in types if name not in keys and name not in aggregates]
-    grouped = rows.groupBy(*keys)
-    if len(order) == 1 and all(types[name] in _FIXED_WIDTH for name in values):
-        # Plain fixed-width buffers let Spark aggregate by hashing instead of sorting.
-        return grouped.agg(*[pick(name, order[0]).alias(name) for name in values], *named(aggregates))
-    winner = pick(F.struct(*values), F.struct(*order)).alias("_winner")
-    return grouped.agg(winner, *named(aggregates)).select(*keys, "_winner.*", *aggregates)
-
-
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
     """Per key, the row that is greatest in ``order``, plus named aggregates over all its rows.
 
     Rows that tie must be alike. Nulls sort lowest, but a lone order column must have none.
     """
-    return _keep(F.max_by, rows, keys, order, aggregates)
-
-
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
-    """As ``keep_last``, for the row that is least in ``order``."""
-    return _keep(F.min_by, rows, keys, order, aggregates)
+    types = dict(rows.dtypes)
+    values = [name for name in types if name not in keys]
+    grouped = rows.groupBy(*keys)
+    if len(order) == 1 and all(types[name] in _FIXED_WIDTH for name in values):
+        # Plain fixed-width buffers let Spark aggregate by hashing instead of sorting.
+        return grouped.agg(*[F.max_by(name, order[0]).alias(name) for name in values], *named(aggregates))
+    winner = F.max_by(F.struct(*values), F.struct(*order)).alias("_winner")
+    return grouped.agg(winner, *named(aggregates)).select(*keys, "_winner.*", *aggregates)
 
 
 def event_versions(events: DataFrame, *columns: str | Column) -> DataFrame:

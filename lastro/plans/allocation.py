@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.operators.allocate import allocate, distinct_requests, opening_balance
-from lastro.operators.joins import attach
 from lastro.schema import RECEIVABLE, TYPE
 from lastro.sources.tables import read_documents, read_table
 
@@ -14,7 +13,9 @@ def decide_requests(requests: DataFrame, documents: DataFrame) -> DataFrame:
     openings = documents.select(RECEIVABLE, opening_balance().alias("available")).join(
         requests.select(RECEIVABLE).distinct(), RECEIVABLE, "left_semi"
     )
-    funded = attach(distinct_requests(requests), openings, RECEIVABLE, ["request_id"], "left")
+    # An opening has no time and so sorts first, which saves joining it to every request.
+    ledger = distinct_requests(requests).drop("valor_solicitado").unionByName(openings, allowMissingColumns=True)
+    decided = allocate(ledger, ["requested_at", "request_id"]).dropna(subset=["request_id"])
     granted = F.col("granted")
     status = (
         F.when(F.col("asked").isNull(), "invalid")
@@ -23,7 +24,7 @@ def decide_requests(requests: DataFrame, documents: DataFrame) -> DataFrame:
         .when(granted == 0, "exhausted")
         .otherwise("partial")
     )
-    return allocate(funded, ["requested_at", "request_id"]).select(
+    return decided.select(
         "request_id",
         RECEIVABLE,
         TYPE,

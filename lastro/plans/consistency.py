@@ -7,7 +7,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.functions.columns import list_length, named, names_where
+from lastro.functions.columns import named, names_where
+from lastro.functions.documents import listed_count
 from lastro.functions.events import is_type, own_amount, type_total
 from lastro.functions.money import TOLERANCE, differs, exact
 from lastro.schema import CANCELLATION, NEGOTIATION, ORIGINAL, RECEIVABLE, SCHEDULING, TYPE
@@ -49,8 +50,8 @@ def comparison_rules(tolerance: Decimal = TOLERANCE) -> dict[str, Column]:
         "original_value": original.isNotNull() & ~original.eqNullSafe(F.col(ORIGINAL)),
         "cancel_total": (cancellations > 0) & differs(exact(CANCELLATION.total), cancelled, tolerance),
         "negotiation_total": (negotiations > 0) & differs(exact(NEGOTIATION.total), negotiated, tolerance),
-        "cancel_list": list_length(CANCELLATION.entries) != cancellations,
-        "negotiation_list": list_length(NEGOTIATION.entries) != negotiations,
+        "cancel_list": F.col("listed_cancellations") != cancellations,
+        "negotiation_list": F.col("listed_negotiations") != negotiations,
     }
 
 
@@ -61,7 +62,13 @@ def reconcile(
 
     ``no_document`` and ``no_events`` each end the check, as there is nothing to compare.
     """
-    subjects = documents.withColumn("document_exists", F.lit(True))
+    subjects = documents.withColumns(
+        {
+            "document_exists": F.lit(True),
+            "listed_cancellations": listed_count(CANCELLATION),
+            "listed_negotiations": listed_count(NEGOTIATION),
+        }
+    )
     if ids is not None:
         # The semi-joins let a short list be broadcast, so that neither table is shuffled whole.
         subjects = ids.join(subjects.join(ids, RECEIVABLE, "left_semi"), RECEIVABLE, "left")
@@ -117,7 +124,7 @@ def validate(documents: DataFrame, items: DataFrame, report_dir: str, ids: DataF
         tally, F.count("*").alias("checked"), F.count_if(_failed()).alias("failed")
     )
     report = write_json_lines(checks, report_dir, "validation")
-    validation = Validation(report, tally.get.get("checked", 0), tally.get.get("failed", 0))
+    validation = Validation(report, **tally.get)
     log.log(logging.WARNING if validation.failed else logging.INFO, "%s", validation)
     return validation
 

@@ -3,12 +3,12 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.functions.columns import list_length, names_where
-from lastro.functions.documents import listed_operations, listed_total
-from lastro.functions.events import own_amount, own_operation_id
+from lastro.functions.columns import named, names_where
+from lastro.functions.documents import listed, listed_count, listed_total
+from lastro.functions.events import is_type, own_amount, own_operation_id
 from lastro.functions.money import cents, differs, exact
 from lastro.functions.times import instant, seconds_between, window_bound
 from lastro.operators.fold import rebuild_documents
@@ -23,9 +23,10 @@ from lastro.schema import (
     PAYMENT,
     RECEIVABLE,
     TYPE,
+    Operation,
 )
-from lastro.session import output_folder, pin
-from lastro.sinks.tables import KeyedTable
+from lastro.session import output_folder
+from lastro.sinks.tables import KeyedTable, Table
 from lastro.sources.tables import read_documents, read_items, read_table
 
 
@@ -60,17 +61,23 @@ def events_without_document(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def self_contradictions(documents: DataFrame) -> DataFrame:
     """The documents whose balance, totals, counts and lists do not agree with each other."""
+    from_lists = {
+        "listed_cancelled": listed_total(CANCELLATION),
+        "listed_negotiated": listed_total(NEGOTIATION),
+        "cancellations": listed_count(CANCELLATION),
+        "negotiations": listed_count(NEGOTIATION),
+    }
+    listed_cancelled, listed_negotiated, cancellations, negotiations = map(F.col, from_lists)
     original, cancelled, negotiated = map(exact, (ORIGINAL, CANCELLATION.total, NEGOTIATION.total))
-    listed_cancelled, listed_negotiated = F.col(CANCELLATION.name), F.col(NEGOTIATION.name)
     problems = {
         "balance": differs(exact(BALANCE), original - cancelled - negotiated),
         "cancel_sum": differs(cancelled, listed_cancelled),
         "negotiation_sum": differs(negotiated, listed_negotiated),
-        "cancel_length": F.coalesce(CANCELLATION.count, F.lit(0)) != list_length(CANCELLATION.entries),
-        "negotiation_length": F.coalesce(NEGOTIATION.count, F.lit(0)) != list_length(NEGOTIATION.entries),
+        "cancel_length": F.coalesce(CANCELLATION.count, F.lit(0)) != cancellations,
+        "negotiation_length": F.coalesce(NEGOTIATION.count, F.lit(0)) != negotiations,
     }
     return (
-        documents.withColumns({kind.name: listed_total(kind) for kind in OPERATIONS})
+        documents.withColumns(from_lists)
         .where(reduce(operator.or_, problems.values()))
         .select(
             RECEIVABLE,
@@ -87,39 +94,45 @@ def document_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def operation_differences(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """For receivables on both sides, each operation that one lacks, repeats or prices otherwise."""
-    key = [RECEIVABLE, TYPE, "operation_id"]
-    listed = (
-        documents.join(items, RECEIVABLE, "left_semi")
-        .select(RECEIVABLE, F.inline(listed_operations()))
-        .dropna(subset=["operation_id"])
-        .groupBy(*key)
-        .agg(
-            F.count("*").cast("int").alias("doc_entries"),
-            F.coalesce(F.sum("amount"), F.lit(0.0)).alias("doc_amount"),
-        )
-    )
-    stored = (
-        items.select(
-            RECEIVABLE,
-            TYPE,
-            own_operation_id().alias("operation_id"),
-            F.coalesce(own_amount(), F.lit(0.0)).alias("store_amount"),
+    """For receivables on both sides, each operation that one lacks, repeats or prices otherwise.
+
+    The sides meet once, by receivable, and their operations are matched within that partitioning.
+    """
+
+    def mention(kind: Column, operation_id: Column, amount: Column, is_stored: bool) -> Column:
+        fields = {TYPE: kind, "operation_id": operation_id, "amount": F.coalesce(amount, F.lit(0.0))}
+        return F.struct(*named(fields), F.lit(is_stored).alias("is_stored"))
+
+    def entries(kind: Operation) -> Column:
+        return F.zip_with(
+            listed(kind, kind.identifier),
+            listed(kind, kind.amount),
+            lambda operation_id, amount: mention(F.lit(kind.name), operation_id, amount, is_stored=False),
         )
-        .dropna(subset=["operation_id"])
-        .join(documents, RECEIVABLE, "left_semi")
-    )
+
+    item = F.when(is_type(*OPERATIONS), mention(F.col(TYPE), own_operation_id(), own_amount(), is_stored=True))
+    stored = items.groupBy(RECEIVABLE).agg(F.collect_list(item).alias("stored"))
+    is_stored = F.col("is_stored")
     difference = (
         F.when(F.col("doc_amount").isNull(), "only_in_store")
         .when(F.col("store_amount").isNull(), "only_in_document")
         .when(F.col("doc_entries") > 1, "repeated")
         .when(differs(exact("doc_amount"), exact("store_amount")), "amount")
     )
+    key = [RECEIVABLE, TYPE, "operation_id"]
     return (
-        listed.join(stored, key, "full")
+        documents.select(RECEIVABLE, F.concat(*map(entries, OPERATIONS)).alias("listed"))
+        .join(stored, RECEIVABLE)
+        .select(RECEIVABLE, F.inline(F.concat("listed", "stored")))
+        .dropna(subset=["operation_id"])
+        .groupBy(*key)
+        .agg(
+            F.count_if(~is_stored).cast("int").alias("doc_entries"),
+            F.sum(F.when(~is_stored, F.col("amount"))).alias("doc_amount"),
+            F.sum(F.when(is_stored, F.col("amount"))).alias("store_amount"),
+        )
         .select(*key, difference.alias("difference"), "doc_entries", "doc_amount", "store_amount")
         .dropna(subset=["difference"])
-        .fillna({"doc_entries": 0})
     )
 
 
@@ -153,12 +166,8 @@ def repairs(documents: DataFrame, items: DataFrame) -> DataFrame:
     """
     rebuilt = rebuild_documents(items)
     amounts = (ORIGINAL, *BALANCE_FIELDS)
-    claims = documents.select(
-        RECEIVABLE,
-        F.struct(
-            *amounts, *COUNT_FIELDS, *[list_length(kind.entries).alias(kind.entries) for kind in OPERATIONS]
-        ).alias("claimed"),
-    )
+    lengths = [listed_count(kind).alias(kind.entries) for kind in OPERATIONS]
+    claims = documents.select(RECEIVABLE, F.struct(*amounts, *COUNT_FIELDS, *lengths).alias("claimed"))
     claimed = F.col("claimed")
     faults = [differs(exact(claimed[name]), exact(name)) for name in amounts]
     for kind in OPERATIONS:
@@ -181,7 +190,7 @@ def document_repair(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out_dir = output_folder(spark, out_dir, "repair")
     index = KeyedTable(spark, f"{out_dir}/index", [RECEIVABLE])
     documents = read_documents(spark, data_dir) if index.is_new else index.read()
-    changes = pin(repairs(documents, read_items(spark, data_dir)))
+    changes = Table(spark, f"{out_dir}/changes").replace(repairs(documents, read_items(spark, data_dir)))
     is_delete = F.col("action") == "delete"
 
     # Removed documents are saved first, so that a failure in between cannot lose them.

@@ -1,10 +1,12 @@
 """Searches of the document index: by id, by balance, by recency, at random, and in its lists."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastro.functions.columns import non_empty
-from lastro.functions.documents import listed_operations
+from lastro.functions.documents import listed, listed_operations
 from lastro.functions.money import HALF_CENT, cents, exact
 from lastro.functions.times import LEAST_MILLIS, from_utc_text, iso_date, window_bound
 from lastro.schema import (
@@ -20,6 +22,7 @@ from lastro.schema import (
     PRODUCT,
     RECEIVABLE,
     TYPE,
+    WINDOW_BOUNDS,
 )
 from lastro.sources.tables import read_documents, read_table
 
@@ -161,32 +164,23 @@ def mapping_problems(documents: DataFrame) -> DataFrame:
     Dates must be real and written yyyy-MM-dd, and window bounds must be epoch milliseconds.
     """
 
-    def finding(field: str, value: Column, problem: Column) -> Column:
-        return F.struct(F.lit(field).alias("field"), problem.alias("problem"), value.cast("string").alias("value"))
-
-    def date_finding(field: str):
-        def check(text: Column) -> Column:
-            problem = F.when(text == "", "empty").when(text.isNotNull() & iso_date(text).isNull(), "bad_date")
-            return finding(field, text, problem)
-
-        return check
-
-    def bound_finding(field: str) -> Column:
-        bound = F.col(field)
-        return finding(field, bound, F.when(bound <= 0, "unset").when(bound < LEAST_MILLIS, "seconds"))
-
-    findings = F.concat(
-        F.array(date_finding(DUE_DATE)(F.col(DUE_DATE)), bound_finding("window_start"), bound_finding("window_end")),
-        *[
-            F.transform(F.coalesce(F.col(kind.entries)[kind.date], F.array()), date_finding(kind.date))
-            for kind in OPERATIONS
-        ],
-    )
+    def finding(field: str, problem: str, values: Column, is_faulty: Callable[[Column], Column]) -> Column:
+        faulty = F.filter(values, is_faulty).cast("array<string>")
+        return F.struct(F.lit(field).alias("field"), F.lit(problem).alias("problem"), faulty.alias("faulty"))
+
+    dates = {DUE_DATE: F.array(DUE_DATE), **{kind.date: listed(kind, kind.date) for kind in OPERATIONS}}
+    findings = []
+    for field, texts in dates.items():
+        findings.append(finding(field, "empty", texts, lambda text: text == ""))
+        findings.append(finding(field, "bad_date", texts, lambda text: (text != "") & iso_date(text).isNull()))
+    for field in WINDOW_BOUNDS:
+        findings.append(finding(field, "unset", F.array(field), lambda bound: bound <= 0))
+        findings.append(finding(field, "seconds", F.array(field), lambda bound: bound.between(1, LEAST_MILLIS - 1)))
     return (
-        documents.select(RECEIVABLE, F.inline(findings))
-        .where(F.col("problem").isNotNull())
-        .groupBy(RECEIVABLE, "field", "problem")
-        .agg(F.count("*").cast("int").alias("occurrences"), F.min("value").alias("example"))
+        documents.select(RECEIVABLE, F.inline(F.array(*findings)))
+        .withColumns({"occurrences": F.array_size("faulty"), "example": F.array_min("faulty")})
+        .where(F.col("occurrences") > 0)
+        .drop("faulty")
     )
 
 
@@ -201,14 +195,14 @@ def conform_to_mapping(documents: DataFrame) -> DataFrame:
     def valid(text: Column) -> Column:
         return F.when(iso_date(text).isNotNull(), text)
 
-    def with_valid(field: str):
+    def with_valid(field: str) -> Callable[[Column], Column]:
         return lambda entry: entry.withField(field, valid(entry[field]))
 
     return documents.withColumns(
         {
             DUE_DATE: valid(F.col(DUE_DATE)),
             **{kind.entries: F.transform(kind.entries, with_valid(kind.date)) for kind in OPERATIONS},
-            **{bound: F.unix_millis(window_bound(bound)) for bound in ("window_start", "window_end")},
+            **{bound: F.unix_millis(window_bound(bound)) for bound in WINDOW_BOUNDS},
         }
     )
 

@@ -103,6 +103,7 @@ POSITION = ("topic", "partition_no", "record_offset")
 ARRIVAL = ("received_at", *POSITION)
 
 WINDOW_SECONDS = 15
+WINDOW_BOUNDS = ("window_start", "window_end")
 
 # What a document takes from its receivable's scheduling, and what it derives from the operations.
 BASE_FIELDS = (PAYMENT, *CODES, ORIGINAL, DUE_DATE)

@@ -18,6 +18,7 @@ def create_session(name: str = "lastro", settings: Mapping[str, str] | None = No
     """A UTC session. Master, sizing and the shared folder are left to ``spark-submit``."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(name)
@@ -57,7 +58,7 @@ def pin_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
     """``pin`` the rows and evaluate an aggregate over them in the same pass; null gives 0."""
     observation = Observation()
     pinned = pin(rows.observe(observation, measure.alias("measure")))
-    return pinned, observation.get.get("measure") or 0
+    return pinned, observation.get["measure"] or 0
 
 
 def byte_setting(spark: SparkSession, key: str) -> int:

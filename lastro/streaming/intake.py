@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.operators.decode import decode, event_fields, rejection_reason
-from lastro.operators.latest import keep_first
+from lastro.operators.joins import attach
 from lastro.schema import POSITION, RECEIVABLE, TABLES
-from lastro.session import output_folder, pin_and_measure, side_by_side
+from lastro.session import output_folder, side_by_side
 from lastro.sinks.reports import write_record
 from lastro.sinks.tables import Table
 from lastro.sources.feeds import Feed, replay, replay_in_order
@@ -73,28 +73,37 @@ def dead_letter_records(spark: SparkSession, data_dir: str, out_dir: str | None
 def drop_retries(feed: Feed, out_dir: str) -> DataFrame:
     """Pass on only the first arrival of each payload on each topic, however late a copy comes.
 
-    ``dropDuplicates`` would keep any one copy of a batch, not its first, so each batch is reduced
-    here and checked against the SHA-256 digests that are stored with the records already passed.
-    Batches must follow ``received_at``. Records without a payload are never copies.
+    ``dropDuplicates`` would keep any one copy of a batch, not its first. So the state holds the
+    first arrival's place under the payload's SHA-256 digest, and a batch carries, beside its
+    records, that place for each digest that has copies. Payloads never enter the state.
+    Records without a payload are never copies.
     """
-    passed = Table(feed.spark, f"{out_dir}/passed", f"{TABLES['topic_records']}, digest binary")
-    identity = ["topic", "digest"]
-    own_place = F.concat_ws(":", "partition_no", "record_offset").cast("binary")
-    stream = feed.for_parsing().withColumn("digest", F.coalesce(F.unhex(F.sha2("payload", 256)), own_place))
+    passed = Table(feed.spark, f"{out_dir}/passed", TABLES["topic_records"])
+    digest = F.concat(F.unhex(F.sha2("payload", 256)), F.col("topic").cast("binary"))
+    records = feed.for_parsing().withColumn("digest", digest)
+    # The batch's time leads the order, so a record that has passed stays the first for good.
+    arrival = F.struct("batch_time", "received_at", "partition_no", "record_offset")
+    repeated = (
+        records.where(F.col("payload").isNotNull())
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("digest")
+        .agg(F.min(arrival).alias("first"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+        .selectExpr("digest", "first.partition_no as first_partition", "first.record_offset as first_offset")
+    )
+    has_copies = F.col("first_offset").isNotNull()
+    is_first = (F.col("partition_no") == F.col("first_partition")) & (F.col("record_offset") == F.col("first_offset"))
 
     def handle(batch: DataFrame, label: str) -> Mapping[str, int]:
-        firsts, read = pin_and_measure(
-            keep_first(batch, identity, ["received_at", "partition_no", "record_offset"], copies=F.count("*")),
-            F.sum("copies"),
-        )
-        if not passed.is_new:
-            # Narrowing the history first lets a small batch be broadcast against it.
-            seen = passed.read().select(*identity).join(firsts, identity, "left_semi")
-            firsts = firsts.join(seen, identity, "left_anti")
-        kept = passed.append(firsts.drop("copies"), label).count()
+        with cached(batch):
+            arrived = batch.where(~has_copies).select(*records.columns)
+            firsts = batch.where(has_copies).select(*repeated.columns)
+            originals = attach(arrived, firsts, "digest", POSITION, "left").where(~has_copies | is_first)
+            read, kept = arrived.count(), passed.append(originals.select(*_RECORD), label).count()
         return {"records_read": read, "copies_removed": read - kept}
 
-    run = run_stream(feed, stream, handle, f"{out_dir}/checkpoint")
+    stream = records.unionByName(repeated, allowMissingColumns=True)
+    run = run_stream(feed, stream, handle, f"{out_dir}/checkpoint", "update")
     write_record(feed.spark, run.totals, f"{out_dir}/reports", "retries")
     return passed.read().select(*POSITION, "record_key", "payload", "received_at")
 

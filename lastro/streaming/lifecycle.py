@@ -22,7 +22,7 @@ from lastro.operators.decode import column_name, decode, key_by_paths, rejection
 from lastro.operators.fold import INDEX_FIELDS, finish_documents, fold_documents
 from lastro.operators.items import ITEM_FIELDS, OPERATION_KEY, TYPE_KEY, item_columns, typed_items, with_item_key
 from lastro.operators.latest import keep_last
-from lastro.schema import ARRIVAL, EVENT_FIELDS, RECEIVABLE, TABLES, TYPE
+from lastro.schema import ARRIVAL, EVENT_FIELDS, RECEIVABLE, TABLES, TYPE, WINDOW_BOUNDS
 from lastro.session import output_folder, side_by_side
 from lastro.sinks.connectors import send
 from lastro.sinks.tables import KeyedTable
@@ -218,7 +218,7 @@ class GenericLifecycleJob(LifecycleJob):
         return items.withColumns({**fields, TYPE: F.coalesce(fields[TYPE], "sort_key")})
 
     def finish(self, documents: DataFrame) -> DataFrame:
-        in_millis = {bound: F.col(bound) * 1000 for bound in ("window_start", "window_end")}
+        in_millis = {bound: F.col(bound) * 1000 for bound in WINDOW_BOUNDS}
         return documents.withColumns(in_millis).select(*INDEX_FIELDS)
 
 

@@ -119,13 +119,14 @@ def _topic_records(dice: _Dice) -> list[dict]:
 
 def _receivable_events(dice: _Dice) -> list[dict]:
     rows = []
-    for event_id in sorted(dice.sample(range(5_000), 900)):
-        day = dice.choice([-181, -150, -122, -121, -61] if dice.random() < 0.2 else [-181 + event_id // 1_700 * 31])
+    for number in sorted(dice.sample(range(5_000), 900)):
+        day = dice.choice([-181, -150, -122, -121, -61] if dice.random() < 0.2 else [-181 + number // 1_700 * 31])
         happened = at(day * DAY + dice.choice([-1, 0, 0.5, 14, 15, 300, 300.000001, 600, 1200, 3600, 3601]))
         rows.append(
             {
                 **dice.event(AMOUNTS, CODES, [date.fromisoformat(text) for text in DATES]),
-                "event_id": event_id,
+                # Too large for a double to tell neighbours apart.
+                "event_id": 2**56 + number,
                 "received_at": happened + timedelta(seconds=dice.choice([0, 2, 90])),
                 "event_time": dice.maybe([happened], 0.06),
             }

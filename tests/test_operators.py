@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lastro.operators.components import connected_components
 from lastro.operators.joins import attach, salted_join
-from lastro.operators.latest import keep_first, keep_last
+from lastro.operators.latest import keep_last
 from lastro.operators.running import running
 from lastro.session import settings_applied
 from tests.compare import assert_same_rows, plan_of, rows_of
@@ -69,11 +69,10 @@ def test_attach_broadcasts_only_a_lookup_measured_to_be_small(spark, skewed, loo
 
 
 @pytest.mark.parametrize("columns", [["value"], ["value", "string(id) as text"]], ids=["fixed_width", "with_text"])
-@pytest.mark.parametrize(("keep", "direction"), [(keep_last, F.desc), (keep_first, F.asc)])
-def test_the_winner_is_one_whole_row(skewed, columns, keep, direction):
+def test_the_winner_is_one_whole_row(skewed, columns):
     rows = skewed.selectExpr("key", "id", *columns)
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(direction("id"))))
-    assert_same_rows(rows_of(keep(rows, ["key"], ["id"])), rows_of(ranked.where("rank = 1").drop("rank")))
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("id"))))
+    assert_same_rows(rows_of(keep_last(rows, ["key"], ["id"])), rows_of(ranked.where("rank = 1").drop("rank")))
 
 
 @pytest.mark.parametrize("edges_per_task", [20, 10_000], ids=["contracted", "at_once"])

@@ -8,7 +8,6 @@ from lastro.catalog import jobs
 from lastro.operators.decode import accepted_events, key_by_paths
 from lastro.plans.documents import overdrawn_documents
 from lastro.plans.history_audits import store_overwrite_loss
-from lastro.plans.topic_audits import approx_hot_keys, topic_offset_gaps
 from lastro.sources.tables import read_table
 from tests.compare import plan_of
 
@@ -26,9 +25,36 @@ def test_filters_reach_the_scan(spark, small_dir):
     assert re.search(r"PushedFilters: .*In\(tipo_evento", plan_of(store_overwrite_loss(spark, small_dir)))
 
 
-@pytest.mark.parametrize("job", [topic_offset_gaps, approx_hot_keys, store_overwrite_loss, overdrawn_documents])
-def test_long_texts_are_not_read_without_need(spark, small_dir, job):
-    assert not re.search("ReadSchema: .*(payload|motivo)", plan_of(job(spark, small_dir)))
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_hot_keys",
+        "consistency_summary",
+        "document_balance_check",
+        "document_item_diff",
+        "index_mapping_check",
+        "store_overwrite_loss",
+        "topic_offset_gaps",
+    ],
+)
+def test_long_texts_are_not_read_without_need(spark, small_dir, name):
+    assert not re.search("ReadSchema: .*(payload|motivo)", plan_of(BATCH_JOBS[name](spark, small_dir)))
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [
+        ("document_balance_check", 0),
+        ("index_mapping_check", 0),
+        ("reason_word_search", 0),
+        ("document_item_diff", 2),
+        ("events_without_document", 2),
+        ("stale_documents", 2),
+        ("store_overwrite_loss", 2),
+    ],
+)
+def test_no_more_shuffles_than_needed(spark, small_dir, as_if_large, name, shuffles):
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(BATCH_JOBS[name](spark, small_dir)), re.MULTILINE)) == shuffles
 
 
 def test_versions_are_reduced_before_the_shuffle(spark, small_dir):
