@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -209,4 +210,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lastro").setLevel(logging.INFO)
-    return args.action(args) or 0
+    try:
+        return args.action(args) or 0
+    except KeyboardInterrupt:
+        print("Interrupted. A stream resumes from its checkpoint when it is started again.", file=sys.stderr)
+        return 130

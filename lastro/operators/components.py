@@ -7,6 +7,7 @@ number of passes (Boegeholz, Brand and Todor, "In-database connected component a
 
 from itertools import count
 
+import pyarrow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,9 +54,8 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _label_small_graph(edges: DataFrame) -> DataFrame:
+    # Nested, so that it travels with its task and executors need not have this package.
     def union_find(batches):
-        import pyarrow
-
         parent = {}
 
         def root(node):

@@ -19,6 +19,8 @@ def create_session(name: str = "lastro", settings: Mapping[str, str] | None = No
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # One micro-batch compiles more classes than the default cache holds, and the next needs them again.
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(name)

@@ -72,7 +72,6 @@ class LifecycleJob:
         self.store = KeyedTable(spark, config.store, keys, item_schema, self._merge_items)
         self.index = KeyedTable(spark, config.index, [RECEIVABLE], TABLES["lifecycle_docs"])
         self.dead_letters = dead_letter_table(spark, config.dead_letters)
-        self._few_items_each = keys == TYPE_KEY
 
     def run(self, feed: Feed | None = None) -> StreamRun:
         """Prepare the tables and ingest ``feed``, by default the configured source."""
@@ -118,7 +117,7 @@ class LifecycleJob:
     def write_documents(self, touched: DataFrame, label: str) -> DataFrame:
         """Fold the stored history of the ``touched`` receivables, and upsert their documents."""
         folded = fold_documents(
-            self.to_events(self.store.lookup(touched, crowded=not self._few_items_each)),
+            self.to_events(self.store.lookup(touched, crowded=not self.is_keyed_by_type())),
             [*ARRIVAL, "event_ts"],
             quantidade_eventos=_last_window_events(),
             window_start=F.max("window_start"),
@@ -134,7 +133,7 @@ class LifecycleJob:
 
         However hot a key is, a write holds one row of it per window, so no group here is large.
         """
-        if self._few_items_each:
+        if self.is_keyed_by_type():
             # The fold that follows can then reuse this shuffle.
             versions = versions.repartition(RECEIVABLE)
         of_key = Window.partitionBy(*self.store.keys)
@@ -148,6 +147,10 @@ class LifecycleJob:
     def store_key(self) -> tuple[str, ...]:
         return OPERATION_KEY if self.config.keep_every_operation else TYPE_KEY
 
+    def is_keyed_by_type(self) -> bool:
+        """Whether the store holds one item per type, and so only a few of even the busiest receivable."""
+        return not self.config.keep_every_operation
+
     def item_layout(self) -> dict[str, str]:
         """The columns in which an item holds its event, and their types."""
         return {column_name(member): kind for member, kind in self._fields().items()}
@@ -190,6 +193,9 @@ class GenericLifecycleJob(LifecycleJob):
     def store_key(self) -> tuple[str, ...]:
         return (RECEIVABLE, "sort_key")
 
+    def is_keyed_by_type(self) -> bool:
+        return self.config.sort_key_path == f"$.{TYPE}"
+
     def item_layout(self) -> dict[str, str]:
         return {"attributes": f"map<string, {ATTRIBUTE}>"}
 

@@ -2,6 +2,7 @@
 
 import logging
 import math
+import time
 from collections import Counter, deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future
@@ -21,6 +22,7 @@ log = logging.getLogger(__name__)
 # Takes a micro-batch and a label that stays the same if the batch is repeated; may return counts.
 Handler = Callable[[DataFrame, str], Mapping[str, int] | None]
 
+_POLL_SECONDS = 0.1
 _RECENT_BATCHES = 1_000
 _INPUT_BYTES_PER_PARTITION = 32 << 20
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -66,15 +68,16 @@ def _stream_settings(feed: Feed) -> dict[str, str]:
 
 
 def _await_end(query: StreamingQuery, feed: Feed) -> None:
-    if feed.row_count is None:
-        query.awaitTermination()
-        return
+    """Wait until the query ends or has read a counted backlog, and raise its failure if it had one."""
     rows_read = {}
-    while not query.awaitTermination(0.05):
-        if report := query.lastProgress:
+    # A job on an interval is awaited by sleeping, as an interrupt cannot end a call into the JVM cleanly.
+    while feed.trigger_seconds and query.isActive:
+        time.sleep(_POLL_SECONDS)
+        if feed.row_count is not None and (report := query.lastProgress):
             rows_read[report.batchId] = report.numInputRows
             if not report.numInputRows or sum(rows_read.values()) >= feed.row_count:
                 return
+    query.awaitTermination()
 
 
 def run_stream(

@@ -8,6 +8,7 @@ pre-aggregated, so even a receivable with a large share of all operations is spr
 
 import math
 
+import pandas
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -35,13 +36,12 @@ def _operation_bookings(versions: DataFrame, shards: int) -> DataFrame:
     """
     fields = [RECEIVABLE, TYPE, "event_id", "amount"]
 
+    # Both are nested, so that they travel with their tasks and executors need not have this package.
     def newest_in_frame(frames):
         for frame in frames:
             yield frame.sort_values("event_id").drop_duplicates("operation", keep="last")
 
     def supersede(_shard, frames, state):
-        import pandas
-
         operations, event_ids, amounts = state.get if state.exists else ((), (), ())
         in_force = dict(zip(operations, zip(event_ids, amounts)))
         for frame in frames:
