@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastro.catalog import jobs
 from lastro.config import JobConfig
+from lastro.operators.items import items_as_text
 from lastro.plans.consistency import validate
+from lastro.plans.discrepancies import repair_index
 from lastro.plans.documents import newest, sample_documents
 from lastro.plans.portfolio import portfolio_figures
+from lastro.plans.store_loads import backfill
 from lastro.schema import RECEIVABLE
 from lastro.session import create_session, output_folder
-from lastro.sources.tables import read_documents, read_items
+from lastro.sources.tables import read_archive, read_documents, read_items, table_path
 from lastro.streaming.intake import drop_retries, split_dead_letters
 from lastro.streaming.lifecycle import GenericLifecycleJob, LifecycleJob
 from lastro.streaming.monitoring import ProgressLog, global_totals, topic_rates
@@ -59,7 +62,7 @@ def _index_and_store(spark: SparkSession, args: argparse.Namespace) -> tuple[Dat
     if args.data:
         return read_documents(spark, args.data), read_items(spark, args.data)
     job = INGESTS[args.job](spark, args.config)
-    return job.documents(), job.to_events(job.store.read())
+    return job.documents(), job.items()
 
 
 def list_jobs(_args: argparse.Namespace) -> None:
@@ -138,6 +141,32 @@ def report(args: argparse.Namespace) -> None:
         print("  ".join(f"{name}={_shown(value)}" for name, value in document.asDict().items()))
 
 
+def export(args: argparse.Namespace) -> None:
+    """Copy an ingest's store and index into a new data folder, for the batch jobs to read."""
+    job = INGESTS[args.job](_session(), args.config)
+    if not job.is_keyed_by_type():
+        raise SystemExit("a data folder holds one item per receivable and type, and this store holds more")
+    items_as_text(job.items()).write.parquet(table_path(args.data, "event_store"))
+    job.documents().write.parquet(table_path(args.data, "lifecycle_docs"))
+
+
+def repair(args: argparse.Namespace) -> None:
+    """Repair a stopped ingest's index from its store."""
+    job = LifecycleJob(_session(), args.config)
+    if job.store.is_new:
+        raise SystemExit(f"there is no store at {args.config.store}; a repair would empty the index")
+    changes = repair_index(job.documents(), job.items(), job.index, f"{args.config.reports}/repair")
+    print(json.dumps(dict(changes.groupBy("action").count().collect()), sort_keys=True))
+
+
+def backfill_store(args: argparse.Namespace) -> None:
+    """Add a data folder's archive to a stopped ingest's store, and rebuild those documents."""
+    job = LifecycleJob(_session(), args.config)
+    job.prepare()
+    rebuilt = backfill(read_archive(job.spark, args.data), job.store, job.index)
+    _print_figures(rebuilt.selectExpr("count(*) as documents_rebuilt", "sum(items_added) as items_added"))
+
+
 def _config(path: str) -> JobConfig:
     try:
         return JobConfig.load(path)
@@ -157,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lastro", description="Life-cycle processing of receivables on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     config_option = {"type": _config, "help": "JSON settings of an ingest job"}
+    owner_option = {"choices": ["lifecycle", "generic"], "default": "lifecycle", "help": "which ingest wrote them"}
     data_option = {"help": "folder of Parquet tables"}
 
     def command(name: str, action: Callable) -> argparse.ArgumentParser:
@@ -174,7 +204,7 @@ def _parser() -> argparse.ArgumentParser:
         tables = subparser.add_mutually_exclusive_group(required=True)
         tables.add_argument("--data", **data_option)
         tables.add_argument("--config", **config_option)
-        subparser.add_argument("--job", choices=["lifecycle", "generic"], default="lifecycle", help="whose tables")
+        subparser.add_argument("--job", **owner_option)
         return subparser
 
     command("jobs", list_jobs)
@@ -203,6 +233,12 @@ def _parser() -> argparse.ArgumentParser:
     checker.add_argument("--seed", type=int, default=0)
     checker.add_argument("--reports", help="folder for the JSON report")
     on_tables("report", report)
+
+    exporter = configured("export", export)
+    exporter.add_argument("--data", required=True, **data_option)
+    exporter.add_argument("--job", **owner_option)
+    configured("repair", repair)
+    configured("backfill", backfill_store).add_argument("--data", required=True, **data_option)
     return parser
 
 

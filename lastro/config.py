@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from lastro.operators.decode import FIELD_TYPES
 from lastro.schema import TABLES, TOPICS
-from lastro.sources.feeds import Feed, file_feed, kafka_feed
+from lastro.sources.feeds import Feed, kafka_feed, landing_feed, table_feed
 from lastro.sources.tables import table_path
 
+_PARQUET_FEEDS = {"folder": landing_feed, "table": table_feed}
 _OUTPUTS = ("store", "index", "dead_letters", "reports", "checkpoint")
 
 
@@ -31,9 +32,9 @@ class JobConfig:
     """Where an ingest job reads and writes, and how it keys and windows events.
 
     Attributes:
-        source: Kafka bootstrap servers, or a Parquet file or folder of topic records.
+        source: Kafka bootstrap servers, or the path of topic records in Parquet.
         store, index, dead_letters, reports, checkpoint: output folders on shared storage.
-        source_format: ``kafka`` or ``parquet``.
+        source_format: ``kafka``, ``folder`` (files keep arriving) or ``table`` (no more will).
         source_options: passed on to the Spark source, such as ``maxOffsetsPerTrigger``.
         topics: the topics to read. For Parquet, an empty list means all that are there.
         trigger_seconds: time between batches; null takes what is waiting and stops.
@@ -67,8 +68,8 @@ class JobConfig:
     index_connector: Mapping[str, str] | None = None
 
     def __post_init__(self):
-        if self.source_format not in ("kafka", "parquet"):
-            raise ValueError(f"source_format must be kafka or parquet, not {self.source_format!r}")
+        if self.source_format not in ("kafka", *_PARQUET_FEEDS):
+            raise ValueError(f"source_format must be kafka, folder or table, not {self.source_format!r}")
         if self.source_format == "kafka" and not self.topics:
             raise ValueError("a Kafka source needs topics")
         if unknown := set(self.added_fields.values()) - set(FIELD_TYPES):
@@ -90,7 +91,7 @@ class JobConfig:
 
     def replaying(self, data_dir: str, out_dir: str, **changes) -> "JobConfig":
         """The same job run once over all topic records of a data folder, writing under ``out_dir``."""
-        source = {"source_format": "parquet", "source": table_path(data_dir, "topic_records"), "topics": ()}
+        source = {"source_format": "table", "source": table_path(data_dir, "topic_records"), "topics": ()}
         outputs = {name: f"{out_dir}/{name}" for name in _OUTPUTS}
         return replace(self, **{**source, **outputs, "source_options": {}, "trigger_seconds": None, **changes})
 
@@ -99,8 +100,7 @@ class JobConfig:
         if self.source_format == "kafka":
             feed = kafka_feed(spark, self.source, self.topics, self.source_options)
         else:
-            feed = file_feed(spark, self.source, TABLES["topic_records"], self.source_options)
+            feed = _PARQUET_FEEDS[self.source_format](spark, self.source, TABLES["topic_records"], self.source_options)
             if self.topics:
                 feed = replace(feed, rows=feed.rows.where(F.col("topic").isin(list(self.topics))))
-        # A job that keeps running must not be sized by what happens to be waiting at its start.
-        return Feed(feed.rows, self.trigger_seconds) if self.trigger_seconds else feed
+        return replace(feed, trigger_seconds=self.trigger_seconds)

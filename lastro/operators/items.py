@@ -3,7 +3,7 @@
 An item has typed codes and amounts, and keeps dates and its timestamp as the text that was sent.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,13 @@ def typed_items(text_items: DataFrame) -> DataFrame:
     )
 
 
+def items_as_text(items: DataFrame) -> DataFrame:
+    """The inverse of ``typed_items``: the layout of ``event_store``, with numbers as text."""
+    names = [column_name(member) for member in ITEM_FIELDS]
+    complete = items.withColumns({name: F.lit(None) for name in names if name not in items.columns})
+    return complete.select(*[F.col(name).cast("string") for name in names])
+
+
 def item_columns(fields: Mapping[str, str] = ITEM_FIELDS) -> list[Column]:
     """A decoded event's fields as an item: empty text is dropped, zeros stay."""
 
@@ -50,7 +57,9 @@ def archived_items(events: DataFrame) -> DataFrame:
     )
 
 
-def with_item_key(items: DataFrame) -> DataFrame:
-    """Add what tells items of one type apart: the operation's id, or else the timestamp text."""
+def with_key(items: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``item_key`` if ``keys`` names it: the operation's id, or else the timestamp text."""
+    if "item_key" not in keys:
+        return items
     candidates = [*(kind.identifier for kind in OPERATIONS), "event_ts"]
     return items.withColumn("item_key", F.coalesce(*map(non_empty, candidates), F.lit("")))

@@ -185,17 +185,25 @@ def repairs(documents: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def document_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Repair a copy of the index from the store, set removed documents aside, and list the changes."""
-    out_dir = output_folder(spark, out_dir, "repair")
-    index = KeyedTable(spark, f"{out_dir}/index", [RECEIVABLE])
-    documents = read_documents(spark, data_dir) if index.is_new else index.read()
-    changes = Table(spark, f"{out_dir}/changes").replace(repairs(documents, read_items(spark, data_dir)))
+def repair_index(documents: DataFrame, items: DataFrame, index: KeyedTable, out_dir: str) -> DataFrame:
+    """Make ``index`` hold the documents as repaired from the items, and return what changed.
+
+    The changes and the removed documents are kept in tables under ``out_dir``.
+    """
+    changes = Table(index.spark, f"{out_dir}/changes").replace(repairs(documents, items))
     is_delete = F.col("action") == "delete"
 
     # Removed documents are saved first, so that a failure in between cannot lose them.
     removed = documents.join(changes.where(is_delete), RECEIVABLE, "left_semi")
-    KeyedTable(spark, f"{out_dir}/removed", [RECEIVABLE]).upsert(removed)
+    KeyedTable(index.spark, f"{out_dir}/removed", [RECEIVABLE]).upsert(removed)
     untouched = documents.join(changes, RECEIVABLE, "left_anti")
-    index.replace(untouched.unionByName(changes.where(~is_delete).drop("action")))
+    index.replace(untouched.unionByName(changes.where(~is_delete).drop("action")), index.size())
     return changes.select(RECEIVABLE, "action", ORIGINAL, *BALANCE_FIELDS, *COUNT_FIELDS)
+
+
+def document_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repair a copy of the index from the store, set removed documents aside, and list the changes."""
+    out_dir = output_folder(spark, out_dir, "repair")
+    index = KeyedTable(spark, f"{out_dir}/index", [RECEIVABLE])
+    documents = read_documents(spark, data_dir) if index.is_new else index.read()
+    return repair_index(documents, read_items(spark, data_dir), index, out_dir)

@@ -15,14 +15,7 @@ from lastro.functions.columns import non_empty
 from lastro.functions.events import is_type, own_amount
 from lastro.operators.decode import accepted_events, column_name
 from lastro.operators.fold import rebuild_documents
-from lastro.operators.items import (
-    ITEM_FIELDS,
-    OPERATION_KEY,
-    TYPE_KEY,
-    archived_items,
-    item_columns,
-    with_item_key,
-)
+from lastro.operators.items import ITEM_FIELDS, OPERATION_KEY, TYPE_KEY, archived_items, item_columns, with_key
 from lastro.operators.latest import keep_last
 from lastro.schema import ARRIVAL, BALANCE_FIELDS, EVENT_FIELDS, NEGOTIATION, ORIGINAL, RECEIVABLE
 from lastro.session import output_folder, side_by_side
@@ -46,11 +39,8 @@ def merge_load(
     load = accepted_events(records, fields).select(*item_columns(fields), *ARRIVAL)
     # Stored items have no arrival, which sorts them before every record.
     stored = items.drop("writes", "was_stored", "item_key", *ARRIVAL)
-    versions = load.unionByName(stored, allowMissingColumns=True)
-    if "item_key" in keys:
-        versions = with_item_key(versions)
     return keep_last(
-        versions,
+        with_key(load.unionByName(stored, allowMissingColumns=True), keys),
         keys,
         ARRIVAL,
         writes=F.count("received_at"),
@@ -112,7 +102,7 @@ def backfill(events: DataFrame, store: KeyedTable, index: KeyedTable) -> DataFra
     The archive is older than the store, so a stored item always wins. All of the archive's
     receivables are rebuilt, which also completes a run that stopped between the two writes.
     """
-    archived = archived_items(events)
+    archived = with_key(archived_items(events), store.keys)
     indexed_before = index.read().select(RECEIVABLE, F.lit(True).alias("had_document"))
     latest = keep_last(archived, store.keys, ["event_id"]).drop("event_id")
     added = store.upsert(latest.join(store.read(), list(store.keys), "left_anti"))

@@ -39,9 +39,8 @@ def store_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_client_index(items: DataFrame, path: str, size: int = 0) -> KeyedTable:
     """Copy the items that name a client, about ``size`` bytes, bucketed and sorted by client."""
-    index = KeyedTable(items.sparkSession, path, (CLIENT, *TYPE_KEY))
-    buckets = max(_LEAST_CLIENT_BUCKETS, index.buckets_for(size))
-    index.replace(items.where(F.col(CLIENT).isNotNull()), buckets=buckets)
+    index = KeyedTable(items.sparkSession, path, (CLIENT, *TYPE_KEY), least_buckets=_LEAST_CLIENT_BUCKETS)
+    index.replace(items.where(F.col(CLIENT).isNotNull()), size)
     return index
 
 

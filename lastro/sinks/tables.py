@@ -9,6 +9,7 @@ A table has one writer at a time.
 import math
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -47,6 +48,7 @@ class Table:
     """Rows that are appended to, or replaced as a whole.
 
     Writes return the rows as written. ``empty_schema`` is the layout read before the first one.
+    An object sees the table as it was when opened, and its own writes.
     """
 
     most_parts = 24
@@ -55,11 +57,10 @@ class Table:
         self.spark = spark
         self.path = path
         self._empty_schema = empty_schema
-        self.refresh()
-
-    def refresh(self) -> None:
-        """Catch up with writes made through another object or by another process."""
-        self._parts = sorted(map(_Part.parse, files.finished_children(self.spark, self.path)))
+        self._parts = sorted(map(_Part.parse, files.finished_children(spark, path)))
+        for part, following in pairwise(self._parts):
+            if part.last == following.last and (not part.label or part.label != following.label):
+                raise RuntimeError(f"two writers used {path} at once: see {part.name} and {following.name}")
         self._schema = self._reader().parquet(self._folder(self._parts[-1])).schema if self._parts else None
 
     @property
@@ -67,12 +68,14 @@ class Table:
         return not self._parts
 
     def has(self, label: str) -> bool:
+        """Whether a write with this label has been completed."""
         return any(part.label == label for part in reversed(self._parts))
 
     def read(self) -> DataFrame:
         return self._resolve(self._live()).drop(WRITE_NO)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add rows, first uniting earlier writes if there are ``most_parts`` of them."""
         if label and self.has(label):
             return self._scan([part for part in self._parts if part.label == label]).drop(WRITE_NO)
         if len(self._live()) >= self.most_parts:
@@ -80,9 +83,14 @@ class Table:
         number = self._next_number()
         return self._write(rows.withColumn(WRITE_NO, F.lit(number)), number, number, label)
 
-    def replace(self, rows: DataFrame, buckets: int = 1) -> DataFrame:
+    def replace(self, rows: DataFrame, size: int = 0) -> DataFrame:
+        """Make the rows, of about ``size`` bytes if that is known, the table's whole content."""
         number = self._next_number()
-        return self._write(rows.withColumn(WRITE_NO, F.lit(number)), 0, number, buckets=buckets)
+        return self._write(rows.withColumn(WRITE_NO, F.lit(number)), 0, number, buckets=self._buckets_for(size))
+
+    def size(self) -> int:
+        """The bytes of the folders that count."""
+        return sum(files.size(self.spark, self._folder(part)) for part in self._live())
 
     def superseded(self) -> list[str]:
         """Folders that no longer count, which housekeeping may remove once no reader is on them."""
@@ -118,7 +126,7 @@ class Table:
     def _resolve(self, parts: Sequence[_Part]) -> DataFrame:
         return self._scan(parts)
 
-    def buckets_for(self, size: int) -> int:
+    def _buckets_for(self, size: int) -> int:
         return 1
 
     def _save(self, rows: DataFrame, part: _Part) -> None:
@@ -145,7 +153,7 @@ class Table:
             parts.append(part)
             size += part_size
         united = self._resolve(parts)
-        self._write(united, parts[-1].first, self._next_number(), buckets=self.buckets_for(size))
+        self._write(united, parts[-1].first, self._next_number(), buckets=self._buckets_for(size))
 
 
 class KeyedTable(Table):
@@ -165,15 +173,17 @@ class KeyedTable(Table):
         keys: Sequence[str],
         empty_schema: StructType | str | None = None,
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        least_buckets: int = 1,
     ):
         super().__init__(spark, path, empty_schema)
         self.keys = tuple(keys)
         self._merge = merge
+        self._least_buckets = least_buckets
 
     def seed(self, rows: DataFrame, size: int = 0) -> None:
         """Give a new table its first content, of about ``size`` bytes; leave any other alone."""
         if self.is_new:
-            self._write(rows.withColumn(WRITE_NO, F.lit(0)), 0, 0, buckets=self.buckets_for(size))
+            self._write(rows.withColumn(WRITE_NO, F.lit(0)), 0, 0, buckets=self._buckets_for(size))
 
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
         return self.append(rows, label)
@@ -219,8 +229,8 @@ class KeyedTable(Table):
     def _resolve(self, parts: Sequence[_Part]) -> DataFrame:
         return self._winners(self._scan(parts), parts)
 
-    def buckets_for(self, size: int) -> int:
-        return max(1, math.ceil(size / self.bucket_bytes))
+    def _buckets_for(self, size: int) -> int:
+        return max(self._least_buckets, math.ceil(size / self.bucket_bytes))
 
     def _save(self, rows: DataFrame, part: _Part) -> None:
         if part.buckets == 1:

@@ -28,8 +28,8 @@ class Feed:
     """A stream of rows and what is known about how they come.
 
     ``trigger_seconds`` keeps the job running with a batch at that interval; without it the job
-    takes what is waiting and stops. ``file_count`` and ``size`` describe a finite backlog, and
-    its ``row_count``, if given, lets a job on an interval stop once it has read them all.
+    takes what is waiting and stops. ``file_count`` and ``size`` describe all rows that will ever
+    come, and their ``row_count``, if given, lets a job on an interval stop once it has read them.
     ``deliver`` releases the next slice of an ordered replay and tells whether there was one.
     """
 
@@ -86,13 +86,23 @@ def _batch_bytes(spark: SparkSession, size: int) -> int:
     return max(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism, math.ceil(size / _MOST_BATCHES))
 
 
-def file_feed(
+def landing_feed(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
     options: Mapping[str, str] | None = None,
 ) -> Feed:
-    """Stream a Parquet file or folder where it lies, in batches of whole files, oldest first."""
+    """Stream a Parquet folder in which files keep arriving, in batches of whole files, oldest first."""
+    return Feed(table_feed(spark, path, schema, options).rows)
+
+
+def table_feed(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    options: Mapping[str, str] | None = None,
+) -> Feed:
+    """Stream a finished Parquet file or folder where it lies. Its size is known, so jobs can fit it."""
     file_count, size = files.usage(spark, path)
     options = dict(options or {})
     if "maxFilesPerTrigger" not in options:
@@ -126,7 +136,7 @@ def ordered_feed(
         place = F.col(order_by).cast("double")
         cuts = table.agg(F.percentile_approx(place, [n / batches for n in range(1, batches)])).first()[0]
         if cuts is None:
-            return file_feed(spark, path, schema)
+            return table_feed(spark, path, schema)
         sliced = table.withColumn("slice", sum((place > cut).cast("int") for cut in cuts))
         sliced.write.partitionBy("slice").parquet(f"{staging}/{stamped('slices')}")
     staged = f"{staging}/{files.finished_children(spark, staging)[0]}"
@@ -145,7 +155,7 @@ def ordered_feed(
 
 def replay(spark: SparkSession, data_dir: str, name: str) -> Feed:
     """A data folder's table as a feed, for jobs whose result does not depend on the order."""
-    return file_feed(spark, table_path(data_dir, name), TABLES.get(name))
+    return table_feed(spark, table_path(data_dir, name), TABLES.get(name))
 
 
 def replay_in_order(

@@ -20,7 +20,7 @@ from lastro.functions.payloads import ATTRIBUTE, members, typed_attributes
 from lastro.functions.times import window_floor
 from lastro.operators.decode import column_name, decode, key_by_paths, rejection_reason
 from lastro.operators.fold import INDEX_FIELDS, finish_documents, fold_documents
-from lastro.operators.items import ITEM_FIELDS, OPERATION_KEY, TYPE_KEY, item_columns, typed_items, with_item_key
+from lastro.operators.items import ITEM_FIELDS, OPERATION_KEY, TYPE_KEY, item_columns, typed_items, with_key
 from lastro.operators.latest import keep_last
 from lastro.schema import ARRIVAL, EVENT_FIELDS, RECEIVABLE, TABLES, TYPE, WINDOW_BOUNDS
 from lastro.session import output_folder, side_by_side
@@ -87,6 +87,10 @@ class LifecycleJob:
             return documents
         return documents.withColumn("ultima_atualizacao", F.lit(None).cast("string"))
 
+    def items(self) -> DataFrame:
+        """The whole store, with the columns of the fixed event schema."""
+        return self.to_events(self.store.read())
+
     def prepare(self) -> None:
         """Start a new store and index as copies of their seeds; existing ones stay as they are."""
 
@@ -159,11 +163,11 @@ class LifecycleJob:
         """Records with their store key, event and arrival, or with a ``reason`` and their payload."""
         events = decode(records, self._fields()).withColumn("reason", rejection_reason())
         record = [*ARRIVAL, "reason", "record_key", _payload_if_rejected()]
-        return self._keyed(events.select(*item_columns(self._fields()), *record))
+        return with_key(events.select(*item_columns(self._fields()), *record), self.store.keys)
 
     def seed_items(self, text_items: DataFrame) -> DataFrame:
         """The items of a store from before the stream, in this job's layout."""
-        return self._keyed(typed_items(text_items))
+        return with_key(typed_items(text_items), self.store.keys)
 
     def to_items(self, events: DataFrame) -> DataFrame:
         """Decoded events as they are stored."""
@@ -180,9 +184,6 @@ class LifecycleJob:
     def _fields(self) -> dict[str, str]:
         return {**ITEM_FIELDS, **self.config.added_fields}
 
-    def _keyed(self, items: DataFrame) -> DataFrame:
-        return with_item_key(items) if self.config.keep_every_operation else items
-
 
 class GenericLifecycleJob(LifecycleJob):
     """Ingest without a schema: the key comes from two JSON paths and items keep every member.

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -55,7 +56,7 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 
 
 def _stream_settings(feed: Feed) -> dict[str, str]:
-    """State on disk unless the session chose otherwise, in no more partitions than a backlog fills.
+    """State on disk, unless the session chose otherwise, in no more partitions than a finished table fills.
 
     Adaptive execution cannot merge the partitions of a stateful stream, hence the sizing here.
     """
@@ -122,14 +123,18 @@ def run_stream(
             return run
 
 
+def write_once(table: Table, batch: DataFrame, label: str) -> None:
+    """Write a batch. A repeated one is only computed, as that is what commits the stream's state."""
+    if table.has(label):
+        batch.write.format("noop").mode("append").save()
+    else:
+        table.append(batch, label)
+
+
 def append_stream(feed: Feed, stream: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Append each row of a stream to a table exactly once, and return the table's rows."""
     table = Table(feed.spark, f"{out_dir}/{name}", stream.schema)
-
-    def handle(batch: DataFrame, label: str) -> None:
-        _write_once(table, batch, label)
-
-    run_stream(feed, stream, handle, f"{out_dir}/checkpoint")
+    run_stream(feed, stream, partial(write_once, table), f"{out_dir}/checkpoint")
     return table.read()
 
 
@@ -143,17 +148,5 @@ def upsert_stream(
 ) -> tuple[DataFrame, StreamRun]:
     """Upsert the rows that each batch of an aggregation changes; return the table's rows and the run."""
     table = KeyedTable(feed.spark, f"{out_dir}/{name}", keys, updates.schema)
-
-    def handle(batch: DataFrame, label: str) -> None:
-        _write_once(table, batch, label)
-
-    run = run_stream(feed, updates, handle, f"{out_dir}/checkpoint", "update", settings)
+    run = run_stream(feed, updates, partial(write_once, table), f"{out_dir}/checkpoint", "update", settings)
     return table.read(), run
-
-
-def _write_once(table: Table, batch: DataFrame, label: str) -> None:
-    if table.has(label):
-        # A repeated batch must still be computed, as that is what commits the stream's state.
-        batch.write.format("noop").mode("append").save()
-    else:
-        table.append(batch, label)

@@ -17,19 +17,39 @@ from lastro.functions.events import is_type, movement_counts, movement_totals, o
 from lastro.functions.money import total_cents
 from lastro.functions.payloads import id_at
 from lastro.operators.decode import accepted_events, event_fields, parse_documents
-from lastro.schema import AMOUNTS, ARRIVAL, CLIENT, EVENT_TYPES, ORIGINAL, PRODUCT, RECEIVABLE, SCHEDULING, TYPE
+from lastro.schema import (
+    AMOUNTS,
+    ARRIVAL,
+    CLIENT,
+    EVENT_TYPES,
+    ORIGINAL,
+    PRODUCT,
+    RECEIVABLE,
+    SCHEDULING,
+    TYPE,
+    WINDOW_BOUNDS,
+)
 from lastro.session import output_folder
 from lastro.sinks.reports import write_record
 from lastro.sinks.tables import KeyedTable
 from lastro.sources.feeds import Feed, replay, replay_in_order
 from lastro.sources.tables import read_table
-from lastro.streaming.runner import upsert_stream
+from lastro.streaming.runner import StreamRun, run_stream, upsert_stream, write_once
 
 log = logging.getLogger(__name__)
 
 _RECEIVABLE_WINDOW = (RECEIVABLE, "window_start")
 
 
+def _window(time: str, minutes: float, slide_minutes: float | None = None) -> Column:
+    size, slide = (f"{whole_seconds(length)} seconds" for length in (minutes, slide_minutes or minutes))
+    return F.window(time, size, slide)
+
+
+def _bounds() -> list[Column]:
+    return [F.col(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end")]
+
+
 def windowed(
     rows: DataFrame,
     key: str,
@@ -42,10 +62,9 @@ def windowed(
     """Per key and epoch-aligned window of ``time``: the bounds, ``event_count`` and the aggregates."""
     if lateness:
         rows = rows.withWatermark(time, lateness)
-    size, slide = (f"{whole_seconds(length)} seconds" for length in (minutes, slide_minutes or minutes))
-    grouped = rows.groupBy(key, F.window(time, size, slide)).agg(F.count("*").alias("event_count"), *aggregates)
-    bounds = [F.col(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end")]
-    return grouped.select(key, *bounds, *grouped.columns[2:])
+    window = _window(time, minutes, slide_minutes)
+    grouped = rows.groupBy(key, window).agg(F.count("*").alias("event_count"), *aggregates)
+    return grouped.select(key, *_bounds(), *grouped.columns[2:])
 
 
 def arrival_windows(feed: Feed, out_dir: str, window_minutes: float = 0.25, lateness: str | None = None) -> DataFrame:
@@ -117,40 +136,51 @@ def stream_event_time_windows(
 def watermarked_windows(
     feed: Feed, out_dir: str, window_minutes: float = 0.25, lateness: str = "1 minute"
 ) -> DataFrame:
-    """Count events per receivable in event-time windows that close after ``lateness``.
+    """Per receivable and event-time window: ``event_count``, and the ``late_rows`` that it missed.
 
-    A record under ``reports`` tells how many of the run's rows came too late to be counted.
+    A window closes and leaves the state once the stream is ``lateness`` past its end. Spark does
+    not hand out the rows that it then drops, so each batch also carries the windows of its input:
+    those that the aggregation did not update were late. A record under ``reports`` sums them up.
     """
-    events = feed.rows.select(RECEIVABLE, "event_time").dropna().observe("input", F.count("*").alias("rows"))
-    windows = windowed(events, RECEIVABLE, "event_time", window_minutes, lateness=lateness)
-
-    def rows_counted(table: DataFrame) -> int:
-        return table.agg(F.sum("event_count")).first()[0] or 0
-
-    earlier = KeyedTable(feed.spark, f"{out_dir}/windows", _RECEIVABLE_WINDOW)
-    counted_before = 0 if earlier.is_new else rows_counted(earlier.read())
-    table, run = upsert_stream(feed, windows, _RECEIVABLE_WINDOW, out_dir, "windows")
-
-    rows_read = run.observed("input", "rows")
-    report = {
-        "lateness": lateness,
-        "rows_read": rows_read,
-        "rows_dropped": rows_read - (rows_counted(table) - counted_before),
-        "batches": [
-            {
-                "batch_id": progress.batchId,
-                "watermark": progress.eventTime.get("watermark"),
-                "late_windows": state.numRowsDroppedByWatermark,
-                "windows_closed": state.numRowsRemoved,
-                "windows_open": state.numRowsTotal,
-            }
-            for progress in run.progress
-            for state in progress.stateOperators
-        ],
-    }
-    log.info("dropped %d of %d rows as late", report["rows_dropped"], rows_read)
+    events = feed.rows.select(RECEIVABLE, "event_time").dropna()
+    counted = windowed(events, RECEIVABLE, "event_time", window_minutes, lateness=lateness)
+    arrived = events.select(RECEIVABLE, _window("event_time", window_minutes)).select(RECEIVABLE, *_bounds())
+    key = [RECEIVABLE, *WINDOW_BOUNDS]
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(F.max("event_count").alias("event_count"), F.sum("late_rows").alias("late_rows"))
+
+    layout = f"{counted.schema.toDDL()}, late_rows bigint"
+    table = KeyedTable(feed.spark, f"{out_dir}/windows", key, layout, merge)
+
+    def handle(batch: DataFrame, label: str) -> None:
+        count = F.max("event_count")
+        windows = batch.groupBy(*key).agg(
+            F.coalesce(count, F.lit(0)).alias("event_count"),
+            F.when(count.isNull(), F.count("*")).otherwise(0).alias("late_rows"),
+        )
+        write_once(table, windows, label)
+
+    stream = counted.unionByName(arrived, allowMissingColumns=True)
+    run = run_stream(feed, stream, handle, f"{out_dir}/checkpoint", "update")
+    rows_dropped = table.read().agg(F.sum("late_rows")).first()[0] or 0
+    log.info("%d rows dropped as late so far", rows_dropped)
+    report = {"lateness": lateness, "rows_dropped": rows_dropped, "batches": _watermark_history(run)}
     write_record(feed.spark, report, f"{out_dir}/reports", "lateness")
-    return table
+    return table.read()
+
+
+def _watermark_history(run: StreamRun) -> list[dict]:
+    return [
+        {
+            "batch_id": progress.batchId,
+            "watermark": progress.eventTime.get("watermark"),
+            "windows_closed": state.numRowsRemoved,
+            "windows_open": state.numRowsTotal,
+        }
+        for progress in run.progress
+        for state in progress.stateOperators
+    ]
 
 
 def stream_watermarked_windows(
@@ -159,7 +189,7 @@ def stream_watermarked_windows(
     """Count the archived events in event-time windows with bounded state, dropping late ones."""
     out_dir = output_folder(spark, out_dir, "watermarked_windows")
     feed = replay_in_order(spark, data_dir, "receivable_events", "event_id", out_dir, min_batches=4)
-    return watermarked_windows(feed, out_dir, lateness=lateness)
+    return watermarked_windows(feed, out_dir, lateness=lateness).where(F.col("event_count") > 0).drop("late_rows")
 
 
 def client_rollup(feed: Feed, out_dir: str, window_minutes: float = 5, lateness: str | None = None) -> DataFrame:

@@ -10,8 +10,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from lastro.config import JobConfig
 from lastro.schema import TABLES
-from lastro.sources.feeds import Feed, file_feed
+from lastro.sources.feeds import Feed, landing_feed
 
 START = datetime(2025, 7, 1, tzinfo=UTC)
 
@@ -52,6 +53,10 @@ class Inbox:
         self._name = name
         self._drops = 0
 
+    def config(self, name: str, out_dir: str, **changes) -> JobConfig:
+        """A bundled configuration that reads this folder and writes under ``out_dir``."""
+        return JobConfig.bundled(name).replaying("", out_dir, source_format="folder", source=self.path, **changes)
+
     def drop(self, rows: list[dict]) -> None:
         self._drops += 1
         write_rows(Path(self.path, f"{self._drops}.parquet"), self._name, rows)
@@ -59,7 +64,7 @@ class Inbox:
     def feed(self, spark, rows: list[dict]) -> Feed:
         """Drop rows and open the folder, as a job does when it is started again."""
         self.drop(rows)
-        return file_feed(spark, self.path, TABLES.get(self._name))
+        return landing_feed(spark, self.path, TABLES.get(self._name))
 
 
 def read_rows(data_dir: str, name: str) -> list[dict]:

@@ -6,7 +6,8 @@ import pytest
 
 from lastro.cli import WATCHES, main
 from lastro.config import JobConfig
-from tests.builders import Inbox, cancelled, records, scheduled
+from lastro.streaming.lifecycle import LifecycleJob
+from tests.builders import Inbox, archive, cancelled, frame, records, scheduled, write_tables
 from tests.compare import saved_json
 
 
@@ -20,7 +21,7 @@ def inbox(tmp_path):
 @pytest.fixture
 def config(spark, inbox, tmp_path, out_dir):
     path = tmp_path / "job.json"
-    path.write_text(json.dumps(asdict(JobConfig.bundled("lifecycle").replaying("", out_dir, source=inbox.path))))
+    path.write_text(json.dumps(asdict(inbox.config("lifecycle", out_dir))))
     return str(path)
 
 
@@ -53,6 +54,33 @@ def test_report_and_validate_before_and_after_an_ingest(config, job, capsys):
     assert re.search(r"total_disponivel +200\.00\n", printed) and "place=2  id_recebivel=b" in printed
 
 
+@pytest.mark.parametrize("job", ["lifecycle", "generic"])
+def test_an_export_is_a_data_folder(config, job, tmp_path, capsys):
+    data_dir = str(tmp_path / "exported")
+    assert main(["ingest", "--config", config, "--job", job]) == 0
+    assert main(["export", "--config", config, "--job", job, "--data", data_dir]) == 0
+    assert main(["validate", "--data", data_dir]) == 0
+    assert "checked 2, passed 2" in capsys.readouterr().out
+
+
+def test_the_ingest_carries_on_after_a_backfill_and_a_repair(spark, config, inbox, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="no store"):
+        main(["repair", "--config", config])
+    main(["ingest", "--config", config])
+    older = write_tables(tmp_path, receivable_events=archive(scheduled("a", 5.0), scheduled("old", 50.0)))
+    main(["backfill", "--config", config, "--data", older])
+
+    drifted = [{"id_recebivel": name, "valor_disponivel": 1.0} for name in ("b", "unbacked")]
+    LifecycleJob(spark, JobConfig.load(config)).index.upsert(frame(spark, "lifecycle_docs", drifted))
+    main(["repair", "--config", config])
+    assert '{"delete": 1, "replace": 1}' in capsys.readouterr().out
+
+    inbox.drop(records(cancelled("old", "c1", 20.0), first_offset=9))
+    main(["ingest", "--config", config])
+    documents = LifecycleJob(spark, JobConfig.load(config)).documents()
+    assert dict(documents.select("id_recebivel", "valor_disponivel").collect()) == {"a": 100, "b": 100, "old": 30}
+
+
 def test_measure_prints_the_figures(config, capsys):
     assert main(["measure", "--config", config]) == 0
     assert re.search(r"records_read +3\nrecords_rejected +1\ndocuments_created +2\n", capsys.readouterr().out)

@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lastro.config import JobConfig
 from lastro.streaming.lifecycle import GenericLifecycleJob, LifecycleJob, seeded_replay
 from lastro.streaming.supervised import ingest_and_validate, lifecycle_restart_job, stream_run_report_job
 from lastro.streaming.window_history import WindowHistoryJob
@@ -21,7 +20,7 @@ def inbox(tmp_path):
 
 @pytest.fixture
 def settings(inbox, out_dir):
-    return lambda name, **changes: JobConfig.bundled(name).replaying("", out_dir, source=inbox.path, **changes)
+    return lambda name, **changes: inbox.config(name, out_dir, **changes)
 
 
 def table_files(out_dir: str) -> set[Path]:

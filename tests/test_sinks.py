@@ -29,6 +29,13 @@ def test_a_failed_write_is_invisible_and_can_be_repeated(spark, out_dir):
     assert reopened.read().count() == 11
 
 
+def test_two_writers_at_once_are_noticed(spark, out_dir):
+    for writer in [Table(spark, out_dir), Table(spark, out_dir)]:
+        writer.append(pairs(spark, range(1), 1))
+    with pytest.raises(RuntimeError, match="two writers"):
+        Table(spark, out_dir)
+
+
 def test_an_unwritten_table_needs_a_layout_to_be_read(spark, out_dir):
     assert KeyedTable(spark, out_dir, ["key"], "key bigint").read().columns == ["key"]
     with pytest.raises(FileNotFoundError):
@@ -72,7 +79,7 @@ def test_lookup_reads_only_the_buckets_it_needs(spark, out_dir, crowded):
 
 
 def test_an_empty_bucketed_table_can_be_reopened(spark, out_dir):
-    KeyedTable(spark, out_dir, ["key"]).replace(pairs(spark, range(0), 0), buckets=4)
+    KeyedTable(spark, out_dir, ["key"], least_buckets=4).replace(pairs(spark, range(0), 0))
     assert KeyedTable(spark, out_dir, ["key"]).read().columns == ["key", "value"]
 
 

@@ -8,8 +8,8 @@ from lastro.schema import TOPICS
 from lastro.session import shared_folder
 from lastro.sinks.connectors import to_kafka_layout
 from lastro.sources.feeds import from_kafka_layout, kafka_options, replay_in_order
-from lastro.streaming.runner import run_stream
-from tests.builders import frame, read_rows, records, write_tables
+from lastro.streaming.runner import run_stream, upsert_stream
+from tests.builders import Inbox, frame, read_rows, records, write_tables
 from tests.compare import rows_of
 
 
@@ -43,6 +43,15 @@ def test_an_ordered_replay_delivers_every_row_in_ascending_batches(spark, awkwar
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions and not spark.streams.active
 
 
+@pytest.mark.parametrize(("source_format", "partitions"), [("table", 1), ("folder", 8)])
+def test_only_a_finished_table_shrinks_the_state(spark, tmp_path, out_dir, source_format, partitions):
+    inbox = Inbox(tmp_path / "inbox", "topic_records")
+    inbox.drop(records("a"))
+    feed = replace(inbox.config("lifecycle", out_dir), source_format=source_format).open_feed(spark)
+    _, run = upsert_stream(feed, feed.rows.groupBy("topic").count(), ["topic"], out_dir, "counts")
+    assert run.progress[0].stateOperators[0].numShufflePartitions == partitions
+
+
 def test_a_parquet_source_reads_only_the_configured_topics(spark, tmp_path, out_dir):
     rows = [{**row, "topic": topic} for row, topic in zip(records("a", "b"), [TOPICS[1], "other"])]
     data_dir = write_tables(tmp_path, topic_records=rows)

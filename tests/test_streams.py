@@ -90,7 +90,8 @@ def test_watermarked_windows_hold_all_timely_rows(spark, request, out_dir, table
 def test_the_watermark_outlives_a_restart(spark, events, out_dir, lateness, dropped):
     watermarked_windows(events.feed(spark, schedulings_at(0, 300)), out_dir, lateness=lateness)
     windows = watermarked_windows(events.feed(spark, schedulings_at(1, 2, 241, 301)), out_dir, lateness=lateness)
-    assert sum(row.event_count for row in windows.collect()) == 6 - dropped
+    counts = windows.orderBy("window_start").select("event_count", "late_rows").collect()
+    assert counts == [(3 - dropped, dropped), (1, 0), (2, 0)]
     assert [report["rows_dropped"] for report in saved_json(out_dir, "reports/*.json")] == [0, dropped]
 
 
