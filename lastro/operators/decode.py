@@ -10,15 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro.functions.columns import is_filled
-from lastro.functions.payloads import (
-    FENCE,
-    STRICT,
-    fence_mark,
-    fenced,
-    non_object_reason,
-    string_at,
-    value_at,
-)
+from lastro.functions.payloads import FENCE, STRICT, fence_mark, fenced, non_object_reason, string_at, value_at
 from lastro.schema import EVENT_FIELDS, RECEIVABLE
 
 # Types a field may have besides string, and the variant types that each accepts.
@@ -95,9 +87,7 @@ def decode(records: DataFrame, fields: Mapping[str, str] = EVENT_FIELDS) -> Data
 
 def rejection_reason() -> Column:
     """Why a record from ``decode`` cannot be keyed by receivable; null if it can."""
-    return F.when(~F.col("is_object"), non_object_reason("payload")).when(
-        ~is_filled(RECEIVABLE), "missing_id"
-    )
+    return F.when(~F.col("is_object"), non_object_reason("payload")).when(~is_filled(RECEIVABLE), "missing_id")
 
 
 def accepted_events(records: DataFrame, fields: Mapping[str, str] = EVENT_FIELDS) -> DataFrame:

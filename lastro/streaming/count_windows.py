@@ -4,6 +4,7 @@ Keyed state would pass all of a large client's events through one task. Instead
 numbered by a parallel running count, and only a client's last window is carried over, in a table.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +17,13 @@ from lastro.operators.joins import attach
 from lastro.operators.latest import keep_last
 from lastro.operators.running import running
 from lastro.schema import CANCELLATION, CLIENT, TYPE
-from lastro.session import output_folder, pin
+from lastro.session import output_folder, pin, pin_and_measure
 from lastro.sinks.tables import KeyedTable, Table
 from lastro.sources.feeds import Feed, replay_in_order
 from lastro.streaming.runner import cached, run_stream
 
+log = logging.getLogger(__name__)
+
 _CARRY = ("seen", "last_seen_id", "recent", "recent_count")
 
 
@@ -35,9 +38,12 @@ def _numbered(batch: DataFrame, key: str, tails: KeyedTable) -> DataFrame:
         return count_on(batch.distinct(), F.lit(0))
     carried = tails.lookup(batch)
     marked = attach(batch.distinct(), carried.select(key, "seen", "last_seen_id"), key, ["event_id"], "left")
-    unseen = marked.where(F.col("last_seen_id").isNull() | (F.col("event_id") > F.col("last_seen_id")))
+    is_unseen = F.col("last_seen_id").isNull() | (F.col("event_id") > F.col("last_seen_id"))
+    marked, stale = pin_and_measure(marked, F.count_if(~is_unseen))
+    if stale:
+        log.warning("skipped %d events that are copies or out of order", stale)
     earlier = carried.select(key, F.inline("recent"), F.lit(False).alias("is_new"))
-    return count_on(unseen, F.coalesce("seen", F.lit(0))).unionByName(earlier)
+    return count_on(marked.where(is_unseen), F.coalesce("seen", F.lit(0))).unionByName(earlier)
 
 
 def _windows(numbered: DataFrame, key: str, size: int, slide: int, aggregates: Sequence[Column]) -> DataFrame:

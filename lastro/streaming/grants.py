@@ -1,6 +1,6 @@
 """Serving a stream of requests against balances that carry over from batch to batch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions.events import is_type
@@ -18,15 +18,16 @@ from lastro.streaming.runner import run_stream
 
 _GRANTED = {kind: f"granted_{kind.name}" for kind in OPERATIONS}
 _MONEY = ("opening", *_GRANTED.values(), "closing")
-_ACCOUNT = f"""
-    id_recebivel string, {", ".join(f"{name} {WHOLE_CENTS}" for name in _MONEY)},
-    requests bigint, refused bigint, last_request_id bigint"""
+_COUNTERS = ("requests", "refused", "last_request_id")
+_ACCOUNT = ", ".join(
+    [f"{RECEIVABLE} string", *[f"{name} {WHOLE_CENTS}" for name in _MONEY], *[f"{name} bigint" for name in _COUNTERS]]
+)
 
 
 def _add_up(accounts: DataFrame, entries: DataFrame) -> DataFrame:
     """One account per receivable from accounts and from entries that fill only some of their columns."""
 
-    def summed(name: str, kind: str):
+    def summed(name: str, kind: str) -> Column:
         return F.coalesce(F.sum(name), F.lit(0)).cast(kind)
 
     cancelled, negotiated = (summed(name, WHOLE_CENTS) for name in _GRANTED.values())
@@ -71,16 +72,20 @@ def grant_messages(decided: DataFrame) -> DataFrame:
 def serve_requests(feed: Feed, documents: DataFrame, out_dir: str) -> DataFrame:
     """Grant requests in ``request_id`` order, which the batches must follow; return the accounts.
 
-    A receivable's account opens with its document's balance. Grants go to ``grants`` as messages
-    and unusable requests to ``invalid``. A request at or below an account's last is a copy.
+    A receivable's account opens with its document's balance. Grants go to ``grants`` as messages.
+    Requests that cannot be served go to ``set_aside``: as ``invalid``, as ``unknown`` without a
+    document, or as ``stale`` if the account is past their id, which makes them a copy or too late.
     """
     spark = feed.spark
     accounts = KeyedTable(spark, f"{out_dir}/accounts", [RECEIVABLE], _ACCOUNT)
     grants = Table(spark, f"{out_dir}/grants")
-    invalid = KeyedTable(spark, f"{out_dir}/invalid", ["request_id"])
+    set_aside = KeyedTable(spark, f"{out_dir}/set_aside", ["request_id"])
     openings = documents.select(RECEIVABLE, opening_balance().alias("opening"))
-    reason = F.when(F.col("asked").isNull(), "invalid").when(F.col("available").isNull(), "unknown")
-    is_unseen = F.col("last_request_id").isNull() | (F.col("request_id") > F.col("last_request_id"))
+    reason = (
+        F.when(F.col("asked").isNull(), "invalid")
+        .when(F.col("available").isNull(), "unknown")
+        .when(F.col("request_id") <= F.col("last_request_id"), "stale")
+    )
 
     def handle(batch: DataFrame, label: str) -> None:
         # The accounts are written last, so a batch that is repeated starts from the same ones.
@@ -91,12 +96,12 @@ def serve_requests(feed: Feed, documents: DataFrame, out_dir: str) -> DataFrame:
         before = pin(_add_up(accounts.lookup(asked_of), openings.join(asked_of, RECEIVABLE, "left_semi")))
         funds = before.select(RECEIVABLE, F.col("closing").alias("available"), "last_request_id")
         funded = attach(requests, funds, RECEIVABLE, ["request_id"], "left")
-        decided = allocate(funded.where(reason.isNull() & is_unseen), ["request_id"])
+        decided = allocate(funded.where(reason.isNull()), ["request_id"])
         unusable = funded.where(reason.isNotNull()).select(*requests.columns, reason.alias("reason"))
         side_by_side(
             spark,
             lambda: grants.append(grant_messages(decided), label),
-            lambda: invalid.upsert(unusable.drop("asked"), label),
+            lambda: set_aside.upsert(unusable.drop("asked"), label),
         )
         accounts.upsert(_add_up(before, _bookings(decided)), label)
 

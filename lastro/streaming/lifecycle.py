@@ -31,7 +31,6 @@ from lastro.sources.tables import table_path
 from lastro.streaming.intake import dead_letter_table, screened
 from lastro.streaming.runner import StreamRun, run_stream
 
-
 # What an item holds besides its event. Items from before the stream have nulls here.
 _TRACKING = {
     "received_at": "timestamp",

@@ -138,11 +138,12 @@ def test_path_keyed_windows_count_their_rejects(spark, topics, out_dir):
 
 
 @pytest.mark.parametrize("sliding", [False, True])
-def test_count_windows_carry_over_and_skip_copies_from_earlier_batches(spark, events, out_dir, sliding):
+def test_count_windows_carry_over_and_skip_copies_from_earlier_batches(spark, events, out_dir, sliding, caplog):
     rows = archive(*[cancelled("r", None, float(amount), codigo_cliente="c") for amount in range(1, 10)])
     for batch in (rows[:2], rows[1:2], rows[:4], rows[3:]):
         feed = events.feed(spark, batch)
         windows = recent_cancellations(feed, out_dir, 5, 2) if sliding else client_count_windows(feed, out_dir, 4)
+    assert [message.split()[1] for message in caplog.messages if "out of order" in message] == ["1", "2", "1"]
     if sliding:
         assert sorted(windows.select("event_no", "mean_amount").collect()) == [(2, 1.5), (4, 2.5), (6, 4.0), (8, 6.0)]
     else:
@@ -186,5 +187,5 @@ def test_grants_are_emitted_once_and_invalid_requests_set_aside(spark, tmp_path,
     assert first.record_key == second.record_key == "r"
     assert (first.topic, json.loads(first.payload)["valor_cancelado"]) == ("recebiveis-cancelados", 70)
     assert (second.topic, json.loads(second.payload)["valor_negociado"]) == ("recebiveis-negociados", 30)
-    invalid = KeyedTable(spark, f"{out_dir}/invalid", ["request_id"]).read()
-    assert sorted(invalid.select("request_id", "reason").collect()) == [(1, "unknown"), (4, "invalid")]
+    set_aside = KeyedTable(spark, f"{out_dir}/set_aside", ["request_id"]).read()
+    assert sorted(set_aside.select("request_id", "reason").collect()) == [(0, "stale"), (1, "unknown"), (4, "invalid")]
