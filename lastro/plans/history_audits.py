@@ -89,7 +89,7 @@ def orphans(events: DataFrame) -> DataFrame:
         "event_id", RECEIVABLE, TYPE, own_amount().alias("amount"), "received_at"
     )
     return (
-        attach(operations, affected, RECEIVABLE, ["event_id"])
+        attach(operations.distinct(), affected, RECEIVABLE, ["event_id"])
         .where(never | (F.col("event_id") < F.col("scheduling_id")))
         .select(
             "event_id",
@@ -99,7 +99,6 @@ def orphans(events: DataFrame) -> DataFrame:
             F.when(never, "never_scheduled").otherwise("arrived_early").alias("status"),
             seconds_between("received_at", "scheduled_at").alias("wait_seconds"),
         )
-        .distinct()
     )
 
 

@@ -14,7 +14,7 @@ from lastro.schema import AMOUNTS, EVENT_FIELDS, EVENT_TYPES, POSITION, RECEIVAB
 from lastro.session import output_folder, stamped
 from lastro.sources.tables import read_records, read_table
 
-_OFFSET_BLOCK_BITS = 18
+_OFFSET_BLOCK_BITS = 16
 
 
 def member_profile(records: DataFrame) -> DataFrame:

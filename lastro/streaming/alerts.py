@@ -1,5 +1,6 @@
 """Alerts that come from matching one stream with another."""
 
+import numpy
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +12,19 @@ from lastro.sources.feeds import Feed, replay
 from lastro.streaming.runner import append_stream
 
 
+def _without_copies(rows: DataFrame, event_id: str, time: str, lateness: str | None) -> DataFrame:
+    """Each event once. A stream's ``dropDuplicates`` shuffles every copy, so tasks first drop their own."""
+
+    # Nested, so that it travels with its task and executors need not have this package.
+    def distinct_in_batch(batches):
+        for batch in batches:
+            _, firsts = numpy.unique(batch[event_id].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    thinned = rows.mapInArrow(distinct_in_batch, rows.schema)
+    return (thinned.withWatermark(time, lateness) if lateness else thinned).dropDuplicates([event_id, time])
+
+
 def quick_pairs(events: DataFrame, within_seconds: int = 300, lateness: str | None = None) -> DataFrame:
     """Each scheduling with each cancellation of its receivable that follows within the time given.
 
@@ -26,7 +40,7 @@ def quick_pairs(events: DataFrame, within_seconds: int = 300, lateness: str | No
             .dropna(subset=[RECEIVABLE, "event_time"])
             .select(F.col("event_id").alias(event_id), F.col("event_time").alias(time), RECEIVABLE, *columns)
         )
-        return (rows.withWatermark(time, lateness) if lateness else rows).dropDuplicates([event_id, time])
+        return _without_copies(rows, event_id, time, lateness)
 
     schedulings = side(SCHEDULING, "scheduled", CLIENT, ORIGINAL).withColumn(
         "slot", window_floor("scheduled_at", within_seconds)

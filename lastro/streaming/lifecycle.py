@@ -112,9 +112,13 @@ class LifecycleJob:
         return {"documents_written": self.write_documents(touched, label).count()}
 
     def write_store(self, events: DataFrame, label: str) -> DataFrame:
-        """Write the last event of each key and arrival window, with that window's count."""
+        """Write each key's last event, with the number of the key's records in that event's window."""
         windowed = events.withColumn("window_start", window_floor("received_at", self.config.window_seconds))
-        latest = keep_last(windowed, [*self.store.keys, "window_start"], ARRIVAL, window_events=F.count("*"))
+        # The counts have no arrival and never win, so they can share the events' one shuffle.
+        counts = windowed.groupBy(*self.store.keys, "window_start").agg(F.count("*").alias("_count"))
+        last_count = F.max_by("_count", F.when(F.col("_count").isNotNull(), F.col("window_start")))
+        together = windowed.unionByName(counts, allowMissingColumns=True)
+        latest = keep_last(together, self.store.keys, ARRIVAL, window_events=last_count).drop("_count")
         return self.store.upsert(self.to_items(latest), label)
 
     def write_documents(self, touched: DataFrame, label: str) -> DataFrame:
@@ -134,7 +138,7 @@ class LifecycleJob:
     def _merge_items(self, versions: DataFrame) -> DataFrame:
         """Per key the last arrival, with the records that all batches counted in its window.
 
-        However hot a key is, a write holds one row of it per window, so no group here is large.
+        However hot a key is, each write holds one row of it, so no group here is large.
         """
         if self.is_keyed_by_type():
             # The fold that follows can then reuse this shuffle.

@@ -70,6 +70,14 @@ def test_a_window_adds_up_across_runs_and_compactions(spark, inbox, settings, mo
         assert document == (at(start).timestamp(), count, original)
 
 
+def test_a_batch_stores_one_row_of_a_key_however_many_windows_it_spans(spark, inbox, settings):
+    inbox.drop(records(*[cancelled("pooled", f"c{number}", 1.0) for number in range(200)]))
+    job = LifecycleJob(spark, settings("lifecycle"))
+    job.run()
+    written = spark.read.parquet(f"{job.config.store}/*")
+    assert written.select("id_cancelamento", "window_events").collect() == [("c199", 5)]
+
+
 def test_a_replayed_or_empty_batch_changes_nothing(spark, inbox, settings, out_dir):
     inbox.drop(records(scheduled("r", 1.0), "made-up junk"))
     LifecycleJob(spark, settings("lifecycle")).run()
