@@ -71,6 +71,17 @@ def document_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return requested_documents(read_documents(spark, data_dir), read_table(spark, data_dir, "lookup_requests"))
 
 
+def page_of(documents: DataFrame, size: int = 10, after: str | None = None) -> DataFrame:
+    """The first documents by id, or the next ones ``after`` the last id of the previous page."""
+    remaining = documents if after is None else documents.where(F.col(RECEIVABLE) > str(after))
+    return remaining.orderBy(RECEIVABLE).limit(size)
+
+
+def document_page(spark: SparkSession, data_dir: str, size: int = 10, after: str | None = None) -> DataFrame:
+    """Browse the index a page of whole documents at a time."""
+    return page_of(read_documents(spark, data_dir), size, after)
+
+
 def overdrawn(documents: DataFrame) -> DataFrame:
     """The documents with a negative balance, each with its likely ``cause``."""
     excess = cents(exact(CANCELLATION.total) + exact(NEGOTIATION.total) - exact(ORIGINAL))

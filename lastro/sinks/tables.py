@@ -227,7 +227,13 @@ class KeyedTable(Table):
         return keep_last(rows, self.keys, [WRITE_NO]) if len(parts) > 1 else rows
 
     def _resolve(self, parts: Sequence[_Part]) -> DataFrame:
-        return self._winners(self._scan(parts), parts)
+        if self._merge or len(parts) < 2:
+            return self._winners(self._scan(parts), parts)
+        # The oldest part is usually most of the table, and is not shuffled if the later keys are few.
+        *later, oldest = parts
+        base, changed = self._scan([oldest]), self._scan(later)
+        unchanged = base.join(changed, [base[key].eqNullSafe(changed[key]) for key in self.keys], "left_anti")
+        return unchanged.unionByName(self._winners(changed, later))
 
     def _buckets_for(self, size: int) -> int:
         return max(self._least_buckets, math.ceil(size / self.bucket_bytes))

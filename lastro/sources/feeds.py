@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from lastro import files
 from lastro.schema import POSITION, TABLES
 from lastro.session import stamped
-from lastro.sources.tables import spread_for_parsing, stored_schema, table_path
+from lastro.sources.tables import read_table, spread_for_parsing, stored_schema, table_path
 
 _BATCH_BYTES_PER_CORE = 128 << 20
 # Each batch consults what earlier ones wrote, so a huge backlog gets larger batches, not more.
@@ -159,8 +159,18 @@ def replay(spark: SparkSession, data_dir: str, name: str) -> Feed:
 
 
 def replay_in_order(
-    spark: SparkSession, data_dir: str, name: str, order_by: str, out_dir: str, min_batches: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    order_by: str,
+    out_dir: str,
+    min_batches: int = 2,
+    columns: Sequence[str] | None = None,
 ) -> Feed:
-    """A data folder's table as an ``ordered_feed`` staged inside a job's output folder."""
-    path = table_path(data_dir, name)
-    return ordered_feed(spark, path, order_by, f"{out_dir}/replay", min_batches, TABLES.get(name))
+    """A data folder's table as an ``ordered_feed`` staged inside a job's output folder.
+
+    Naming the ``columns`` that the job reads besides ``order_by`` spares copying the others.
+    """
+    table = read_table(spark, data_dir, name)
+    schema = (table.select(order_by, *columns) if columns else table).schema
+    return ordered_feed(spark, table_path(data_dir, name), order_by, f"{out_dir}/replay", min_batches, schema)

@@ -16,11 +16,11 @@ from lastro.functions.times import seconds_between
 from lastro.operators.joins import attach
 from lastro.operators.latest import keep_last
 from lastro.operators.running import running
-from lastro.schema import CANCELLATION, CLIENT, TYPE
+from lastro.schema import AMOUNTS, CANCELLATION, CLIENT, TYPE
 from lastro.session import output_folder, pin, pin_and_measure
 from lastro.sinks.tables import KeyedTable, Table
 from lastro.sources.feeds import Feed, replay_in_order
-from lastro.streaming.runner import cached, run_stream
+from lastro.streaming.runner import run_stream
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ def _numbered(batch: DataFrame, key: str, tails: KeyedTable) -> DataFrame:
 
     if tails.is_new:
         return count_on(batch.distinct(), F.lit(0))
-    carried = tails.lookup(batch)
+    carried = pin(tails.lookup(batch))
     marked = attach(batch.distinct(), carried.select(key, "seen", "last_seen_id"), key, ["event_id"], "left")
     is_unseen = F.col("last_seen_id").isNull() | (F.col("event_id") > F.col("last_seen_id"))
     marked, stale = pin_and_measure(marked, F.count_if(~is_unseen))
@@ -85,8 +85,7 @@ def count_windows(
     def handle(batch: DataFrame, label: str) -> None:
         # The tails are written last, so a batch that is repeated starts from the same ones.
         if not tails.has(label):
-            with cached(batch):
-                windows = pin(_windows(_numbered(batch, key, tails), key, size, slide, aggregates))
+            windows = pin(_windows(_numbered(batch, key, tails), key, size, slide, aggregates))
             closed.append(windows.where("closes").select(*layout.names), label)
             tails.upsert(keep_last(windows.select(key, *_CARRY), [key], ["seen", "recent_count"]), label)
 
@@ -112,7 +111,8 @@ def client_count_windows(feed: Feed, out_dir: str, size: int = 10) -> DataFrame:
 def stream_count_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 10) -> DataFrame:
     """Close a window after every ten events of a client."""
     out_dir = output_folder(spark, out_dir, "count_windows")
-    feed = replay_in_order(spark, data_dir, "receivable_events", "event_id", out_dir)
+    columns = [CLIENT, "received_at", TYPE, *AMOUNTS]
+    feed = replay_in_order(spark, data_dir, "receivable_events", "event_id", out_dir, columns=columns)
     return client_count_windows(feed, out_dir, size)
 
 
@@ -135,5 +135,6 @@ def stream_sliding_count_windows(
 ) -> DataFrame:
     """Report on a client's last twenty cancellations after every fifth."""
     out_dir = output_folder(spark, out_dir, "sliding_count_windows")
-    feed = replay_in_order(spark, data_dir, "receivable_events", "event_id", out_dir)
+    columns = [CLIENT, TYPE, CANCELLATION.amount]
+    feed = replay_in_order(spark, data_dir, "receivable_events", "event_id", out_dir, columns=columns)
     return recent_cancellations(feed, out_dir, size, slide)

@@ -188,7 +188,8 @@ def stream_watermarked_windows(
 ) -> DataFrame:
     """Count the archived events in event-time windows with bounded state, dropping late ones."""
     out_dir = output_folder(spark, out_dir, "watermarked_windows")
-    feed = replay_in_order(spark, data_dir, "receivable_events", "event_id", out_dir, min_batches=4)
+    columns = [RECEIVABLE, "event_time"]
+    feed = replay_in_order(spark, data_dir, "receivable_events", "event_id", out_dir, min_batches=4, columns=columns)
     return watermarked_windows(feed, out_dir, lateness=lateness).where(F.col("event_count") > 0).drop("late_rows")
 
 

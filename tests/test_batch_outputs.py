@@ -14,7 +14,7 @@ from lastro.plans.balances import month_end_balances
 from lastro.plans.consistency import consistency_listed_ids, reconcile
 from lastro.plans.decoding import json_path_keys, topic_folders_load
 from lastro.plans.discrepancies import document_repair
-from lastro.plans.documents import index_ready_documents, mapping_problems, operation_ledger
+from lastro.plans.documents import document_page, index_ready_documents, mapping_problems, operation_ledger
 from lastro.plans.exports import event_publish_job, sparse_item_export
 from lastro.plans.history import full_history, history_pages
 from lastro.plans.portfolio import maturity_bands
@@ -205,6 +205,13 @@ def test_index_ready_documents_pass_the_mapping_and_keep_what_was_valid(spark, a
         assert after[name]["data_vencimento"] in (document["data_vencimento"], None)
 
 
+def test_paging_visits_every_document_once(spark, awkward_dir):
+    visited = []
+    while page := document_page(spark, awkward_dir, size=20, after=visited[-1] if visited else None).collect():
+        visited += [document.id_recebivel for document in page]
+    assert visited == sorted(row["id_recebivel"] for row in read_rows(awkward_dir, "lifecycle_docs"))
+
+
 def test_key_paths_are_parameters(spark, tmp_path):
     data_dir = write_tables(tmp_path, topic_records=records({"head": {"id": 7}, "steps": ["a", {"name": "b"}]}))
     keys = json_path_keys(spark, data_dir, {"aggregation_id": "$.head.id", "sort_key": "$.steps[1].name"})

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lastro.sinks.tables import KeyedTable, Table
+from tests.compare import plan_of
 
 
 def pairs(spark, keys: range, value: int):
@@ -78,6 +79,17 @@ def test_lookup_reads_only_the_buckets_it_needs(spark, out_dir, crowded):
     assert len(found.inputFiles()) <= 4 < 16 < len(table.read().inputFiles())
 
 
+def test_a_small_upsert_does_not_make_a_read_shuffle_the_table(spark, out_dir):
+    def with_null_key(rows):
+        return rows.withColumn("key", F.nullif("key", F.lit(0)))
+
+    table = KeyedTable(spark, out_dir, ["key"])
+    table.seed(with_null_key(pairs(spark, range(3), 0)))
+    table.upsert(with_null_key(pairs(spark, range(2), 1)))
+    assert "hashpartitioning" not in plan_of(table.read())
+    assert table.read().orderBy("key").collect() == [(None, 1), (1, 1), (2, 0)]
+
+
 def test_an_empty_bucketed_table_can_be_reopened(spark, out_dir):
     KeyedTable(spark, out_dir, ["key"], least_buckets=4).replace(pairs(spark, range(0), 0))
     assert KeyedTable(spark, out_dir, ["key"]).read().columns == ["key", "value"]
