@@ -1,6 +1,11 @@
-"""Fold a receivable's events into its life-cycle document."""
+"""Fold a receivable's events into its life-cycle document.
 
-from collections.abc import Sequence
+The scheduling gives the base fields, which are null without one. Each operation becomes a list
+entry. The balance is the original amount less both totals, in cents, and may be negative. Events
+of other types count only in the further ``aggregates`` that a caller names.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +28,7 @@ from lastro.schema import (
     RECEIVABLE,
     SCHEDULING,
     WINDOW_SECONDS,
+    EventType,
     Operation,
 )
 
@@ -44,29 +50,46 @@ def entry_list(kind: Operation, place: Column) -> Column:
     return F.sort_array(F.collect_list(F.when(is_type(kind), placed)))["entry"]
 
 
-def fold_documents(
-    events: DataFrame, order: Sequence[str], totals_in_cents: bool = False, **aggregates: Column
-) -> DataFrame:
-    """One document per receivable from events that are already free of retries.
+def _base_fields(events: DataFrame) -> Column:
+    return F.struct(*[name for name in (*BASE_FIELDS, "event_ts") if name in events.columns])
+
+
+def _documents(events: DataFrame, base: Column, parts: Mapping[str, Column]) -> DataFrame:
+    return events.groupBy(RECEIVABLE).agg(base.alias("_base"), *named(parts)).select(RECEIVABLE, "_base.*", *parts)
+
+
+def fold_history(events: DataFrame, order: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Documents from any number of events per receivable, which must be free of retries.
 
-    The last scheduling in ``order`` gives the base fields, null without one. Every operation
-    becomes a list entry, in ``order``. The balance is the original amount less both totals and
-    may be negative. Events of other types count only in the further ``aggregates``.
+    The last scheduling in ``order`` counts, and the lists follow ``order``. Totals are in cents.
     """
     place = F.struct(*order)
-    base = F.struct(*[name for name in (*BASE_FIELDS, "event_ts") if name in events.columns])
-    parts = {"_base": F.max_by(base, F.when(is_type(SCHEDULING), place))}
+    base = F.max_by(_base_fields(events), F.when(is_type(SCHEDULING), place))
+    parts, balance = {}, exact(base[ORIGINAL])
     for kind in OPERATIONS:
+        amount = type_total(kind, kind.amount)
         parts[kind.entries] = entry_list(kind, place)
         parts[kind.count] = F.count_if(is_type(kind)).cast("int")
-        if totals_in_cents:
-            parts[kind.total] = cents(type_total(kind, kind.amount))
-        else:
-            parts[kind.total] = F.coalesce(F.sum(F.when(is_type(kind), F.col(kind.amount))), F.lit(0.0))
-    cancelled, negotiated = (type_total(kind, kind.amount) for kind in OPERATIONS)
-    parts[BALANCE] = cents(exact(parts["_base"][ORIGINAL]) - cancelled - negotiated)
-    folded = events.groupBy(RECEIVABLE).agg(*named({**parts, **aggregates}))
-    return folded.select("*", "_base.*").drop("_base")
+        parts[kind.total] = cents(amount)
+        balance -= amount
+    return _documents(events, base, {**parts, BALANCE: cents(balance), **aggregates})
+
+
+def fold_items(items: DataFrame, **aggregates: Column) -> DataFrame:
+    """Documents from at most one item per receivable and type, so with nothing to collect or add up."""
+
+    def item(kind: EventType, fields: Column) -> Column:
+        return F.first(F.when(is_type(kind), fields), ignorenulls=True)
+
+    base = item(SCHEDULING, _base_fields(items))
+    parts, balance = {}, exact(base[ORIGINAL])
+    for kind in OPERATIONS:
+        entry = item(kind, F.struct(*kind.entry_fields))
+        parts[kind.entries] = F.when(entry.isNotNull(), F.array(entry)).otherwise(F.array())
+        parts[kind.count] = entry.isNotNull().cast("int")
+        parts[kind.total] = F.coalesce(entry[kind.amount], F.lit(0.0))
+        balance -= exact(entry[kind.amount])
+    return _documents(items, base, {**parts, BALANCE: cents(balance), **aggregates})
 
 
 def finish_documents(documents: DataFrame) -> DataFrame:
@@ -77,18 +100,17 @@ def finish_documents(documents: DataFrame) -> DataFrame:
 
 
 def rebuild_documents(items: DataFrame) -> DataFrame:
-    """Index documents from the store alone.
+    """Index documents from the store alone, be it keyed by type or also by ``item_key``.
 
     With no stream to count, the event count is the number of items and the window is that of
     the latest item's own timestamp.
     """
     last_window = F.max(window_floor(instant("event_ts"), WINDOW_SECONDS))
-    return finish_documents(
-        fold_documents(
-            items,
-            ["event_ts"],
-            quantidade_eventos=F.count("*").cast("int"),
-            window_start=F.coalesce(last_window, F.lit(0)),
-            window_end=F.coalesce(last_window + WINDOW_SECONDS, F.lit(0)),
-        )
-    )
+    activity = {
+        "quantidade_eventos": F.count("*").cast("int"),
+        "window_start": F.coalesce(last_window, F.lit(0)),
+        "window_end": F.coalesce(last_window + WINDOW_SECONDS, F.lit(0)),
+    }
+    if "item_key" in items.columns:
+        return finish_documents(fold_history(items, ["event_ts"], **activity))
+    return finish_documents(fold_items(items, **activity))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions.events import is_type, normalised_type, own_operation_id
-from lastro.operators.fold import entry_list, fold_documents
+from lastro.operators.fold import entry_list, fold_history
 from lastro.operators.latest import VERSION_KEY, keep_last
 from lastro.operators.running import running
 from lastro.schema import (
@@ -44,7 +44,7 @@ def full_history(events: DataFrame, normalise_types: bool = False) -> DataFrame:
     events = _identified(events)
     if normalise_types:
         events = events.withColumn(TYPE, normalised_type())
-    documents = fold_documents(_last_versions(events, *BASE_FIELDS, *_ENTRY_FIELDS), ["event_id"], totals_in_cents=True)
+    documents = fold_history(_last_versions(events, *BASE_FIELDS, *_ENTRY_FIELDS), ["event_id"])
     counts = events.groupBy(RECEIVABLE).agg(F.count_distinct("event_id").cast("int").alias("quantidade_eventos"))
     return documents.join(counts.hint("shuffle_hash"), RECEIVABLE).select(*DOCUMENT_FIELDS)
 

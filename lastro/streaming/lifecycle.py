@@ -19,7 +19,7 @@ from lastro.functions.money import finite
 from lastro.functions.payloads import ATTRIBUTE, members, typed_attributes
 from lastro.functions.times import window_floor
 from lastro.operators.decode import column_name, decode, key_by_paths, rejection_reason
-from lastro.operators.fold import INDEX_FIELDS, finish_documents, fold_documents
+from lastro.operators.fold import INDEX_FIELDS, finish_documents, fold_history, fold_items
 from lastro.operators.items import ITEM_FIELDS, OPERATION_KEY, TYPE_KEY, item_columns, typed_items, with_key
 from lastro.operators.latest import keep_last
 from lastro.schema import ARRIVAL, EVENT_FIELDS, RECEIVABLE, TABLES, TYPE, WINDOW_BOUNDS
@@ -42,16 +42,6 @@ _TRACKING = {
 }
 
 
-def _last_window_events() -> Column:
-    """Aggregate a receivable's items into its number of records in the last window of any of them."""
-    last = F.max("window_start")
-    return F.aggregate(
-        F.collect_list(F.struct("window_start", "window_events")),
-        F.lit(0),
-        lambda count, item: count + F.when(item.window_start == last, item.window_events).otherwise(0).cast("int"),
-    )
-
-
 def _payload_if_rejected() -> Column:
     return F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
 
@@ -123,13 +113,18 @@ class LifecycleJob:
 
     def write_documents(self, touched: DataFrame, label: str) -> DataFrame:
         """Fold the stored history of the ``touched`` receivables, and upsert their documents."""
-        folded = fold_documents(
-            self.to_events(self.store.lookup(touched, crowded=not self.is_keyed_by_type())),
-            [*ARRIVAL, "event_ts"],
-            quantidade_eventos=_last_window_events(),
-            window_start=F.max("window_start"),
-            window_end=F.max("window_start") + self.config.window_seconds,
-        )
+        items = self.to_events(self.store.lookup(touched, crowded=not self.is_keyed_by_type()))
+        start = F.col("window_start")
+        items = items.withColumn("in_last_window", start == F.max(start).over(Window.partitionBy(RECEIVABLE)))
+        last_window = {
+            "quantidade_eventos": F.sum(F.when(F.col("in_last_window"), F.col("window_events"))).cast("int"),
+            "window_start": F.max(start),
+            "window_end": F.max(start) + self.config.window_seconds,
+        }
+        if self.is_keyed_by_type():
+            folded = fold_items(items, **last_window)
+        else:
+            folded = fold_history(items, [*ARRIVAL, "event_ts"], **last_window)
         documents = self.index.upsert(self.finish(folded), label)
         if self.config.index_connector:
             send(documents, self.config.index_connector)
