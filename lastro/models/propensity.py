@@ -68,7 +68,11 @@ def clamped(value: Column, least: float, most: float) -> Column:
 
 
 def fit(examples: DataFrame, outcome: str, count: int) -> PipelineModel:
-    """Train on ``count`` examples that hold the ``INPUT_FIELDS`` and an outcome from 0 to 1."""
+    """Train on ``count`` examples that hold the ``INPUT_FIELDS`` and an outcome from 0 to 1.
+
+    Predict with a saved and loaded copy. The fitted model's training summary holds the session,
+    which Spark 4.1 cannot send to executors once that session has used an ``Observation``.
+    """
     features = _features()
     observed = examples.select(
         *named(features), F.expr(f"stack(2, 1d, double({outcome}), 0d, 1d - {outcome}) as (label, weight)")

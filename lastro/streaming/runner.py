@@ -91,8 +91,9 @@ def run_stream(
 ) -> StreamRun:
     """Pass each micro-batch of ``stream``, which derives from ``feed``, to ``handle``.
 
-    Returns when a finite feed is used up. If the handler raises, the batch fails with it and is
-    repeated under the same label at the next start.
+    Returns when a finite feed is used up, or early if other code in the session stops the query.
+    If the handler raises, the batch fails with it and is repeated under the same label at the
+    next start.
     """
     run, query_id = StreamRun(), Future()
 
