@@ -56,7 +56,11 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_fields(records: DataFrame) -> DataFrame:
-    """The records that name a receivable, each with the list of field rules it breaks."""
+    """The records that name a receivable, each with the list of field rules it breaks.
+
+    An event needs a known type, an RFC 3339 timestamp, and its type's amount (a number above 0),
+    date (yyyy-MM-dd) and id (a non-empty string). Nothing is trimmed or case-folded.
+    """
     fields = event_fields(TYPE, "timestamp", *AMOUNTS, *(kind.date for kind in EVENT_TYPES))
     # Read as text, an id sent as a number would pass for a string.
     fields |= {kind.identifier: "variant" for kind in EVENT_TYPES}
@@ -74,7 +78,10 @@ def validate_fields(records: DataFrame) -> DataFrame:
 
 
 def payload_field_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split events into passed and quarantined by their required fields; return the quarantined."""
+    """Split events into passed and quarantined by their required fields; return the quarantined.
+
+    One pass writes both tables, as the folders ``outcome=passed`` and ``outcome=quarantined``.
+    """
     folder = f"{output_folder(spark, out_dir, 'field_validation')}/{stamped('checked')}"
     checked = validate_fields(read_records(spark, data_dir))
     outcome = F.when(F.array_size("problems") == 0, "passed").otherwise("quarantined")

@@ -1,6 +1,7 @@
 """What the ingest jobs leave in their tables."""
 
-from dataclasses import replace
+import json
+from dataclasses import asdict, replace
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from lastro.streaming.lifecycle import GenericLifecycleJob, LifecycleJob, seeded_replay
 from lastro.streaming.supervised import ingest_and_validate, lifecycle_restart_job, stream_run_report_job
-from lastro.streaming.window_history import WindowHistoryJob
+from lastro.streaming.window_history import WindowHistoryJob, window_history_job
 from tests.builders import Inbox, at, cancelled, negotiated, records, scheduled, write_tables
 from tests.compare import assert_matches_sql, by_key, rows_of, saved_json
 
@@ -150,6 +151,16 @@ def test_a_late_record_rewrites_only_its_own_and_later_windows(spark, inbox, set
     assert by_key(job.store.read(), "sort_key")["2025-07-01T00:06:00Z"]["payload"] == late[1]["payload"]
 
 
+def test_a_file_configures_the_paths_and_the_window_of_a_replay(spark, settings, tmp_path, out_dir):
+    sent = records(*[{"ref": "r", "meta": {"at": f"1970-01-01T00:00:{second:02d}Z"}} for second in (0, 29, 30)])
+    config = tmp_path / "job.json"
+    changes = {"id_path": "$.ref", "sort_key_path": "$.meta.at", "window_minutes": 0.5}
+    config.write_text(json.dumps(asdict(settings("window_history", **changes))))
+    documents = window_history_job(spark, write_tables(tmp_path, topic_records=sent), out_dir, str(config))
+    counts = documents.select("doc_id", "event_count", "history_count").collect()
+    assert sorted(counts) == [("r_30000", 2, 2), ("r_60000", 1, 3)]
+
+
 def test_the_restart_rehearsal_stops_midway_and_a_further_run_changes_nothing(spark, small_dir, out_dir, monkeypatch):
     stored_batches = []
     write_store = LifecycleJob.write_store
