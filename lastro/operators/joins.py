@@ -15,15 +15,16 @@ _SAMPLED_ROWS_PER_SALT = 100
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
-    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
+    texts = [F.col(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    nested = [F.to_json(name) for name, kind in rows.dtypes if kind.startswith(("array", "struct", "map"))]
+    lengths = [F.coalesce(F.octet_length(value), F.lit(0)).cast("long") for value in texts + nested]
     return sum(lengths, F.lit(16 * len(rows.columns)))
 
 
 def attach(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str] = (), how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a lookup of scalar columns that holds one row per key.
+    """Join rows to a lookup that holds one row, or a few, per key.
 
     The lookup is computed once and measured. Within the session's broadcast threshold it is
     broadcast and ``rows`` are not shuffled at all; beyond it the join is salted.
@@ -45,8 +46,9 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join in which a hot key's rows are spread by the hash of the ``spread_by`` columns.
 
-    Only hot keys have their lookup row copied, once per salt. A sample finds them; it steers
-    where rows are joined and has no bearing on the result.
+    Without such columns they are spread by the partition that they come from, which also parts
+    identical rows. Only hot keys have their lookup row copied, once per salt. A sample finds them;
+    it steers where rows are joined and has no bearing on the result.
     """
     fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
     hot_keys = pin(
@@ -64,6 +66,6 @@ def salted_join(
         marked = side.join(F.broadcast(hot_keys), F.xxhash64(key) == F.col("_hot"), "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    spread_rows = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    spread_rows = salted(rows, F.pmod(F.xxhash64(*spread_by or [F.spark_partition_id()]), salts))
     copied_lookup = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread_rows.join(copied_lookup.hint("merge"), [key, "_salt"], how).drop("_salt")

@@ -11,6 +11,8 @@ from datetime import UTC, datetime
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from lastro import files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -50,6 +52,13 @@ def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir or f"{shared_folder(spark).rstrip('/')}/lastro/{stamped(name)}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder inside the shared folder, for tables that are needed only until the block ends."""
+    with files.temporary_folder(spark, f"{shared_folder(spark).rstrip('/')}/lastro", name) as folder:
+        yield folder
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
