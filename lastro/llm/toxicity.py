@@ -2,9 +2,9 @@
 
 One insult makes a sentence or document toxic, however long the rest is. So a labelled text is a bag
 of short *segments*, its words, and its margin is that of its worst segment (Andrews, Tsochantaridis
-and Hofmann, "Support vector machines for multiple-instance learning", 2002). Training alternates
-between picking the segment that answers for each toxic text, gathering the clean segments that come
-closest, and solving the machine on Nystroem features with those segments as landmarks.
+and Hofmann, "Support vector machines for multiple-instance learning", 2002). Training first picks
+the segments that answer for the toxic labels. It then alternates between solving the machine on
+Nystroem features and adding the clean segments that come closest, as examples and as landmarks.
 
 The kernel tolerates gaps and insertions within a segment. Letters spelled out one by one, as in
 "f.o.o.l" or "f o o l", are joined into a segment first.
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from lastro.llm.corpus import filled_text, text_blocks
 from lastro.llm.labelled import Examples
+from lastro.llm.near_duplicates import KMER_WORDS, kmer_sequences, sketch_buckets
 from lastro.llm.string_kernel import Landmarks, shared_features
 from lastro.llm.words import ALPHANUMERIC, Words, changes
 
@@ -28,7 +29,7 @@ LANDMARKS = 768
 SEGMENT_CHARACTERS = 24
 
 _LEAST_SPELLED_LETTERS = 3
-_STEM_LENGTHS = (4, 5, 6, 7, 8, SEGMENT_CHARACTERS)
+_STEM_LENGTHS = (4, 5, 6, 7)
 _LABEL_NOISE = 0.01
 _ROUNDS = 3
 _NEW_NEGATIVES = 1500
@@ -59,16 +60,12 @@ def fit_toxicity(examples: Examples, landmarks: int = LANDMARKS, seed: int = 0)
     """
     rng = np.random.default_rng(seed)
     segments, rows, codes = segment_bags(examples.texts)
-    toxic = examples.labels[rows]
-    evidence = _stem_evidence(segments, rows, codes, examples.labels)
-    suspects = toxic & (evidence[codes] > 0)
-    clean = np.setdiff1d(codes[~toxic], codes[suspects])
+    positives = _blamed_segments(examples, segments, rows, codes)
+    clean = np.setdiff1d(codes[~examples.labels[rows]], positives)
     model = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -1.0)
-    if not suspects.any() or not len(clean):
+    if not len(positives) or not len(clean):
         return model
 
-    positives = np.unique(_worst(rows[suspects], codes[suspects], evidence)[1])
-    clean = np.setdiff1d(codes[~toxic], positives)
     commonest = clean[np.argsort(-np.bincount(codes)[clean], kind="stable")[:_NEW_NEGATIVES]]
     negatives = rng.permutation(np.union1d(commonest, rng.choice(clean, _NEW_NEGATIVES)))
     insults = list(segments[rng.permutation(positives)])
@@ -160,18 +157,33 @@ def _overlapping(word: str) -> list[str]:
     return [word[start : start + SEGMENT_CHARACTERS] for start in range(0, max(len(word) - step, 1), step)]
 
 
-def _stem_evidence(segments: np.ndarray, rows: np.ndarray, codes: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Per segment, the best log likelihood ratio that one of its beginnings makes a text toxic."""
-    sizes = np.bincount(rows, minlength=len(labels))
+def _blamed_segments(examples: Examples, segments: np.ndarray, rows: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The segments that answer for the toxic labels.
+
+    A segment's evidence is the best log likelihood ratio that it, or a beginning of it, makes a text
+    toxic. Blamed are those with more evidence than chance gives any of so many segments, and in each
+    toxic text without such a one, its likeliest. Near copies of a text share one vote.
+    """
+    if not len(segments):
+        return np.zeros(0, int)
+    sequences = (kmer_sequences(block, KMER_WORDS) for block in text_blocks(examples.texts))
+    buckets = np.vstack([sketch_buckets(kmers, sketches=8, kmers_per_sketch=2) for kmers in sequences])
+    _, places, sharers = np.unique(buckets, return_inverse=True, return_counts=True)
+    sizes, labels = np.bincount(rows, minlength=len(examples.labels)), examples.labels
     toxic_share = (sizes[labels].sum() + 1) / (sizes.sum() + 2)
-    gains = np.where(labels, np.log((1 - _LABEL_NOISE) / toxic_share), np.log(_LABEL_NOISE / (1 - toxic_share)))
-    evidence = np.full(len(segments), -np.inf)
-    for length in _STEM_LENGTHS:
+    votes = np.where(labels, np.log((1 - _LABEL_NOISE) / toxic_share), np.log(_LABEL_NOISE / (1 - toxic_share)))
+    votes /= sharers[places].max(axis=1)
+
+    def evidence_of(length: int) -> np.ndarray:
         stems, distinct = pd.factorize(np.array([segment[:length] for segment in segments], object))
         uses = np.sort(stems[codes] << 32 | rows)
         uses = uses[changes(uses)]
-        evidence = np.maximum(evidence, np.bincount(uses >> 32, gains[uses.astype(np.int32)], len(distinct))[stems])
-    return evidence
+        return np.bincount(uses >> 32, votes[uses.astype(np.int32)], len(distinct))[stems]
+
+    own, chance = evidence_of(SEGMENT_CHARACTERS), np.log(len(segments))
+    evidence = np.where(own > 0, np.max([own, *map(evidence_of, _STEM_LENGTHS)], axis=0), -np.inf)
+    _, likeliest = _worst(rows[labels[rows]], codes[labels[rows]], evidence)
+    return np.union1d(np.flatnonzero(evidence > chance), likeliest[evidence[likeliest] > chance / 2])
 
 
 def _worst(rows: np.ndarray, codes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
