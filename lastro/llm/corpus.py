@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro import files
+from lastro.functions.columns import named
 from lastro.llm.words import changes, offsets
 from lastro.session import pin, settings_applied
 from lastro.sources.tables import spread_for_parsing, table_path, useful_tasks
 
 BLOCK_BYTES = 8 << 20
+WORD = r"[^\x20\x09-\x0D]+"
 
 # Once a result lies in the shared folder, nothing will read the shuffle files behind it again.
 DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -30,9 +32,18 @@ def filled_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
-def text_key() -> Column:
-    """128 bits that stand for the text in joins. Null and empty texts have the same key."""
-    return F.unhex(F.substring(F.sha2(filled_text(), 256), 1, 32)).alias("text_key")
+def text_key(text: Column | str = "text") -> Column:
+    """128 bits that stand for a text in joins. Null and empty texts have the same key."""
+    return F.unhex(F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 32)).alias("text_key")
+
+
+def word_list(text: Column | str) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
+
+
+def computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns through a generator. The optimiser would copy plain ones into the lambdas that use them."""
+    return rows.select("*", F.inline(F.array(F.struct(*named(columns)))))
 
 
 def ids_and_texts(docs: DataFrame, *more: Column) -> DataFrame:

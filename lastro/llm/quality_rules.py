@@ -13,13 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastro.llm.corpus import filled_text, settle
+from lastro.llm.corpus import WORD, computed, filled_text, settle, word_list
 from lastro.operators.joins import attach
 
 COMMON_WORDS = 24
 LEAST_REFERENCE_DOCUMENTS = 20
 
-_WORD = r"[^\x20\x09-\x0D]+"
 # Classes after white space and lower-case or caseless letters; whatever is left counts as symbols.
 _LETTERS = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{M}]+"
 _RARER_CLASSES = (r"\p{Lu}+", r"\p{N}+", r"[.,;:?'\"()\-]+")
@@ -45,12 +44,12 @@ def language_references(docs: DataFrame, least_documents: int = LEAST_REFERENCE_
     with an empty ``lang`` pools all languages. It also stands for a null ``lang`` and for languages
     with fewer than ``least_documents`` texts.
     """
-    texts = _computed(docs.select(_language(), filled_text().alias("text")), words=_words("text"), rest=_rest("text"))
+    texts = computed(docs.select(_language(), filled_text().alias("text")), words=word_list("text"), rest=_rest("text"))
     texts = texts.where(F.length("text") > 0)
     own_and_pooled = F.explode(F.array_distinct(F.array("lang", F.lit(_ANY_LANGUAGE)))).alias("lang")
 
     # Shares are rounded, so that a median's state is at most a thousand counts.
-    shares = _computed(texts, counts=_character_counts(), total=F.length("text"))
+    shares = computed(texts, counts=_character_counts(), total=F.length("text"))
     medians = [F.median(F.round(F.col("counts")[place] / F.col("total"), 3)) for place in range(_CHARACTER_CLASSES)]
     characters = (
         shares.select(own_and_pooled, "counts", "total", F.size("words").alias("n_words"))
@@ -59,7 +58,7 @@ def language_references(docs: DataFrame, least_documents: int = LEAST_REFERENCE_
         .where((F.col("texts") >= least_documents) | (F.col("lang") == _ANY_LANGUAGE))
     )
 
-    uses = docs.select(_language(), F.explode(_words(F.lower("text"))).alias("word")).groupBy("lang", "word").count()
+    uses = docs.select(_language(), F.explode(word_list(F.lower("text"))).alias("word")).groupBy("lang", "word").count()
     common = (
         uses.where(F.col("word").rlike(r"^\p{L}+$"))
         .select(own_and_pooled, "word", "count")
@@ -90,15 +89,15 @@ def judge_documents(docs: DataFrame, references: DataFrame, limits: Limits = Lim
     pooled = known.where(F.col("lang") == _ANY_LANGUAGE).agg(F.first("reference")).scalar()
     rows = attach(docs.select("doc_id", filled_text().alias("text"), _language()), known, "lang", how="left")
 
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD))
-    rows = _computed(rows, words=_words("text"), lines=lines, rest=_rest("text"), norm=F.coalesce("reference", pooled))
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
+    rows = computed(rows, words=word_list("text"), lines=lines, rest=_rest("text"), norm=F.coalesce("reference", pooled))
     padded = F.concat(F.lit(" "), F.lower(F.array_join("words", "  ")), F.lit(" "))
-    rows = _computed(rows, runs=_word_runs("words"), characters=_character_counts(), padded=padded)
-    rows = _computed(rows, repeats=_sorted_repeats("runs"), uses=F.transform("norm.common_words", _uses_of))
+    rows = computed(rows, runs=_word_runs("words"), characters=_character_counts(), padded=padded)
+    rows = computed(rows, repeats=_sorted_repeats("runs"), uses=F.transform("norm.common_words", _uses_of))
 
     n_words, n_characters = F.size("words").cast("long"), F.length("text")
     word_histograms = _with_remainder(F.col("uses"), n_words), _with_remainder(F.col("norm.word_shares"), F.lit(1.0))
-    rows = _computed(
+    rows = computed(
         rows,
         n_repeat_words=_repeated_words(F.col("repeats")).cast("long"),
         character_distance=F.when(
@@ -152,19 +151,10 @@ def _within(distance: str, limit: float, bins: int, observations: Column) -> Col
     return F.coalesce(F.col(distance) ** 2 <= limit**2 + F.try_divide(F.lit(bins / 2), observations), F.lit(True))
 
 
-def _computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a generator. The optimiser would copy plain ones into the lambdas that use them."""
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
-
-
 def _language() -> Column:
     return F.coalesce("lang", F.lit(_ANY_LANGUAGE)).alias("lang")
 
 
-def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
-
-
 def _rest(text: str) -> Column:
     """The text without its white space and plain letters: a few percent of it, and quick to search."""
     return F.regexp_replace(text, _LETTERS, "")

@@ -1,63 +1,71 @@
 """Find and remove repeated passages with prefix-partitioned suffix trees over words.
 
-The steps are those of TRELLIS (Phoophakdee and Zaki, "Genome-scale disk-based suffix tree
-indexing", 2007):
-
-1. Prefixes are lengthened word by word until the suffixes under each fit in a task's memory.
-2. Every block of documents builds its own suffix tree and cuts it into one subtree per prefix.
-3. The subtrees of a prefix meet in one group and are merged.
-4. An internal node at least ``min_words`` deep spells a repeat, and each of its leaves but the
-   earliest is a later copy. Following suffix links from node to node gives the maximal repeats.
-
-Whether a node is that deep is all that matters, so trees are cut off at ``min_words`` and held as
-their leaves, each with a 64-bit fingerprint of its path. No text is shuffled to build them. A block
-passes on only the earliest leaf of a node, so a passage that every document has reaches its group
-once per block.
+The corpus's suffix tree is never held in one place. Prefixes are lengthened until the suffixes under
+each fit in a task's memory, and every prefix's subtree is built on its own (Mansour et al., "ERA:
+efficient serial and parallel suffix tree construction for very long strings", 2011). An internal
+node at least ``min_words`` deep spells a repeat, and all its leaves but the earliest are later copies.
+
+The trees are sparse: they hold the actual words of just those suffixes at which a maximal repeat can
+start, as ``suffix_sieve`` chooses them. Equal suffixes are one leaf, however many documents have them.
 """
 
 import re
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lastro.llm.corpus import corpus_bytes, group_count, ids_and_texts, map_blocks, settle, text_key
-from lastro.llm.parcels import Inbox, deliver, from_blocks, keep, send
-from lastro.llm.words import Words, chain, changes, run_hashes, utf8
+from lastro.llm.corpus import computed, group_count, ids_and_texts, settle, text_key, word_list
+from lastro.llm.suffix_sieve import suffixes_to_index
+from lastro.llm.words import utf8
 from lastro.operators.joins import attach
+from lastro.session import pin_and_measure
 
 MIN_WORDS = 20
 GROUP_BYTES = 10 << 20
 
-_REPEATS = "doc_id long, text_key binary, start long, length long, source_doc_id long, source_start long"
-_NO_ID = np.iinfo(np.int64).max
-_PREFIXES_PER_GROUP = 8
-# Crowded prefixes are broadcast. Each holds at least this share of the corpus, which bounds their number.
-_LEAST_CROWDED_SHARE = 2.0**-19
+_PREFIXES_PER_GROUP = 4
 
 
 def maximal_repeats(docs: DataFrame, min_words: int = MIN_WORDS, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """The passages of ``min_words`` words or more that also start earlier in the corpus.
 
-    A row says that ``length`` words from word ``start`` of the document ``(doc_id, text_key)`` first
-    occur at ``source_start`` of ``source_doc_id``. It is as long as it can be with that first
-    occurrence. Words are runs without ASCII white space, compared as written.
+    A row says that ``length`` words from word ``start`` of the document ``(doc_id, text_key)`` also
+    stand at ``source_start`` of ``source_doc_id``. Where another repeat starts inside one, the two
+    are listed as overlapping pieces. Words are runs without ASCII white space, compared as written.
 
     Earlier means a smaller ``(doc_id, start)``, with null ids last. So repeated rows do not count as
-    copies of each other, and their repeats may be listed more than once. Null and empty texts have
-    none. One task holds the suffixes of about ``group_bytes`` of text.
+    copies of each other, and each lists its repeats. Null and empty texts have none. One task holds
+    about ``group_bytes`` of text.
     """
-    size = corpus_bytes(docs)
+    occurrences = settle(_spelled_suffixes(docs, settle(suffixes_to_index(docs, min_words, group_bytes))))
+    earliest = occurrences.groupBy("suffix").agg(F.min("place").alias("first"))
+    leaves, size = pin_and_measure(earliest, F.sum(F.octet_length("suffix")))
     groups = group_count(docs.sparkSession, size, group_bytes)
-    crowded = docs.sparkSession.sparkContext.broadcast(crowded_prefixes(docs, min_words, size, groups))
-    subtrees = from_blocks(docs, partial(_block_subtrees, min_words, crowded, groups))
-    copies = deliver(subtrees, groups, _merge_subtrees)
-    return deliver(copies, groups, partial(_follow_suffix_links, min_words), _REPEATS)
+    subtrees = (
+        with_prefixes(leaves, min_words, group_bytes // _PREFIXES_PER_GROUP)
+        .select("suffix", "first", _leaf_key(), F.pmod(F.xxhash64("prefix"), F.lit(groups)).alias("group"))
+        .groupBy("group")
+    )
+    place = leaves.schema["first"].dataType
+    layout = StructType().add("leaf", "binary").add("first", place).add("depth", "long").add("source", place)
+    matched = subtrees.applyInArrow(_match_leaves, layout)
+
+    # A leaf's first occurrence repeats what it shares with an earlier leaf; its others repeat the first.
+    is_first = F.col("place") == F.col("first")
+    source = F.when(is_first, F.col("source")).otherwise(F.col("first"))
+    repeats = attach(occurrences.select("text_key", "place", "length", _leaf_key()), matched, "leaf").select(
+        "place.doc_id",
+        "text_key",
+        "place.start",
+        F.when(is_first, F.col("depth")).otherwise(F.col("length")).alias("length"),
+        source["doc_id"].alias("source_doc_id"),
+        source["start"].alias("source_start"),
+    )
+    return repeats.where(F.col("length") >= min_words)
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, group_bytes: int = GROUP_BYTES) -> DataFrame:
@@ -80,110 +88,74 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, group_bytes: int
     )
 
 
-def crowded_prefixes(docs: DataFrame, min_words: int, size: int, groups: int) -> np.ndarray:
-    """The fingerprints of the prefixes that too many suffixes share for them to name one subtree.
+def with_prefixes(leaves: DataFrame, min_words: int, most_bytes: int) -> DataFrame:
+    """Add to each ``suffix`` the ``prefix`` that names its subtree.
 
-    A block reports the prefixes that exceed the allowed share there. What goes unreported is under
-    that share in all, so no subtree is more than twice as large as allowed.
+    A prefix is doubled in length while over ``most_bytes`` of suffixes share it. It stops at
+    ``min_words``, so that no deep node is split; the sieve bounds the leaves under one of those.
     """
-    share = max(1 / (_PREFIXES_PER_GROUP * groups), _LEAST_CROWDED_SHARE)
-
-    def frequent_prefixes(block):
-        words = Words(block["text"])
-        hashes, (_, places) = words.hashes(), words.runs(min_words)
-        prefixes, suffixes = hashes[places], len(places)
-        for depth in range(1, min_words):
-            codes, distinct = pd.factorize(prefixes)
-            shares = np.bincount(codes) / max(suffixes, 1)
-            frequent = shares > share
-            load = shares[frequent] * block["text"].nbytes
-            yield pa.record_batch({"prefix": distinct[frequent].view(np.int64), "load": load})
-            places = places[frequent[codes]]
-            prefixes = chain(prefixes[frequent[codes]], hashes[places + depth])
-
-    reported = map_blocks(ids_and_texts(docs), frequent_prefixes, "prefix long, load double")
-    crowded = reported.groupBy("prefix").agg(F.sum("load").alias("load")).where(F.col("load") > share * size)
-    return crowded.select("prefix").toArrow()["prefix"].to_numpy().view(np.uint64)
-
-
-def subtree_prefixes(hashes: np.ndarray, places: np.ndarray, crowded: np.ndarray, min_words: int) -> np.ndarray:
-    """For the suffix at each place, the fingerprint of its shortest prefix that is not crowded."""
-    known = pd.Index(crowded)
-    prefixes, growing = hashes[places], np.arange(len(places))
-    for depth in range(1, min_words):
-        growing = growing[known.get_indexer(prefixes[growing]) >= 0]
-        prefixes[growing] = chain(prefixes[growing], hashes[places[growing] + depth])
-    return prefixes
-
-
-def _later_leaves(paths: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The leaves that hang from a deep internal node beside an earlier leaf, and that node's earliest leaf."""
-    leaves = np.argsort(paths)
-    opens_node = changes(paths[leaves])
-    leaves = leaves[~(opens_node & np.roll(opens_node, -1))]
-    leaves = leaves[np.lexsort((starts[leaves], doc_ids[leaves], paths[leaves]))]
-    opens_node = changes(paths[leaves])
-    earliest = leaves[opens_node][np.cumsum(opens_node) - 1]
-    later = (doc_ids[leaves] != doc_ids[earliest]) | (starts[leaves] != starts[earliest])
-    return leaves[later], earliest[later]
-
-
-def _block_subtrees(
-    min_words: int, crowded: Broadcast, groups: int, number: int, block: pa.RecordBatch
-) -> Iterator[pa.RecordBatch]:
-    ids, keys = block["doc_id"].fill_null(_NO_ID).to_numpy(), utf8(block["text_key"])
-    distinct = changes(ids, keys)
-    ids, keys, words = ids[distinct], keys[distinct], Words(block["text"].filter(distinct))
-    hashes, (rows, places) = words.hashes(), words.runs(min_words)
-    paths, doc_ids = run_hashes(hashes, min_words)[places], ids[rows]
-    starts = (places - words.bounds[rows]).astype(np.int32)
-
-    later, earliest = _later_leaves(paths, doc_ids, starts)
-    yield keep("documents", number, ids, np.frombuffer(b"".join(keys), np.uint8))
-    yield keep("copies", number, *_copies(later, earliest, rows, doc_ids, starts)[1:])
-
-    first = np.delete(np.arange(len(places)), later)
-    group = subtree_prefixes(hashes, places[first], crowded.value, min_words) % groups
-    yield send("leaves", number, group, paths[first], rows[first], doc_ids[first], starts[first])
-
-
-def _copies(
-    later: np.ndarray, earliest: np.ndarray, rows: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray
-) -> list[np.ndarray]:
-    """The later leaves in text order, each with its row, start, source document and shift to the source."""
-    order = np.argsort(later)
-    later, earliest = later[order], earliest[order]
-    return [later, rows[later], starts[later], doc_ids[earliest], starts[earliest] - starts[later]]
-
-
-def _merge_subtrees(inbox: Inbox) -> Iterator[pa.RecordBatch]:
-    yield inbox.forward("documents")
-    yield inbox.forward("copies")
-    if "leaves" in inbox:
-        paths, rows, doc_ids, starts = inbox.open("leaves")
-        later, *copies = _copies(*_later_leaves(paths, doc_ids, starts), rows, doc_ids, starts)
-        yield send("copies", inbox.address, inbox.senders("leaves")[later], *copies)
-
-
-def _follow_suffix_links(min_words: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
-    """Join the copies that go on, one word further, in both the document and its source."""
-    ids, keys = inbox.open("documents")
-    copies = inbox.open("copies")
-    order = np.lexsort((copies[1], copies[0]))
-    rows, starts, sources, shifts = (column[order].astype(np.int64) for column in copies)
-    firsts = np.flatnonzero(changes(rows, starts - np.arange(len(rows)), sources, shifts))
-    lengths = np.diff(np.append(firsts, len(rows))) + min_words - 1
-    rows, starts, sources = rows[firsts], starts[firsts], sources[firsts]
-    yield pa.record_batch(
-        {
-            "doc_id": pa.array(ids[rows], mask=ids[rows] == _NO_ID),
-            "text_key": pa.array([key.tobytes() for key in keys.reshape(len(ids), -1)]).take(rows),
-            "start": starts,
-            "length": lengths,
-            "source_doc_id": pa.array(sources, mask=sources == _NO_ID),
-            "source_start": starts + shifts[firsts],
-        }
-    )
+    depth, named = 1, leaves.withColumn("prefix", F.substring_index("suffix", " ", 1))
+    while depth < min_words:
+        loads = named.groupBy("prefix").agg(F.sum(F.octet_length("suffix")).alias("load"))
+        crowded, count = pin_and_measure(loads.where(F.col("load") > most_bytes), F.count("*"))
+        if not count:
+            break
+        depth = min(2 * depth, min_words)
+        longer = F.when(F.col("load").isNull(), F.col("prefix")).otherwise(F.substring_index("suffix", " ", depth))
+        named = attach(named, crowded, "prefix", ["suffix"], "left").withColumn("prefix", longer).drop("load")
+    return named
+
+
+def internal_nodes(suffixes: Sequence[bytes]) -> Iterator[tuple[int, list[int]]]:
+    """Build the tree of distinct suffixes, in which a space follows every word, from the bottom up.
+
+    Gives each internal node's depth in words and, for each of its children, the least position in
+    ``suffixes`` among the leaves under that child. The stack is the path to the last leaf inserted.
+    """
+    order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
+    path = [(0, [])]
+    for leaf, following in zip(order, [*order[1:], None]):
+        branching = 0 if following is None else _common_words(suffixes[leaf], suffixes[following])
+        while path[-1][0] > branching:
+            depth, children = path.pop()
+            children.append(leaf)
+            yield depth, children
+            leaf = min(children)
+        if path[-1][0] < branching:
+            path.append((branching, []))
+        path[-1][1].append(leaf)
+
+
+def _common_words(first: bytes, second: bytes) -> int:
+    shorter = min(len(first), len(second))
+    difference = int.from_bytes(first[:shorter]) ^ int.from_bytes(second[:shorter])
+    return first.count(b" ", 0, shorter - (difference.bit_length() + 7) // 8)
+
+
+def _leaf_key() -> Column:
+    return text_key(F.col("suffix")).alias("leaf")
+
+
+def _spelled_suffixes(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    def spelled(start: Column, length: Column) -> Column:
+        place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", start.alias("start"))
+        suffix = F.concat(F.array_join(F.slice("words", start + 1, length), " "), F.lit(" "))
+        return F.struct(place.alias("place"), length.alias("length"), suffix.alias("suffix"))
+
+    texts = computed(attach(ids_and_texts(docs, text_key()), chosen, "text_key"), words=word_list("text"))
+    return texts.select("text_key", F.inline(F.zip_with("starts", "lengths", spelled)))
+
+
+def _match_leaves(leaves: pa.Table) -> pa.Table:
+    """For each leaf, the depth of its deepest ancestor that has an earlier leaf, and the earliest there."""
+    leaves = leaves.sort_by([(pc.field("first", name), "ascending") for name in ("no_id", "doc_id", "start")])
+    depths, sources = [0] * len(leaves), list(range(len(leaves)))
+    for depth, children in internal_nodes(utf8(leaves["suffix"].combine_chunks())):
+        earliest, *later = sorted(children)
+        for leaf in later:
+            depths[leaf], sources[leaf] = depth, earliest
+    first = leaves["first"]
+    return pa.table({"leaf": leaves["leaf"], "first": first, "depth": depths, "source": first.take(sources)})
 
 
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
