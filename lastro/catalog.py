@@ -38,8 +38,9 @@ def expected_sql(job: Job) -> str | None:
     of the run. A line ``-- uses: a, b`` makes ``lastro/sql/a.sql`` and ``b.sql`` available to it
     as common table expressions.
     """
-    file = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    if not file.is_file():
+    package = job.__module__.rpartition(".")[0]
+    file = package and resources.files(package) / "sql" / f"{job.__name__}.sql"
+    if not file or not file.is_file():
         return None
     statement, shared = file.read_text(encoding="utf-8"), {}
 

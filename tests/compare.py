@@ -11,7 +11,6 @@ import duckdb
 import pyarrow as pa
 
 from lastro.catalog import expected_sql
-from lastro.schema import TABLES
 
 
 def _plain(value, name: str = ""):
@@ -41,9 +40,9 @@ def by_key(frame, *key: str) -> dict:
 def sql_rows(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
         connection.sql("set timezone = 'UTC'")
-        for name in (*TABLES, "events"):
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return _plain(pa.table(connection.sql(sql)).to_pylist())
 
 
