@@ -27,6 +27,15 @@ def is_filled(text: ColumnLike) -> Column:
     return text.isNotNull() & (text != "")
 
 
+def count_below(ascending: ColumnLike, value: Column, longest: int) -> Column:
+    """How many entries of a sorted list of at most ``longest`` are less than a value, by binary search."""
+
+    def step_on(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) < value, count + step).otherwise(count)
+
+    return F.aggregate(F.lit([1 << bit for bit in range(longest.bit_length(), -1, -1)]), F.lit(0), step_on)
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The list of the names whose condition is true, in the order given."""
     return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))

@@ -6,7 +6,7 @@ They name single fields of the entries wherever they can, so that a scan skips t
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lastro.functions.money import list_total
+from lastro.functions.money import Amount, list_total
 from lastro.schema import OPERATIONS, TYPE, Operation
 
 
@@ -19,7 +19,7 @@ def listed_count(kind: Operation) -> Column:
     return F.array_size(listed(kind, kind.amount))
 
 
-def listed_total(kind: Operation) -> Column:
+def listed_total(kind: Operation) -> Amount:
     return list_total(listed(kind, kind.amount))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lastro.functions.columns import non_empty
-from lastro.functions.money import cents, exact, total
+from lastro.functions.money import Amount, cents, exact, total
 from lastro.schema import EVENT_TYPES, OPERATIONS, SCHEDULING, TYPE, UNKNOWN_TYPE, EventType
 
 _MOVEMENTS = dict(zip(("scheduled", "cancelled", "negotiated"), EVENT_TYPES))
@@ -49,14 +49,14 @@ def normalised_type() -> Column:
     return F.lower(F.trim(TYPE))
 
 
-def balance_effect(amount: str = "amount") -> Column:
+def balance_effect(amount: str = "amount") -> Amount:
     """What the row's amount does to a balance: a scheduling adds it, an operation takes it."""
-    return F.when(is_type(SCHEDULING), exact(amount)).otherwise(-exact(amount))
+    return exact(F.when(is_type(SCHEDULING), F.col(amount)).otherwise(-F.col(amount)))
 
 
-def type_total(kind: EventType, amount: str = "amount") -> Column:
+def type_total(kind: EventType, amount: str = "amount") -> Amount:
     """The exact sum of the amounts of one type's rows."""
-    return total(F.when(is_type(kind), exact(amount)))
+    return total(exact(amount).each(lambda part: F.when(is_type(kind), part)))
 
 
 def movement_totals() -> list[Column]:

@@ -1,12 +1,15 @@
 """Amounts. They travel as doubles, but are added as decimals.
 
 A sum of doubles depends on the order of its terms and, over billions of rows, loses cents.
-Twelve decimal places keep sub-cent amounts until the one rounding at the end.
+Twelve decimal places keep sub-cent amounts until the one rounding at the end. A double too large for
+the decimal has no cents to lose, and is added up as a double beside it.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from lastro.functions.columns import ColumnLike, as_column
@@ -14,35 +17,88 @@ from lastro.functions.columns import ColumnLike, as_column
 TOLERANCE = Decimal("0.01")
 HALF_CENT = 0.005
 
-_AMOUNT = "decimal(30,12)"
+_AMOUNT = "decimal(28,12)"
 # Two digits short of the widest decimal, so that two totals can be taken from a third exactly.
 _TOTAL = "decimal(36,12)"
-WHOLE_CENTS = "decimal(28,2)"
+_WHOLE_CENTS = "decimal(26,2)"
+CENTS_TOTAL = "decimal(36,2)"
+# Counting in this power of two changes no digit, and keeps sums from overflowing on the way.
+_VAST_UNIT = 2.0**64
 
 
-def exact(amount: ColumnLike) -> Column:
-    """A double as a decimal. Null counts 0, as does anything from 10^18 up, which is no money."""
-    return F.coalesce(as_column(amount).try_cast(_AMOUNT), F.lit(0))
+@dataclass(frozen=True)
+class Amount:
+    """An amount of any size: the decimal ``fine`` plus the double ``vast``, which is nearly always 0."""
 
+    fine: Column
+    vast: Column
 
-def whole_cents(amount: ColumnLike) -> Column:
-    """A double as a decimal rounded half-up to cents; null stays null."""
-    return as_column(amount).try_cast(WHOLE_CENTS)
+    @classmethod
+    def held_in(cls, column: ColumnLike) -> "Amount":
+        """The amount in a column that ``alias`` made."""
+        return cls(as_column(column)["fine"], as_column(column)["vast"])
 
+    def alias(self, name: str) -> Column:
+        return F.struct(self.fine.alias("fine"), self.vast.alias("vast")).alias(name)
 
-def total(exact_amount: ColumnLike) -> Column:
-    """The sum of decimal amounts; a sum of nothing is 0."""
-    return F.coalesce(F.sum(exact_amount), F.lit(0)).cast(_TOTAL)
+    def cast(self, decimal_type: str) -> "Amount":
+        return Amount(self.fine.cast(decimal_type), self.vast)
 
+    def each(self, change: Callable[[Column], Column]) -> "Amount":
+        return Amount(change(self.fine), change(self.vast))
 
-def list_total(amounts: ColumnLike) -> Column:
+    def only_if(self, condition: Column) -> "Amount":
+        """The amount where the condition holds, and 0 elsewhere."""
+        return self.each(lambda part: F.when(condition, part).otherwise(0))
+
+    def as_double(self) -> Column:
+        return self.fine.cast("double") + self.vast * _VAST_UNIT
+
+    def __add__(self, other: "Amount") -> "Amount":
+        return Amount(self.fine + other.fine, self.vast + other.vast)
+
+    def __sub__(self, other: "Amount") -> "Amount":
+        return Amount(self.fine - other.fine, self.vast - other.vast)
+
+
+def _amount(amount: Amount | str) -> Amount:
+    return Amount.held_in(amount) if isinstance(amount, str) else amount
+
+
+def _split(amount: ColumnLike, decimal_type: str, too_large: float) -> Amount:
+    amount = as_column(amount)
+    fine = F.when(F.abs(amount) < too_large, amount.cast(decimal_type)).otherwise(0)
+    return Amount(fine, F.when(F.abs(amount) >= too_large, amount / _VAST_UNIT).otherwise(0.0))
+
+
+def exact(amount: ColumnLike) -> Amount:
+    """A double as an amount; null counts 0."""
+    return _split(amount, _AMOUNT, 1e16)
+
+
+def whole_cents(amount: ColumnLike) -> Amount:
+    """A double as an amount rounded half-up to cents; null counts 0."""
+    return _split(amount, _WHOLE_CENTS, 1e24)
+
+
+def total(amount: Amount | str, over: WindowSpec | None = None) -> Amount:
+    """The sum of a group's or a window's amounts; a sum of nothing is 0."""
+    summed = _amount(amount).each(lambda part: F.sum(part).over(over) if over else F.sum(part))
+    return summed.each(lambda part: F.coalesce(part, F.lit(0))).cast(_TOTAL)
+
+
+def list_total(amounts: ColumnLike) -> Amount:
     """The exact sum of a list of doubles."""
-    return F.aggregate(amounts, F.lit(0).cast(_TOTAL), lambda so_far, amount: (so_far + exact(amount)).cast(_TOTAL))
+    return Amount(
+        F.aggregate(amounts, F.lit(0).cast(_TOTAL), lambda so_far, amount: (so_far + exact(amount).fine).cast(_TOTAL)),
+        F.aggregate(amounts, F.lit(0.0), lambda so_far, amount: so_far + exact(amount).vast),
+    )
 
 
-def cents(amount: ColumnLike) -> Column:
+def cents(amount: Amount | str) -> Column:
     """An amount rounded half-up to cents, as a double."""
-    return F.round(amount, 2).cast("double")
+    amount = _amount(amount)
+    return Amount(F.round(amount.fine, 2), amount.vast).as_double()
 
 
 def total_cents(amount: ColumnLike) -> Column:
@@ -50,9 +106,10 @@ def total_cents(amount: ColumnLike) -> Column:
     return cents(total(exact(amount)))
 
 
-def differs(left: Column, right: Column, tolerance: Decimal = TOLERANCE) -> Column:
-    """Whether two decimal amounts lie further apart than the tolerance."""
-    return F.abs(left - right) > F.lit(tolerance)
+def differs(left: Amount, right: Amount, tolerance: Decimal = TOLERANCE) -> Column:
+    """Whether two amounts lie further apart than the tolerance."""
+    gap = left - right
+    return F.when(gap.vast == 0, F.abs(gap.fine) > F.lit(tolerance)).otherwise(F.abs(gap.as_double()) > float(tolerance))
 
 
 def finite(number: Column) -> Column:

@@ -18,7 +18,7 @@ def share_examples(events: DataFrame) -> DataFrame:
     negotiated = (
         current_events(events.where(is_type(NEGOTIATION)))
         .groupBy(RECEIVABLE)
-        .agg(type_total(NEGOTIATION).cast("double").alias("negotiated"))
+        .agg(type_total(NEGOTIATION).as_double().alias("negotiated"))
     )
     share = F.coalesce("negotiated", F.lit(0.0)) / F.col(ORIGINAL)
     return (

@@ -10,40 +10,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro.functions.events import is_type
-from lastro.functions.money import WHOLE_CENTS, whole_cents
+from lastro.functions.money import CENTS_TOTAL, HALF_CENT, Amount, whole_cents
 from lastro.operators.running import running
 from lastro.schema import BALANCE, OPERATIONS, RECEIVABLE
 
 
+def held(amount: Amount, condition: Column) -> Column:
+    """An amount in whole cents as a column, which is null unless the condition holds."""
+    return F.when(condition, amount.cast(CENTS_TOTAL).alias("amount"))
+
+
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Each request once. ``asked`` is its amount in whole cents, or null if it is invalid."""
-    amount = whole_cents("valor_solicitado")
-    asked = F.when(is_type(*OPERATIONS) & (amount > 0), amount)
-    return requests.distinct().withColumn("asked", asked)
+    is_valid = is_type(*OPERATIONS) & (F.col("valor_solicitado") >= HALF_CENT)
+    return requests.distinct().withColumn("asked", held(whole_cents("valor_solicitado"), is_valid))
 
 
 def opening_balance() -> Column:
     """What a document leaves to allocate, in whole cents: nothing if null or negative."""
-    return F.greatest(whole_cents(BALANCE), F.lit(0))
+    return held(whole_cents(F.greatest(BALANCE, F.lit(0.0))), F.lit(True))
 
 
 def allocate(requests: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``granted`` and ``remaining`` to requests that carry ``asked``.
+    """Add ``granted``, ``remaining`` and ``in_full`` to requests that carry ``asked``.
 
     ``available`` is the receivable's balance before the first of them. It is carried down from
     any row that has it, so one row at the head of a receivable's order is enough. A request that
     lacks either amount is granted 0 and has no ``remaining``.
     """
-    asked, available = F.col("asked"), F.col("_available")
-    served = asked.isNotNull() & available.isNotNull()
-    uncapped = available - F.col("_asked_so_far")
-    remaining = F.greatest(uncapped, F.lit(0))
-    granted = F.greatest(uncapped + asked, F.lit(0)) - remaining
+    asked = Amount.held_in("asked")
     accumulated = running(
-        requests, [RECEIVABLE], order, sums={"_asked_so_far": asked}, maxima={"_available": F.col("available")}
+        requests,
+        [RECEIVABLE],
+        order,
+        maxima={"_available": F.col("available")},
+        sums_before={"_fine": asked.fine, "_vast": asked.vast},
     )
-    return accumulated.withColumn("available", available).select(
+    asked_before = Amount(F.coalesce("_fine", F.lit(0)), F.coalesce("_vast", F.lit(0.0))).cast(CENTS_TOTAL)
+    weighed = accumulated.select("*", (Amount.held_in("_available") - asked_before).alias("_left"))
+    left, in_full = Amount.held_in("_left"), F.col("in_full")
+    granted = asked.only_if(in_full) + left.only_if(~in_full & (left.as_double() > 0))
+    return weighed.withColumns({"available": F.col("_available"), "in_full": (left - asked).as_double() >= 0}).select(
         *requests.columns,
-        F.when(served, granted).otherwise(0).cast(WHOLE_CENTS).alias("granted"),
-        F.when(served, remaining).cast(WHOLE_CENTS).alias("remaining"),
+        "in_full",
+        held(granted, F.lit(True)).alias("granted"),
+        held((left - asked).only_if(in_full), in_full.isNotNull()).alias("remaining"),
     )

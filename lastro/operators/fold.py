@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lastro.functions.columns import named
 from lastro.functions.events import is_type, type_total
-from lastro.functions.money import cents, exact
+from lastro.functions.money import Amount, cents, exact
 from lastro.functions.times import instant, utc_text, window_floor
 from lastro.schema import (
     BALANCE,
@@ -35,7 +35,7 @@ from lastro.schema import (
 INDEX_FIELDS = (*DOCUMENT_FIELDS, "event_ts", "window_start", "window_end")
 
 
-def balance_columns(original: Column, cancelled: Column, negotiated: Column) -> list[Column]:
+def balance_columns(original: Amount, cancelled: Amount, negotiated: Amount) -> list[Column]:
     """The available balance and both totals, in cents, from three exact amounts."""
     return [
         cents(original - cancelled - negotiated).alias(BALANCE),

@@ -1,8 +1,8 @@
 """Running totals that stay parallel when one key, or the whole table, is a single sequence.
 
-A plain window sorts all rows of a key in one task. Here the rows are cut into even slices of
-their sort order, each slice is accumulated on its own, and a key that crosses into a slice is
-handed what it had accumulated before: the two-level parallel prefix scan.
+A plain window sorts all rows of a key in one task. Here a key with more rows than a partition's
+share is cut into blocks of its order, at places drawn from a sample. Rows are shuffled once, by key
+and block, and each block is handed the totals of those before it: the two-level parallel prefix scan.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,8 +10,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lastro.functions.columns import as_column, count_below
 from lastro.session import pin_and_measure
 
+_SAMPLED_ROWS_PER_BLOCK = 20
+
 
 def running(
     rows: DataFrame,
@@ -19,44 +22,45 @@ def running(
     order: Sequence[str | Column],
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    sums_before: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add named sums and maxima over each key's rows up to and including the current one.
+    """Add named sums and maxima over each key's rows up to the current one; ``sums_before`` leave it out.
 
-    ``order`` must be total within a key; without keys it runs over the whole table. Nulls are
-    skipped. The slices are pinned, as their bounds come from a sample and must not be redrawn.
+    ``order`` is ascending with nulls first, and must be total within a key; without keys it runs
+    over the whole table. Null values are skipped.
     """
     folds = {
-        **{name: (F.sum, value) for name, value in (sums or {}).items()},
-        **{name: (F.max, value) for name, value in (maxima or {}).items()},
+        **{name: (F.sum, value, 0) for name, value in (sums or {}).items()},
+        **{name: (F.max, value, 0) for name, value in (maxima or {}).items()},
+        **{name: (F.sum, value, -1) for name, value in (sums_before or {}).items()},
     }
-    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    accumulated = (
-        rows.repartitionByRange(*keys, *order)
-        .withColumn("_slice", F.spark_partition_id())
-        .select(
-            "*",
-            F.row_number().over(in_slice).alias("_place"),
-            *[fold(value).over(so_far).alias(name) for name, (fold, value) in folds.items()],
-        )
-    )
-    sliced, slices_beyond_first = pin_and_measure(accumulated, F.max("_slice") - F.min("_slice"))
-    if not slices_beyond_first:
-        return sliced.drop("_slice", "_place")
+
+    def within(*group: str) -> dict[str, Column]:
+        ordered = Window.partitionBy(*group).orderBy(*order)
+        return {
+            name: fold(value).over(ordered.rowsBetween(Window.unboundedPreceding, last))
+            for name, (fold, value, last) in folds.items()
+        }
 
     key = F.struct(*keys) if keys else F.lit(0)
-    ends = sliced.groupBy("_slice").agg(
-        F.min(key).alias("head"), F.max(F.struct(key.alias("key"), "_place", *folds)).alias("tail")
-    )
-    heads_and_tails = ends.selectExpr("_slice", "stack(2, head, null, tail.key, tail) as (_key, tail)")
-    earlier = Window.partitionBy("_key").orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)
-    carried = [fold(f"tail.{name}").over(earlier).alias(name) for name, (fold, _) in folds.items()]
-    # One row per slice, so its size is bounded by the number of shuffle partitions.
+    place = F.struct(*[as_column(column).alias(f"_{number}") for number, column in enumerate(order)])
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows, count = pin_and_measure(rows, F.count("*"))
+    sample = rows.sample(min(1.0, _SAMPLED_ROWS_PER_BLOCK * partitions / max(count, 1)), seed=0)
+    cuts, most_cuts = pin_and_measure(_cuts(sample, key, place), F.max(F.size("_cuts")))
+    if not most_cuts:
+        return rows.withColumns(within(*keys))
+
+    # There is about one cut per shuffle partition, which bounds both broadcasts.
+    block = F.when(F.col("_cuts").isNotNull(), count_below("_cuts", place, most_cuts))
+    blocked = rows.join(F.broadcast(cuts), key == F.col("_key"), "left").select(*rows.columns, block.alias("_block"))
+    earlier = Window.partitionBy("_key").orderBy("_into").rowsBetween(Window.unboundedPreceding, -1)
+    carried = [fold(name).over(earlier).alias(name) for name, (fold, _, _) in folds.items()]
     carries = (
-        heads_and_tails.coalesce(1)
-        .withColumn("_carry", F.struct(*carried))
-        .where(F.col("tail").isNull())
-        .select(F.col("_slice").alias("_into"), "_key", "_carry")
+        blocked.where(F.col("_block").isNotNull())
+        .groupBy(key.alias("_key"), F.col("_block").alias("_into"))
+        .agg(*[fold(value).alias(name) for name, (fold, value, _) in folds.items()])
+        .select("_key", "_into", F.struct(*carried).alias("_carry"))
     )
 
     def with_carry(name: str) -> Column:
@@ -65,7 +69,16 @@ def running(
             return F.greatest(own, carry).alias(name)
         return F.coalesce(own + carry, own, carry).alias(name)
 
-    crosses_in = (F.col("_slice") == F.col("_into")) & key.eqNullSafe(F.col("_key"))
-    return sliced.join(F.broadcast(carries), crosses_in, "left").select(
-        *rows.columns, *[with_carry(name) for name in folds]
+    follows_on = (F.col("_block") == F.col("_into")) & (key == F.col("_key"))
+    return (
+        blocked.withColumns(within(*keys, "_block"))
+        .join(F.broadcast(carries), follows_on, "left")
+        .select(*rows.columns, *map(with_carry, folds))
     )
+
+
+def _cuts(sample: DataFrame, key: Column, place: Column) -> DataFrame:
+    """For each key with enough sampled rows, the sorted places at which its blocks end."""
+    places = F.sort_array(F.collect_list(place))
+    ends = F.filter(places, lambda _, rank: (rank > 0) & (rank % _SAMPLED_ROWS_PER_BLOCK == 0))
+    return sample.groupBy(key.alias("_key")).agg(ends.alias("_cuts")).where(F.size("_cuts") > 0)

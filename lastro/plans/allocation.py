@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lastro.functions.money import Amount
 from lastro.operators.allocate import allocate, distinct_requests, opening_balance
 from lastro.schema import RECEIVABLE, TYPE
 from lastro.sources.tables import read_documents, read_table
@@ -16,11 +17,11 @@ def decide_requests(requests: DataFrame, documents: DataFrame) -> DataFrame:
     # An opening has no time and so sorts first, which saves joining it to every request.
     ledger = distinct_requests(requests).drop("valor_solicitado").unionByName(openings, allowMissingColumns=True)
     decided = allocate(ledger, ["requested_at", "request_id"]).dropna(subset=["request_id"])
-    granted = F.col("granted")
+    granted = Amount.held_in("granted").as_double()
     status = (
         F.when(F.col("asked").isNull(), "invalid")
         .when(F.col("available").isNull(), "unknown")
-        .when(granted == F.col("asked"), "full")
+        .when(F.col("in_full"), "full")
         .when(granted == 0, "exhausted")
         .otherwise("partial")
     )
@@ -29,8 +30,8 @@ def decide_requests(requests: DataFrame, documents: DataFrame) -> DataFrame:
         RECEIVABLE,
         TYPE,
         status.alias("status"),
-        granted.cast("double"),
-        F.col("remaining").cast("double"),
+        granted.alias("granted"),
+        Amount.held_in("remaining").as_double().alias("remaining"),
     )
 
 

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastro.functions.events import balance_effect, is_type
-from lastro.functions.money import cents, exact, total
+from lastro.functions.money import Amount, cents, exact, total
 from lastro.functions.times import utc_date
 from lastro.operators.fold import balance_columns
 from lastro.operators.latest import VERSION_KEY, current_events, event_versions, keep_last
@@ -23,13 +23,13 @@ def _ledger(events: DataFrame) -> DataFrame:
 
     Letting it open the running sum saves joining the original amount to every operation.
     """
-    is_operation = is_type(*OPERATIONS)
+    is_operation, effect = is_type(*OPERATIONS), balance_effect()
     return running(
         current_events(events, "event_time").drop("operation_id"),
         [RECEIVABLE],
-        [is_operation, F.asc_nulls_last("event_time"), "event_id"],
-        sums={"seq": is_operation.cast("int"), "balance": balance_effect()},
-    ).withColumn("balance_after", cents("balance"))
+        [is_operation, F.col("event_time").isNull(), "event_time", "event_id"],
+        sums={"seq": is_operation.cast("int"), "fine": effect.fine, "vast": effect.vast},
+    ).withColumn("balance_after", cents(Amount(F.col("fine"), F.col("vast"))))
 
 
 def statements(events: DataFrame) -> DataFrame:
@@ -69,6 +69,10 @@ def first_overdraft(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_overdrafts(read_archive(spark, data_dir))
 
 
+def _month_received() -> Column:
+    return F.trunc(utc_date("received_at"), "month")
+
+
 def balances_as_known(events: DataFrame) -> DataFrame:
     """Each receivable's balance at the end of each month, from the rows received by then.
 
@@ -76,7 +80,7 @@ def balances_as_known(events: DataFrame) -> DataFrame:
     it replaces, the differences are accumulated, and quiet months repeat the last result. The
     windows hold at most one row per month.
     """
-    month = F.trunc(utc_date("received_at"), "month")
+    month = _month_received()
     calendar = events.agg(F.collect_set(month)).scalar()
     monthly_versions = keep_last(
         event_versions(events, month.alias("month")), [*VERSION_KEY, "month"], ["event_id"]
@@ -84,11 +88,11 @@ def balances_as_known(events: DataFrame) -> DataFrame:
 
     of_event = Window.partitionBy(*VERSION_KEY).orderBy("month")
     in_force = monthly_versions.withColumn("known", F.max_by("amount", "event_id").over(of_event))
-    booked = in_force.withColumn("change", exact("known") - exact(F.lag("known").over(of_event)))
+    booked, change = in_force.withColumn("replaced", F.lag("known").over(of_event)), exact("known") - exact("replaced")
     changes = booked.groupBy(RECEIVABLE, "month").agg(
         F.max(F.when(is_type(SCHEDULING), F.col("known"))).alias(ORIGINAL),
         F.bool_or(is_type(SCHEDULING)).alias("rescheduled"),
-        *[total(F.when(is_type(kind), F.col("change"))).alias(kind.name) for kind in OPERATIONS],
+        *[total(change.only_if(is_type(kind))).alias(kind.name) for kind in OPERATIONS],
     )
 
     of_receivable = Window.partitionBy(RECEIVABLE).orderBy("month")
@@ -97,7 +101,7 @@ def balances_as_known(events: DataFrame) -> DataFrame:
         "month",
         F.lead("month").over(of_receivable).alias("next_change"),
         F.max_by(ORIGINAL, F.when(F.col("rescheduled"), F.col("month"))).over(of_receivable).alias(ORIGINAL),
-        *[F.sum(kind.name).over(of_receivable).alias(kind.name) for kind in OPERATIONS],
+        *[total(kind.name, of_receivable).alias(kind.name) for kind in OPERATIONS],
     )
     until = F.col("next_change")
     months_in_force = F.filter("calendar", lambda m: (m >= F.col("month")) & (until.isNull() | (m < until)))
@@ -105,7 +109,7 @@ def balances_as_known(events: DataFrame) -> DataFrame:
         F.explode(months_in_force).alias("month_start"),
         RECEIVABLE,
         ORIGINAL,
-        *balance_columns(exact(ORIGINAL), *[F.col(kind.name) for kind in OPERATIONS]),
+        *balance_columns(exact(ORIGINAL), *[Amount.held_in(kind.name) for kind in OPERATIONS]),
     )
 
 
@@ -117,8 +121,12 @@ def month_end_balances(
     ``months``, given by their first days, restricts which snapshots are written or replaced.
     """
     folder = f"{output_folder(spark, out_dir, 'month_end')}/snapshots"
-    balances = balances_as_known(read_archive(spark, data_dir))
-    if months is not None:
-        balances = balances.where(F.col("month_start").isin([date.fromisoformat(str(day)) for day in months]))
+    events = read_archive(spark, data_dir)
+    if months is None:
+        balances = balances_as_known(events)
+    else:
+        wanted = [date.fromisoformat(str(day)) for day in months]
+        known_by_then = events.where(_month_received() <= max(wanted, default=date(1970, 1, 1)))
+        balances = balances_as_known(known_by_then).where(F.col("month_start").isin(wanted))
     write_snapshots(balances, folder, "month_start")
     return read_snapshots(spark, folder, balances.schema)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lastro.functions.columns import named, names_where
 from lastro.functions.documents import listed_count
 from lastro.functions.events import is_type, own_amount, type_total
-from lastro.functions.money import TOLERANCE, differs, exact
+from lastro.functions.money import TOLERANCE, Amount, differs, exact
 from lastro.schema import CANCELLATION, NEGOTIATION, ORIGINAL, RECEIVABLE, SCHEDULING, TYPE
 from lastro.session import output_folder
 from lastro.sinks.reports import write_json_lines
@@ -42,7 +42,8 @@ def _store_facts(items: DataFrame) -> DataFrame:
 def comparison_rules(tolerance: Decimal = TOLERANCE) -> dict[str, Column]:
     """When a document that has stored items breaks each rule, in the order of the report."""
     events, cancellations, negotiations = map(F.col, _STORE_COUNTS)
-    original, cancelled, negotiated = map(F.col, ("store_original", "store_cancelled", "store_negotiated"))
+    original = F.col("store_original")
+    cancelled, negotiated = map(Amount.held_in, ("store_cancelled", "store_negotiated"))
     return {
         "event_count": ~events.eqNullSafe(F.col("quantidade_eventos")),
         "cancel_count": ~cancellations.eqNullSafe(F.col(CANCELLATION.count)),

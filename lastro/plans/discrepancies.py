@@ -61,13 +61,8 @@ def events_without_document(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def self_contradictions(documents: DataFrame) -> DataFrame:
     """The documents whose balance, totals, counts and lists do not agree with each other."""
-    from_lists = {
-        "listed_cancelled": listed_total(CANCELLATION),
-        "listed_negotiated": listed_total(NEGOTIATION),
-        "cancellations": listed_count(CANCELLATION),
-        "negotiations": listed_count(NEGOTIATION),
-    }
-    listed_cancelled, listed_negotiated, cancellations, negotiations = map(F.col, from_lists)
+    listed_cancelled, listed_negotiated = map(listed_total, OPERATIONS)
+    cancellations, negotiations = map(listed_count, OPERATIONS)
     original, cancelled, negotiated = map(exact, (ORIGINAL, CANCELLATION.total, NEGOTIATION.total))
     problems = {
         "balance": differs(exact(BALANCE), original - cancelled - negotiated),
@@ -76,15 +71,11 @@ def self_contradictions(documents: DataFrame) -> DataFrame:
         "cancel_length": F.coalesce(CANCELLATION.count, F.lit(0)) != cancellations,
         "negotiation_length": F.coalesce(NEGOTIATION.count, F.lit(0)) != negotiations,
     }
-    return (
-        documents.withColumns(from_lists)
-        .where(reduce(operator.or_, problems.values()))
-        .select(
-            RECEIVABLE,
-            names_where(problems).alias("problems"),
-            F.col(BALANCE).alias("stated_balance"),
-            cents(original - listed_cancelled - listed_negotiated).alias("listed_balance"),
-        )
+    return documents.where(reduce(operator.or_, problems.values())).select(
+        RECEIVABLE,
+        names_where(problems).alias("problems"),
+        F.col(BALANCE).alias("stated_balance"),
+        cents(original - listed_cancelled - listed_negotiated).alias("listed_balance"),
     )
 
 

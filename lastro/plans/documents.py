@@ -59,7 +59,7 @@ def requested_documents(documents: DataFrame, requests: DataFrame) -> DataFrame:
         non_empty(PAYMENT).alias(PAYMENT),
         non_empty(DUE_DATE).alias(DUE_DATE),
         ORIGINAL,
-        cents(BALANCE).alias(BALANCE),
+        F.round(BALANCE, 2).alias(BALANCE),
         CANCELLATION.entries,
         NEGOTIATION.entries,
         window_bound("window_end").alias("window_end"),

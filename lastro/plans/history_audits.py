@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions.events import balance_effect, is_type, own_amount, type_total
-from lastro.functions.money import cents, exact, total
+from lastro.functions.money import Amount, cents, exact, total
 from lastro.functions.times import seconds_between, utc_date
 from lastro.operators.items import TYPE_KEY
 from lastro.operators.joins import attach
@@ -37,7 +37,7 @@ def overwrite_loss(events: DataFrame) -> DataFrame:
         "lost_negotiations",
         cents("lost").alias("lost_amount"),
         cents("balance").alias("true_balance"),
-        cents(F.col("balance") + F.col("lost")).alias("stored_balance"),
+        cents(Amount.held_in("balance") + Amount.held_in("lost")).alias("stored_balance"),
     )
 
 

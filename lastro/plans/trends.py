@@ -62,7 +62,7 @@ def daily_movement(events: DataFrame) -> DataFrame:
         .where(F.col("event_date").isNotNull())
         .groupBy(PRODUCT, "event_date")
         .agg(F.count("*").alias("event_count"), *movement_totals(), total(balance_effect()).alias("net"))
-        .withColumn("closing_balance", cents(F.sum("net").over(to_date)))
+        .withColumn("closing_balance", cents(total("net", to_date)))
         .drop("net")
     )
 

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions.events import is_type
-from lastro.functions.money import WHOLE_CENTS
+from lastro.functions.money import CENTS_TOTAL, Amount
 from lastro.functions.times import utc_date, utc_text
-from lastro.operators.allocate import allocate, distinct_requests, opening_balance
+from lastro.operators.allocate import allocate, distinct_requests, held, opening_balance
 from lastro.operators.joins import attach
 from lastro.operators.messages import message_columns
 from lastro.schema import OPERATIONS, RECEIVABLE, TYPE
@@ -19,28 +19,33 @@ from lastro.streaming.runner import run_stream
 _GRANTED = {kind: f"granted_{kind.name}" for kind in OPERATIONS}
 _MONEY = ("opening", *_GRANTED.values(), "closing")
 _COUNTERS = ("requests", "refused", "last_request_id")
+_AMOUNT = f"struct<fine: {CENTS_TOTAL}, vast: double>"
 _ACCOUNT = ", ".join(
-    [f"{RECEIVABLE} string", *[f"{name} {WHOLE_CENTS}" for name in _MONEY], *[f"{name} bigint" for name in _COUNTERS]]
+    [f"{RECEIVABLE} string", *[f"{name} {_AMOUNT}" for name in _MONEY], *[f"{name} bigint" for name in _COUNTERS]]
 )
 
 
+def _as_double(name: str) -> Column:
+    return Amount.held_in(name).as_double()
+
+
 def _add_up(accounts: DataFrame, entries: DataFrame) -> DataFrame:
     """One account per receivable from accounts and from entries that fill only some of their columns."""
 
-    def summed(name: str, kind: str) -> Column:
-        return F.coalesce(F.sum(name), F.lit(0)).cast(kind)
+    def summed(value: Column | str) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0))
 
-    cancelled, negotiated = (summed(name, WHOLE_CENTS) for name in _GRANTED.values())
+    cancelled, negotiated = (Amount.held_in(name).each(summed).cast(CENTS_TOTAL) for name in _GRANTED.values())
     # An account that has served a request keeps its opening, whatever the document says by now.
     opening = F.max_by("opening", F.when(F.col("opening").isNotNull(), F.coalesce("requests", F.lit(0))))
-    money = (opening, cancelled, negotiated, opening - cancelled - negotiated)
+    money = (Amount.held_in(opening), cancelled, negotiated, Amount.held_in(opening) - cancelled - negotiated)
     return (
         accounts.unionByName(entries, allowMissingColumns=True)
         .groupBy(RECEIVABLE)
         .agg(
-            *[amount.cast(WHOLE_CENTS).alias(name) for name, amount in zip(_MONEY, money)],
-            summed("requests", "long").alias("requests"),
-            summed("refused", "long").alias("refused"),
+            *[held(amount, opening.isNotNull()).alias(name) for name, amount in zip(_MONEY, money)],
+            summed("requests").alias("requests"),
+            summed("refused").alias("refused"),
             F.max("last_request_id").alias("last_request_id"),
         )
     )
@@ -51,7 +56,7 @@ def _bookings(decided: DataFrame) -> DataFrame:
         RECEIVABLE,
         *[F.when(is_type(kind), F.col("granted")).alias(name) for kind, name in _GRANTED.items()],
         F.lit(1).alias("requests"),
-        (F.col("granted") == 0).cast("long").alias("refused"),
+        (_as_double("granted") == 0).cast("long").alias("refused"),
         F.col("request_id").alias("last_request_id"),
     )
 
@@ -63,10 +68,10 @@ def grant_messages(decided: DataFrame) -> DataFrame:
         own = {
             kind.identifier: F.concat(F.lit("request-"), "request_id"),
             kind.date: utc_date("requested_at"),
-            kind.amount: F.col("granted"),
+            kind.amount: _as_double("granted"),
         }
         members += [F.when(is_type(kind), value).alias(name) for name, value in own.items()]
-    return decided.where(F.col("granted") > 0).select("request_id", *message_columns(members))
+    return decided.where(_as_double("granted") > 0).select("request_id", *message_columns(members))
 
 
 def serve_requests(feed: Feed, documents: DataFrame, out_dir: str) -> DataFrame:
@@ -106,7 +111,7 @@ def serve_requests(feed: Feed, documents: DataFrame, out_dir: str) -> DataFrame:
         accounts.upsert(_add_up(before, _bookings(decided)), label)
 
     run_stream(feed, feed.rows, handle, f"{out_dir}/checkpoint")
-    return accounts.read().select(RECEIVABLE, *[F.col(name).cast("double") for name in _MONEY], "requests", "refused")
+    return accounts.read().select(RECEIVABLE, *[_as_double(name).alias(name) for name in _MONEY], "requests", "refused")
 
 
 def stream_capped_allocation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -78,7 +78,7 @@ def balance_updates(events: DataFrame, shards: int) -> DataFrame:
     signed_amount = exact(F.col("amount") * F.col("sign"))
     return bookings.groupBy(RECEIVABLE).agg(
         original.alias(ORIGINAL),
-        *balance_columns(exact(original), *[total(F.when(is_type(kind), signed_amount)) for kind in OPERATIONS]),
+        *balance_columns(exact(original), *[total(signed_amount.only_if(is_type(kind))) for kind in OPERATIONS]),
         *[F.sum(F.col("sign") * is_type(kind).cast("int")).cast("int").alias(kind.count) for kind in OPERATIONS],
         F.max("event_id").alias("last_event_id"),
     )

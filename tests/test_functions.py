@@ -71,8 +71,8 @@ def test_numbers_held_as_text(check):
 
 
 def test_cents_are_rounded_half_up(check):
-    check(whole_cents("x").cast("double"), {1.005: 1.01, 2.675: 2.68, 0.004999999999999999: 0.0, -0.005: -0.01})
-    check(cents(exact("x")), {1.005: 1.01, None: 0.0, 1e300: 0.0})
+    check(whole_cents("x").as_double(), {1.005: 1.01, 2.675: 2.68, 0.004999999999999999: 0.0, -0.005: -0.01})
+    check(cents(exact("x")), {1.005: 1.01, None: 0.0, 1e16: 1e16, 9999999999999998.0: 9999999999999998.0, -1e300: -1e300})
 
 
 def test_totals_keep_cents_that_doubles_lose(spark):

@@ -34,12 +34,12 @@ def lookup(spark):
 
 
 def largest_partition(rows) -> int:
-    return max(Counter(row[0] for row in rows.select(F.spark_partition_id(), "id").collect()).values())
+    return max(Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect()).values())
 
 
 @pytest.mark.parametrize("keys", [["key"], []], ids=["per_key", "whole_table"])
 def test_running_equals_a_plain_window(skewed, as_if_large, keys):
-    order = [F.asc_nulls_last("time"), "id"]
+    order = [F.col("time").isNull(), "time", "id"]
     so_far = Window.partitionBy(*keys).orderBy(*order)
     expected = skewed.withColumns({"sum": F.sum("value").over(so_far), "max": F.max("value").over(so_far)})
     actual = running(skewed, keys, order, sums={"sum": F.col("value")}, maxima={"max": F.col("value")})
