@@ -109,7 +109,8 @@ def total_cents(amount: ColumnLike) -> Column:
 def differs(left: Amount, right: Amount, tolerance: Decimal = TOLERANCE) -> Column:
     """Whether two amounts lie further apart than the tolerance."""
     gap = left - right
-    return F.when(gap.vast == 0, F.abs(gap.fine) > F.lit(tolerance)).otherwise(F.abs(gap.as_double()) > float(tolerance))
+    by_doubles = F.abs(gap.as_double()) > float(tolerance)
+    return F.when(gap.vast == 0, F.abs(gap.fine) > F.lit(tolerance)).otherwise(by_doubles)
 
 
 def finite(number: Column) -> Column:

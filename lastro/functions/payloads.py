@@ -14,6 +14,8 @@ from lastro.functions.columns import ColumnLike, as_column
 FENCE = "_fence"
 ATTRIBUTE = "struct<kind: string, string_value: string, number_value: double, bool_value: boolean, json_value: string>"
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*)'
+_LEAST_ROUNDED_INTEGER = 2.0**53
 
 # How the name of a variant's Spark type begins, and the JSON type it stands for.
 _JSON_TYPES = {
@@ -70,14 +72,12 @@ def string_at(document: ColumnLike, path: str) -> Column:
 
 
 def scalar_at(document: ColumnLike, payload: ColumnLike, path: str) -> Column:
-    """The string at a path, or the JSON text of a number or boolean there; else null."""
+    """The string at a path, or a number or boolean there as it is written; else null."""
     value = value_at(document, path)
-    spark_type = F.schema_of_variant(value)
-    # A variant forgets that 2.0 had a fraction and rounds very long integers; the text does not.
-    written = F.get_json_object(payload, path)
-    number = F.when(written.try_cast("double") == value.try_cast("double"), written)
-    return F.when(spark_type.isin("STRING", "BIGINT", "BOOLEAN"), value.cast("string")).when(
-        json_type(value) == "number", F.coalesce(number, value.cast("string"))
+    # A variant keeps a number's value and not its digits, so those are read from a copy with numbers in quotes.
+    quoted = F.regexp_replace(payload, _STRING_OR_NUMBER, '"$1$2"')
+    return F.when(json_type(value).isin("string", "boolean"), value.cast("string")).when(
+        json_type(value) == "number", F.try_variant_get(F.try_parse_json(quoted), path, "string")
     )
 
 
@@ -105,7 +105,13 @@ def typed_attribute(value: Column, value_type: Column) -> Column:
 
 
 def typed_attributes(member_map: ColumnLike) -> Column:
-    """A map of variants as a map of ``typed_attribute``."""
+    """A map of variants as a map of ``typed_attribute``. A number too long for a double also keeps its digits."""
+
+    def whole(value: Column, value_type: Column) -> Column:
+        is_long = (value_type == "number") & (F.abs(value.try_cast("double")) >= _LEAST_ROUNDED_INTEGER)
+        attribute = typed_attribute(value, value_type)
+        return F.when(is_long, attribute.withField("json_value", F.to_json(value))).otherwise(attribute)
+
     values = F.map_values(member_map)
-    attributes = F.zip_with(values, F.transform(values, json_type), typed_attribute)
+    attributes = F.zip_with(values, F.transform(values, json_type), whole)
     return F.map_from_arrays(F.map_keys(member_map), attributes)

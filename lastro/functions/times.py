@@ -10,23 +10,32 @@ DAY_SECONDS = 86_400
 
 # A document's window bound below this is in epoch seconds, any other in milliseconds.
 LEAST_MILLIS = 100_000_000_000
-_YEAR_10000_MILLIS = 253_402_300_800_000
+_MOST_TIMESTAMP_MILLIS = (2**63 - 1) // 1000
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_RFC_3339 = rf"\A{_DATE}[Tt]{_CLOCK}:[0-5]\d(?:\.\d+)?(?:[Zz]|[+-]{_CLOCK})\z"
+_RFC_3339 = rf"\A{_DATE}[Tt]{_CLOCK}:(?:[0-5]\d|60)(?:\.\d+)?(?:[Zz]|[+-]{_CLOCK})\z"
 
 
 def instant(text: ColumnLike) -> Column:
-    """An RFC 3339 date-time as a timestamp; null for any other text."""
+    """An RFC 3339 date-time as a timestamp; null for any other text.
+
+    A leap second, 23:59:60 in UTC, is read as the first second of the next day, as in Unix time.
+    """
     text = as_column(text)
-    upper = F.upper(text)
-    # Spark's cast stops at offsets of 18 hours and the format does not, so they are applied here.
-    clock_time = F.concat(F.left(upper, F.length(text) - 6), F.lit("Z")).try_cast("timestamp")
-    offset = F.right(text, F.lit(6)).try_cast("interval hour to minute")
-    shifted = F.timestamp_micros(F.unix_micros(clock_time) - offset.cast("long") * (60 * MICROS))
-    parsed = F.when(upper.endswith("Z"), upper.try_cast("timestamp")).otherwise(shifted)
-    return F.when(text.rlike(_RFC_3339), parsed)
+
+    def parsed(upper: Column) -> Column:
+        # Spark's cast stops at offsets of 18 hours and the format does not, so they are applied here.
+        clock_time = F.concat(F.left(upper, F.length(text) - 6), F.lit("Z")).try_cast("timestamp")
+        offset = F.right(text, F.lit(6)).try_cast("interval hour to minute")
+        shifted = F.unix_micros(clock_time) - offset.cast("long") * (60 * MICROS)
+        return F.when(upper.endswith("Z"), F.unix_micros(upper.try_cast("timestamp"))).otherwise(shifted)
+
+    leap = parsed(F.overlay(F.upper(text), F.lit("59"), 18)) + MICROS
+    micros = F.when(F.substring(text, 18, 2) != "60", parsed(F.upper(text))).when(
+        F.pmod(leap, F.lit(DAY_SECONDS * MICROS)) < MICROS, leap
+    )
+    return F.when(text.rlike(_RFC_3339), F.timestamp_micros(micros))
 
 
 def iso_date(text: ColumnLike) -> Column:
@@ -72,8 +81,8 @@ def seconds_between(earlier: ColumnLike, later: ColumnLike) -> Column:
 
 
 def window_bound(epoch: ColumnLike) -> Column:
-    """A document's window bound, in seconds or milliseconds, as a timestamp; null if unset."""
+    """A document's window bound, in seconds or milliseconds, as a timestamp; null if unset or beyond any timestamp."""
     epoch = as_column(epoch)
     return F.when(epoch.between(1, LEAST_MILLIS - 1), F.timestamp_seconds(epoch)).when(
-        epoch.between(LEAST_MILLIS, _YEAR_10000_MILLIS - 1), F.timestamp_millis(epoch)
+        epoch.between(LEAST_MILLIS, _MOST_TIMESTAMP_MILLIS), F.timestamp_millis(epoch)
     )

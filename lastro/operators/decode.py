@@ -2,6 +2,9 @@
 
 Both decoders hand their result on through a one-element generator. Catalyst pushes no filter
 through a generator, so a later ``where`` does not make it parse each payload again.
+
+Both also turn on the session's tolerance of repeated member names in variants. Spark has no option
+for that per expression, and reads the setting when the query runs, so it stays on.
 """
 
 from collections.abc import Mapping
@@ -32,6 +35,10 @@ def column_name(member: str) -> str:
     return "event_ts" if member == "timestamp" else member
 
 
+def _tolerate_repeated_members(rows: DataFrame) -> None:
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _parse(fields: Mapping[str, str]) -> Column:
     """The fenced payload as ``pair`` and ``fault``, in a list of one for a lambda to take apart."""
     layout = ", ".join(f"`{name}`: {kind}" for name, kind in {**fields, FENCE: "string"}.items())
@@ -78,6 +85,7 @@ def decode(records: DataFrame, fields: Mapping[str, str] = EVENT_FIELDS) -> Data
         finite = f"if(abs({value}) < double('inf'), {value}, null)" if kind == "double" else value
         return f"{finite} as `{column_name(member)}`"
 
+    _tolerate_repeated_members(records)
     return (
         records.withColumn("_event", F.explode(_read_object(fields)))
         .selectExpr("*", "_event is not null as is_object", *[column(*field) for field in fields.items()])
@@ -98,9 +106,9 @@ def accepted_events(records: DataFrame, fields: Mapping[str, str] = EVENT_FIELDS
 def parse_documents(messages: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``document``: the payload as a variant, without a schema; null unless it is valid JSON.
 
-    Turns on the session's tolerance of repeated member names, under which the last value counts.
+    A repeated member counts with its last value.
     """
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    _tolerate_repeated_members(messages)
     is_whole = F.try_variant_get("_pair", f"$[1].{FENCE}", "string") == fence_mark(payload)
     document = F.when(is_whole, value_at("_pair", "$[0]"))
     return messages.withColumn("_pair", F.try_parse_json(fenced(payload))).select(

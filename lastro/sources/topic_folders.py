@@ -7,7 +7,7 @@ from lastro import files
 from lastro.functions.columns import is_filled
 from lastro.operators.decode import decode, event_fields, rejection_reason
 from lastro.schema import EVENT_TYPES, PAYMENT, RECEIVABLE, SCHEDULING, TYPE, EventType
-from lastro.session import stamped
+from lastro.session import pin, stamped
 
 
 def folder_fields(kind: EventType) -> dict[str, str]:
@@ -34,9 +34,11 @@ def read_topic_folders(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
     """A dump's events, united by column name, and its non-blank lines that are not usable.
 
     Each folder is read with its own schema, so a misrouted line loses its type's own fields.
+    Lines are parsed once, for both results.
     """
     lines, *others = [_read_folder(spark, folder, kind) for kind in EVENT_TYPES]
     for other in others:
         lines = lines.unionByName(other, allowMissingColumns=True)
+    lines = pin(lines.withColumn("payload", F.when(~is_filled(RECEIVABLE), F.col("payload"))))
     rejected = lines.where(~is_filled(RECEIVABLE)).select("topic", "payload", rejection_reason().alias("reason"))
     return lines.where(is_filled(RECEIVABLE)).drop("payload", "is_object"), rejected.where(F.col("reason") != "empty")

@@ -61,6 +61,12 @@ def test_times_are_utc_whatever_the_session_zone(check):
 def test_window_bound_reads_seconds_and_milliseconds(check):
     unset = dict.fromkeys([0, -1, 2**62, None])
     check(window_bound("x"), {1751328000: utc(2025, 7, 1), 1751328000000: utc(2025, 7, 1), **unset})
+    check(F.unix_millis(window_bound("x")), {253402300800000: 253402300800000, 2**63 // 1000: 2**63 // 1000})
+
+
+def test_a_leap_second_is_valid_only_at_the_end_of_a_utc_day(check):
+    leaps = dict.fromkeys(["2016-12-31T23:59:60Z", "2016-12-31T20:59:60-03:00"], utc(2017, 1, 1))
+    check(instant("x"), {**leaps, "2016-12-31T23:58:60Z": None, "2016-12-31T23:59:60+01:00": None})
 
 
 def test_numbers_held_as_text(check):
@@ -72,7 +78,9 @@ def test_numbers_held_as_text(check):
 
 def test_cents_are_rounded_half_up(check):
     check(whole_cents("x").as_double(), {1.005: 1.01, 2.675: 2.68, 0.004999999999999999: 0.0, -0.005: -0.01})
-    check(cents(exact("x")), {1.005: 1.01, None: 0.0, 1e16: 1e16, 9999999999999998.0: 9999999999999998.0, -1e300: -1e300})
+    check(
+        cents(exact("x")), {1.005: 1.01, None: 0.0, 1e16: 1e16, 9999999999999998.0: 9999999999999998.0, -1e300: -1e300}
+    )
 
 
 def test_totals_keep_cents_that_doubles_lose(spark):
@@ -115,6 +123,14 @@ def test_text_fields_are_unescaped_or_json_text(check):
     check(F.col("motivo"), {**cases, '{"motivo":2.0}': "2.0", '{"motivo":{"z":1, "a":[]}}': '{"z":1,"a":[]}'}, decoded)
 
 
+def test_decoding_does_not_depend_on_what_ran_before(spark, check):
+    cases = {'{"id_recebivel":"a","valor_original":{"x":1,"x":2}}': "a"}
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    check(F.col("id_recebivel"), cases, decoded)
+    parse_documents(spark.sql("select '{}' as payload")).collect()
+    check(F.col("id_recebivel"), cases, decoded)
+
+
 def test_values_by_path(check):
     def parsed(rows):
         return parse_documents(rows, "x")
@@ -122,7 +138,9 @@ def test_values_by_path(check):
     long_integer = "9" * 45
     both = {'{"k":"a"}': "a", '{"k":-3}': "-3", '{"k":1,"k":2}': "2", f'{{"k":{long_integer}}}': long_integer}
     both |= dict.fromkeys(['{"k":null}', '{"k":[1]}', '{"k":{}}', '{"K":1}', '{"k":1', '{"k":1} x', "[1]"])
-    check(scalar_at("document", "x", "$.k"), {**both, '{"k":2.0}': "2.0", '{"k":true}': "true"}, parsed)
+    numbers = ["2.0", "1e3", "2.50", "-0", "1E+400", f"0.{long_integer}"]
+    written = {f'{{"a\\"1": "2 \\\\", "k": {number}, "z": [3]}}': number for number in numbers}
+    check(scalar_at("document", "x", "$.k"), {**both, **written, '{"k":true}': "true"}, parsed)
     check(id_at("document", "x", "$.k"), {**both, '{"k":2.0}': None, '{"k":true}': None}, parsed)
 
 
