@@ -27,9 +27,11 @@ log = logging.getLogger(__name__)
 
 INPUT_FIELDS = (PRODUCT, "modalidade", CLIENT, ORIGINAL, DUE_DATE, "event_time")
 
-_FEATURE_BITS = (15, 22)
-# Each iteration is a pass over the examples, and the held-out error is flat after about ten.
-_ITERATIONS = 12
+# The model has this many weights whatever the data; clients beyond that many share some.
+FEATURE_SLOTS = 1 << 17
+# Training ends when the loss or its gradient has settled to within this share, however long that takes.
+_TOLERANCE = 1e-3
+_NO_ITERATION_LIMIT = 2**31 - 1
 # The ridge penalty in units of examples: a client's effect shows after some ten receivables.
 _PRIOR_PRECISION = 3.0
 _TYPICAL_AMOUNT = 100.0
@@ -67,7 +69,7 @@ def clamped(value: Column, least: float, most: float) -> Column:
     return F.least(F.greatest(value, F.lit(least)), F.lit(most))
 
 
-def fit(examples: DataFrame, outcome: str, count: int) -> PipelineModel:
+def fit(examples: DataFrame, outcome: str, count: int, feature_slots: int = FEATURE_SLOTS) -> PipelineModel:
     """Train on ``count`` examples that hold the ``INPUT_FIELDS`` and an outcome from 0 to 1.
 
     Predict with a saved and loaded copy. The fitted model's training summary holds the session,
@@ -84,11 +86,10 @@ def fit(examples: DataFrame, outcome: str, count: int) -> PipelineModel:
         weightCol="weight",
         regParam=_PRIOR_PRECISION / (count + 1),
         standardization=False,
-        maxIter=_ITERATIONS,
+        tol=_TOLERANCE,
+        maxIter=_NO_ITERATION_LIMIT,
     )
-    fewest, most = _FEATURE_BITS
-    slots = 1 << min(max((count // 4).bit_length(), fewest), most)
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=slots)
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=feature_slots)
     return Pipeline(stages=[hasher, learner]).fit(observed.unionByName(prior, allowMissingColumns=True))
 
 
@@ -142,9 +143,11 @@ def backtest(examples: DataFrame, outcome: str, prediction: str, split: date | s
     spark = examples.sparkSession
     held_out = utc_date("event_time") >= date.fromisoformat(str(split))
     examples, training_count = pin_and_measure(examples.where(F.col("event_time").isNotNull()), F.count_if(~held_out))
-    path = save_model(spark, fit(examples.where(~held_out), outcome, training_count), out_dir)
+    model = fit(examples.where(~held_out), outcome, training_count)
+    path = save_model(spark, model, out_dir)
     scored = predict(PipelineModel.load(path), examples, prediction)
     errors = held_out_errors(scored, outcome, prediction, held_out)
     log.info("%s: %s", prediction, errors)
-    write_record(spark, {"model": path, "training_rows": training_count, **errors}, f"{out_dir}/reports", "errors")
+    training = {"model": path, "training_rows": training_count, "iterations": model.stages[-1].summary.totalIterations}
+    write_record(spark, training | errors, f"{out_dir}/reports", "errors")
     return scored.where(held_out).select(RECEIVABLE, outcome, prediction)

@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 
 from lastro.models.cancellation_risk import cancellation_risk_model, score_schedulings, stream_risk_scoring
 from lastro.models.negotiated_share import negotiated_share_model
-from lastro.models.propensity import latest_model
+from lastro.models.propensity import FEATURE_SLOTS, latest_model
 from lastro.models.segments import TRAITS, client_segments, client_traits, segment_clients
 from lastro.sinks.tables import Table
 from lastro.sources.tables import read_archive
@@ -45,6 +45,7 @@ def assert_beats_product_means(result, examples: pd.DataFrame, outcome: str, out
     assert predicted.between(0, 1).all() and model_mse < baseline_mse
     (report,) = saved_json(out_dir, "reports/errors_*.json")
     assert (report["model_mse"], report["baseline_mse"]) == pytest.approx((model_mse, baseline_mse))
+    assert report["iterations"] > 0 and PipelineModel.load(report["model"]).stages[-1].numFeatures == FEATURE_SLOTS
 
 
 def area_under_roc(scores: pd.Series, positive: pd.Series) -> float:
