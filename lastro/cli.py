@@ -22,13 +22,18 @@ from lastro.schema import RECEIVABLE
 from lastro.session import create_session, output_folder
 from lastro.sources.tables import read_archive, read_documents, read_items, table_path
 from lastro.streaming.intake import drop_retries, split_dead_letters
-from lastro.streaming.lifecycle import GenericLifecycleJob, LifecycleJob
+from lastro.streaming.lifecycle import GenericLifecycleJob, LifecycleJob, PagedLifecycleJob
 from lastro.streaming.monitoring import ProgressLog, global_totals, topic_rates
 from lastro.streaming.supervised import ingest_and_validate, measure_ingest
 from lastro.streaming.time_windows import arrival_windows, wall_clock_windows
 from lastro.streaming.window_history import WindowHistoryJob
 
-INGESTS = {"lifecycle": LifecycleJob, "generic": GenericLifecycleJob, "window-history": WindowHistoryJob}
+INGESTS = {
+    "lifecycle": LifecycleJob,
+    "generic": GenericLifecycleJob,
+    "paged": PagedLifecycleJob,
+    "window-history": WindowHistoryJob,
+}
 WATCHES = {
     "dead-letters": split_dead_letters,
     "retries": drop_retries,
@@ -126,7 +131,8 @@ def check(args: argparse.Namespace) -> int:
     elif args.sample:
         ids = sample_documents(documents.select(RECEIVABLE), args.sample, args.seed)
     report_dir = output_folder(spark, args.reports or (args.config and args.config.reports), "consistency")
-    validation = validate(documents, items, report_dir, ids)
+    skipped_rules = args.skip or (args.config.skipped_rules if args.config else ())
+    validation = validate(documents, items, report_dir, ids, skipped_rules)
     print(f"{validation}; the report is in {report_dir}")
     return validation.exit_code
 
@@ -230,6 +236,7 @@ def _parser() -> argparse.ArgumentParser:
     subjects = checker.add_mutually_exclusive_group()
     subjects.add_argument("--ids", nargs="+", help="check only these receivables")
     subjects.add_argument("--sample", type=int, help="check only so many random documents")
+    checker.add_argument("--skip", nargs="+", metavar="RULE", help="rules to leave out, such as event_count")
     checker.add_argument("--seed", type=int, default=0)
     checker.add_argument("--reports", help="folder for the JSON report")
     on_tables("report", report)

@@ -44,7 +44,10 @@ class JobConfig:
         added_fields: members to store besides the fixed schema's, with their types.
         keep_every_operation: key the store by operation too, so none overwrites another.
         store_seed, index_seed: Parquet tables that a new store or index starts as a copy of.
-        index_connector: ``format`` and options of a connector that also receives the documents.
+        index_connector: ``format`` and options of a connector that also receives the documents,
+            with dates and window bounds in the form that a search index accepts.
+        skipped_rules: rules that validation leaves out. A document counts only its last window's
+            events, so ``event_count`` fails even after a faultless ingest.
     """
 
     source: str
@@ -66,6 +69,7 @@ class JobConfig:
     store_seed: str | None = None
     index_seed: str | None = None
     index_connector: Mapping[str, str] | None = None
+    skipped_rules: Sequence[str] = ()
 
     def __post_init__(self):
         if self.source_format not in ("kafka", *_PARQUET_FEEDS):

@@ -71,10 +71,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file; an existing one is an error."""
-    system, location = _locate(spark, path)
+    """Create a small text file, which appears whole or not at all; an existing one is an error."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    draft = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    move(spark, draft, path)

@@ -14,6 +14,7 @@ from lastro.functions.columns import named
 from lastro.functions.events import is_type, type_total
 from lastro.functions.money import Amount, cents, exact
 from lastro.functions.times import instant, utc_text, window_floor
+from lastro.operators.running import running
 from lastro.schema import (
     BALANCE,
     BASE_FIELDS,
@@ -32,6 +33,7 @@ from lastro.schema import (
     Operation,
 )
 
+PAGE_ENTRIES = 1_000
 INDEX_FIELDS = (*DOCUMENT_FIELDS, "event_ts", "window_start", "window_end")
 
 
@@ -50,6 +52,14 @@ def entry_list(kind: Operation, place: Column) -> Column:
     return F.sort_array(F.collect_list(F.when(is_type(kind), placed)))["entry"]
 
 
+def entry_pages(operations: DataFrame, order: Sequence[str], page_entries: int, *aggregates: Column) -> DataFrame:
+    """Each receivable's two lists cut into numbered pages of at most ``page_entries`` operations in all."""
+    numbered = running(operations, [RECEIVABLE], order, sums={"entry_no": F.lit(1)})
+    page_no = F.expr(f"(entry_no - 1) div {page_entries} + 1").alias("page_no")
+    lists = [entry_list(kind, F.col("entry_no")).alias(kind.entries) for kind in OPERATIONS]
+    return numbered.groupBy(RECEIVABLE, page_no).agg(*aggregates, *lists)
+
+
 def _base_fields(events: DataFrame) -> Column:
     return F.struct(*[name for name in (*BASE_FIELDS, "event_ts") if name in events.columns])
 

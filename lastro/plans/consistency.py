@@ -1,6 +1,7 @@
 """Reconciliation: does each document say what its receivable's stored events say?"""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -57,12 +58,19 @@ def comparison_rules(tolerance: Decimal = TOLERANCE) -> dict[str, Column]:
 
 
 def reconcile(
-    documents: DataFrame, items: DataFrame, ids: DataFrame | None = None, tolerance: Decimal = TOLERANCE
+    documents: DataFrame,
+    items: DataFrame,
+    ids: DataFrame | None = None,
+    tolerance: Decimal = TOLERANCE,
+    skipped_rules: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per document, or per one of the distinct ``ids``, with the rules it breaks.
+    """One row per document, or per one of the distinct ``ids``, with the rules it breaks and both sides' figures.
 
     ``no_document`` and ``no_events`` each end the check, as there is nothing to compare.
     """
+    rules = comparison_rules(tolerance)
+    if unknown := set(skipped_rules) - set(rules):
+        raise ValueError(f"only {', '.join(rules)} can be skipped, not {', '.join(sorted(unknown))}")
     subjects = documents.withColumns(
         {
             "document_exists": F.lit(True),
@@ -77,8 +85,16 @@ def reconcile(
     errors = (
         F.when(~F.col("document_exists"), F.lit(["no_document"]))
         .when(F.col("store_events") == 0, F.lit(["no_events"]))
-        .otherwise(names_where(comparison_rules(tolerance)))
+        .otherwise(names_where({name: broken & F.lit(name not in skipped_rules) for name, broken in rules.items()}))
     )
+    amounts = {
+        "doc_original": F.col(ORIGINAL),
+        "store_original": F.col("store_original"),
+        "doc_cancelled": F.col(CANCELLATION.total),
+        "store_cancelled": Amount.held_in("store_cancelled").as_double(),
+        "doc_negotiated": F.col(NEGOTIATION.total),
+        "store_negotiated": Amount.held_in("store_negotiated").as_double(),
+    }
     return (
         subjects.join(_store_facts(items), RECEIVABLE, "left")
         .fillna({"document_exists": False, **dict.fromkeys(_STORE_COUNTS, 0)})
@@ -94,6 +110,7 @@ def reconcile(
             "store_cancellations",
             F.col(NEGOTIATION.count).alias("doc_negotiations"),
             "store_negotiations",
+            F.struct(*named(amounts)).alias("amounts"),
         )
     )
 
@@ -118,10 +135,16 @@ class Validation:
         return f"checked {self.checked}, passed {self.checked - self.failed}, failed {self.failed}"
 
 
-def validate(documents: DataFrame, items: DataFrame, report_dir: str, ids: DataFrame | None = None) -> Validation:
+def validate(
+    documents: DataFrame,
+    items: DataFrame,
+    report_dir: str,
+    ids: DataFrame | None = None,
+    skipped_rules: Sequence[str] = (),
+) -> Validation:
     """Reconcile, save the report as JSON under a name that holds the time, and tally it."""
     tally = Observation()
-    checks = reconcile(documents, items, ids).observe(
+    checks = reconcile(documents, items, ids, skipped_rules=skipped_rules).observe(
         tally, F.count("*").alias("checked"), F.count_if(_failed()).alias("failed")
     )
     report = write_json_lines(checks, report_dir, "validation")
@@ -134,7 +157,7 @@ def consistency_check_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Check every document against its stored events and save the report."""
     report_dir = output_folder(spark, out_dir, "consistency")
     validation = validate(read_documents(spark, data_dir), read_items(spark, data_dir), report_dir)
-    return validation.report.drop("document_exists")
+    return validation.report.drop("document_exists", "amounts")
 
 
 def consistency_listed_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions.events import is_type, normalised_type, own_operation_id
-from lastro.operators.fold import entry_list, fold_history
+from lastro.operators.fold import PAGE_ENTRIES, entry_pages, fold_history
 from lastro.operators.latest import VERSION_KEY, keep_last
-from lastro.operators.running import running
 from lastro.schema import (
     BASE_FIELDS,
     DOCUMENT_FIELDS,
@@ -21,8 +20,6 @@ from lastro.session import output_folder
 from lastro.sinks.tables import KeyedTable
 from lastro.sources.tables import read_archive
 
-PAGE_ENTRIES = 1_000
-
 _ENTRY_FIELDS = tuple(name for kind in OPERATIONS for name in kind.entry_fields)
 
 
@@ -44,9 +41,11 @@ def full_history(events: DataFrame, normalise_types: bool = False) -> DataFrame:
     events = _identified(events)
     if normalise_types:
         events = events.withColumn(TYPE, normalised_type())
-    documents = fold_history(_last_versions(events, *BASE_FIELDS, *_ENTRY_FIELDS), ["event_id"])
-    counts = events.groupBy(RECEIVABLE).agg(F.count_distinct("event_id").cast("int").alias("quantidade_eventos"))
-    return documents.join(counts.hint("shuffle_hash"), RECEIVABLE).select(*DOCUMENT_FIELDS)
+    # The distinct ids have no type and so fold into nothing but their count, which spares a join.
+    ids = events.select(RECEIVABLE, F.col("event_id").alias("counted")).distinct()
+    together = _last_versions(events, *BASE_FIELDS, *_ENTRY_FIELDS).unionByName(ids, allowMissingColumns=True)
+    documents = fold_history(together, ["event_id"], quantidade_eventos=F.count("counted").cast("int"))
+    return documents.select(*DOCUMENT_FIELDS)
 
 
 def lifecycle_full_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,13 +61,8 @@ def history_pages(events: DataFrame, page_entries: int = PAGE_ENTRIES) -> DataFr
     share of all events is stored and read in parallel.
     """
     operations = _last_versions(_identified(events).where(is_type(*OPERATIONS)), *_ENTRY_FIELDS)
-    numbered = running(operations, [RECEIVABLE], ["event_id"], sums={"entry_no": F.lit(1)})
-    page_no = F.expr(f"(entry_no - 1) div {page_entries} + 1").alias("page_no")
-    return numbered.groupBy(RECEIVABLE, page_no).agg(
-        F.min("event_id").alias("first_event_id"),
-        F.max("event_id").alias("last_event_id"),
-        *[entry_list(kind, F.col("event_id")).alias(kind.entries) for kind in OPERATIONS],
-    )
+    span = F.min("event_id").alias("first_event_id"), F.max("event_id").alias("last_event_id")
+    return entry_pages(operations, ["event_id"], page_entries, *span)
 
 
 def lifecycle_history_pages(spark: SparkSession, data_dir: str, page_entries: int = PAGE_ENTRIES) -> DataFrame:

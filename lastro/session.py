@@ -72,9 +72,10 @@ def pin_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
     return pinned, observation.get["measure"] or 0
 
 
-def byte_setting(spark: SparkSession, key: str) -> int:
+def byte_setting(spark: SparkSession, key: str, default: str | None = None) -> int:
     """A size setting such as ``10MB``, in bytes."""
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    value = spark.conf.get(key, default) if default else spark.conf.get(key)
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", value.strip().lower()).groups()
     return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
 
 

@@ -67,6 +67,11 @@ class Table:
     def is_new(self) -> bool:
         return not self._parts
 
+    @property
+    def last_write(self) -> int:
+        """The number of the latest write; a seed is number 0."""
+        return self._next_number() - 1
+
     def has(self, label: str) -> bool:
         """Whether a write with this label has been completed."""
         return any(part.label == label for part in reversed(self._parts))
@@ -193,17 +198,26 @@ class KeyedTable(Table):
         parts = [part for part in self._live() if part.last > 0]
         return self._winners(self._scan(parts).where(F.col(WRITE_NO) > 0), parts).drop(WRITE_NO)
 
-    def lookup(self, wanted: DataFrame, crowded: bool = False) -> DataFrame:
+    def versions(self, after: int = 0) -> DataFrame:
+        """The rows of the writes after a number, by default all but the seed, with no winners picked."""
+        parts = [part for part in self._live() if part.last > after]
+        return self._scan(parts).where(F.col(WRITE_NO) > after).drop(WRITE_NO)
+
+    def lookup(
+        self, wanted: DataFrame, crowded: bool = False, by: str | None = None, without: Sequence[str] = ()
+    ) -> DataFrame:
         """The current rows whose first key column has a value found in that column of ``wanted``.
 
         ``crowded`` says that one such value may have very many rows, which calls for a salted join.
+        ``by`` names a column of both, which follows from the key, to match on instead. The columns
+        ``without`` are not read.
         """
         parts = self._live()
         if not parts:
-            return self.read()
-        column = self.keys[0]
+            return self.read().drop(*without)
+        column = by or self.keys[0]
+        rows = self._load([folder for part in parts for folder in self._folders_with(wanted, part)]).drop(*without)
         wanted = wanted.select(column).distinct()
-        rows = self._load([folder for part in parts for folder in self._folders_with(wanted, part)])
         if crowded:
             found = attach(rows, wanted, column, self.keys, "left_semi")
         else:

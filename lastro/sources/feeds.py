@@ -7,16 +7,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lastro import files
+from lastro.functions.columns import count_below
 from lastro.schema import POSITION, TABLES
-from lastro.session import stamped
+from lastro.session import byte_setting, stamped
 from lastro.sources.tables import read_table, spread_for_parsing, stored_schema, table_path
 
-_BATCH_BYTES_PER_CORE = 128 << 20
-# Each batch consults what earlier ones wrote, so a huge backlog gets larger batches, not more.
-_MOST_BATCHES = 16
+# The session setting for how many bytes of Parquet files make one batch of a stream.
+BATCH_BYTES = "spark.lastro.batchBytes"
+_DEFAULT_BATCH_BYTES = "16g"
 
 
 def _nothing_to_deliver() -> bool:
@@ -31,6 +33,7 @@ class Feed:
     takes what is waiting and stops. ``file_count`` and ``size`` describe all rows that will ever
     come, and their ``row_count``, if given, lets a job on an interval stop once it has read them.
     ``deliver`` releases the next slice of an ordered replay and tells whether there was one.
+    ``producer`` is a running stream that writes the rows; the job ends if that does.
     """
 
     rows: DataFrame
@@ -39,11 +42,17 @@ class Feed:
     size: int | None = None
     row_count: int | None = None
     deliver: Callable[[], bool] = _nothing_to_deliver
+    producer: StreamingQuery | None = None
 
     @property
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
+    @property
+    def is_one_batch(self) -> bool:
+        """Whether all rows that will ever come are few enough for a single batch."""
+        return self.size is not None and self.size <= batch_bytes(self.spark) and self.deliver is _nothing_to_deliver
+
     def for_parsing(self, spread_by: Sequence[str] = POSITION) -> DataFrame:
         """The rows, spread over the cores if the backlog is too few files to do that itself."""
         if self.size is None:
@@ -82,8 +91,12 @@ def kafka_feed(
     return Feed(from_kafka_layout(reader.load()))
 
 
-def _batch_bytes(spark: SparkSession, size: int) -> int:
-    return max(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism, math.ceil(size / _MOST_BATCHES))
+def batch_bytes(spark: SparkSession) -> int:
+    return byte_setting(spark, BATCH_BYTES, _DEFAULT_BATCH_BYTES)
+
+
+def _slice_count(spark: SparkSession, size: int) -> int:
+    return math.ceil(size / batch_bytes(spark))
 
 
 def landing_feed(
@@ -106,7 +119,7 @@ def table_feed(
     file_count, size = files.usage(spark, path)
     options = dict(options or {})
     if "maxFilesPerTrigger" not in options:
-        options.setdefault("maxBytesPerTrigger", str(_batch_bytes(spark, size)))
+        options.setdefault("maxBytesPerTrigger", str(batch_bytes(spark)))
     reader = spark.readStream.schema(schema or stored_schema(spark, path)).options(**options)
     # The file source takes a folder or a pattern, so a lone file is named by a pattern.
     location = re.sub(r"[^/]+$", r"{\g<0>}", path) if files.is_file(spark, path) else path
@@ -123,34 +136,41 @@ def ordered_feed(
 ) -> Feed:
     """Replay a Parquet table in batches that follow a never-null number or timestamp column.
 
-    The table is copied once into ``folder``, cut at quantiles of the column, and its slices are
-    moved into the stream's inbox one at a time, so the order rests on no file time. Equal values
-    share a slice. Opening the same folder again continues with the slices that are left.
+    The table is copied into ``folder``, cut at quantiles of the column, and its slices are moved
+    into the stream's inbox one at a time, so the order rests on no file time. Equal values share a
+    slice. Opening the same folder again continues with the slices that are left, and then with the
+    files that the table has gained since, which are put in order among themselves.
     """
     schema = schema or stored_schema(spark, path)
-    file_count, size = files.usage(spark, path)
+    unstaged = table_feed(spark, path, schema, {"maxBytesPerTrigger": str(2**63 - 1)})
     staging, inbox = f"{folder}/staging", f"{folder}/inbox"
-    if not files.finished_children(spark, staging):
-        batches = max(min_batches, math.ceil(size / _batch_bytes(spark, size)), 2)
-        table = spark.read.schema(schema).parquet(path)
+
+    def stage(rows: DataFrame, load_no: int) -> None:
+        load = f"{staging}/{load_no:09d}"
+        if files.finished_children(spark, load):
+            return
+        slices = max(min_batches, _slice_count(spark, unstaged.size), 2)
         place = F.col(order_by).cast("double")
-        cuts = table.agg(F.percentile_approx(place, [n / batches for n in range(1, batches)])).first()[0]
-        if cuts is None:
-            return table_feed(spark, path, schema)
-        sliced = table.withColumn("slice", sum((place > cut).cast("int") for cut in cuts))
-        sliced.write.partitionBy("slice").parquet(f"{staging}/{stamped('slices')}")
-    staged = f"{staging}/{files.finished_children(spark, staging)[0]}"
+        if cuts := rows.agg(F.percentile_approx(place, [n / slices for n in range(1, slices)])).first()[0]:
+            sliced = rows.withColumn("slice", count_below(F.lit(cuts), place, len(cuts)))
+            sliced.write.partitionBy("slice").parquet(f"{load}/{stamped('slices')}")
+
+    # This stream's checkpoint is what remembers which files have been staged.
+    stager = unstaged.rows.writeStream.foreachBatch(stage).option("checkpointLocation", f"{folder}/checkpoint")
+    stager.trigger(availableNow=True).start().awaitTermination()
 
     def deliver() -> bool:
-        names = files.children(spark, staged)
-        waiting = [int(name.removeprefix("slice=")) for name in names if name.startswith("slice=")]
-        if waiting:
-            files.move(spark, f"{staged}/slice={min(waiting)}", f"{inbox}/{min(waiting):05d}")
-        return bool(waiting)
+        for load in files.children(spark, staging):
+            staged = f"{staging}/{load}/{files.finished_children(spark, f'{staging}/{load}')[0]}"
+            names = files.children(spark, staged)
+            if waiting := [int(name.removeprefix("slice=")) for name in names if name.startswith("slice=")]:
+                files.move(spark, f"{staged}/slice={min(waiting)}", f"{inbox}/{load}_{min(waiting):09d}")
+                return True
+        return False
 
     files.make_folder(spark, inbox)
     rows = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(inbox)
-    return Feed(rows, file_count=file_count, size=size, deliver=deliver)
+    return Feed(rows, file_count=unstaged.file_count, size=unstaged.size, deliver=deliver)
 
 
 def replay(spark: SparkSession, data_dir: str, name: str) -> Feed:

@@ -4,8 +4,7 @@ Keyed state would pass all of a large client's events through one task. Instead
 numbered by a parallel running count, and only a client's last window is carried over, in a table.
 """
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +21,10 @@ from lastro.sinks.tables import KeyedTable, Table
 from lastro.sources.feeds import Feed, replay_in_order
 from lastro.streaming.runner import run_stream
 
-log = logging.getLogger(__name__)
-
 _CARRY = ("seen", "last_seen_id", "recent", "recent_count")
 
 
-def _numbered(batch: DataFrame, key: str, tails: KeyedTable) -> DataFrame:
+def _numbered(batch: DataFrame, key: str, tails: KeyedTable, set_aside: Callable[[DataFrame], object]) -> DataFrame:
     """A batch's new events and the carried ones of the same keys, each with its ``event_no``."""
 
     def count_on(events: DataFrame, seen: Column) -> DataFrame:
@@ -41,7 +38,7 @@ def _numbered(batch: DataFrame, key: str, tails: KeyedTable) -> DataFrame:
     is_unseen = F.col("last_seen_id").isNull() | (F.col("event_id") > F.col("last_seen_id"))
     marked, stale = pin_and_measure(marked, F.count_if(~is_unseen))
     if stale:
-        log.warning("skipped %d events that are copies or out of order", stale)
+        set_aside(marked.where(~is_unseen).drop("seen"))
     earlier = carried.select(key, F.inline("recent"), F.lit(False).alias("is_new"))
     return count_on(marked.where(is_unseen), F.coalesce("seen", F.lit(0))).unionByName(earlier)
 
@@ -73,7 +70,8 @@ def count_windows(
     """After every ``slide`` events of a key, aggregate its last ``size``, or all if it has fewer.
 
     ``events`` derives from ``feed``, whose batches must follow each key's ``event_id``; a row at
-    or below a key's last id is taken for a copy. ``window_end`` numbers a window's last event.
+    or below a key's last id is a copy or too late, and goes to the table ``set_aside``.
+    ``window_end`` numbers a window's last event.
     """
     if not 1 <= slide <= size:
         raise ValueError("slide must be at least 1 and at most size")
@@ -81,11 +79,13 @@ def count_windows(
     layout = _windows(unnumbered, key, size, slide, aggregates).drop("closes", *_CARRY).schema
     closed = Table(feed.spark, f"{out_dir}/windows", layout)
     tails = KeyedTable(feed.spark, f"{out_dir}/tails", [key])
+    set_aside = Table(feed.spark, f"{out_dir}/set_aside")
 
     def handle(batch: DataFrame, label: str) -> None:
         # The tails are written last, so a batch that is repeated starts from the same ones.
         if not tails.has(label):
-            windows = pin(_windows(_numbered(batch, key, tails), key, size, slide, aggregates))
+            numbered = _numbered(batch, key, tails, lambda stale: set_aside.append(stale, label))
+            windows = pin(_windows(numbered, key, size, slide, aggregates))
             closed.append(windows.where("closes").select(*layout.names), label)
             tails.upsert(keep_last(windows.select(key, *_CARRY), [key], ["seen", "recent_count"]), label)
 

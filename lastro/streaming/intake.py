@@ -21,32 +21,37 @@ def dead_letter_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, f"{TABLES['topic_records']}, reason string")
 
 
-def screened(dead_letters: Table, handle_accepted: Handler) -> Handler:
-    """A handler that quarantines the records with a ``reason`` and passes the others on.
+def screen(dead_letters: Table, handle_accepted: Handler, batch: DataFrame, label: str) -> Mapping[str, int]:
+    """Quarantine the records of a cached batch that have a ``reason``, and pass the others on.
 
     It counts records, and rejections per reason. Neither side is written for an empty batch.
     """
+    is_rejected = F.col("reason").isNotNull()
+    rejected = dict(batch.groupBy("reason").count().collect())
+    accepted = rejected.pop(None, 0)
 
-    def handle(batch: DataFrame, label: str) -> Mapping[str, int]:
-        is_rejected = F.col("reason").isNotNull()
-        with cached(batch):
-            rejected = dict(batch.groupBy("reason").count().collect())
-            accepted = rejected.pop(None, 0)
+    def quarantine() -> None:
+        if rejected:
+            dead_letters.append(batch.where(is_rejected).select(*_RECORD, "reason"), label)
+
+    def pass_on() -> Mapping[str, int] | None:
+        return handle_accepted(batch.where(~is_rejected).drop("reason"), label) if accepted else None
 
-            def quarantine() -> None:
-                if rejected:
-                    dead_letters.append(batch.where(is_rejected).select(*_RECORD, "reason"), label)
+    _, counts = side_by_side(batch.sparkSession, quarantine, pass_on)
+    return {
+        "records_read": accepted + sum(rejected.values()),
+        "records_rejected": sum(rejected.values()),
+        **{f"rejected_{reason}": count for reason, count in sorted(rejected.items())},
+        **(counts or {}),
+    }
 
-            def pass_on() -> Mapping[str, int] | None:
-                return handle_accepted(batch.where(~is_rejected).drop("reason"), label) if accepted else None
 
-            _, counts = side_by_side(batch.sparkSession, quarantine, pass_on)
-        return {
-            "records_read": accepted + sum(rejected.values()),
-            "records_rejected": sum(rejected.values()),
-            **{f"rejected_{reason}": count for reason, count in sorted(rejected.items())},
-            **(counts or {}),
-        }
+def screened(dead_letters: Table, handle_accepted: Handler) -> Handler:
+    """A handler that applies ``screen`` to each whole batch."""
+
+    def handle(batch: DataFrame, label: str) -> Mapping[str, int]:
+        with cached(batch):
+            return screen(dead_letters, handle_accepted, batch, label)
 
     return handle
 
@@ -61,7 +66,7 @@ def split_dead_letters(feed: Feed, out_dir: str) -> DataFrame:
 
     stream = decode(feed.for_parsing(), event_fields()).select(*_RECORD, RECEIVABLE, rejection_reason().alias("reason"))
     run = run_stream(feed, stream, screened(dead_letters, keep), f"{out_dir}/checkpoint")
-    write_record(feed.spark, run.totals, f"{out_dir}/reports", "rejections")
+    write_record(feed.spark, run.lifetime_totals(), f"{out_dir}/reports", "rejections")
     return dead_letters.read().select(*_RECORD, "reason")
 
 
@@ -104,7 +109,7 @@ def drop_retries(feed: Feed, out_dir: str) -> DataFrame:
 
     stream = records.unionByName(repeated, allowMissingColumns=True)
     run = run_stream(feed, stream, handle, f"{out_dir}/checkpoint", "update")
-    write_record(feed.spark, run.totals, f"{out_dir}/reports", "retries")
+    write_record(feed.spark, run.lifetime_totals(), f"{out_dir}/reports", "retries")
     return passed.read().select(*POSITION, "record_key", "payload", "received_at")
 
 

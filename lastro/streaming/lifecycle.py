@@ -3,33 +3,52 @@
 Every batch is decoded, its rejects are quarantined, its events are upserted into the store, and
 only then is the stored history of the receivables it touched folded into their documents.
 
-The stream itself holds no state. Each item carries its arrival and how many records its key had
-in that arrival's window, and items merge by a rule that does not depend on their order. So no
-record is ever too late, and it does not matter how records fall into batches.
+Each item carries its arrival and how many records its key had in that arrival's window, and items
+merge by a rule that does not depend on their order. So no record is ever too late, and it does not
+matter how records fall into batches.
+
+Files cannot be read by key, so a stream of many batches also keeps each receivable's three latest
+items in Spark's keyed state, and a batch costs the same however large the store has grown. What the
+store holds from elsewhere is fed to that state once. A backlog of a single batch, and a store with
+any number of items per receivable, fold from the store itself; the documents are the same.
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastro import files
 from lastro.config import JobConfig
+from lastro.functions.events import is_type
 from lastro.functions.money import finite
 from lastro.functions.payloads import ATTRIBUTE, members, typed_attributes
 from lastro.functions.times import window_floor
 from lastro.operators.decode import column_name, decode, key_by_paths, rejection_reason
-from lastro.operators.fold import INDEX_FIELDS, finish_documents, fold_history, fold_items
+from lastro.operators.fold import INDEX_FIELDS, PAGE_ENTRIES, entry_pages, finish_documents, fold_history, fold_items
 from lastro.operators.items import ITEM_FIELDS, OPERATION_KEY, TYPE_KEY, item_columns, typed_items, with_key
 from lastro.operators.latest import keep_last
-from lastro.schema import ARRIVAL, EVENT_FIELDS, RECEIVABLE, TABLES, TYPE, WINDOW_BOUNDS
-from lastro.session import output_folder, side_by_side
+from lastro.plans.documents import conform_to_mapping
+from lastro.schema import (
+    ARRIVAL,
+    BASE_FIELDS,
+    EVENT_FIELDS,
+    EVENT_TYPES,
+    OPERATIONS,
+    RECEIVABLE,
+    TABLES,
+    TYPE,
+    WINDOW_BOUNDS,
+)
+from lastro.session import output_folder, pin, side_by_side, stamped
 from lastro.sinks.connectors import send
 from lastro.sinks.tables import KeyedTable
 from lastro.sources.feeds import Feed
 from lastro.sources.tables import table_path
-from lastro.streaming.intake import dead_letter_table, screened
-from lastro.streaming.runner import StreamRun, run_stream
+from lastro.streaming.intake import dead_letter_table, screen, screened
+from lastro.streaming.runner import StreamRun, cached, run_stream
 
 # What an item holds besides its event. Items from before the stream have nulls here.
 _TRACKING = {
@@ -40,6 +59,7 @@ _TRACKING = {
     "window_start": "bigint",
     "window_events": "bigint",
 }
+_FOLDED = (TYPE, *BASE_FIELDS, "event_ts", *(name for kind in OPERATIONS for name in kind.entry_fields))
 
 
 def _payload_if_rejected() -> Column:
@@ -61,13 +81,24 @@ class LifecycleJob:
         self.store = KeyedTable(spark, config.store, keys, item_schema, self._merge_items)
         self.index = KeyedTable(spark, config.index, [RECEIVABLE], TABLES["lifecycle_docs"])
         self.dead_letters = dead_letter_table(spark, config.dead_letters)
+        self._handed_over = f"{config.checkpoint}/stored_items"
 
     def run(self, feed: Feed | None = None) -> StreamRun:
         """Prepare the tables and ingest ``feed``, by default the configured source."""
         self.prepare()
         feed = feed or self.config.open_feed(self.spark)
-        handle = screened(self.dead_letters, self.process)
-        return run_stream(feed, self.decode(feed.for_parsing()), handle, self.config.checkpoint)
+        records, checkpoint = self.decode(feed.for_parsing()), self.config.checkpoint
+        if not self._keeps_state(feed):
+            return run_stream(feed, records, screened(self.dead_letters, self.process), checkpoint)
+
+        def handle(batch: DataFrame, label: str) -> Mapping[str, int]:
+            with cached(batch):
+                items = batch.select(RECEIVABLE, F.inline("latest"))
+                arrived = batch.where(F.col("latest").isNull()).drop("latest")
+                return screen(self.dead_letters, partial(self.process, items=items), arrived, label)
+
+        stream = records.unionByName(self._latest_items(records), allowMissingColumns=True)
+        return run_stream(feed, stream, handle, checkpoint, "update")
 
     def documents(self) -> DataFrame:
         """The whole index, in the layout of ``lifecycle_docs``."""
@@ -96,10 +127,12 @@ class LifecycleJob:
 
         side_by_side(self.spark, seed_store, seed_index)
 
-    def process(self, events: DataFrame, label: str) -> Mapping[str, int]:
-        """Store a batch's accepted events, then refresh the documents that they bear on."""
+    def process(self, events: DataFrame, label: str, items: DataFrame | None = None) -> Mapping[str, int]:
+        """Store a batch's accepted events, then refresh their documents from ``items`` or else from the store."""
         touched = self.write_store(events.drop("record_key", "payload"), label)
-        return {"documents_written": self.write_documents(touched, label).count()}
+        if items is None:
+            items = self.to_events(self.store.lookup(touched, crowded=not self.is_keyed_by_type()))
+        return {"documents_written": self.write_documents(touched, items, label).count()}
 
     def write_store(self, events: DataFrame, label: str) -> DataFrame:
         """Write each key's last event, with the number of the key's records in that event's window."""
@@ -111,33 +144,72 @@ class LifecycleJob:
         latest = keep_last(together, self.store.keys, ARRIVAL, window_events=last_count).drop("_count")
         return self.store.upsert(self.to_items(latest), label)
 
-    def write_documents(self, touched: DataFrame, label: str) -> DataFrame:
-        """Fold the stored history of the ``touched`` receivables, and upsert their documents."""
-        items = self.to_events(self.store.lookup(touched, crowded=not self.is_keyed_by_type()))
-        start = F.col("window_start")
-        items = items.withColumn("in_last_window", start == F.max(start).over(Window.partitionBy(RECEIVABLE)))
+    def write_documents(self, touched: DataFrame, items: DataFrame, label: str) -> DataFrame:
+        """Fold the ``items`` of the ``touched`` receivables, and upsert their documents."""
+        last = F.max("activity")
         last_window = {
-            "quantidade_eventos": F.sum(F.when(F.col("in_last_window"), F.col("window_events"))).cast("int"),
-            "window_start": F.max(start),
-            "window_end": F.max(start) + self.config.window_seconds,
+            "quantidade_eventos": last["events"].cast("int"),
+            "window_start": last["window_start"],
+            "window_end": last["window_start"] + self.config.window_seconds,
         }
-        if self.is_keyed_by_type():
-            folded = fold_items(items, **last_window)
-        else:
-            folded = fold_history(items, [*ARRIVAL, "event_ts"], **last_window)
-        documents = self.index.upsert(self.finish(folded), label)
+        # The activity has no type and so folds into nothing else, which spares a join.
+        together = items.unionByName(self._activity(touched), allowMissingColumns=True)
+        documents = self.index.upsert(self.fold(together, last_window), label)
         if self.config.index_connector:
-            send(documents, self.config.index_connector)
+            send(conform_to_mapping(documents), self.config.index_connector)
         return documents
 
+    def fold(self, items: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+        """The rows of the index for some receivables' items."""
+        if self.is_keyed_by_type():
+            return self.finish(fold_items(items, **aggregates))
+        return self.finish(fold_history(items, [*ARRIVAL, "event_ts"], **aggregates))
+
+    def _activity(self, touched: DataFrame) -> DataFrame:
+        """The touched receivables' records per window, from the batch's first on. Parquet skips older writes."""
+        since = touched.agg(F.min("window_start")).first()[0]
+        recent = self.store.versions().where(F.col("window_start") >= since).join(touched, RECEIVABLE, "left_semi")
+        activity = F.struct("window_start", F.sum("window_events").alias("events"))
+        return recent.groupBy(RECEIVABLE, "window_start").agg(activity.alias("activity")).drop("window_start")
+
+    def _keeps_state(self, feed: Feed) -> bool:
+        """The first start settles this, as a checkpoint holds for one plan."""
+        if files.exists(self.spark, f"{self.config.checkpoint}/metadata"):
+            return files.exists(self.spark, self._handed_over)
+        return self.is_keyed_by_type() and not feed.is_one_batch
+
+    def _latest_items(self, records: DataFrame) -> DataFrame:
+        """A streaming aggregation of each receivable's ``latest`` item of every type, reduced before its shuffle."""
+        arriving = self.to_events(self.to_items(records.where(F.col("reason").isNull())))
+        arriving = arriving.select(RECEIVABLE, *_FOLDED, *ARRIVAL)
+        self._hand_over(arriving.columns)
+        stored = self.spark.readStream.schema(arriving.schema).option("recursiveFileLookup", "true")
+        latest = [F.max_by(F.struct(*_FOLDED), F.when(is_type(kind), F.struct(*ARRIVAL))) for kind in EVENT_TYPES]
+        return (
+            arriving.union(stored.parquet(self._handed_over))
+            .groupBy(RECEIVABLE)
+            .agg(F.array_compact(F.array(*latest)).alias("latest"), F.count("received_at").alias("arrivals"))
+            .where("arrivals > 0")
+            .drop("arrivals")
+        )
+
+    def _hand_over(self, columns: list[str]) -> None:
+        """Copy for the state what it has not seen: the whole store at first, and then what was backfilled."""
+        files.make_folder(self.spark, self._handed_over)
+        handed = max(map(int, files.children(self.spark, self._handed_over)), default=-1)
+        unseen = self.to_events(self.store.versions(after=handed)).select(*columns)
+        if handed >= 0:
+            unseen = unseen.where(F.col("received_at").isNull())
+        if handed < 0 or not unseen.isEmpty():
+            draft = f"{self.config.checkpoint}/{stamped('items')}"
+            unseen.write.parquet(draft)
+            files.move(self.spark, draft, f"{self._handed_over}/{self.store.last_write}")
+
     def _merge_items(self, versions: DataFrame) -> DataFrame:
         """Per key the last arrival, with the records that all batches counted in its window.
 
         However hot a key is, each write holds one row of it, so no group here is large.
         """
-        if self.is_keyed_by_type():
-            # The fold that follows can then reuse this shuffle.
-            versions = versions.repartition(RECEIVABLE)
         of_key = Window.partitionBy(*self.store.keys)
         return (
             versions.withColumn("age", F.row_number().over(of_key.orderBy(*map(F.desc, ["window_start", *ARRIVAL]))))
@@ -183,6 +255,31 @@ class LifecycleJob:
         return {**ITEM_FIELDS, **self.config.added_fields}
 
 
+class PagedLifecycleJob(LifecycleJob):
+    """Ingest that keeps every operation, and indexes each document in pages so that no row outgrows a task.
+
+    Page 1 is the document, with totals and counts over all operations and the first ``page_entries``
+    of them listed. Further pages hold only the id and the lists that continue them.
+    """
+
+    def __init__(self, spark: SparkSession, config: JobConfig, page_entries: int = PAGE_ENTRIES):
+        if config.index_seed:
+            raise ValueError("an index of pages starts empty; leave index_seed unset")
+        super().__init__(spark, replace(config, keep_every_operation=True))
+        layout = f"{TABLES['lifecycle_docs']}, page_no bigint"
+        self.index = KeyedTable(spark, config.index, [RECEIVABLE, "page_no"], layout)
+        self._page_entries = page_entries
+
+    def fold(self, items: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+        items, lists = pin(items), [kind.entries for kind in OPERATIONS]
+        # The whole lists are dropped from the plan, and so are never collected.
+        documents = super().fold(items, aggregates).withColumn("page_no", F.lit(1))
+        order = [*ARRIVAL, "event_ts", TYPE, "item_key"]
+        pages = entry_pages(items.where(is_type(*OPERATIONS)), order, self._page_entries)
+        joined = documents.drop(*lists).join(pages, [RECEIVABLE, "page_no"], "full")
+        return joined.withColumns({name: F.coalesce(name, F.array()) for name in lists}).select(*documents.columns)
+
+
 class GenericLifecycleJob(LifecycleJob):
     """Ingest without a schema: the key comes from two JSON paths and items keep every member.
 
@@ -246,6 +343,16 @@ def lifecycle_stream_job(
     return job.index.changes()
 
 
+def operation_keyed_stream_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, page_entries: int = PAGE_ENTRIES
+) -> DataFrame:
+    """Stream the topics into a copy of the store that keeps every operation; return the documents in pages."""
+    config = replace(seeded_replay(data_dir, output_folder(spark, out_dir, "operation_keyed")), index_seed=None)
+    job = PagedLifecycleJob(spark, config, page_entries)
+    job.run()
+    return job.index.read().select(RECEIVABLE, "page_no", *INDEX_FIELDS[1:])
+
+
 def generic_lifecycle_stream_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: str | None = None
 ) -> DataFrame:

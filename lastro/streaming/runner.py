@@ -1,21 +1,23 @@
 """Run a streaming DataFrame into a batch handler, under a checkpoint."""
 
+import json
 import logging
 import math
 import time
-from collections import Counter, deque
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from functools import partial
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lastro import files
 from lastro.session import settings_applied
 from lastro.sinks.tables import KeyedTable, Table
-from lastro.sources.feeds import Feed
+from lastro.sources.feeds import Feed, table_feed
 from lastro.sources.tables import useful_tasks
 
 log = logging.getLogger(__name__)
@@ -24,7 +26,7 @@ log = logging.getLogger(__name__)
 Handler = Callable[[DataFrame, str], Mapping[str, int] | None]
 
 _POLL_SECONDS = 0.1
-_RECENT_BATCHES = 1_000
+_BATCH_RECORD = "batch_id bigint, seconds double, counts map<string, bigint>"
 _INPUT_BYTES_PER_PARTITION = 32 << 20
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
@@ -35,15 +37,31 @@ _STATE_ON_DISK = {
 
 @dataclass
 class StreamRun:
-    """The handler's counts, in total and for recent batches, and Spark's progress reports."""
+    """What the handler counted. Each batch's counts are kept in ``ledger``, a folder inside the checkpoint.
 
+    ``totals`` covers this run alone. ``last_progress`` holds Spark's latest reports before the stream stopped.
+    """
+
+    spark: SparkSession
+    ledger: str
     totals: Counter = field(default_factory=Counter)
-    batches: deque = field(default_factory=lambda: deque(maxlen=_RECENT_BATCHES))
-    progress: deque = field(default_factory=lambda: deque(maxlen=_RECENT_BATCHES))
+    last_progress: list = field(default_factory=list)
+
+    def record(self, batch_id: int, seconds: float, counts: Mapping[str, int]) -> None:
+        log.info("batch %d: %s", batch_id, counts)
+        self.totals.update(counts)
+        if not files.exists(self.spark, path := f"{self.ledger}/{batch_id}.json"):
+            files.write_text(self.spark, path, json.dumps({"batch_id": batch_id, "seconds": seconds, "counts": counts}))
 
-    def observed(self, name: str, metric: str) -> int:
-        """The sum over the batches of a metric that the stream declared with ``observe``."""
-        return sum(report.observedMetrics[name][metric] for report in self.progress if name in report.observedMetrics)
+    def batches(self) -> DataFrame:
+        """``batch_id``, ``seconds`` and ``counts`` of every batch since the checkpoint began, each once."""
+        folders = [self.ledger] if files.exists(self.spark, self.ledger) else []
+        return self.spark.read.schema(_BATCH_RECORD).json(folders)
+
+    def lifetime_totals(self) -> Counter:
+        """The counts since the checkpoint began, across failures and restarts."""
+        sums = self.batches().select(F.explode("counts")).groupBy("key").agg(F.sum("value"))
+        return Counter(dict(sorted(sums.collect())))
 
 
 @contextmanager
@@ -68,86 +86,101 @@ def _stream_settings(feed: Feed) -> dict[str, str]:
     return settings
 
 
+def _start(feed: Feed, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    interval = f"{round(feed.trigger_seconds * 1000)} milliseconds" if feed.trigger_seconds else None
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    with settings_applied(feed.spark, _stream_settings(feed)):
+        return writer.option("checkpointLocation", checkpoint).start()
+
+
 def _await_end(query: StreamingQuery, feed: Feed) -> None:
-    """Wait until the query ends or has read a counted backlog, and raise its failure if it had one."""
+    """Wait until the query or its producer ends, or a counted backlog is read; raise any failure."""
     rows_read = {}
     # A job on an interval is awaited by sleeping, as an interrupt cannot end a call into the JVM cleanly.
     while feed.trigger_seconds and query.isActive:
         time.sleep(_POLL_SECONDS)
+        if feed.producer and not feed.producer.isActive:
+            feed.producer.awaitTermination()
+            return
         if feed.row_count is not None and (report := query.lastProgress):
             rows_read[report.batchId] = report.numInputRows
-            if not report.numInputRows or sum(rows_read.values()) >= feed.row_count:
+            if sum(rows_read.values()) >= feed.row_count:
+                return
+            if not report.numInputRows:
+                # That was an empty file, or an earlier run read the rest; only the source can tell which.
+                query.processAllAvailable()
                 return
     query.awaitTermination()
 
 
-def run_stream(
-    feed: Feed,
-    stream: DataFrame,
-    handle: Handler,
-    checkpoint: str,
-    mode: str = "append",
-    settings: Mapping[str, str] | None = None,
-) -> StreamRun:
+def run_stream(feed: Feed, stream: DataFrame, handle: Handler, checkpoint: str, mode: str = "append") -> StreamRun:
     """Pass each micro-batch of ``stream``, which derives from ``feed``, to ``handle``.
 
     Returns when a finite feed is used up, or early if other code in the session stops the query.
     If the handler raises, the batch fails with it and is repeated under the same label at the
     next start.
     """
-    run, query_id = StreamRun(), Future()
+    run, query_id = StreamRun(feed.spark, f"{checkpoint}/counts"), Future()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        started = time.perf_counter()
         # The query's id is kept in the checkpoint, so a new checkpoint never reuses a label.
-        counts = handle(batch, f"{query_id.result()}_{batch_id}")
-        if counts:
-            log.info("batch %d: %s", batch_id, counts)
-            run.totals.update(counts)
-            run.batches.append({"batch_id": batch_id, **counts})
-
-    interval = f"{round(feed.trigger_seconds * 1000)} milliseconds" if feed.trigger_seconds else None
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(on_batch)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+        if counts := handle(batch, f"{query_id.result()}_{batch_id}"):
+            run.record(batch_id, time.perf_counter() - started, counts)
 
     feed.deliver()
     while True:
-        with settings_applied(feed.spark, {**_stream_settings(feed), **(settings or {})}):
-            query = writer.start()
+        query = _start(feed, stream.writeStream.outputMode(mode).foreachBatch(on_batch), checkpoint)
         if not query_id.done():
             query_id.set_result(query.id)
         try:
             _await_end(query, feed)
         finally:
             query.stop()
-        run.progress.extend(query.recentProgress)
+        run.last_progress = query.recentProgress
         if not feed.deliver():
             return run
 
 
-def write_once(table: Table, batch: DataFrame, label: str) -> None:
-    """Write a batch. A repeated one is only computed, as that is what commits the stream's state."""
+@contextmanager
+def relayed(feed: Feed, stream: DataFrame, folder: str) -> Iterator[Feed]:
+    """Append a stream to files exactly once and offer those as a feed, so that a second stateful step can follow."""
+    path = f"{folder}/rows"
+    producer = _start(feed, stream.writeStream.format("parquet").option("path", path), f"{folder}/checkpoint")
+    try:
+        if not feed.trigger_seconds:
+            producer.awaitTermination()
+        written = table_feed(feed.spark, path, stream.schema)
+        yield replace(feed, rows=written.rows, row_count=None, producer=producer)
+    finally:
+        producer.stop()
+
+
+def write_once(table: Table, batch: DataFrame, label: str) -> DataFrame:
+    """Write a batch and return it as written. A repeated one is only computed, which commits the stream's state."""
     if table.has(label):
         batch.write.format("noop").mode("append").save()
-    else:
-        table.append(batch, label)
+    return table.append(batch, label)
+
+
+def _writer(table: Table) -> Handler:
+    def handle(batch: DataFrame, label: str) -> None:
+        write_once(table, batch, label)
+
+    return handle
 
 
 def append_stream(feed: Feed, stream: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Append each row of a stream to a table exactly once, and return the table's rows."""
     table = Table(feed.spark, f"{out_dir}/{name}", stream.schema)
-    run_stream(feed, stream, partial(write_once, table), f"{out_dir}/checkpoint")
+    run_stream(feed, stream, _writer(table), f"{out_dir}/checkpoint")
     return table.read()
 
 
 def upsert_stream(
-    feed: Feed,
-    updates: DataFrame,
-    keys: Sequence[str],
-    out_dir: str,
-    name: str,
-    settings: Mapping[str, str] | None = None,
+    feed: Feed, updates: DataFrame, keys: Sequence[str], out_dir: str, name: str
 ) -> tuple[DataFrame, StreamRun]:
     """Upsert the rows that each batch of an aggregation changes; return the table's rows and the run."""
     table = KeyedTable(feed.spark, f"{out_dir}/{name}", keys, updates.schema)
-    run = run_stream(feed, updates, partial(write_once, table), f"{out_dir}/checkpoint", "update", settings)
+    run = run_stream(feed, updates, _writer(table), f"{out_dir}/checkpoint", "update")
     return table.read(), run

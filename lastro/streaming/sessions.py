@@ -14,10 +14,17 @@ from lastro.functions.events import movement_counts
 from lastro.functions.times import MICROS, micros_between
 from lastro.schema import CLIENT
 from lastro.session import output_folder
+from lastro.sinks.tables import KeyedTable
 from lastro.sources.feeds import Feed, replay
-from lastro.streaming.runner import upsert_stream
+from lastro.streaming.runner import run_stream, write_once
 from lastro.streaming.time_windows import windowed
 
+_SLOT_KEY = (CLIENT, "window_start")
+_SESSION_ROW = f"""
+    {CLIENT} string, window_start timestamp,
+    session struct<session_start: timestamp, session_end: timestamp, event_count: bigint,
+                   scheduled_count: bigint, cancelled_count: bigint, negotiated_count: bigint>"""
+
 
 def activity_slots(events: DataFrame, gap_minutes: float, lateness: str | None = None) -> DataFrame:
     """Per client and slot, its first and last event time and its counts."""
@@ -25,28 +32,53 @@ def activity_slots(events: DataFrame, gap_minutes: float, lateness: str | None =
     return windowed(events.dropna(subset=[CLIENT]), CLIENT, "event_time", gap_minutes, summary, lateness=lateness)
 
 
-def stitch_sessions(slots: DataFrame, gap_minutes: float) -> DataFrame:
-    """Join slots into sessions; only a silence longer than the gap starts a new one."""
+def changed_sessions(slots: DataFrame, gap_minutes: float) -> DataFrame:
+    """Stitch slots into sessions, and give a row for each slot of those that hold a ``changed`` one.
+
+    Only a silence longer than the gap starts a new session. The row of a session's first slot holds
+    the ``session``; the others hold null, which replaces any session that they once opened.
+    """
     gap = whole_seconds(gap_minutes) * MICROS
     in_order = Window.partitionBy(CLIENT).orderBy("window_start")
     starts_anew = micros_between(F.lag("last_time").over(in_order), "first_time") > gap
+    session = F.struct(
+        F.min("first_time").alias("session_start"),
+        F.timestamp_micros(F.unix_micros(F.max("last_time")) + gap).alias("session_end"),
+        *[F.sum(name).alias(name) for name in slots.columns if name.endswith("_count")],
+    )
     return (
         slots.withColumn("session_no", F.count_if(starts_anew).over(in_order))
         .groupBy(CLIENT, "session_no")
         .agg(
-            F.min("first_time").alias("session_start"),
-            F.timestamp_micros(F.unix_micros(F.max("last_time")) + gap).alias("session_end"),
-            *[F.sum(name).alias(name) for name in slots.columns if name.endswith("_count")],
+            session.alias("session"),
+            F.collect_list("window_start").alias("slots"),
+            F.bool_or("changed").alias("changed"),
         )
-        .drop("session_no")
+        .where("changed")
+        .select(CLIENT, "session", F.posexplode(F.sort_array("slots")).alias("place", "window_start"))
+        .select(*_SLOT_KEY, F.when(F.col("place") == 0, F.col("session")).alias("session"))
     )
 
 
+def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The sessions as of the last finished batch; the stream may still be running."""
+    table = KeyedTable(spark, f"{out_dir}/sessions", _SLOT_KEY, _SESSION_ROW)
+    return table.read().where(F.col("session").isNotNull()).select(CLIENT, "session.*")
+
+
 def client_sessions(feed: Feed, out_dir: str, gap_minutes: float = 5, lateness: str | None = None) -> DataFrame:
-    """Keep the table of slots current, and return the sessions that it amounts to."""
+    """After every batch, upsert the slots and the sessions that it changes; return ``read_sessions``."""
     updates = activity_slots(feed.rows, gap_minutes, lateness)
-    slots, _ = upsert_stream(feed, updates, [CLIENT, "window_start"], out_dir, "slots")
-    return stitch_sessions(slots, gap_minutes)
+    slots = KeyedTable(feed.spark, f"{out_dir}/slots", _SLOT_KEY)
+    sessions = KeyedTable(feed.spark, f"{out_dir}/sessions", _SLOT_KEY)
+
+    def handle(batch: DataFrame, label: str) -> None:
+        touched = write_once(slots, batch.withColumn("batch", F.lit(label)), label)
+        of_clients = slots.lookup(touched).withColumn("changed", F.col("batch") == label)
+        sessions.upsert(changed_sessions(of_clients, gap_minutes), label)
+
+    run_stream(feed, updates, handle, f"{out_dir}/checkpoint", "update")
+    return read_sessions(feed.spark, out_dir)
 
 
 def stream_client_sessions(

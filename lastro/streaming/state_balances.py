@@ -1,9 +1,10 @@
 """Balances kept current from the stream's own state, with no store to consult.
 
-Two stateful steps are chained. The first remembers the version in force of every operation and
-turns a correction into two bookings: the old amount out, the new one in. The second sums the
-bookings per receivable. The first is keyed by a hash of the operation and the second is
-pre-aggregated, so even a receivable with a large share of all operations is spread evenly.
+Two streams run one behind the other. The first remembers the version in force of every operation
+and turns a correction into two bookings: the old amount out, the new one in. No built-in aggregation
+tells what it replaced, so that step is in pandas. The second stream sums the bookings per
+receivable. The first is keyed by a hash of the operation and the second is pre-aggregated, so even a
+receivable with a large share of all operations is spread evenly.
 """
 
 import math
@@ -21,10 +22,11 @@ from lastro.operators.latest import VERSION_KEY, event_versions
 from lastro.schema import OPERATIONS, ORIGINAL, RECEIVABLE, SCHEDULING, TYPE
 from lastro.session import output_folder
 from lastro.sources.feeds import Feed, replay
-from lastro.streaming.runner import upsert_stream
+from lastro.streaming.runner import relayed, upsert_stream
 
 _BOOKING = "id_recebivel string, tipo_evento string, event_id bigint, amount double, sign int"
 _SHARD_STATE = "operations array<string>, event_ids array<bigint>, amounts array<double>"
+_SHARD_TYPES = {"operation": object, "event_id": "int64", "amount": "float64"}
 _INPUT_BYTES_PER_SHARD = 128 << 10
 _LIVE_SHARDS = 1 << 20
 
@@ -33,47 +35,46 @@ def _operation_bookings(versions: DataFrame, shards: int) -> DataFrame:
     """Each version that takes effect with ``sign`` 1, after the one it replaces with ``sign`` -1.
 
     Operations share state in shards of about a thousand, which spares a call into Python for each.
+    Every task first keeps only its newest version of each, so a much retried one floods no shard.
     """
     fields = [RECEIVABLE, TYPE, "event_id", "amount"]
 
     # Both are nested, so that they travel with their tasks and executors need not have this package.
-    def newest_in_frame(frames):
-        for frame in frames:
-            yield frame.sort_values("event_id").drop_duplicates("operation", keep="last")
+    def newest(versions):
+        return versions.sort_values("event_id", ascending=False, kind="stable").drop_duplicates("operation")
 
     def supersede(_shard, frames, state):
-        operations, event_ids, amounts = state.get if state.exists else ((), (), ())
-        in_force = dict(zip(operations, zip(event_ids, amounts)))
-        for frame in frames:
-            bookings = []
-            for operation, receivable, kind, *version in frame[["operation", *fields]].itertuples(index=False):
-                replaced = in_force.get(operation)
-                if replaced is None or version[0] > replaced[0]:
-                    if replaced is not None:
-                        bookings.append((receivable, kind, *replaced, -1))
-                    bookings.append((receivable, kind, *version, 1))
-                    in_force[operation] = version
-            if bookings:
-                yield pandas.DataFrame(bookings, columns=[*fields, "sign"])
-        state.update((list(in_force), *map(list, zip(*in_force.values()))))
+        arrived = newest(pandas.concat(map(newest, frames))).set_index("operation")[fields]
+        before = pandas.DataFrame(dict(zip(_SHARD_TYPES, state.get if state.exists else ([], [], []))))
+        before = before.astype(_SHARD_TYPES).set_index("operation")
+        known = arrived.index.intersection(before.index)
+        winners = arrived.drop(known[arrived.event_id[known] <= before.event_id[known]])
+        replaced = winners[[RECEIVABLE, TYPE]].join(before, how="inner")
+        if len(winners):
+            in_force = pandas.concat([winners[before.columns], before.drop(replaced.index)]).reset_index()
+            state.update(tuple(in_force[name].tolist() for name in _SHARD_TYPES))
+            yield pandas.concat([replaced.assign(sign=-1), winners.assign(sign=1)], ignore_index=True)
 
     # 128 bits of a SHA-256 digest stand for the operation, which keeps the state small.
     operation = F.substring(F.sha2(F.to_json(F.struct(*VERSION_KEY)), 256), 1, 32)
     keyed = versions.fillna({"amount": 0.0}).select(operation.alias("operation"), *fields)
     return (
-        keyed.mapInPandas(newest_in_frame, keyed.schema)
+        keyed.mapInPandas(lambda frames: map(newest, frames), keyed.schema)
         .withColumn("shard", F.pmod(F.xxhash64("operation"), F.lit(shards)))
         .groupBy("shard")
         .applyInPandasWithState(supersede, _BOOKING, _SHARD_STATE, "append", GroupStateTimeout.NoTimeout)
     )
 
 
-def balance_updates(events: DataFrame, shards: int) -> DataFrame:
-    """A streaming aggregation of each receivable's balance, whatever order its events come in."""
+def bookings_of(events: DataFrame, shards: int) -> DataFrame:
+    """Every scheduling, and the bookings of the operations' versions as they take effect."""
     versions = event_versions(events)
     schedulings = versions.where(is_type(SCHEDULING)).drop("operation_id").withColumn("sign", F.lit(1))
-    bookings = _operation_bookings(versions.where(is_type(*OPERATIONS)), shards).unionByName(schedulings)
+    return _operation_bookings(versions.where(is_type(*OPERATIONS)), shards).unionByName(schedulings)
 
+
+def balance_updates(bookings: DataFrame) -> DataFrame:
+    """A streaming aggregation of each receivable's balance, whatever order its bookings come in."""
     original = F.max_by("amount", F.when(is_type(SCHEDULING), F.col("event_id")))
     signed_amount = exact(F.col("amount") * F.col("sign"))
     return bookings.groupBy(RECEIVABLE).agg(
@@ -87,7 +88,7 @@ def balance_updates(events: DataFrame, shards: int) -> DataFrame:
 def _shard_count(feed: Feed, out_dir: str, shards: int | None) -> int:
     """The number of shards, which the first run settles, as the state is laid out by it."""
     folder = f"{out_dir}/shards"
-    if settled := files.children(feed.spark, folder):
+    if settled := [name for name in files.children(feed.spark, folder) if name.isdigit()]:
         return int(settled[0])
     if shards is None:
         shards = _LIVE_SHARDS if feed.size is None else math.ceil(max(feed.size, 1) / _INPUT_BYTES_PER_SHARD)
@@ -100,10 +101,8 @@ def state_balances(feed: Feed, out_dir: str, shards: int | None = None) -> DataF
 
     ``shards`` should be about a thousandth of the operations expected over the job's life.
     """
-    updates = balance_updates(feed.rows, _shard_count(feed, out_dir, shards))
-    # The check guards chained steps against a watermark, and this stream has none.
-    settings = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
-    return upsert_stream(feed, updates, [RECEIVABLE], out_dir, "balances", settings)[0]
+    with relayed(feed, bookings_of(feed.rows, _shard_count(feed, out_dir, shards)), f"{out_dir}/bookings") as bookings:
+        return upsert_stream(bookings, balance_updates(bookings.rows), [RECEIVABLE], out_dir, "balances")[0]
 
 
 def stream_state_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -32,7 +32,7 @@ def ingest_and_validate(spark: SparkSession, config: JobConfig) -> Validation:
     job = LifecycleJob(spark, replace(config, trigger_seconds=None))
     job.run()
     documents = job.index.changes()
-    return validate(documents, job.store.lookup(documents), config.reports)
+    return validate(documents, job.store.lookup(documents), config.reports, skipped_rules=config.skipped_rules)
 
 
 def ingest_then_validate_job(
@@ -59,7 +59,9 @@ def measure_ingest(spark: SparkSession, config: JobConfig) -> DataFrame:
     job = LifecycleJob(spark, replace(config, trigger_seconds=None))
     started = time.perf_counter()
     run = job.run()
-    duration = time.perf_counter() - started
+    elapsed, totals, batches = time.perf_counter() - started, run.lifetime_totals(), sorted(run.batches().collect())
+    # After a restart the figures cover the earlier runs too, and so must the time.
+    duration = max(elapsed, sum(batch.seconds for batch in batches))
 
     original, cancelled, negotiated = (total(exact(name)) for name in (ORIGINAL, CANCELLATION.total, NEGOTIATION.total))
     outcome = job.index.changes().agg(
@@ -70,14 +72,14 @@ def measure_ingest(spark: SparkSession, config: JobConfig) -> DataFrame:
         F.count_distinct(non_empty(PAYMENT)).alias("unique_payments"),
         F.avg("quantidade_eventos").alias("avg_events_per_document"),
     )
-    figures = {name: run.totals[name] for name in ("records_read", "records_rejected")} | outcome.first().asDict()
+    figures = {name: totals[name] for name in ("records_read", "records_rejected")} | outcome.first().asDict()
     record = {
         **figures,
         "duration_seconds": duration,
         "events_per_second": figures["records_read"] / duration,
         "documents_per_second": figures["documents_created"] / duration,
         "settings": {name: getattr(config, name) for name in _RECORDED_SETTINGS},
-        "batches": list(run.batches),
+        "batches": [{"batch_id": batch.batch_id, "seconds": batch.seconds, **batch.counts} for batch in batches],
     }
     return spark.read.schema(_RUN_FIGURES).json(write_record(spark, record, config.reports, "ingest"))
 
@@ -96,12 +98,12 @@ class _StoppingJob(LifecycleJob):
         self._batches_left = whole_batches
         self.stopped = False
 
-    def write_documents(self, touched: DataFrame, label: str) -> DataFrame:
+    def write_documents(self, touched: DataFrame, items: DataFrame, label: str) -> DataFrame:
         if not self._batches_left:
             self.stopped = True
             raise InterruptedError("planned stop between the store write and the document write")
         self._batches_left -= 1
-        return super().write_documents(touched, label)
+        return super().write_documents(touched, items, label)
 
 
 def rehearse_restart(config: JobConfig, feed: Feed, whole_batches: int = 1) -> LifecycleJob:

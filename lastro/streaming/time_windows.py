@@ -3,13 +3,15 @@
 Each is a streaming aggregation in update mode whose changed windows are upserted into a table.
 Without ``lateness`` no row is ever dropped, and every window stays in the on-disk state. A job
 that runs for long should give one, such as ``"1 day"``, after which windows close and leave it.
+
+A window that lists its events is kept in *pages* of neighbouring offsets or ids, in the state and in
+the table ``pages``, so a hot key's window is spread over many rows. Only ``whole_windows`` joins them.
 """
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastro.config import whole_seconds
@@ -34,11 +36,13 @@ from lastro.sinks.reports import write_record
 from lastro.sinks.tables import KeyedTable
 from lastro.sources.feeds import Feed, replay, replay_in_order
 from lastro.sources.tables import read_table
-from lastro.streaming.runner import StreamRun, run_stream, upsert_stream, write_once
+from lastro.streaming.runner import StreamRun, cached, run_stream, upsert_stream, write_once
 
-log = logging.getLogger(__name__)
+PAGE_ENTRIES = 1_024
 
 _RECEIVABLE_WINDOW = (RECEIVABLE, "window_start")
+_MOST_ROW_BYTES = 2_000_000_000
+_ENTRY_OVERHEAD_BYTES = 128
 
 
 def _window(time: str, minutes: float, slide_minutes: float | None = None) -> Column:
@@ -58,22 +62,45 @@ def windowed(
     aggregates: Sequence[Column] = (),
     slide_minutes: float | None = None,
     lateness: str | None = None,
+    page: Column | None = None,
 ) -> DataFrame:
-    """Per key and epoch-aligned window of ``time``: the bounds, ``event_count`` and the aggregates."""
+    """Per key, epoch-aligned window of ``time`` and any ``page``: the bounds, ``event_count`` and the aggregates."""
     if lateness:
         rows = rows.withWatermark(time, lateness)
     window = _window(time, minutes, slide_minutes)
-    grouped = rows.groupBy(key, window).agg(F.count("*").alias("event_count"), *aggregates)
+    parts = [] if page is None else [page.alias("page")]
+    grouped = rows.groupBy(key, window, *parts).agg(F.count("*").alias("event_count"), *aggregates)
     return grouped.select(key, *_bounds(), *grouped.columns[2:])
 
 
+def _page_of(number: str) -> Column:
+    return F.expr(f"`{number}` div {PAGE_ENTRIES}")
+
+
+def whole_windows(pages: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Join each window's pages into one row of sorted ``entries``. A window that no row can hold fails the job."""
+    size = F.sum(F.col("entry_bytes") + F.array_size("entries") * _ENTRY_OVERHEAD_BYTES)
+    measured = pages.withColumn("fits", size.over(Window.partitionBy(key, *WINDOW_BOUNDS)) <= _MOST_ROW_BYTES)
+    refusal = F.format_string("a window of %s is too large for one row; read its pages instead", key)
+    entries = F.flatten(F.collect_list(F.when(F.col("fits"), F.col("entries")).otherwise(F.raise_error(refusal))))
+    return measured.groupBy(key, *WINDOW_BOUNDS).agg(
+        F.sum(F.array_size("entries")).alias("event_count"), F.sort_array(entries).alias("entries"), *aggregates
+    )
+
+
 def arrival_windows(feed: Feed, out_dir: str, window_minutes: float = 0.25, lateness: str | None = None) -> DataFrame:
     """Per receivable and window of ``received_at``, the count and the raw payloads in order."""
     records = accepted_events(feed.for_parsing(), event_fields())
-    payloads = F.sort_array(F.collect_list(F.struct(*ARRIVAL, "payload")))["payload"].alias("payloads")
-    windows = windowed(records, RECEIVABLE, "received_at", window_minutes, [payloads], lateness=lateness)
-    stamped = windows.withColumn("processing_time", F.current_timestamp())
-    return upsert_stream(feed, stamped, _RECEIVABLE_WINDOW, out_dir, "windows")[0]
+    page = F.xxhash64("topic", "partition_no", _page_of("record_offset"))
+    listing = [
+        F.collect_list(F.struct(*ARRIVAL, "payload")).alias("entries"),
+        F.sum(F.octet_length("payload")).alias("entry_bytes"),
+    ]
+    updates = windowed(records, RECEIVABLE, "received_at", window_minutes, listing, lateness=lateness, page=page)
+    stamped = updates.withColumn("processing_time", F.current_timestamp())
+    pages, _ = upsert_stream(feed, stamped, [*_RECEIVABLE_WINDOW, "page"], out_dir, "pages")
+    windows = whole_windows(pages, RECEIVABLE, F.max("processing_time").alias("processing_time"))
+    return windows.withColumn("entries", F.col("entries.payload")).withColumnRenamed("entries", "payloads")
 
 
 def stream_arrival_windows(
@@ -114,15 +141,18 @@ def event_time_windows(
 ) -> DataFrame:
     """Per receivable and window of ``event_time``, its distinct events in order.
 
-    Copies of a row share its window, so keeping a set there drops them with no state of their own.
+    Copies of a row share its page, so keeping a set there drops them with no state of their own.
     """
     event = F.struct("event_id", TYPE, F.timestamp_micros(F.unix_micros("event_time")).alias("event_time"), *AMOUNTS)
     placed = F.struct(F.unix_micros("event_time"), event.alias("event"))
-    distinct_events = F.sort_array(F.collect_set(placed))["event"].alias("window_events")
-    events = feed.rows.dropna(subset=[RECEIVABLE, "event_time"])
-    windows = windowed(events, RECEIVABLE, "event_time", window_minutes, [distinct_events], lateness=lateness)
-    counted = windows.withColumn("event_count", F.array_size("window_events").cast("long"))
-    return upsert_stream(feed, counted, _RECEIVABLE_WINDOW, out_dir, "windows")[0]
+    longest_type = F.coalesce(F.max(F.octet_length(TYPE)), F.lit(0)).cast("long")
+    entries = F.collect_set(placed)
+    listing = [entries.alias("entries"), (F.array_size(entries) * longest_type).alias("entry_bytes")]
+    events, page = feed.rows.dropna(subset=[RECEIVABLE, "event_time"]), _page_of("event_id")
+    updates = windowed(events, RECEIVABLE, "event_time", window_minutes, listing, lateness=lateness, page=page)
+    pages, _ = upsert_stream(feed, updates, [*_RECEIVABLE_WINDOW, "page"], out_dir, "pages")
+    windows = whole_windows(pages, RECEIVABLE)
+    return windows.withColumn("entries", F.col("entries.event")).withColumnRenamed("entries", "window_events")
 
 
 def stream_event_time_windows(
@@ -153,34 +183,27 @@ def watermarked_windows(
     layout = f"{counted.schema.toDDL()}, late_rows bigint"
     table = KeyedTable(feed.spark, f"{out_dir}/windows", key, layout, merge)
 
-    def handle(batch: DataFrame, label: str) -> None:
+    def handle(batch: DataFrame, label: str) -> Mapping[str, int]:
         count = F.max("event_count")
         windows = batch.groupBy(*key).agg(
             F.coalesce(count, F.lit(0)).alias("event_count"),
             F.when(count.isNull(), F.count("*")).otherwise(0).alias("late_rows"),
         )
-        write_once(table, windows, label)
+        return {"rows_dropped": write_once(table, windows, label).agg(F.sum("late_rows")).first()[0] or 0}
 
     stream = counted.unionByName(arrived, allowMissingColumns=True)
     run = run_stream(feed, stream, handle, f"{out_dir}/checkpoint", "update")
-    rows_dropped = table.read().agg(F.sum("late_rows")).first()[0] or 0
-    log.info("%d rows dropped as late so far", rows_dropped)
-    report = {"lateness": lateness, "rows_dropped": rows_dropped, "batches": _watermark_history(run)}
-    write_record(feed.spark, report, f"{out_dir}/reports", "lateness")
+    write_record(feed.spark, {"lateness": lateness, **_lateness_figures(run)}, f"{out_dir}/reports", "lateness")
     return table.read()
 
 
-def _watermark_history(run: StreamRun) -> list[dict]:
-    return [
-        {
-            "batch_id": progress.batchId,
-            "watermark": progress.eventTime.get("watermark"),
-            "windows_closed": state.numRowsRemoved,
-            "windows_open": state.numRowsTotal,
-        }
-        for progress in run.progress
-        for state in progress.stateOperators
-    ]
+def _lateness_figures(run: StreamRun) -> dict:
+    batches = [{"batch_id": batch.batch_id, **batch.counts} for batch in sorted(run.batches().collect())]
+    figures = {"rows_dropped": sum(batch["rows_dropped"] for batch in batches), "batches": batches}
+    for progress in run.last_progress:
+        for state in progress.stateOperators:
+            figures |= {"watermark": progress.eventTime.get("watermark"), "windows_open": state.numRowsTotal}
+    return figures
 
 
 def stream_watermarked_windows(
@@ -240,14 +263,27 @@ def path_keyed_windows(
         id_at("document", payload, id_path).alias("aggregation_id"), time, event_id
     )
     usable = F.col("aggregation_id").isNotNull() & F.col(time).isNotNull()
-    counted = keyed.observe("input", F.count("*").alias("rows_read"), F.count_if(~usable).alias("rows_rejected"))
-    event_ids = F.sort_array(F.collect_list(event_id)).alias("event_ids")
-    windows = windowed(counted.where(usable), "aggregation_id", time, window_minutes, [event_ids], lateness=lateness)
-    in_millis = windows.withColumns({bound: F.unix_millis(bound) for bound in ("window_start", "window_end")})
-    table, run = upsert_stream(feed, in_millis, ["aggregation_id", "window_start"], out_dir, "windows")
-    counts = {name: run.observed("input", name) for name in ("rows_read", "rows_rejected")}
-    write_record(feed.spark, counts, f"{out_dir}/reports", "rejections")
-    return table
+    listing = [F.collect_list(F.struct(event_id)).alias("entries"), F.lit(0).alias("entry_bytes")]
+    updates = windowed(
+        keyed.where(usable), "aggregation_id", time, window_minutes, listing, lateness=lateness, page=_page_of(event_id)
+    )
+    pages = KeyedTable(feed.spark, f"{out_dir}/pages", ["aggregation_id", "window_start", "page"], updates.schema)
+
+    def handle(batch: DataFrame, label: str) -> Mapping[str, int]:
+        with cached(batch):
+            pages.upsert(batch.where(F.col("rejected").isNull()).drop("rejected"), label)
+            read, rejected = batch.agg(F.count("rejected"), F.count_if("rejected")).first()
+        return {"rows_read": read, "rows_rejected": rejected}
+
+    stream = updates.unionByName(keyed.select((~usable).alias("rejected")), allowMissingColumns=True)
+    run = run_stream(feed, stream, handle, f"{out_dir}/checkpoint", "update")
+    write_record(feed.spark, run.lifetime_totals(), f"{out_dir}/reports", "rejections")
+    return whole_windows(pages.read(), "aggregation_id").select(
+        "aggregation_id",
+        *[F.unix_millis(bound).alias(bound) for bound in WINDOW_BOUNDS],
+        "event_count",
+        F.array_compact(F.col("entries")[event_id]).alias("event_ids"),
+    )
 
 
 def stream_other_schema_windows(

@@ -10,7 +10,7 @@ from lastro.functions.times import instant, window_floor
 from lastro.operators.decode import key_by_paths
 from lastro.operators.latest import keep_last
 from lastro.schema import ARRIVAL, RECEIVABLE
-from lastro.session import output_folder
+from lastro.session import output_folder, pin
 from lastro.sinks.connectors import send
 from lastro.sinks.tables import KeyedTable
 from lastro.sources.feeds import Feed
@@ -61,39 +61,42 @@ class WindowHistoryJob:
         return {"documents_written": documents.count()}
 
     def _changed_documents(self, events: DataFrame, touched: DataFrame) -> DataFrame:
-        # The running sum sees one narrow row per window; payloads only ever meet by window.
-        so_far = Window.partitionBy(RECEIVABLE).orderBy("window_start")
-        history = (
-            self.store.lookup(touched, crowded=True)
+        """Payloads are fetched only for the documents that the counts show to have changed."""
+        changed = pin(self._changed_counts(events, touched))
+        indexed = self.index.lookup(changed, crowded=True, by="doc_id").select(*_WINDOW_KEY, "records")
+        arrived = events.select(*_WINDOW_KEY, F.array(F.struct(*ARRIVAL, "payload")).alias("records"))
+        counts = [F.max(name).alias(name) for name in changed.columns if name not in _WINDOW_KEY]
+        return (
+            changed.unionByName(indexed.union(arrived), allowMissingColumns=True)
             .groupBy(*_WINDOW_KEY)
-            .count()
-            .select(*_WINDOW_KEY, F.sum("count").over(so_far).alias("history_count"))
+            .agg(*counts, F.sort_array(F.flatten(F.collect_list("records"))).alias("records"))
+            .select(*changed.columns, "records")
         )
-        arrived = events.select(*_WINDOW_KEY, F.struct(*ARRIVAL, "payload").alias("arrived"))
-        indexed = self.index.lookup(touched, crowded=True).select(
-            *_WINDOW_KEY, "records", F.col("history_count").alias("before")
-        )
-        old_and_new = F.concat(F.flatten(F.collect_list("records")), F.collect_list("arrived"))
+
+    def _changed_counts(self, events: DataFrame, touched: DataFrame) -> DataFrame:
+        stored = self.store.lookup(touched, crowded=True, without=["payload"]).select(*_WINDOW_KEY, "sort_key")
+        indexed = self.index.lookup(touched, crowded=True, without=["records"])
         windows = (
-            history.unionByName(arrived, allowMissingColumns=True)
-            .unionByName(indexed, allowMissingColumns=True)
+            stored.unionByName(events.select(*_WINDOW_KEY, "record_offset"), allowMissingColumns=True)
+            .unionByName(indexed.select(*_WINDOW_KEY, "event_count", "history_count"), allowMissingColumns=True)
             .groupBy(*_WINDOW_KEY)
             .agg(
-                F.max("history_count").alias("history_count"),
-                F.sort_array(old_and_new).alias("records"),
-                ((F.count("arrived") > 0) | (F.max("history_count") != F.max("before"))).alias("changed"),
+                F.count("sort_key").alias("items"),
+                F.count("record_offset").alias("arrivals"),
+                (F.coalesce(F.max("event_count"), F.lit(0)) + F.count("record_offset")).alias("event_count"),
+                F.max("history_count").alias("before"),
             )
+            # The running sum sees one narrow row per window.
+            .withColumn("history_count", F.sum("items").over(Window.partitionBy(RECEIVABLE).orderBy("window_start")))
         )
         window_end = F.col("window_start") + self.config.window_seconds * 1000
-        event_count = F.array_size("records").cast("long")
-        return windows.where("changed").select(
+        return windows.where("arrivals > 0 or history_count != before").select(
             F.concat_ws("_", RECEIVABLE, window_end).alias("doc_id"),
             *_WINDOW_KEY,
             window_end.alias("window_end"),
-            event_count.alias("event_count"),
+            "event_count",
             "history_count",
-            (event_count + F.col("history_count")).alias("total_event_count"),
-            "records",
+            (F.col("event_count") + F.col("history_count")).alias("total_event_count"),
         )
 
     def counts(self) -> DataFrame:

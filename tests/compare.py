@@ -90,3 +90,24 @@ def plan_of(frame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         frame.explain("formatted")
     return text.getvalue()
+
+
+def bytes_moved(spark, log_dir: Path, action) -> tuple[int, int]:
+    """The bytes that an action's tasks read from files and wrote to shuffles, by an event log of its own."""
+    log_dir.mkdir()
+    jvm, context = spark._jvm, spark._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "log", jvm.scala.Option.empty(), jvm.java.net.URI(log_dir.as_uri()), plain
+    )
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(listener)
+        listener.stop()
+    tasks = [event["Task Metrics"] for event in saved_json(log_dir, "log") if "Task Metrics" in event]
+    read = sum(task["Input Metrics"]["Bytes Read"] for task in tasks)
+    return read, sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)

@@ -4,6 +4,7 @@ import time
 import pytest
 
 from lastro.session import CHECKPOINT_DIR, create_session, settings_applied
+from lastro.sources.feeds import BATCH_BYTES
 from tests.awkward_tables import write_awkward_tables
 from tests.builders import write_tables
 
@@ -42,19 +43,32 @@ def as_if_large(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def file_by_file(spark):
+    with settings_applied(spark, {BATCH_BYTES: "1"}):
+        yield
+
+
+@pytest.fixture(scope="session")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
-def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def small_dir(data_root):
+    return f"{data_root}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def sample_dir(data_root):
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def large_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def large_dir(data_root):
+    return f"{data_root}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -7,11 +7,25 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lastro.streaming.lifecycle import GenericLifecycleJob, LifecycleJob, seeded_replay
+from lastro.config import JobConfig
+from lastro.plans.documents import mapping_problems
+from lastro.plans.store_loads import backfill
+from lastro.streaming.lifecycle import GenericLifecycleJob, LifecycleJob, PagedLifecycleJob, seeded_replay
 from lastro.streaming.supervised import ingest_and_validate, lifecycle_restart_job, stream_run_report_job
 from lastro.streaming.window_history import WindowHistoryJob, window_history_job
-from tests.builders import Inbox, at, cancelled, negotiated, records, scheduled, write_tables
-from tests.compare import assert_matches_sql, by_key, rows_of, saved_json
+from tests.builders import (
+    Inbox,
+    archive,
+    at,
+    cancelled,
+    frame,
+    negotiated,
+    records,
+    scheduled,
+    write_rows,
+    write_tables,
+)
+from tests.compare import assert_matches_sql, by_key, bytes_moved, rows_of, saved_json
 
 
 @pytest.fixture
@@ -87,7 +101,8 @@ def test_a_replayed_or_empty_batch_changes_nothing(spark, inbox, settings, out_d
         Path(out_dir, "checkpoint", "commits", marker).unlink()
     inbox.drop([])
     run = LifecycleJob(spark, settings("lifecycle")).run()
-    assert [batch["records_read"] for batch in run.batches] == [2, 0]
+    assert [batch.counts["records_read"] for batch in sorted(run.batches().collect())] == [2, 0]
+    assert run.totals["records_read"] == run.lifetime_totals()["records_read"] == 2
     assert table_files(out_dir) == before
 
 
@@ -115,6 +130,7 @@ def test_a_running_store_gains_a_configured_field(spark, inbox, settings):
 
 def test_the_generic_store_keys_by_any_paths_and_keeps_every_member(spark, inbox, settings):
     event = {"head": {"id": "r"}, "kinds": ["agendado"], "valor_original": 7, "note": "12", "urgent": True, "gap": None}
+    event["long"] = 2**53 + 1
     inbox.drop(records(event, {"head": {"id": "r"}}, {"head": {"id": 5}, "kinds": ["agendado"]}))
     job = GenericLifecycleJob(spark, settings("generic", id_path="$.head.id", sort_key_path="$.kinds[0]"))
     job.run()
@@ -128,6 +144,7 @@ def test_the_generic_store_keys_by_any_paths_and_keeps_every_member(spark, inbox
         "note": ["string", "12"],
         "urgent": ["boolean", True],
         "gap": ["json", "null"],
+        "long": ["number", 2.0**53, "9007199254740993"],
     }
     (document,) = job.documents().collect()
     assert (document.id_recebivel, document.valor_disponivel, document.ultima_atualizacao) == ("r", 7.0, None)
@@ -184,3 +201,62 @@ def test_the_run_report_is_saved_with_settings_and_batches(spark, awkward_dir, o
     assert figures.items() <= record.items() and record["settings"]["window_minutes"] == 0.25
     assert figures["events_per_second"] * figures["duration_seconds"] == pytest.approx(figures["records_read"])
     assert sum(batch["documents_written"] for batch in record["batches"]) == figures["documents_created"]
+
+
+def test_a_later_batch_costs_the_same_against_a_store_ten_times_as_large(spark, tmp_path, as_if_large):
+    costs = []
+    for size in (5_000, 50_000):
+        folder = tmp_path / str(size)
+        write_rows(folder / "seed.parquet", "event_store", [scheduled(f"r{n}", f"{n}.5") for n in range(size)])
+        inbox = Inbox(folder / "inbox", "topic_records")
+        config = inbox.config("lifecycle", str(folder), store_seed=str(folder / "seed.parquet"))
+        inbox.drop(records(scheduled("first", 1.0)))
+        LifecycleJob(spark, config).run()
+        inbox.drop(records(*[cancelled(f"r{n}", "c", 0.5) for n in range(400)], first_offset=100))
+        job = LifecycleJob(spark, config)
+        costs.append(bytes_moved(spark, folder / "events", job.run))
+        balances = dict(job.index.read().select("id_recebivel", "valor_disponivel").collect())
+        assert balances == {"first": 1.0, **{f"r{n}": n for n in range(400)}}
+    assert min(costs[0]) > 0 and costs[1] == pytest.approx(costs[0], rel=0.1)
+
+
+def test_the_state_learns_of_a_backfill_and_is_rebuilt_under_a_new_checkpoint(spark, inbox, settings, out_dir):
+    def balance_after(event: dict, offset: int, **changes) -> float:
+        inbox.drop(records(event, first_offset=offset))
+        job = LifecycleJob(spark, settings("lifecycle", **changes))
+        job.run()
+        return job.index.read().first().valor_disponivel
+
+    assert balance_after(cancelled("r", "c", 30.0), 0) == -30
+    job = LifecycleJob(spark, settings("lifecycle"))
+    backfill(frame(spark, "receivable_events", archive(scheduled("r", 100.0))), job.store, job.index)
+    assert balance_after(negotiated("r", "n", 5.0), 1) == 65
+    inbox.path += "_anew"
+    assert balance_after(negotiated("r", "n", 6.0), 2, checkpoint=f"{out_dir}/anew") == 64
+
+
+def test_a_paged_index_lists_every_operation_in_bounded_rows(spark, inbox, settings):
+    first = [scheduled("r", 100.0), *[cancelled("r", f"c{n}", 1.0) for n in range(4)], scheduled("quiet", 7.0)]
+    inbox.drop(records(*first))
+    PagedLifecycleJob(spark, settings("lifecycle"), page_entries=2).run()
+    inbox.drop(records(negotiated("r", "n", 10.0), cancelled("r", "c0", 3.0), first_offset=len(first)))
+    job = PagedLifecycleJob(spark, settings("lifecycle"), page_entries=2)
+    job.run()
+    listed = "cancelamentos.id_cancelamento", "negociacoes.id_negociacao"
+    pages = job.index.read().select("id_recebivel", "page_no", "valor_disponivel", "quantidade_cancelamentos", *listed)
+    assert sorted(pages.collect()) == [
+        ("quiet", 1, 7.0, 0, [], []),
+        ("r", 1, 84.0, 4, ["c1", "c2"], []),
+        ("r", 2, None, None, ["c3"], ["n"]),
+        ("r", 3, None, None, ["c0"], []),
+    ]
+
+
+def test_the_search_index_settings_send_valid_documents_and_pass_a_correct_ingest(spark, inbox, settings, out_dir):
+    assert JobConfig.bundled("search_index").index_connector["es.mapping.id"] == "id_recebivel"
+    inbox.drop(records(scheduled("r", 9.0), (100, cancelled("r", "c", 4.0, data_cancelamento="soon"))))
+    config = settings("search_index", index_connector={"format": "parquet", "path": f"{out_dir}/sent"})
+    assert ingest_and_validate(spark, config).exit_code == 0
+    assert ingest_and_validate(spark, replace(config, skipped_rules=())).report.first().errors == ["event_count"]
+    sent = spark.read.parquet(f"{out_dir}/sent")
+    assert sent.count() == 1 and mapping_problems(sent).isEmpty()

@@ -14,11 +14,18 @@ from tests.builders import archive, at, cancelled, scheduled, write_tables
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
     asked = [("small", 1e26), ("small", 1e300), ("vast", 0.01), ("vast", 4e29), ("vast", 1e300), ("vast", 5.0)]
-    counts = {"quantidade_eventos": 1, "quantidade_cancelamentos": 1, "quantidade_negociacoes": 0, "cancelamentos": [{}]}
+    counts = {
+        "quantidade_eventos": 1,
+        "quantidade_cancelamentos": 1,
+        "quantidade_negociacoes": 0,
+        "cancelamentos": [{}],
+    }
     return write_tables(
         tmp_path_factory.mktemp("large_amounts"),
         receivable_events=archive(
-            scheduled("small", 100.0), cancelled("small", "c", 1e18), scheduled("vast", 2e18), cancelled("vast", "c", 5.0)
+            scheduled("small", 100.0), cancelled(
+                "small", "c", 1e18
+            ), scheduled("vast", 2e18), cancelled("vast", "c", 5.0)
         ),
         event_store=[cancelled("small", "c", "5e18"), cancelled("vast", "c", "5e18")],
         lifecycle_docs=[
@@ -26,7 +33,13 @@ def data_dir(tmp_path_factory):
             {"id_recebivel": "vast", "valor_disponivel": 8e29, "valor_total_cancelado": 5e18, **counts},
         ],
         allocation_requests=[
-            {"request_id": n, "requested_at": at(n), "id_recebivel": name, "tipo_evento": "cancelado", "valor_solicitado": x}
+            {
+                "request_id": n,
+                "requested_at": at(n),
+                "id_recebivel": name,
+                "tipo_evento": "cancelado",
+                "valor_solicitado": x,
+            }
             for n, (name, x) in enumerate(asked)
         ],
     )

@@ -1,6 +1,7 @@
 """The shared operators against brute force, and their spread of a key that holds half the rows."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -42,7 +43,8 @@ def test_running_equals_a_plain_window(skewed, as_if_large, keys):
     order = [F.col("time").isNull(), "time", "id"]
     so_far = Window.partitionBy(*keys).orderBy(*order)
     expected = skewed.withColumns({"sum": F.sum("value").over(so_far), "max": F.max("value").over(so_far)})
-    actual = running(skewed, keys, order, sums={"sum": F.col("value")}, maxima={"max": F.col("value")})
+    expected = expected.withColumn("before", F.sum("value").over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
+    actual = running(skewed, keys, order, *({name: F.col("value")} for name in ("sum", "max", "before")))
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
@@ -51,6 +53,12 @@ def test_running_spreads_a_hot_key_even_when_its_times_tie(spark, skewed, as_if_
         assert largest_partition(running(skewed, ["key"], ["time", "id"], sums={"n": F.lit(1)})) < ROWS / 4
 
 
+def test_running_shuffles_its_rows_once(skewed, as_if_large):
+    plan = plan_of(running(skewed, ["key"], ["id"], sums={"n": F.lit(1)}))
+    shuffled_columns = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan, re.MULTILINE)
+    assert sum("value" in columns for columns in shuffled_columns) == 1
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(skewed, lookup, how):
     salted = salted_join(skewed, lookup, "key", ["id"], how, rows_per_salt=50)

@@ -1,7 +1,6 @@
 """Streaming jobs end with the right tables however they are batched, and wherever they fail."""
 
 import itertools
-import math
 from pathlib import Path
 
 import pytest
@@ -14,11 +13,8 @@ from tests.builders import read_rows, write_rows
 from tests.compare import assert_matches_sql
 
 JOBS = jobs()
-# A run report counts the records of one run, so it is not the same after a restart.
 RESUMABLE = sorted(
-    name
-    for name, job in JOBS.items()
-    if job.__module__.startswith("lastro.streaming") and expected_sql(job) and name != "stream_run_report_job"
+    name for name, job in JOBS.items() if job.__module__.startswith("lastro.streaming") and expected_sql(job)
 )
 BATCHES = 3
 
@@ -35,8 +31,8 @@ def dealt_dir(awkward_dir, tmp_path_factory):
 
 
 @pytest.fixture
-def small_batches(monkeypatch):
-    monkeypatch.setattr("lastro.sources.feeds._batch_bytes", lambda _spark, size: math.ceil(size / BATCHES))
+def small_batches(file_by_file, monkeypatch):
+    monkeypatch.setattr("lastro.sources.feeds._slice_count", lambda _spark, _size: BATCHES)
 
 
 @pytest.fixture

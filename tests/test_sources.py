@@ -49,7 +49,7 @@ def test_only_a_finished_table_shrinks_the_state(spark, tmp_path, out_dir, sourc
     inbox.drop(records("a"))
     feed = replace(inbox.config("lifecycle", out_dir), source_format=source_format).open_feed(spark)
     _, run = upsert_stream(feed, feed.rows.groupBy("topic").count(), ["topic"], out_dir, "counts")
-    assert run.progress[0].stateOperators[0].numShufflePartitions == partitions
+    assert run.last_progress[0].stateOperators[0].numShufflePartitions == partitions
 
 
 def test_a_parquet_source_reads_only_the_configured_topics(spark, tmp_path, out_dir):

@@ -1,18 +1,23 @@
 """Side outputs, lateness and clocks of the streaming jobs."""
 
 import json
+import time
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from lastro.session import settings_applied
 from lastro.sinks.tables import KeyedTable, Table
 from lastro.streaming.alerts import quick_cancellations
 from lastro.streaming.count_windows import client_count_windows, recent_cancellations
 from lastro.streaming.grants import serve_requests
-from lastro.streaming.intake import dead_letter_records, drop_retries
+from lastro.streaming.intake import dead_letter_records, drop_retries, stream_retry_dedup
 from lastro.streaming.monitoring import global_totals
-from lastro.streaming.sessions import client_sessions
+from lastro.streaming.sessions import client_sessions, read_sessions
 from lastro.streaming.state_balances import state_balances
 from lastro.streaming.time_windows import (
     arrival_windows,
@@ -24,7 +29,7 @@ from lastro.streaming.time_windows import (
     stream_watermarked_windows,
     watermarked_windows,
 )
-from tests.builders import Inbox, archive, at, cancelled, frame, read_rows, records, scheduled, write_tables
+from tests.builders import Inbox, archive, at, cancelled, frame, read_rows, records, scheduled, write_rows, write_tables
 from tests.compare import by_key, rows_of, saved_json
 
 
@@ -55,7 +60,7 @@ def test_copies_are_removed_and_counted_after_a_restart(spark, topics, out_dir):
     drop_retries(topics.feed(spark, records((5, "a"), (1, "a"), None)), out_dir)
     passed = drop_retries(topics.feed(spark, records("a", "a ", None, first_offset=9)), out_dir)
     assert dict(passed.select("record_offset", "payload").collect()) == {1: "a", 2: None, 10: "a ", 11: None}
-    assert [record["copies_removed"] for record in saved_json(out_dir, "reports/*.json")] == [1, 1]
+    assert [record["copies_removed"] for record in saved_json(out_dir, "reports/*.json")] == [1, 2]
 
 
 def test_totals_are_published_after_every_batch(spark, topics, out_dir):
@@ -83,7 +88,7 @@ def test_watermarked_windows_hold_all_timely_rows(spark, request, out_dir, table
     assert timely <= counted <= every and min(counted.values()) >= 1
     (report,) = saved_json(out_dir, "reports/lateness_*.json")
     assert report["rows_dropped"] == every.total() - counted.total() > 0
-    assert len(report["batches"]) >= 4 and report["batches"][-1]["windows_open"] < len(counted) / 2
+    assert len(report["batches"]) >= 4 and report["windows_open"] < len(counted) / 2
 
 
 @pytest.mark.parametrize(("lateness", "dropped"), [("1 minute", 2), ("10 minutes", 0)])
@@ -138,12 +143,13 @@ def test_path_keyed_windows_count_their_rejects(spark, topics, out_dir):
 
 
 @pytest.mark.parametrize("sliding", [False, True])
-def test_count_windows_carry_over_and_skip_copies_from_earlier_batches(spark, events, out_dir, sliding, caplog):
+def test_count_windows_carry_over_and_skip_copies_from_earlier_batches(spark, events, out_dir, sliding):
     rows = archive(*[cancelled("r", None, float(amount), codigo_cliente="c") for amount in range(1, 10)])
     for batch in (rows[:2], rows[1:2], rows[:4], rows[3:]):
         feed = events.feed(spark, batch)
         windows = recent_cancellations(feed, out_dir, 5, 2) if sliding else client_count_windows(feed, out_dir, 4)
-    assert [message.split()[1] for message in caplog.messages if "out of order" in message] == ["1", "2", "1"]
+    set_aside = Table(spark, f"{out_dir}/set_aside").read().select("last_seen_id", "event_id")
+    assert sorted(set_aside.collect()) == [(2, 1), (2, 2), (2, 2), (4, 4)]
     if sliding:
         assert sorted(windows.select("event_no", "mean_amount").collect()) == [(2, 1.5), (4, 2.5), (6, 4.0), (8, 6.0)]
     else:
@@ -189,3 +195,84 @@ def test_grants_are_emitted_once_and_invalid_requests_set_aside(spark, tmp_path,
     assert (second.topic, json.loads(second.payload)["valor_negociado"]) == ("recebiveis-negociados", 30)
     set_aside = KeyedTable(spark, f"{out_dir}/set_aside", ["request_id"]).read()
     assert sorted(set_aside.select("request_id", "reason").collect()) == [(0, "stale"), (1, "unknown"), (4, "invalid")]
+
+
+def test_counts_outlast_sparks_progress_history(spark, topics, out_dir, file_by_file):
+    for offset in range(4):
+        feed = topics.feed(spark, records("made-up junk", first_offset=offset))
+    with settings_applied(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+        path_keyed_windows(feed, out_dir, "$.a", 1)
+    assert saved_json(out_dir, "reports/*.json") == [{"rows_read": 4, "rows_rejected": 4}]
+
+
+def test_counts_are_exact_after_a_failure(spark, tmp_path, out_dir, file_by_file, monkeypatch):
+    for offset in (0, 2, 4):
+        write_rows(
+            tmp_path / "topic_records.parquet" / f"{offset}.parquet",
+            "topic_records",
+            records("", "", first_offset=offset),
+        )
+    save = Table._save
+
+    def failing_save(table, rows, part):
+        save(table, rows, part)
+        if part.label.endswith("_2"):
+            raise OSError("made-up failure")
+
+    monkeypatch.setattr(Table, "_save", failing_save)
+    with pytest.raises(StreamingQueryException):
+        dead_letter_records(spark, str(tmp_path), out_dir)
+    assert dead_letter_records(spark, str(tmp_path), out_dir).count() == 6
+    assert saved_json(out_dir, "reports/*.json") == [{"records_read": 6, "records_rejected": 6, "rejected_empty": 6}]
+
+
+def test_an_ordered_replay_takes_up_files_added_between_runs(spark, tmp_path, out_dir):
+    table = Inbox(tmp_path / "topic_records.parquet", "topic_records")
+    for offset, payloads in ((0, "abb"), (3, "bcd")):
+        table.drop(records(*payloads, first_offset=offset))
+        passed = stream_retry_dedup(spark, str(tmp_path), out_dir)
+    assert sorted(passed.select("record_offset", "payload").collect()) == [(0, "a"), (1, "b"), (4, "c"), (5, "d")]
+
+
+def test_wall_clock_windows_read_on_past_an_empty_file(spark, tmp_path, out_dir, file_by_file):
+    table = Inbox(tmp_path / "topic_records.parquet", "topic_records")
+    for rows in ([], records(scheduled("a", 1.0)), [], records(scheduled("b", 1.0), first_offset=1)):
+        table.drop(rows)
+        time.sleep(0.02)
+    windows = stream_wall_clock_windows(spark, str(tmp_path), out_dir, trigger_seconds=0.5)
+    assert sorted(windows.select("id_recebivel", "event_count").collect()) == [("a", 1), ("b", 1)]
+
+
+def test_a_busy_window_is_kept_in_pages_and_returned_whole(spark, topics, out_dir, monkeypatch):
+    monkeypatch.setattr("lastro.streaming.time_windows.PAGE_ENTRIES", 4)
+    sent = records(*[(number / 10, scheduled("r", number)) for number in range(14)])
+    (window,) = arrival_windows(topics.feed(spark, sent[::-1]), out_dir).collect()
+    assert (window.event_count, window.payloads) == (14, [record["payload"] for record in sent])
+    assert sorted(len(page.entries) for page in Table(spark, f"{out_dir}/pages").read().collect()) == [2, 4, 4, 4]
+
+    monkeypatch.setattr("lastro.streaming.time_windows._MOST_ROW_BYTES", 2000)
+    with pytest.raises(Exception, match="too large for one row"):
+        arrival_windows(topics.feed(spark, []), out_dir).collect()
+
+
+def read_balances(spark, out_dir: str):
+    return KeyedTable(spark, f"{out_dir}/balances", ["id_recebivel"], "id_recebivel string").read()
+
+
+@pytest.mark.parametrize(
+    ("job", "read", "rows"), [(client_sessions, read_sessions, 2), (state_balances, read_balances, 1)]
+)
+def test_results_can_be_read_while_the_stream_runs(spark, events, out_dir, job, read, rows):
+    feed = replace(events.feed(spark, schedulings_at(0, 10, 900)), trigger_seconds=0.2)
+    with ThreadPoolExecutor(1) as pool:
+        running, deadline = pool.submit(job, feed, out_dir), time.monotonic() + 120
+        try:
+            while read(spark, out_dir).isEmpty() and not running.done() and time.monotonic() < deadline:
+                time.sleep(0.5)
+            assert read(spark, out_dir).count() == rows and spark.streams.active
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().count() == rows
