@@ -48,7 +48,8 @@ def find_contamination(
     """
     items = benchmark.select("item_id", filled_text().alias("text"))
     id_type = dict(items.dtypes)["item_id"]
-    windows = settle(map_blocks(items, partial(_item_windows, window_words, gram_words), f"item_id {id_type}, {_WINDOW}"))
+    listing = partial(_item_windows, window_words, gram_words)
+    windows = settle(map_blocks(items, listing, f"item_id {id_type}, {_WINDOW}"))
     lengths = [row.length for row in windows.select("length").distinct().collect()]
     sieve = docs.sparkSession.sparkContext.broadcast(_sieve(windows, sieve_bits))
 
@@ -58,17 +59,8 @@ def find_contamination(
     suspects = found.where(F.col("passage").isNotNull()).select("text_key", "start", "length", window)
     hits = attach(suspects, windows.select(window, "item_id").distinct(), "window")
 
-    places = F.transform(F.collect_set(F.struct("start", "length")), lambda hit: F.sequence(hit.start, hit.start + hit.length - 1))
-    per_text = hits.groupBy("text_key").agg(
-        F.sort_array(F.array_distinct(F.flatten(places))).alias("places"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
-    after = F.transform("places", lambda place: place + 1)
-    edges = F.array_except("places", after).alias("start"), F.array_except(after, "places").alias("end")
-    per_text = per_text.select("text_key", "item_ids", F.size("places").alias("n_hit"), F.arrays_zip(*edges).alias("spans"))
-
     rows = found.where(F.col("passage").isNull()).select("doc_id", "text_key", "n_words")
-    return attach(rows, per_text, "text_key", how="left").select(
+    return attach(rows, _per_text(hits), "text_key", how="left").select(
         *rows.columns,
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("spans", F.array()).alias("spans"),
@@ -90,6 +82,18 @@ def winnow(hashes: np.ndarray, length: int, gram_words: int) -> np.ndarray:
     return reduce(np.minimum, (grams[shift : shift + windows] for shift in range(max(length - gram_words, 0) + 1)))
 
 
+def _per_text(hits: DataFrame) -> DataFrame:
+    """Each text's items, and its hit words counted and merged into spans."""
+    windows = F.collect_set(F.struct("start", "length"))
+    places = F.flatten(F.transform(windows, lambda hit: F.sequence(hit.start, hit.start + hit.length - 1)))
+    gathered = hits.groupBy("text_key").agg(
+        F.sort_array(F.array_distinct(places)).alias("places"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    )
+    after = F.transform("places", lambda place: place + 1)
+    spans = F.arrays_zip(F.array_except("places", after).alias("start"), F.array_except(after, "places").alias("end"))
+    return gathered.select("text_key", "item_ids", F.size("places").alias("n_hit"), spans.alias("spans"))
+
+
 def _windows(
     owners: pa.RecordBatch, words: Words, length: int, rows: np.ndarray, places: np.ndarray, fingerprints: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
@@ -118,8 +122,8 @@ def _item_windows(window_words: int, gram_words: int, block: pa.RecordBatch) ->
 
 def _sieve(windows: DataFrame, bits: int) -> np.ndarray:
     """A set of ``bits`` bits, a power of two, with one set for each fingerprint. Spark fills it 64 bits to a row."""
-    bit = F.pmod("fingerprint", F.lit(bits))
-    cells = windows.groupBy(F.shiftright(bit, 6).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, int(fingerprint & 63)))"))
+    cell = F.shiftright(F.pmod("fingerprint", F.lit(bits)), 6).alias("cell")
+    cells = windows.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, int(fingerprint & 63)))"))
     places, values = (column.to_numpy() for column in cells.toArrow().columns)
     sieve = np.zeros(bits // 64, np.int64)
     sieve[places] = values
@@ -131,8 +135,8 @@ def _sift(lengths: list[int], gram_words: int, sieve: Broadcast, block: pa.Recor
     words = Words(block["text"], ALPHANUMERIC)
     hashes, cells = words.hashes(), sieve.value
     owners = {"doc_id": block["doc_id"], "n_words": words.counts, "text_key": block["text_key"]}
-    nothing = pa.nulls(len(block), pa.int64())
-    no_window = {"fingerprint": nothing, "passage": pa.nulls(len(block), pa.binary()), "start": nothing, "length": nothing}
+    nulls = pa.nulls(len(block), pa.int64())
+    no_window = {"fingerprint": nulls, "passage": pa.nulls(len(block), pa.binary()), "start": nulls, "length": nulls}
     yield pa.record_batch(owners | no_window)
     for length in lengths:
         rows, places = words.runs(length)

@@ -24,7 +24,11 @@ def held_out(folds: int) -> Column:
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, column: str, max_examples: int = MAX_EXAMPLES, max_bytes: int = MAX_EXAMPLE_BYTES
+    docs: DataFrame,
+    labels: DataFrame,
+    column: str,
+    max_examples: int = MAX_EXAMPLES,
+    max_bytes: int = MAX_EXAMPLE_BYTES,
 ) -> Examples:
     """Whole texts with their 0/1 label: at most ``max_examples`` of them and ``max_bytes`` in all.
 

@@ -54,7 +54,10 @@ def near_duplicate_classes(docs: DataFrame, **settings) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """Exactly one row of each class, with all its columns: that with the least id, nulls last."""
+    """Exactly one row of each class, with all its columns: that with the least id, nulls last.
+
+    Of rows that have the same id and text, any one is kept.
+    """
     kept = text_classes(docs, **settings).where(F.col("text_key") == F.col("class_key"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id")
     rows = docs.select(F.struct("*").alias("document"), order.alias("order"), text_key())
@@ -150,9 +153,9 @@ def _sketch_block(
     kmer_words: int, sketches: int, kmers_per_sketch: int, block: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
     sequences = kmer_sequences(block["text"], kmer_words)
-    buckets = list(sketch_buckets(sequences, sketches, kmers_per_sketch))
-    lengths = list(map(len, sequences))
-    yield block.drop_columns("text").append_column("kmers", pa.array(lengths)).append_column("buckets", pa.array(buckets))
+    buckets = pa.array(list(sketch_buckets(sequences, sketches, kmers_per_sketch)))
+    lengths = pa.array(map(len, sequences))
+    yield block.drop_columns("text").append_column("kmers", lengths).append_column("buckets", buckets)
 
 
 def _pivots(members: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -252,7 +255,8 @@ def _tile_links(
         longer = np.maximum(lengths, lengths[probe])
         limits = ((1 - similarity) * longer + _ROUNDING).astype(int)
         for other in np.flatnonzero((longer - common <= limits) & (classes != classes[probe])):
-            if classes[other] != classes[probe] and within_edits(sequences[probe], sequences[other], int(limits[other])):
+            already_joined = classes[other] == classes[probe]
+            if not already_joined and within_edits(sequences[probe], sequences[other], int(limits[other])):
                 yield classes[probe], classes[other]
                 classes[classes == classes[other]] = classes[probe]
 

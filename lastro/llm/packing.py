@@ -153,7 +153,10 @@ def _breeding(capacity: int, search: Search, epoch: int):
         shard, number = residents["shard"][0].as_py(), residents["island"][0].as_py()
         lengths = residents["lengths"][0].values.to_numpy()
         island = Island(lengths, capacity, np.random.default_rng([search.seed, shard, number, epoch]))
-        packings = [row.values.to_numpy() for row in residents["packing"]] if epoch else island.founders(search.population)
+        if epoch:
+            packings = [packing.values.to_numpy() for packing in residents["packing"]]
+        else:
+            packings = island.founders(search.population)
         packings = island.evolve(packings, search.population, search.generations)
         homes, packings = [(number + 1) % search.islands] + [number] * len(packings), [packings[0], *packings]
         return pa.table(

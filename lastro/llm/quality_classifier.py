@@ -91,7 +91,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def score_block(block):
         features = pooled_features(block["text"], vectors.value)
-        yield pa.record_batch({"doc_id": block["doc_id"], "score": network.probabilities(features) * features.any(axis=1)})
+        scores = np.where(features.any(axis=1), network.probabilities(features), 0.0)
+        yield pa.record_batch({"doc_id": block["doc_id"], "score": scores})
 
     return map_blocks(ids_and_texts(docs), score_block, "doc_id long, score double")
 

@@ -69,11 +69,10 @@ def language_references(docs: DataFrame, least_documents: int = LEAST_REFERENCE_
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common"))
     )
-    references = characters.join(common.hint("merge"), "lang", "left").withColumn("common", F.coalesce("common", F.array()))
-    word_shares = F.transform("common.count", lambda count: count / F.col("n_words"))
-    return settle(
-        references.select("lang", "characters", F.col("common.word").alias("common_words"), word_shares.alias("word_shares"))
-    )
+    listed = F.coalesce("common", F.array())
+    word_shares = F.transform(listed["count"], lambda count: count / F.col("n_words")).alias("word_shares")
+    references = characters.join(common.hint("merge"), "lang", "left")
+    return settle(references.select("lang", "characters", listed["word"].alias("common_words"), word_shares))
 
 
 def judge_documents(docs: DataFrame, references: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -90,22 +89,23 @@ def judge_documents(docs: DataFrame, references: DataFrame, limits: Limits = Lim
     rows = attach(docs.select("doc_id", filled_text().alias("text"), _language()), known, "lang", how="left")
 
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    rows = computed(rows, words=word_list("text"), lines=lines, rest=_rest("text"), norm=F.coalesce("reference", pooled))
+    norm = F.coalesce("reference", pooled)
+    rows = computed(rows, words=word_list("text"), lines=lines, rest=_rest("text"), norm=norm)
     padded = F.concat(F.lit(" "), F.lower(F.array_join("words", "  ")), F.lit(" "))
     rows = computed(rows, runs=_word_runs("words"), characters=_character_counts(), padded=padded)
     rows = computed(rows, repeats=_sorted_repeats("runs"), uses=F.transform("norm.common_words", _uses_of))
 
     n_words, n_characters = F.size("words").cast("long"), F.length("text")
+    class_histograms = F.col("characters"), F.col("norm.characters")
     word_histograms = _with_remainder(F.col("uses"), n_words), _with_remainder(F.col("norm.word_shares"), F.lit(1.0))
     rows = computed(
         rows,
         n_repeat_words=_repeated_words(F.col("repeats")).cast("long"),
-        character_distance=F.when(
-            n_characters >= limits.least_characters_judged, jensen_shannon(F.col("characters"), F.col("norm.characters"))
-        ),
+        character_distance=F.when(n_characters >= limits.least_characters_judged, jensen_shannon(*class_histograms)),
         word_distance=F.when(n_words >= limits.least_words_judged, jensen_shannon(*word_histograms)),
     )
-    base_failed = (n_words < limits.least_words) | (100 * F.col("n_repeat_words") > limits.most_repeated_percent * n_words)
+    repetitive = 100 * F.col("n_repeat_words") > limits.most_repeated_percent * n_words
+    base_failed = (n_words < limits.least_words) | repetitive
     usual_characters = _within("character_distance", limits.character_distance, _CHARACTER_CLASSES, n_characters)
     usual_words = _within("word_distance", limits.word_distance, COMMON_WORDS, n_words)
     return rows.select(
@@ -173,8 +173,9 @@ def _uses_of(word: Column) -> Column:
 
 
 def _word_runs(words: str) -> Column:
+    steps = range(_REPEAT_WORDS)
     firsts = F.slice(words, 1, F.greatest(F.size(words) - _REPEAT_WORDS + 1, F.lit(0)))
-    return F.transform(firsts, lambda _, place: F.concat_ws(" ", *(F.col(words)[place + step] for step in range(_REPEAT_WORDS))))
+    return F.transform(firsts, lambda _, place: F.concat_ws(" ", *(F.get(words, place + step) for step in steps)))
 
 
 def _sorted_repeats(runs: str) -> Column:
@@ -187,5 +188,6 @@ def _repeated_words(runs: Column) -> Column:
     def has_twin(entry: Column, rank: Column) -> Column:
         return (entry["run"] == F.get(runs, rank - 1)["run"]) | (entry["run"] == F.get(runs, rank + 1)["run"])
 
-    covered = F.transform(F.filter(runs, has_twin), lambda entry: F.sequence(entry.place, entry.place + _REPEAT_WORDS - 1))
+    starts = F.filter(runs, has_twin)["place"]
+    covered = F.transform(starts, lambda start: F.sequence(start, start + _REPEAT_WORDS - 1))
     return F.size(F.array_distinct(F.flatten(covered)))

@@ -103,7 +103,8 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     payload = F.when(F.col("problem").isNull(), F.col("payload")).otherwise(F.raise_error(F.col("problem")))
     described = F.struct("page_id", F.length(payload).cast("long").alias("size"), base32_sha1(payload).alias("digest"))
     response_id = F.coalesce("refers_to", "record_id").alias("response_id")
-    records = settle(read_archives(spark, folder).select("page_id", "record_type", response_id, described.alias("response")))
+    records = read_archives(spark, folder)
+    records = settle(records.select("page_id", "record_type", response_id, described.alias("response")))
     responses = records.where("record_type = 'response'").select("response_id", "response")
     return attach(records.drop("response"), responses, "response_id", how="left").select(
         "page_id",

@@ -189,7 +189,8 @@ def _blamed_segments(examples: Examples, segments: np.ndarray, rows: np.ndarray,
 def _worst(rows: np.ndarray, codes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The texts that have segments, and for each its first segment of the greatest value."""
     opens = changes(rows)
-    greatest = np.flatnonzero(values[codes] == np.maximum.reduceat(values[codes], np.flatnonzero(opens))[np.cumsum(opens) - 1])
+    maxima = np.maximum.reduceat(values[codes], np.flatnonzero(opens))
+    greatest = np.flatnonzero(values[codes] == maxima[np.cumsum(opens) - 1])
     greatest = greatest[changes(rows[greatest])]
     return rows[greatest], codes[greatest]
 

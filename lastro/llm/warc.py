@@ -66,7 +66,8 @@ def write_archives(
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"))
     small = rows.where(F.length("payload") < least_revisit_bytes) if least_revisit_bytes else rows.limit(0)
-    rows = rows.where(F.length("payload") >= least_revisit_bytes).withColumn("response_id", _urn(F.sha2("payload", 256)))
+    rows = rows.where(F.length("payload") >= least_revisit_bytes)
+    rows = rows.withColumn("response_id", _urn(F.sha2("payload", 256)))
     digest = F.concat(F.lit("sha1:"), base32_sha1(F.col("payload"))).alias("payload_digest")
     new_id = F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")).alias("record_id")
 
@@ -107,9 +108,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     segments = archives.mapInArrow(_parse_batches, from_arrow_schema(_SEGMENTS))
     described = ["record_type", "date", "url", "page_id", "payload_digest", "refers_to"]
     number = F.coalesce(F.col("segment").try_cast("int"), F.lit(1))
+    part = F.struct(number.alias("number"), F.col("block").cast("string").alias("block"))
     records = segments.groupBy(F.coalesce("origin_id", "record_id").alias("record_id")).agg(
         F.min(F.when(number == 1, F.struct(*described, "content_type"))).alias("head"),
-        F.sort_array(F.collect_set(F.struct(number.alias("number"), F.col("block").cast("string").alias("block")))).alias("parts"),
+        F.sort_array(F.collect_set(part)).alias("parts"),
         F.bool_or(F.col("segment").isNotNull()).alias("segmented"),
         F.max(F.col("total_length").try_cast("long")).alias("total_length"),
     )
@@ -120,12 +122,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     )
     is_http = F.coalesce(F.lower("head.content_type").startswith("application/http"), F.lit(False))
     payload = F.arrow_udf(_payloads, "binary")(F.when(problem.isNull(), block), is_http)
-    decoded = records.select("record_id", "head.*", F.size("parts").alias("segments"), payload.alias("payload"), problem.alias("problem"))
-    return decoded.drop("content_type").withColumns(
-        {
-            "page_id": F.col("page_id").try_cast("long"),
-            "problem": F.coalesce("problem", F.when(F.col("payload").isNull(), "bad_chunking")),
-        }
+    decoded = records.withColumns({"segments": F.size("parts"), "payload": payload, "problem": problem})
+    return (
+        decoded.select("record_id", *(f"head.{name}" for name in described), "segments", "payload", "problem")
+        .withColumn("page_id", F.col("page_id").try_cast("long"))
+        .withColumn("problem", F.coalesce("problem", F.when(F.col("payload").isNull(), "bad_chunking")))
     )
 
 
@@ -188,12 +189,15 @@ def _render(segment_bytes: int, chunk_bytes: int, payload: bytes | None, url: st
         yield _record(continuation, part)
 
 
-def _render_batches(segment_bytes: int, chunk_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _render_batches(
+    segment_bytes: int, chunk_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         step = max(1, len(batch) * _BATCH_BYTES // max(batch.nbytes, 1))
         for start in range(0, len(batch), step):
             rows = batch.slice(start, step).to_pylist()
-            yield pa.record_batch({"record": [record for row in rows for record in _render(segment_bytes, chunk_bytes, **row)]})
+            records = [record for row in rows for record in _render(segment_bytes, chunk_bytes, **row)]
+            yield pa.record_batch({"record": records})
 
 
 def _parse(path: str, content: bytes) -> Iterator[dict]:

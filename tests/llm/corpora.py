@@ -88,7 +88,10 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (11, "x" * 5000),
         (2**62, f"a line\n \n \na line\na line\r\n{text_of(8, 40)}"),
         *((number, text_of(number, 60)) for number in range(20, 50)),
-        *((number, f"{text_of(number, 40)} {INSULTS[number % 2]} {text_of(-number - 99, 9)}") for number in range(50, 64)),
+        *(
+            (number, f"{text_of(number, 40)} {INSULTS[number % 2]} {text_of(-number - 99, 9)}")
+            for number in range(50, 64)
+        ),
     ]
 
 

@@ -60,7 +60,9 @@ def test_disguised_insults_are_found_anywhere_in_a_text(spark, sentence_model):
 
 def test_only_toxic_rows_are_dropped(spark, sentence_model):
     docs = documents(spark, [(1, "kalo nitwit"), (1, "kalo mine"), (None, None)])
-    assert set(drop_toxic(docs, sentence_model).collect()) == {row for row in docs.collect() if row.text != "kalo nitwit"}
+    assert set(drop_toxic(docs, sentence_model).collect()) == {
+        row for row in docs.collect() if row.text != "kalo nitwit"
+    }
 
 
 @pytest.mark.parametrize("labels", [[True, True], [False, False]])

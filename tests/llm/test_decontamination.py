@@ -32,7 +32,7 @@ def test_every_span_of_a_windows_length_is_found_and_no_shorter_one(spark, bench
 def test_hits_merge_into_maximal_spans(spark, benchmark):
     text = f"{' '.join(ITEM[:11])} TINY-item gap {', '.join(ITEM[15:])}"
     (row,) = find_contamination(documents(spark, [text]), benchmark).collect()
-    assert ([tuple(span) for span in row.spans], row.n_hit, row.item_ids) == ([(0, 13), (14, 29)], 28, ["long", "short"])
+    assert (list(map(tuple, row.spans)), row.n_hit, row.item_ids) == ([(0, 13), (14, 29)], 28, ["long", "short"])
 
 
 def test_only_contaminated_rows_are_dropped(spark, benchmark):

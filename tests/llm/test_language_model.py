@@ -92,7 +92,9 @@ def test_scores_do_not_depend_on_blocks_and_scratch_tables_are_removed(spark, mo
     whole = by_key(score_documents(documents(spark, texts, 1), model), "doc_id")
     monkeypatch.setattr("lastro.llm.corpus.BLOCK_BYTES", 500)
     assert by_key(score_documents(documents(spark, texts, 4), model), "doc_id") == whole
-    assert not any(name.startswith("language_model") for name in os.listdir(f"{shared_folder(spark).removeprefix('file:')}/lastro"))
+    assert not any(
+        name.startswith("language_model") for name in os.listdir(f"{shared_folder(spark).removeprefix('file:')}/lastro")
+    )
 
 
 def test_without_training_text_every_token_is_the_unknown_word(spark):

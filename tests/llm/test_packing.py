@@ -75,7 +75,9 @@ def test_children_are_valid_packings_that_inherit_a_donors_bin():
 def test_islands_beat_their_founders_on_a_hard_case(spark):
     lengths = triplets(100)
     founders = Island(lengths, 1000, np.random.default_rng(0)).founders(12)
-    pieces = spark.createDataFrame([(int(length), "x", "x") for length in lengths], "length int, shard string, offset string")
+    pieces = spark.createDataFrame(
+        [(int(length), "x", "x") for length in lengths], "length int, shard string, offset string"
+    )
     packed = rows_of(pack_pieces(pieces, 1000, Search(generations=150)))
     assert list(packed[0]) == ["length", "shard", "sequence_id", "offset"]
     loads = sequence_loads(packed)

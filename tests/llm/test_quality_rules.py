@@ -64,7 +64,7 @@ def test_divergent_texts_go_although_they_pass_the_counts(judged):
 
 def test_short_texts_are_not_judged_and_unnamed_languages_meet_the_pooled_reference(judged):
     references, verdicts = judged
-    assert (verdicts[103]["character_distance"], verdicts[103]["word_distance"], verdicts[103]["kept"]) == (None, None, True)
+    assert [verdicts[103][name] for name in ("character_distance", "word_distance", "kept")] == [None, None, True]
     assert set(references) == {"xx", "yy", ""} and verdicts[300]["word_distance"] > 0
 
 

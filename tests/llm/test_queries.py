@@ -7,7 +7,12 @@ from lastro.llm import queries
 from tests.builders import read_rows
 from tests.compare import assert_same_rows, rows_of, sql_rows
 
-STATED = [queries.contamination_report, queries.repeat_removal_report, queries.rule_verdicts, queries.language_model_scores]
+STATED = [
+    queries.contamination_report,
+    queries.repeat_removal_report,
+    queries.rule_verdicts,
+    queries.language_model_scores,
+]
 CLASSIFIERS = {queries.toxicity_scores: queries.TOXIC_FROM, queries.quality_scores: queries.GOOD_QUALITY_FROM}
 OTHERS = [queries.document_classes, queries.packed_documents, queries.document_token_counts, queries.archived_pages]
 
@@ -30,7 +35,9 @@ def test_odd_tables_match_sql(spark, odd_corpus, as_if_large, small_blocks, job)
 @pytest.mark.parametrize("job", CLASSIFIERS)
 def test_classifiers_score_every_odd_row(spark, odd_corpus, job):
     rows = rows_of(job(spark, odd_corpus))
-    assert sorted(str(row["doc_id"]) for row in rows) == sorted(str(row["doc_id"]) for row in read_rows(odd_corpus, "documents"))
+    assert sorted(str(row["doc_id"]) for row in rows) == sorted(
+        str(row["doc_id"]) for row in read_rows(odd_corpus, "documents")
+    )
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= CLASSIFIERS[job]) for row in rows)
     assert all(row["score"] == 0 for row in rows if row["doc_id"] in (1, 2, 3))
     assert all(row["held_out"] for row in rows if row["doc_id"] is None)

@@ -31,7 +31,8 @@ def test_repeats_are_true_and_cover_exactly_the_later_windows(spark, small_block
     covered = set()
     for row in maximal_repeats(documents(spark, list(map(" ".join, texts))), min_words=9, group_bytes=2500).collect():
         assert (row.source_doc_id, row.source_start) < (row.doc_id, row.start)
-        assert texts[row.doc_id][row.start :][: row.length] == texts[row.source_doc_id][row.source_start :][: row.length]
+        source = texts[row.source_doc_id][row.source_start :]
+        assert texts[row.doc_id][row.start :][: row.length] == source[: row.length]
         covered.update((row.doc_id, start) for start in range(row.start, row.start + row.length - 8))
     assert covered == later_windows(texts, 9)
 

@@ -3,7 +3,13 @@ from hypothesis import strategies as st
 from tokenizers.models import WordPiece
 
 from lastro.llm.queries import document_token_counts
-from lastro.llm.token_counts import build_automaton, byte_rank_vocabulary, count_pieces, count_tokens, word_piece_vocabulary
+from lastro.llm.token_counts import (
+    build_automaton,
+    byte_rank_vocabulary,
+    count_pieces,
+    count_tokens,
+    word_piece_vocabulary,
+)
 from tests.builders import read_rows
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import documents
@@ -21,7 +27,9 @@ def greedy_pieces(word: bytes, vocabulary, longest: int) -> int:
 @settings(deadline=None, database=None, max_examples=400)
 @given(st.sets(st.from_regex(r"(##)?[ab]{1,4}", fullmatch=True), max_size=14), st.text("ab", min_size=1, max_size=12))
 def test_the_automaton_counts_what_word_piece_builds(pieces, word):
-    built = WordPiece({piece: number for number, piece in enumerate([*pieces, "[UNK]"])}, unk_token="[UNK]").tokenize(word)
+    built = WordPiece(
+        {piece: number for number, piece in enumerate([*pieces, "[UNK]"])}, unk_token="[UNK]"
+    ).tokenize(word)
     expected = sum(token.value != "[UNK]" for token in built)
     assert count_pieces(word.encode(), *build_automaton(word_piece_vocabulary(pieces))) == expected
 
