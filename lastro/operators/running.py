@@ -52,8 +52,12 @@ def running(
         return rows.withColumns(within(*keys))
 
     # There is about one cut per shuffle partition, which bounds both broadcasts.
+    if keys:
+        marked = rows.join(F.broadcast(cuts), key == F.col("_key"), "left")
+    else:
+        marked = rows.withColumn("_cuts", cuts.select("_cuts").scalar())
     block = F.when(F.col("_cuts").isNotNull(), count_below("_cuts", place, most_cuts))
-    blocked = rows.join(F.broadcast(cuts), key == F.col("_key"), "left").select(*rows.columns, block.alias("_block"))
+    blocked = marked.select(*rows.columns, block.alias("_block"))
     earlier = Window.partitionBy("_key").orderBy("_into").rowsBetween(Window.unboundedPreceding, -1)
     carried = [fold(name).over(earlier).alias(name) for name, (fold, _, _) in folds.items()]
     carries = (

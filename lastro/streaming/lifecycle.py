@@ -92,9 +92,10 @@ class LifecycleJob:
             return run_stream(feed, records, screened(self.dead_letters, self.process), checkpoint)
 
         def handle(batch: DataFrame, label: str) -> Mapping[str, int]:
-            with cached(batch):
-                items = batch.select(RECEIVABLE, F.inline("latest"))
-                arrived = batch.where(F.col("latest").isNull()).drop("latest")
+            # Spark 4.1 cannot read back a cached batch of state rows alone unless it was projected first.
+            with cached(batch.withColumn("is_record", F.col("latest").isNull())) as rows:
+                items = rows.select(RECEIVABLE, F.inline("latest"))
+                arrived = rows.where("is_record").select(*records.columns)
                 return screen(self.dead_letters, partial(self.process, items=items), arrived, label)
 
         stream = records.unionByName(self._latest_items(records), allowMissingColumns=True)
