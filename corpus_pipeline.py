@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before kept, and the data
 folder with the ``labels`` and ``benchmark`` tables. All but the last return rows with the columns of
 ``docs``. Null, empty and repeated rows are treated as each operator's docstring says.
+
+Run it as ``spark-submit corpus_pipeline.py DATA OUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,7 @@ from lastro.llm.near_duplicates import drop_near_duplicates
 from lastro.llm.queries import TOXIC_FROM, packing_plan, training_examples
 from lastro.llm.substrings import remove_repeats
 from lastro.llm.toxicity import drop_toxic, fit_toxicity
-from lastro.session import output_folder, settings_applied
+from lastro.session import create_session, output_folder, settings_applied
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
             result.write.parquet(f"{folder}/{name}.parquet")
         docs = read_corpus_table(spark, folder, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("out", help="new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(create_session("corpus-pipeline"), arguments.data, arguments.out)
