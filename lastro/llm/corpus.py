@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lastro import files
 from lastro.functions.columns import named
@@ -74,7 +75,9 @@ def text_blocks(texts: pa.Array) -> Iterator[pa.Array]:
     return (block["text"] for block in blocks([pa.record_batch({"text": texts.fill_null("")})]))
 
 
-def map_blocks(rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+def map_blocks(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
     """Apply ``work`` to every block of the rows, whose ``text`` must not be null."""
 
     def each_block(batches):

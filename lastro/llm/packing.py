@@ -6,8 +6,8 @@ packings of a shard. Between epochs a shuffle takes each island's elite to the n
 """
 
 import math
-import os
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -17,18 +17,20 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from lastro.llm.bin_evolution import Island
-from lastro.llm.corpus import blocks, ids_and_texts, settle
-from lastro.llm.words import Words, utf8
+from lastro.llm.corpus import corpus_bytes, group_count, ids_and_texts, map_blocks, settle
+from lastro.llm.parcels import Inbox, deliver, from_blocks, keep, reply_places, send
+from lastro.llm.words import Words, offsets, utf8, word_hashes
 from lastro.session import pin_and_measure
 
 SEQUENCE_TOKENS = 2048
 
 _ID = np.dtype("<u4")
-_REMEMBERED_WORDS = 500_000
-_WORDS_AT_ONCE = 10_000
+_GROUP_BYTES = 24 << 20
+_WORDS_AT_ONCE = 500
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
@@ -55,11 +57,15 @@ def cut_pieces(
     Gives ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (unsigned 32-bit, little-endian).
     A null or empty text is just ``end_id``; null and repeated ids pass through. ``tokenizer_file``
     is read where this is called. Set ``by_word`` for a tokenizer that drops white space and never
-    looks across it: each distinct word is then tokenized once, which is several times faster.
+    looks across it: each distinct word of the corpus is then tokenized once, which is several times faster.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    cutting = partial(_cut_blocks, definition, capacity, end_id, by_word)
-    return ids_and_texts(docs).mapInArrow(cutting, "doc_id long, piece int, start long, length long, ids binary")
+    schema = from_arrow_schema(_PIECES)
+    if not by_word:
+        return map_blocks(ids_and_texts(docs), partial(_cut_whole_texts, definition, capacity, end_id), schema)
+    groups = group_count(docs.sparkSession, corpus_bytes(docs), _GROUP_BYTES)
+    encoded = deliver(from_blocks(docs, partial(_list_words, groups)), groups, partial(_encode_group, definition))
+    return deliver(encoded, groups, partial(_cut_block, capacity, end_id), schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, search: Search = Search()) -> DataFrame:
@@ -96,41 +102,65 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return pieces.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
 
 
-def _encode(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast([text.decode(errors="replace") for text in texts], add_special_tokens=False)
-    return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
+def encode_words(tokenizer: Tokenizer, words: Sequence[bytes]) -> pa.Array:
+    """Each word's list of ids. Many words are tokenized as one text, as a call costs more than a word."""
+    ids, firsts = array("I"), []
+    for first in range(0, len(words), _WORDS_AT_ONCE):
+        spaced = [f" {word.decode(errors='replace')}" for word in words[first : first + _WORDS_AT_ONCE]]
+        encoding = tokenizer.encode("".join(spaced), add_special_tokens=False)
+        word_starts = offsets(list(map(len, spaced)))[:-1]
+        firsts.append(len(ids) + np.searchsorted([start for start, _ in encoding.offsets], word_starts))
+        ids.extend(encoding.ids)
+    return pa.LargeListArray.from_arrays(np.concatenate([*firsts, [len(ids)]]), np.array(ids, _ID))
 
 
-def _encode_by_word(tokenizer: Tokenizer, known: dict[bytes, bytes], texts: pa.Array) -> Iterator[bytes]:
-    words = Words(texts)
-    if len(known) > _REMEMBERED_WORDS:
-        known.clear()
-    new = [word for word in words.vocabulary if word not in known]
-    for first in range(0, len(new), _WORDS_AT_ONCE):
-        some = new[first : first + _WORDS_AT_ONCE]
-        known.update(zip(some, _encode(tokenizer, some)))
-    encoded = np.array([known[word] for word in words.vocabulary], object)
-    return (b"".join(encoded[codes].tolist()) for codes in words.per_text(words.codes))
+def _pieces(capacity: int, end_id: int, doc_ids: pa.Array, encoded: Iterable[Sequence[int]]) -> pa.RecordBatch:
+    pieces = []
+    for doc_id, text_ids in zip(doc_ids.to_pylist(), encoded, strict=True):
+        ids = np.append(text_ids, end_id).astype(_ID)
+        for piece, start in enumerate(range(0, len(ids), capacity)):
+            part = ids[start : start + capacity]
+            pieces.append((doc_id, piece, start, len(part), part.tobytes()))
+    return pa.record_batch(list(map(list, zip(*pieces))), _PIECES)
 
 
-def _cut_blocks(
-    definition: Broadcast, capacity: int, end_id: int, by_word: bool, batches: Iterable[pa.RecordBatch]
+def _cut_whole_texts(
+    definition: Broadcast, capacity: int, end_id: int, block: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
-    # A task has one core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer, known, end = Tokenizer.from_str(definition.value), {}, np.array([end_id], _ID).tobytes()
-    for block in blocks(batches):
-        if by_word:
-            encoded = _encode_by_word(tokenizer, known, block["text"])
-        else:
-            encoded = (_encode(tokenizer, [text])[0] for text in utf8(block["text"]))
-        pieces = []
-        for doc_id, text_ids in zip(block["doc_id"].to_pylist(), encoded):
-            ids = np.frombuffer(text_ids + end, _ID)
-            for piece, start in enumerate(range(0, len(ids), capacity)):
-                part = ids[start : start + capacity]
-                pieces.append((doc_id, piece, start, len(part), part.tobytes()))
-        yield pa.record_batch(list(map(list, zip(*pieces))), _PIECES)
+    encode = partial(Tokenizer.from_str(definition.value).encode, add_special_tokens=False)
+    encoded = (encode(text.decode(errors="replace")).ids for text in utf8(block["text"]))
+    yield _pieces(capacity, end_id, block["doc_id"], encoded)
+
+
+def _list_words(groups: int, number: int, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Send each distinct word, with a space after it, to the group that tokenizes it."""
+    words, ids = Words(block["text"]), block["doc_id"]
+    homes = (word_hashes(words.vocabulary) % groups).astype(np.int32)
+    missing = ids.is_null().to_numpy(zero_copy_only=False)
+    yield keep("block", number, ids.fill_null(0).to_numpy(), missing, words.bounds, words.codes, homes)
+    spelled = np.frombuffer(b" ".join([*words.vocabulary, b""]), np.uint8)
+    yield send("words", number, np.repeat(homes, np.fromiter(map(len, words.vocabulary), int) + 1), spelled)
+
+
+def _encode_group(definition: Broadcast, inbox: Inbox) -> Iterator[pa.RecordBatch]:
+    yield inbox.forward("block")
+    if "words" in inbox:
+        asked = {sender: spelled.tobytes() for sender, (spelled,) in inbox.each("words")}
+        words = Words(pa.array(asked.values()))
+        encoded = encode_words(Tokenizer.from_str(definition.value), words.vocabulary).take(words.codes)
+        senders, lengths = np.repeat(list(asked), words.counts), encoded.value_lengths().to_numpy()
+        yield send("lengths", inbox.address, senders, lengths)
+        yield send("ids", inbox.address, np.repeat(senders, lengths), encoded.values.to_numpy())
+
+
+def _cut_block(capacity: int, end_id: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
+    doc_ids, missing, bounds, codes, homes = inbox.open("block")
+    encoded = [[]] * len(doc_ids)
+    if "ids" in inbox:
+        replies = pa.LargeListArray.from_arrays(offsets(*inbox.open("lengths")), *inbox.open("ids"))
+        words = replies.take(reply_places(homes)[codes])
+        encoded = np.split(words.values.to_numpy(), words.offsets.to_numpy()[bounds[1:-1]])
+    yield _pieces(capacity, end_id, pa.array(doc_ids, mask=missing), encoded)
 
 
 def _best_packings(rows: DataFrame, shards: int, capacity: int, search: Search) -> DataFrame:

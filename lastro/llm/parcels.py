@@ -62,6 +62,13 @@ def _sending_order(to: np.ndarray) -> np.ndarray:
     return np.argsort(to.astype(np.min_scalar_type(to.max(initial=0))), kind="stable")
 
 
+def reply_places(asked: np.ndarray) -> np.ndarray:
+    """Where the reply to each entry that was sent to the addresses ``asked`` stands among all the replies."""
+    places = np.empty(len(asked), np.int64)
+    places[_sending_order(asked)] = np.arange(len(asked))
+    return places
+
+
 def send(kind: str, sender: int, to: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """Parcels that take each entry of the columns to its address in ``to``, in their order."""
     order = _sending_order(to)
@@ -97,8 +104,7 @@ class Inbox:
 
     def answers(self, kind: str, asked: np.ndarray) -> list[np.ndarray]:
         """One reply for each entry that was sent to the addresses ``asked``, in the order of those entries."""
-        places = np.empty(len(asked), np.int64)
-        places[_sending_order(asked)] = np.arange(len(asked))
+        places = reply_places(asked)
         return [column[places] for column in self.open(kind)]
 
     def forward(self, kind: str) -> pa.RecordBatch:

@@ -1,4 +1,5 @@
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -7,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from lastro.llm.bin_evolution import Island
-from lastro.llm.packing import Search, assemble_sequences, cut_pieces, pack_pieces
+from lastro.llm.packing import Search, assemble_sequences, cut_pieces, encode_words, pack_pieces
 from lastro.llm.queries import packed_documents
 from tests.builders import read_rows
 from tests.compare import rows_of
@@ -32,7 +33,7 @@ def triplets(bins: int) -> np.ndarray:
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_corpus"])
-def test_pieces_are_the_tokenizers_and_fill_the_fewest_sequences(spark, tokenizer_dir, request, folder):
+def test_pieces_are_the_tokenizers_and_fill_the_fewest_sequences(spark, tokenizer_dir, small_blocks, request, folder):
     data_dir, tokenizer = request.getfixturevalue(folder), Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json")
     expected = Counter()
     for doc in read_rows(data_dir, "documents"):
@@ -46,6 +47,23 @@ def test_pieces_are_the_tokenizers_and_fill_the_fewest_sequences(spark, tokenize
     assert max(loads) <= 2048 and len(loads) == math.ceil(sum(loads) / 2048)
 
 
+def test_words_encode_together_as_they_do_alone_however_they_are_normalised(tokenizer_dir):
+    tokenizer, rng = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json"), random.Random(0)
+    # Made-up words of letters, combining marks, characters that compose or expand, and Unicode spaces.
+    parts = [*"aE's1İΣ😀\u0301\u0323\u0344\u0f73\u0f72\u1100\u1161\u212b\u0958\xa0\u2003\x85\x00", "<|endoftext|>"]
+    words = ["".join(rng.choices(parts, k=rng.randint(1, 5))) for _ in range(20_000)]
+    together = encode_words(tokenizer, list(map(str.encode, words))).to_pylist()
+    assert together == [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+
+
+def test_texts_without_tokens_are_just_their_end(spark, tokenizer_dir, monkeypatch):
+    monkeypatch.setattr("lastro.llm.corpus.BLOCK_BYTES", 1)
+    monkeypatch.setattr("lastro.llm.packing._GROUP_BYTES", 2)
+    docs = documents(spark, [None, " ", "\xa0", "\xa0 !"])
+    pieces = cut_pieces(docs, f"{tokenizer_dir}/word_bpe_49k.json", end_id=7, by_word=True)
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in sorted(pieces.collect())] == [[7], [7], [7], [256, 7]]
+
+
 def test_sequences_hold_every_text(spark, tokenizer_dir, small_blocks):
     path, texts = f"{tokenizer_dir}/byte_bpe_50k.json", [text for _, text in odd_rows()]
     pieces = cut_pieces(documents(spark, texts), path, capacity=256, end_id=50256)
