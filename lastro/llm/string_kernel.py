@@ -12,7 +12,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 
-from lastro.llm.words import changes
+from lastro.llm.words import changes, offsets
 
 SUBSEQUENCE_LENGTH = 3
 DECAY = 0.6
@@ -52,20 +52,31 @@ class Landmarks:
 
     def __init__(self, strings: Sequence[str]):
         numbers, codes, weights = map(np.concatenate, zip(*subsequence_features(strings)))
-        self.subsequences, columns = np.unique(codes, return_inverse=True)
-        vectors = np.zeros((len(self.subsequences), len(strings)), np.float32)
-        vectors[columns, numbers] = weights
-        values, directions = np.linalg.eigh((vectors.T @ vectors).astype(float))
+        order = np.argsort(codes, kind="stable")
+        # For each subsequence in turn, the landmarks that have it and its weight in them.
+        self._owners, self._weights, self._count = numbers[order], weights[order], len(strings)
+        self.subsequences, self._sizes = np.unique(codes, return_counts=True)
+        self._starts = offsets(self._sizes)[:-1]
+        values, directions = np.linalg.eigh(self.kernel(strings))
         usable = values > _LEAST_EIGENVALUE
-        self.projection = vectors @ (directions[:, usable] / np.sqrt(values[usable])).astype(np.float32)
+        self._whitening = directions[:, usable] / np.sqrt(values[usable])
 
-    def embed(self, strings: Sequence[str]) -> np.ndarray:
-        embedded = np.zeros((len(strings), self.projection.shape[1]), np.float32)
+    def kernel(self, strings: Sequence[str]) -> np.ndarray:
+        kernel = np.zeros((len(strings), self._count))
         for numbers, places, weights in shared_features(strings, self.subsequences):
-            firsts = np.flatnonzero(changes(numbers))
-            for first, end in zip(firsts, [*firsts[1:], len(numbers)]):
-                embedded[numbers[first]] = weights[first:end].astype(np.float32) @ self.projection[places[first:end]]
-        return embedded
+            for own in np.split(np.arange(len(numbers)), np.flatnonzero(changes(numbers)))[1:]:
+                sizes = self._sizes[places[own]]
+                entries = np.arange(sizes.sum()) + np.repeat(self._starts[places[own]] - offsets(sizes)[:-1], sizes)
+                products = np.repeat(weights[own], sizes) * self._weights[entries]
+                kernel[numbers[own[0]]] = np.bincount(self._owners[entries], products, self._count)
+        return kernel
+
+    def embed(self, strings: Sequence[str]) -> np.ndarray:
+        return self.kernel(strings) @ self._whitening
+
+    def subsequence_weights(self, direction: np.ndarray) -> np.ndarray:
+        """The weights by which ``embed(x) @ direction`` is a sum over the subsequences of ``x``."""
+        return np.add.reduceat(self._weights * (self._whitening @ direction)[self._owners], self._starts)
 
 
 def shared_features(strings: Sequence[str], subsequences: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:

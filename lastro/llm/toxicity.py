@@ -26,12 +26,13 @@ from lastro.llm.string_kernel import Landmarks, shared_features
 from lastro.llm.words import ALPHANUMERIC, Words, changes
 
 LANDMARKS = 768
+MAX_INSULTS = 4000
 SEGMENT_CHARACTERS = 24
 
 _LEAST_SPELLED_LETTERS = 3
 _STEM_LENGTHS = (4, 5, 6, 7)
 _LABEL_NOISE = 0.01
-_ROUNDS = 3
+_MINING_PASSES = 3
 _NEW_NEGATIVES = 1500
 _PENALTY = 50.0
 _NEWTON_STEPS = 30
@@ -53,9 +54,12 @@ class ToxicityModel:
         return margins
 
 
-def fit_toxicity(examples: Examples, landmarks: int = LANDMARKS, seed: int = 0) -> ToxicityModel:
+def fit_toxicity(
+    examples: Examples, landmarks: int = LANDMARKS, max_insults: int = MAX_INSULTS, seed: int = 0
+) -> ToxicityModel:
     """Learn from labelled sentences or longer texts, as ``labelled_sample`` draws them.
 
+    The machine is trained on at most ``max_insults`` distinct toxic segments, drawn at random.
     Unless some segment speaks for the toxic examples against the clean ones, every text is clean.
     """
     rng = np.random.default_rng(seed)
@@ -68,12 +72,12 @@ def fit_toxicity(examples: Examples, landmarks: int = LANDMARKS, seed: int = 0)
 
     commonest = clean[np.argsort(-np.bincount(codes)[clean], kind="stable")[:_NEW_NEGATIVES]]
     negatives = rng.permutation(np.union1d(commonest, rng.choice(clean, _NEW_NEGATIVES)))
-    insults = list(segments[rng.permutation(positives)])
-    for remaining in reversed(range(_ROUNDS)):
+    insults = list(segments[rng.permutation(positives)[:max_insults]])
+    for remaining in reversed(range(_MINING_PASSES)):
         chosen = Landmarks([*insults[: landmarks // 2], *segments[negatives]][:landmarks])
         signs = np.repeat([1.0, -1.0], [len(insults), len(negatives)])
         *direction, bias = solve_machine(chosen.embed([*insults, *segments[negatives]]), signs)
-        model = ToxicityModel(chosen.subsequences, chosen.projection @ np.float32(direction), float(bias))
+        model = ToxicityModel(chosen.subsequences, chosen.subsequence_weights(np.array(direction)), float(bias))
         if remaining:
             margins = pd.Series(model.margins(segments[clean]), clean)
             closest = np.union1d(negatives, margins.nlargest(_NEW_NEGATIVES).index)

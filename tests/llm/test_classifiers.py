@@ -58,6 +58,13 @@ def test_disguised_insults_are_found_anywhere_in_a_text(spark, sentence_model):
     assert scores[len(texts) - 1]["segment"] == "nitwit"
 
 
+def test_an_insult_is_found_in_text_without_spaces():
+    rng = np.random.default_rng(0)
+    texts = ["".join(map(chr, rng.integers(0x4E00, 0x5E00, 60))) for _ in range(140)]
+    model = fit_toxicity(Examples(pa.array([f"笨蛋笨蛋{text}" for text in texts[:20]] + texts[20:]), np.arange(140) < 20))
+    assert (model.margins([f"笨蛋笨蛋{texts[99][:9]}", texts[99][:13]]) > 0).tolist() == [True, False]
+
+
 def test_only_toxic_rows_are_dropped(spark, sentence_model):
     docs = documents(spark, [(1, "kalo nitwit"), (1, "kalo mine"), (None, None)])
     assert set(drop_toxic(docs, sentence_model).collect()) == {
