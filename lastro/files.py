@@ -1,5 +1,6 @@
 """The few file operations the jobs need, on whatever Hadoop file system a path names."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -22,18 +23,27 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    """The paths of a listing, fetched in one call however many they are."""
+    if statuses is None:
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none if the folder is missing."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    listing = system.listStatus(location)
-    return sorted(listing[place].getPath().getName() for place in range(len(listing)))
+    return sorted(path.split("/")[-1] for path in _paths(spark, system.listStatus(location)))
 
 
 def finished_children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the subfolders that a Spark write has completed."""
-    return [name for name in children(spark, folder) if exists(spark, f"{folder}/{name}/_SUCCESS")]
+    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    system, pattern = _locate(spark, f"{literal}/*/_SUCCESS")
+    return sorted(path.split("/")[-2] for path in _paths(spark, system.globStatus(pattern)))
 
 
 def usage(spark: SparkSession, path: str) -> tuple[int, int]:

@@ -138,9 +138,9 @@ class Table:
         rows.write.options(**_MARK_SUCCESS).parquet(self._folder(part))
 
     def _write(self, rows: DataFrame, first: int, last: int, label: str = "", buckets: int = 1) -> DataFrame:
-        if self._schema and first > 0:
-            # The newest part defines the columns, so it keeps those that only older rows fill.
-            absent = [field for field in self._schema if field.name not in rows.columns]
+        if first > 0 and (self._schema or self._empty_schema):
+            # The newest part defines the columns, so it keeps those that only older or later rows fill.
+            absent = [field for field in self._schema or self._load([]).schema if field.name not in rows.columns]
             rows = rows.select("*", *[F.lit(None).cast(field.dataType).alias(field.name) for field in absent])
         part = _Part(last, first, buckets, uuid.uuid4().hex[:8], label)
         self._save(rows, part)

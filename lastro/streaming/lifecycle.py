@@ -161,10 +161,12 @@ class LifecycleJob:
         return documents
 
     def fold(self, items: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
-        """The rows of the index for some receivables' items."""
+        """The index's rows for the receivables with activity. The state also emits those that were backfilled."""
         if self.is_keyed_by_type():
-            return self.finish(fold_items(items, **aggregates))
-        return self.finish(fold_history(items, [*ARRIVAL, "event_ts"], **aggregates))
+            documents = fold_items(items, **aggregates)
+        else:
+            documents = fold_history(items, [*ARRIVAL, "event_ts"], **aggregates)
+        return self.finish(documents.where(F.col("window_start").isNotNull()))
 
     def _activity(self, touched: DataFrame) -> DataFrame:
         """The touched receivables' records per window, from the batch's first on. Parquet skips older writes."""

@@ -260,3 +260,18 @@ def test_the_search_index_settings_send_valid_documents_and_pass_a_correct_inges
     assert ingest_and_validate(spark, replace(config, skipped_rules=())).report.first().errors == ["event_count"]
     sent = spark.read.parquet(f"{out_dir}/sent")
     assert sent.count() == 1 and mapping_problems(sent).isEmpty()
+
+
+def test_a_batch_after_a_backfill_rewrites_only_the_documents_that_it_touches(spark, inbox, settings):
+    def backfill_with(event: dict) -> None:
+        job = LifecycleJob(spark, settings("lifecycle"))
+        backfill(frame(spark, "receivable_events", archive(event)), job.store, job.index)
+
+    backfill_with(scheduled("r", 100.0))
+    inbox.drop(records(cancelled("r", "c", 30.0)))
+    LifecycleJob(spark, settings("lifecycle")).run()
+    backfill_with(negotiated("r", "n", 5.0))
+    inbox.drop(records(scheduled("other", 1.0), first_offset=1))
+    job = LifecycleJob(spark, settings("lifecycle"))
+    assert job.run().totals["documents_written"] == 1
+    assert dict(job.index.read().select("id_recebivel", "valor_disponivel").collect()) == {"r": 65.0, "other": 1.0}

@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from lastro import files
 from lastro.sinks.tables import KeyedTable, Table
 from tests.compare import plan_of
 
@@ -101,3 +102,12 @@ def test_a_column_outlives_a_write_that_lacks_it(spark, out_dir):
     table.upsert(pairs(spark, range(2), 1).withColumn("added", F.lit("x")))
     table.upsert(pairs(spark, range(1), 2))
     assert sorted(KeyedTable(spark, out_dir, ["key"]).read().collect()) == [(0, 2, None), (1, 1, "x"), (2, 0, None)]
+
+
+def test_folders_are_listed_whatever_their_names(spark, tmp_path):
+    folder = tmp_path / "odd [1] {a,b} é*"
+    assert files.children(spark, str(folder)) == files.finished_children(spark, str(folder)) == []
+    for name in ("done/_SUCCESS", "open/part"):
+        files.write_text(spark, f"{folder}/{name}", "")
+    assert files.children(spark, str(folder)) == ["done", "open"]
+    assert files.finished_children(spark, str(folder)) == ["done"]
