@@ -1,7 +1,7 @@
 """Quality rules in built-in Spark functions alone: plain counts, and divergence from a language's norm.
 
 A document has two histograms: of its characters over a few classes, and of its words over the
-language's most common words and "any other". Each is compared with the language's reference by
+language's most common short words and "any other". Each is compared with the language's reference by
 Jensen-Shannon distance. Short texts stray from any reference by chance, so the limits widen as a
 text gets shorter, and below a least length a histogram is not judged at all.
 
@@ -13,18 +13,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastro.llm.corpus import WORD, computed, filled_text, settle, word_list
+from lastro.llm.corpus import WORD, computed, filled_text, settle
 from lastro.operators.joins import attach
 
 COMMON_WORDS = 24
+# Short words are a language's function words, whose use does not depend on the topic.
+SHORT_WORD_LETTERS = 4
 LEAST_REFERENCE_DOCUMENTS = 20
 
-# Classes after white space and lower-case or caseless letters; whatever is left counts as symbols.
-_LETTERS = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{M}]+"
+_PLAIN_LETTERS = r"[\p{Ll}\p{Lo}\p{M}]+"
+# The classes after white space and lower-case or caseless letters; whatever is left counts as symbols.
 _RARER_CLASSES = (r"\p{Lu}+", r"\p{N}+", r"[.,;:?'\"()\-]+")
 _CHARACTER_CLASSES = len(_RARER_CLASSES) + 3
 _REPEAT_WORDS = 5
-_ANY_LANGUAGE = ""
+_ANY_LANGUAGE = _ANY_LONG_WORD = ""
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,7 @@ class Limits:
     most_repeated_percent: int = 20
     character_distance: float = 0.2
     least_characters_judged: int = 100
-    word_distance: float = 0.4
+    word_distance: float = 0.3
     least_words_judged: int = 50
 
 
@@ -44,30 +46,37 @@ def language_references(docs: DataFrame, least_documents: int = LEAST_REFERENCE_
     with an empty ``lang`` pools all languages. It also stands for a null ``lang`` and for languages
     with fewer than ``least_documents`` texts.
     """
-    texts = computed(docs.select(_language(), filled_text().alias("text")), words=word_list("text"), rest=_rest("text"))
-    texts = texts.where(F.length("text") > 0)
+    texts = docs.select(_language(), filled_text().alias("text")).where(F.col("text") != "")
     own_and_pooled = F.explode(F.array_distinct(F.array("lang", F.lit(_ANY_LANGUAGE)))).alias("lang")
 
     # Shares are rounded, so that a median's state is at most a thousand counts.
-    shares = computed(texts, counts=_character_counts(), total=F.length("text"))
-    medians = [F.median(F.round(F.col("counts")[place] / F.col("total"), 3)) for place in range(_CHARACTER_CLASSES)]
+    medians = [F.median(F.round(F.col("shares")[place], 3)) for place in range(_CHARACTER_CLASSES)]
     characters = (
-        shares.select(own_and_pooled, "counts", "total", F.size("words").alias("n_words"))
+        computed(_with_characters(texts), shares=_shares(F.col("characters")))
+        .select(own_and_pooled, "shares")
         .groupBy("lang")
-        .agg(F.array(*medians).alias("characters"), F.count("*").alias("texts"), F.sum("n_words").alias("n_words"))
+        .agg(F.array(*medians).alias("characters"), F.count("*").alias("texts"))
         .where((F.col("texts") >= least_documents) | (F.col("lang") == _ANY_LANGUAGE))
     )
 
-    uses = docs.select(_language(), F.explode(word_list(F.lower("text"))).alias("word")).groupBy("lang", "word").count()
+    word = F.col("word")
+    uses = settle(
+        texts.select("lang", F.explode(_between_spaces()).alias("word"))
+        .where(word != "")
+        .groupBy("lang", F.when(_is_short(word), word).otherwise(_ANY_LONG_WORD).alias("word"))
+        .count()
+        .select(own_and_pooled, F.lower(word).alias("word"), "count")
+    )
+    totals = uses.groupBy("lang").agg(F.sum("count").alias("n_words"))
     common = (
-        uses.where(F.col("word").rlike(r"^\p{L}+$"))
-        .select(own_and_pooled, "word", "count")
+        uses.where(word.rlike(r"^\p{L}+$"))
         .groupBy("lang", "word")
         .agg(F.sum("count").alias("count"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word")))
         .where(F.col("rank") <= COMMON_WORDS)
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common"))
+        .join(totals.hint("merge"), "lang")
     )
     listed = F.coalesce("common", F.array())
     word_shares = F.transform(listed["count"], lambda count: count / F.col("n_words")).alias("word_shares")
@@ -90,12 +99,13 @@ def judge_documents(docs: DataFrame, references: DataFrame, limits: Limits = Lim
 
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     norm = F.coalesce("reference", pooled)
-    rows = computed(rows, words=word_list("text"), lines=lines, rest=_rest("text"), norm=norm)
-    padded = F.concat(F.lit(" "), F.lower(F.array_join("words", "  ")), F.lit(" "))
-    rows = computed(rows, runs=_word_runs("words"), characters=_character_counts(), padded=padded)
-    rows = computed(rows, repeats=_sorted_repeats("runs"), uses=F.transform("norm.common_words", _uses_of))
+    rows = computed(_with_characters(rows), words=F.array_remove("parts", ""), lines=lines, norm=norm)
+    padded = F.concat(F.lit(" "), F.lower(F.array_join(F.filter("words", _is_short), "  ")), F.lit(" "))
+    rows = computed(rows, hashed_runs=_hashed_runs(F.col("words")), padded=padded)
+    repeats = _likely_repeats(F.col("words"), F.col("hashed_runs"))
+    rows = computed(rows, repeats=repeats, uses=F.transform("norm.common_words", _uses_of))
 
-    n_words, n_characters = F.size("words").cast("long"), F.length("text")
+    n_words, n_characters = F.size("words").cast("long"), F.col("n_characters")
     class_histograms = F.col("characters"), F.col("norm.characters")
     word_histograms = _with_remainder(F.col("uses"), n_words), _with_remainder(F.col("norm.word_shares"), F.lit(1.0))
     rows = computed(
@@ -155,16 +165,23 @@ def _language() -> Column:
     return F.coalesce("lang", F.lit(_ANY_LANGUAGE)).alias("lang")
 
 
-def _rest(text: str) -> Column:
-    """The text without its white space and plain letters: a few percent of it, and quick to search."""
-    return F.regexp_replace(text, _LETTERS, "")
+def _between_spaces() -> Column:
+    """The words, and an empty string between any two spaces. Splitting at one character needs no pattern search."""
+    return F.split(F.regexp_replace("text", r"[\x09-\x0D]", " "), " ")
+
 
+def _is_short(word: Column) -> Column:
+    return F.length(word) <= SHORT_WORD_LETTERS
 
-def _character_counts() -> Column:
-    in_words, rest = F.length(F.array_join("words", "")), F.length("rest")
+
+def _with_characters(texts: DataFrame) -> DataFrame:
+    """Add the histogram ``characters``. The ``rest`` after spaces and plain letters is short and quick to search."""
+    without_plain = F.regexp_replace(F.regexp_replace("text", r"[a-z\x20\x09-\x0D]+", ""), _PLAIN_LETTERS, "")
+    texts = computed(texts, parts=_between_spaces(), rest=without_plain, n_characters=F.length("text"))
+    in_words, rest = F.col("n_characters") - F.size("parts") + 1, F.length("rest")
     rarer = [rest - F.length(F.regexp_replace("rest", pattern, "")) for pattern in _RARER_CLASSES]
     symbols = F.length(F.regexp_replace("rest", "|".join(_RARER_CLASSES), ""))
-    return F.array(F.length("text") - in_words, in_words - rest, *rarer, symbols)
+    return computed(texts, characters=F.array(F.col("n_characters") - in_words, in_words - rest, *rarer, symbols))
 
 
 def _uses_of(word: Column) -> Column:
@@ -172,16 +189,28 @@ def _uses_of(word: Column) -> Column:
     return (F.octet_length("padded") - F.octet_length(without)) / (F.octet_length(word) + 2)
 
 
-def _word_runs(words: str) -> Column:
-    steps = range(_REPEAT_WORDS)
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - _REPEAT_WORDS + 1, F.lit(0)))
-    return F.transform(firsts, lambda _, place: F.concat_ws(" ", *(F.get(words, place + step) for step in steps)))
+def _hashed_runs(words: Column) -> Column:
+    """For every run of words, sorted: a hash of some of them in the upper 32 bits, and its place in the lower."""
+
+    def hashed(first: Column, place: Column) -> Column:
+        some = first, F.get(words, place + _REPEAT_WORDS // 2), F.get(words, place + (_REPEAT_WORDS - 1))
+        return F.shiftleft(F.hash(*some).cast("long"), 32) + place
+
+    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - _REPEAT_WORDS + 1, F.lit(0))), hashed))
+
+
+def _likely_repeats(words: Column, hashed_runs: Column) -> Column:
+    """The runs that share their hash, spelled out with their places, equal ones side by side."""
+
+    def collides(entry: Column, rank: Column) -> Column:
+        before, after = (F.shiftright(entry.bitwiseXOR(F.get(hashed_runs, rank + step)), 32) for step in (-1, 1))
+        return (before == 0) | (after == 0)
 
+    def spelled(entry: Column) -> Column:
+        place = entry.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.array_join(F.slice(words, place + 1, _REPEAT_WORDS), " ").alias("run"), place.alias("place"))
 
-def _sorted_repeats(runs: str) -> Column:
-    """The runs with their places, equal ones side by side; none if all differ, which saves the sort."""
-    placed = F.transform(runs, lambda run, place: F.struct(run.alias("run"), place.alias("place")))
-    return F.when(F.size(F.array_distinct(runs)) < F.size(runs), F.sort_array(placed)).otherwise(F.array())
+    return F.sort_array(F.transform(F.filter(hashed_runs, collides), spelled))
 
 
 def _repeated_words(runs: Column) -> Column:
