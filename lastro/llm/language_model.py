@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -144,11 +145,14 @@ def _tally(parcels: DataFrame) -> tuple[int, int]:
 def _tokens(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of a block's distinct tokens, every token's place among them, and the tokens per text.
 
-    The end mark is the empty word. It is also the context of the next text's first token.
+    The end mark is the empty word. It is also the context of the next text's first token. Frequent
+    tokens come first, as small places compress well.
     """
     words = Words(block["text"], LOWER_CASED)
     codes = np.insert(words.codes, words.bounds[1:], len(words.vocabulary))
-    return word_hashes([*words.vocabulary, b""]), codes, words.counts + 1
+    by_frequency = np.argsort(-np.bincount(codes), kind="stable")
+    places = np.argsort(by_frequency).astype(np.int32)
+    return word_hashes([*words.vocabulary, b""])[by_frequency], places[codes], words.counts + 1
 
 
 def _pair_codes(codes: np.ndarray, distinct_words: int) -> np.ndarray:
@@ -228,7 +232,7 @@ def _seat_parent(prior: Prior, new_table: float, seed: int, sweep: int, inbox: I
     if "vocabulary" not in inbox:
         return
     rng = np.random.default_rng([seed, sweep, 1, inbox.address])
-    hashes, _, context_tables, customers = inbox.open("vocabulary")
+    hashes, counts, context_tables, customers = inbox.open("vocabulary")
     if "tables" in inbox:
         reported, as_context, as_word = inbox.open("tables")
         places = np.searchsorted(hashes, reported)
@@ -236,7 +240,7 @@ def _seat_parent(prior: Prior, new_table: float, seed: int, sweep: int, inbox: I
         customers += _sums(places, as_word, len(hashes))
     tables = draw_tables(customers, np.full(len(hashes), new_table), prior.parent_discount, rng)
     tally = (customers.sum(), tables.sum())
-    yield keep(f"word_seating_{sweep}", inbox.address, context_tables, customers, tables, tally=tally)
+    yield keep(f"word_seating_{sweep}", inbox.address, counts - context_tables, counts - customers, tables, tally=tally)
     if "tables" in inbox:
         openness = rng.gamma(prior.strength / prior.discount + context_tables, prior.discount).astype(np.float32)
         mass = rng.gamma(customers - prior.parent_discount * tables + new_table).astype(np.float32)
@@ -244,17 +248,25 @@ def _seat_parent(prior: Prior, new_table: float, seed: int, sweep: int, inbox: I
 
 
 def _combine_samples(sweeps: range, inbox: Inbox) -> Iterator[pa.RecordBatch]:
-    """Cells with their count and their tables beyond the first, summed over samples; words with every sample."""
+    """Cells with their count and their tables beyond the first, summed over samples; words with every sample.
+
+    Keys are held as the steps between them, and a word's seating as what it lacks of the word's count.
+    """
     if "single" in inbox:
         (singles,), (contexts, words, counts) = inbox.open("single"), inbox.open("shared")
         further = sum(inbox.open(f"cell_seating_{sweep}")[0] - 1 for sweep in sweeps)
         keys = np.append(singles, _cell_keys(contexts, words))
-        cells = keys, np.append(np.ones_like(singles), counts), np.append(np.zeros_like(singles), further)
+        cells = np.append(np.ones_like(singles), counts), np.append(np.zeros_like(singles), further)
         order = np.argsort(keys)
-        yield keep("cells", inbox.address, *(column[order] for column in cells))
+        yield keep("cells", inbox.address, _steps(keys[order]), *(column[order] for column in cells))
     if "vocabulary" in inbox:
+        hashes, counts, *_ = inbox.open("vocabulary")
         seatings = [column for sweep in sweeps for column in inbox.open(f"word_seating_{sweep}")]
-        yield keep("words", inbox.address, *inbox.open("vocabulary")[:2], *seatings)
+        yield keep("words", inbox.address, _steps(hashes), counts, *seatings)
+
+
+def _steps(keys: np.ndarray) -> np.ndarray:
+    return np.ediff1d(keys, to_begin=keys[:1])
 
 
 def _ask(side: int, number: int, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -274,12 +286,10 @@ def _answer(samples: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
     for kind, width in (("words", 1 + 3 * samples), ("cells", 2)):
         if f"{kind}_asked" not in inbox:
             continue
-        keys, *columns = inbox.open(kind) if kind in inbox else [np.zeros(0, np.uint8)] * (1 + width)
-        keys, columns = np.append(keys, np.zeros(1, keys.dtype)), [np.append(column, 0) for column in columns]
-        for sender, (asked,) in inbox.each(f"{kind}_asked"):
-            places = np.searchsorted(keys[:-1], asked)
-            places[keys[places] != asked] = -1
-            yield send(kind, inbox.address, np.full(len(asked), sender), *(column[places] for column in columns))
+        steps, *columns = inbox.open(kind) if kind in inbox else [np.zeros(0, np.int64)] * (1 + width)
+        places = pd.Index(np.cumsum(steps)).get_indexer(*inbox.open(f"{kind}_asked"))
+        replies = [np.append(column, 0)[places] for column in columns]
+        yield send(kind, inbox.address, inbox.senders(f"{kind}_asked"), *replies)
 
 
 def _score_block(summary: Summary, inbox: Inbox) -> Iterator[pa.RecordBatch]:
@@ -292,7 +302,8 @@ def _score_block(summary: Summary, inbox: Inbox) -> Iterator[pa.RecordBatch]:
 
     weight = pair_counts - prior.discount * ((pair_counts > 0) + further / samples)
     for sample, (parent_customers, parent_tables) in enumerate(summary.parents):
-        context_tables, customers, tables = seatings[3 * sample : 3 * sample + 3]
+        *lacking, tables = seatings[3 * sample : 3 * sample + 3]
+        context_tables, customers = counts - lacking
         new_table = prior.new_parent_table(parent_tables, summary.vocabulary_size)
         parent = (customers - prior.parent_discount * tables + new_table) / (prior.parent_strength + parent_customers)
         weight += (prior.strength + prior.discount * context_tables)[contexts] * parent[words] / samples

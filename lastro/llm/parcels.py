@@ -38,15 +38,21 @@ _BLOCKS_PER_PARTITION = 1_000_003
 
 
 def _compress(values: np.ndarray) -> bytes:
-    """Numbers shrink when like bytes stand together; hashes only when whole values repeat."""
+    """Numbers shrink when narrowed and when like bytes stand together; hashes only when whole values repeat."""
+    kind = values.dtype
+    if kind.kind == "i" and values.min(initial=0) >= 0 and (most := values.max(initial=0)) < 2**32:
+        values = values.astype(np.min_scalar_type(most))
     raw = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize)
-    return values.dtype.char.encode() + zstandard.compress((raw if values.dtype == np.uint64 else raw.T).tobytes(), 1)
+    packed = zstandard.compress((raw if kind == np.uint64 else raw.T).tobytes(), 1)
+    return f"{kind.char}{values.dtype.char}".encode() + packed
 
 
 def _expand(packed: bytes) -> np.ndarray:
-    kind = np.dtype(chr(packed[0]))
-    raw = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8)
-    return (raw if kind == np.uint64 else raw.reshape(kind.itemsize, -1).T.flatten()).view(kind)
+    kind, stored = (np.dtype(chr(code)) for code in packed[:2])
+    raw = np.frombuffer(zstandard.decompress(packed[2:]), np.uint8)
+    if kind != np.uint64:
+        raw = np.stack(raw.reshape(stored.itemsize, -1), axis=1).ravel()
+    return raw.view(stored).astype(kind, copy=False)
 
 
 def _parcel(kind: str, to: int, sender: int, columns: Sequence[np.ndarray], tally: Sequence[int] = ()) -> dict:
