@@ -61,14 +61,17 @@ def group_count(spark: SparkSession, size: int, group_bytes: int) -> int:
     return max(math.ceil(size / group_bytes), useful_tasks(spark, size))
 
 
+def even_slices(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
+    """Cut rows of the given sizes into even slices, each of at most ``most`` plus one row."""
+    before = offsets(sizes + 1)
+    firsts = np.flatnonzero(changes(before[:-1] * math.ceil(before[-1] / most) // max(before[-1], 1)))
+    return (batch.slice(first, end - first) for first, end in zip(firsts, [*firsts[1:], len(batch)]))
+
+
 def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into even blocks of at most ``BLOCK_BYTES`` of text plus one row. No text is cut."""
+    """Cut batches into blocks of about ``BLOCK_BYTES`` of text or less. No text is cut."""
     for batch in batches:
-        before = offsets(pc.binary_length(batch["text"]).to_numpy() + 1)
-        parts = math.ceil(before[-1] / BLOCK_BYTES)
-        firsts = np.flatnonzero(changes(before[:-1] * parts // max(before[-1], 1)))
-        for first, end in zip(firsts, [*firsts[1:], len(batch)]):
-            yield batch.slice(first, end - first)
+        yield from even_slices(batch, pc.binary_length(batch["text"]).to_numpy(), BLOCK_BYTES)
 
 
 def text_blocks(texts: pa.Array) -> Iterator[pa.Array]:

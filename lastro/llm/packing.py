@@ -145,10 +145,10 @@ def _list_words(groups: int, number: int, block: pa.RecordBatch) -> Iterator[pa.
 def _encode_group(definition: Broadcast, inbox: Inbox) -> Iterator[pa.RecordBatch]:
     yield inbox.forward("block")
     if "words" in inbox:
-        asked = {sender: spelled.tobytes() for sender, (spelled,) in inbox.each("words")}
-        words = Words(pa.array(asked.values()))
+        (spelled,) = inbox.open("words")
+        words = Words(pa.array([spelled.tobytes()]))
         encoded = encode_words(Tokenizer.from_str(definition.value), words.vocabulary).take(words.codes)
-        senders, lengths = np.repeat(list(asked), words.counts), encoded.value_lengths().to_numpy()
+        senders, lengths = inbox.senders("words")[spelled == ord(" ")], encoded.value_lengths().to_numpy()
         yield send("lengths", inbox.address, senders, lengths)
         yield send("ids", inbox.address, np.repeat(senders, lengths), encoded.values.to_numpy())
 

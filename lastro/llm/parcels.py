@@ -3,6 +3,11 @@
 A *parcel* is a row that holds all entries going from one sender to one address, as compressed
 numpy columns. Senders and addresses are numbered blocks of documents or groups of keys, much as
 MLlib's ALS exchanges blocks of factors.
+
+With millions of addresses, such parcels would hold an entry or two each. So a sender makes at most
+``FAN_OUT``: beyond that, *mixed* parcels carry the entries of all addresses with one remainder, with
+address and sender as their first two columns. A further shuffle pools those of many senders and cuts
+them by address, which keeps hundreds of entries to a row for up to ``FAN_OUT`` squared addresses.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -13,12 +18,12 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from lastro.llm.corpus import blocks, ids_and_texts, text_key
+from lastro.llm.corpus import blocks, even_slices, ids_and_texts, text_key
 from lastro.llm.words import changes
 
 _LAYOUT = pa.schema(
@@ -33,6 +38,10 @@ _LAYOUT = pa.schema(
 )
 PARCELS = from_arrow_schema(_LAYOUT)
 
+FAN_OUT = 4096
+
+_POOLED_ENTRIES = 1 << 21
+_MOST_TASKS = 200_000
 # A prime, so that block numbers spread evenly over any number of tasks.
 _BLOCKS_PER_PARTITION = 1_000_003
 
@@ -55,7 +64,7 @@ def _expand(packed: bytes) -> np.ndarray:
     return raw.view(stored).astype(kind, copy=False)
 
 
-def _parcel(kind: str, to: int, sender: int, columns: Sequence[np.ndarray], tally: Sequence[int] = ()) -> dict:
+def _parcel(kind: str, to: int, sender: int | None, columns: Sequence[np.ndarray], tally: Sequence[int] = ()) -> dict:
     return dict(zip(_LAYOUT.names, (to, sender, len(columns[0]), list(map(_compress, columns)), list(tally), kind)))
 
 
@@ -75,38 +84,64 @@ def reply_places(asked: np.ndarray) -> np.ndarray:
     return places
 
 
-def send(kind: str, sender: int, to: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """Parcels that take each entry of the columns to its address in ``to``, in their order."""
+def _by_address(to: np.ndarray, columns: Sequence[np.ndarray]) -> Iterator[tuple[int, list[np.ndarray]]]:
     order = _sending_order(to)
     parts = np.split(order, np.flatnonzero(changes(to[order])))[1:]
-    parcels = [_parcel(kind, int(to[part[0]]), sender, [column[part] for column in columns]) for part in parts]
+    return ((int(to[part[0]]), [column[part] for column in columns]) for part in parts)
+
+
+def send(kind: str, sender: int, to: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """Parcels that take each entry of the columns to its address in ``to``, in their order."""
+    if to.max(initial=0) >= FAN_OUT and len(pa.array(to).unique()) > FAN_OUT:
+        to, sender, columns = to % FAN_OUT, None, (to.astype(np.int64), np.full(len(to), sender), *columns)
+    parcels = [_parcel(kind, address, sender, part) for address, part in _by_address(to, columns)]
     return pa.RecordBatch.from_pylist(parcels, _LAYOUT)
 
 
+def _end_to_end(packed: Iterable[list[bytes]]) -> list[np.ndarray]:
+    return [np.concatenate(list(map(_expand, parts))) for parts in zip(*packed)]
+
+
+def _sorted_out(parcels: list[dict]) -> list[dict]:
+    """The same entries, with the mixed parcels pooled and cut so that each is for one address."""
+    result = [parcel for parcel in parcels if parcel["sender"] is not None]
+    mixed = sorted((parcel for parcel in parcels if parcel["sender"] is None), key=itemgetter("kind"))
+    for kind, same in groupby(mixed, itemgetter("kind")):
+        columns = _end_to_end(parcel["columns"] for parcel in same)
+        result += [_parcel(kind, address, None, part) for address, part in _by_address(columns[0], columns)]
+    return result
+
+
 class Inbox:
-    """The parcels that have reached one address, in the order of their senders."""
+    """The entries that have reached one address, in the order of their senders."""
 
     def __init__(self, address: int, parcels: Iterable[dict]):
         self.address = address
-        self._by_kind = {kind: list(same) for kind, same in groupby(parcels, itemgetter("kind"))}
+        self._by_kind = {}
+        for parcel in parcels:
+            self._by_kind.setdefault(parcel["kind"], []).append(parcel)
 
     def __contains__(self, kind: str) -> bool:
         return kind in self._by_kind
 
     def open(self, kind: str) -> list[np.ndarray]:
         """The columns of all parcels of a kind, end to end."""
-        columns = zip(*(parcel["columns"] for parcel in self._by_kind[kind]))
-        return [np.concatenate(list(map(_expand, parts))) for parts in columns]
-
-    def each(self, kind: str) -> Iterator[tuple[int, list[np.ndarray]]]:
-        """The sender and the columns of one parcel of a kind after the other."""
-        for parcel in self._by_kind[kind]:
-            yield parcel["sender"], list(map(_expand, parcel["columns"]))
+        parcels = self._by_kind[kind]
+        columns = _end_to_end(parcel["columns"][2 if parcel["sender"] is None else 0 :] for parcel in parcels)
+        if all(parcel["sender"] is not None for parcel in parcels):
+            return columns
+        order = _sending_order(self._senders_as_arrived(kind))
+        return [column[order] for column in columns]
 
     def senders(self, kind: str) -> np.ndarray:
         """Who sent each entry that ``open`` gives."""
-        parcels = self._by_kind[kind]
-        return np.repeat([parcel["sender"] for parcel in parcels], [parcel["entries"] for parcel in parcels])
+        return np.sort(self._senders_as_arrived(kind), kind="stable")
+
+    def _senders_as_arrived(self, kind: str) -> np.ndarray:
+        def of(sender: int | None, entries: int, columns: list[bytes], **_) -> np.ndarray:
+            return _expand(columns[1]) if sender is None else np.full(entries, sender)
+
+        return np.concatenate([of(**parcel) for parcel in self._by_kind[kind]])
 
     def answers(self, kind: str, asked: np.ndarray) -> list[np.ndarray]:
         """One reply for each entry that was sent to the addresses ``asked``, in the order of those entries."""
@@ -133,16 +168,30 @@ def from_blocks(docs: DataFrame, work: Callable[[int, pa.RecordBatch], Iterable[
 
 def deliver(
     parcels: DataFrame,
-    tasks: int,
+    groups: int,
     work: Callable[[Inbox], Iterator[pa.RecordBatch]],
     schema: StructType | str = PARCELS,
 ) -> DataFrame:
-    """Shuffle parcels by address, evenly over so many tasks, and apply ``work`` to each inbox."""
+    """Shuffle parcels by address and apply ``work`` to each inbox. A task can hold one in ``groups`` of them all."""
+    tasks, slot = min(groups, _MOST_TASKS), F.col("to") % FAN_OUT
+    if groups > FAN_OUT:
+        pool = slot + F.spark_partition_id() % -(-tasks // FAN_OUT) * FAN_OUT
+        parcels, slot = _dealt(parcels, pool, tasks).mapInArrow(_pool, PARCELS), F.col("to")
 
     def each_inbox(batches):
         arrived = (parcel for batch in batches for parcel in batch.to_pylist())
-        for address, same in groupby(arrived, itemgetter("to")):
-            yield from work(Inbox(address, same))
+        for _, in_slot in groupby(arrived, itemgetter("slot")):
+            for address, same in groupby(sorted(_sorted_out(list(in_slot)), key=itemgetter("to")), itemgetter("to")):
+                yield from work(Inbox(address, same))
+
+    return _dealt(parcels, slot, tasks).sortWithinPartitions("slot", "sender").mapInArrow(each_inbox, schema)
+
+
+def _dealt(parcels: DataFrame, slot: Column, tasks: int) -> DataFrame:
+    return parcels.withColumn("slot", slot).repartitionById(tasks, (F.col("slot") % tasks).cast("int"))
+
 
-    dealt = parcels.repartitionById(tasks, F.pmod("to", F.lit(tasks)).cast("int"))
-    return dealt.sortWithinPartitions("to", "kind", "sender").mapInArrow(each_inbox, schema)
+def _pool(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for some in even_slices(batch, batch["entries"].to_numpy(), _POOLED_ENTRIES):
+            yield pa.RecordBatch.from_pylist(_sorted_out(some.to_pylist()), _LAYOUT)

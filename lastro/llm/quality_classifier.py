@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 
 from lastro.llm.corpus import blocks, ids_and_texts, map_blocks, text_blocks
 from lastro.llm.labelled import Examples
-from lastro.llm.parcels import PARCELS, Inbox, deliver, keep
 from lastro.llm.words import Words, run_hashes, word_hashes
 
 DIMENSIONS = 64
@@ -32,6 +31,7 @@ _SLOTS_PER_SHAPE = 2048
 _SLOTS = _SHAPES * _SLOTS_PER_SHAPE
 _INDEX_SIGNS = (1, 1, -1, -1)
 _TABLE_PARTS = 200
+_PART = "part long, sums binary"
 _REPEAT_LENGTHS = (1, 2, 5)
 _STEPS, _BATCH, _LEARNING_RATE, _WEIGHT_DECAY = 2000, 128, 0.005, 1e-3
 _CALIBRATION_SHARE = 0.2
@@ -62,12 +62,11 @@ class QualityModel:
 
 def word_vectors(docs: DataFrame) -> np.ndarray:
     """A unit context vector for each slot, from every word of the documents; 13 MB whatever the corpus."""
-    sums = ids_and_texts(docs).select("text").mapInArrow(_context_sums, PARCELS)
-    tasks = min(_TABLE_PARTS, docs.sparkSession.sparkContext.defaultParallelism)
-    parts = deliver(sums, tasks, _add_up, "part long, sums binary").toArrow()
+    sums = ids_and_texts(docs).select("text").mapInArrow(_context_sums, _PART)
+    parts = sums.repartition("part").mapInArrow(_add_up, _PART).toArrow()
     table = np.zeros((_TABLE_PARTS, _SLOTS // _TABLE_PARTS, DIMENSIONS), np.float32)
     for part, values in zip(parts["part"].to_pylist(), parts["sums"].to_pylist()):
-        table[part].flat = np.frombuffer(values, np.float32)
+        table[part].flat = np.frombuffer(values, np.int64)
     table = table.swapaxes(0, 1).reshape(_SLOTS, DIMENSIONS)
     return table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1)
 
@@ -175,11 +174,17 @@ def _context_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for word, neighbour in ((left, right), (right, left)):
             for sign, position in zip(_INDEX_SIGNS, positions):
                 np.add.at(sums, word * DIMENSIONS + position[neighbour], sign)
-    for part in range(_TABLE_PARTS):
-        if (values := sums.reshape(_SLOTS, DIMENSIONS)[part::_TABLE_PARTS]).any():
-            yield keep("sums", part, values.ravel())
+    parts = {part: sums.reshape(_SLOTS, DIMENSIONS)[part::_TABLE_PARTS] for part in range(_TABLE_PARTS)}
+    yield from _as_rows(parts)
 
 
-def _add_up(inbox: Inbox) -> Iterator[pa.RecordBatch]:
-    total = sum(values for _, (values,) in inbox.each("sums"))
-    yield pa.record_batch({"part": [inbox.address], "sums": [total.astype(np.float32).tobytes()]})
+def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = {}
+    for batch in batches:
+        for part, values in zip(batch["part"].to_pylist(), batch["sums"]):
+            totals[part] = totals.get(part, 0) + np.frombuffer(values.as_buffer(), np.int64)
+    yield from _as_rows(totals)
+
+
+def _as_rows(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch({"part": [part], "sums": [sums.tobytes()]}) for part, sums in parts.items())

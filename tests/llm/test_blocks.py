@@ -2,13 +2,14 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lastro.llm.corpus import text_blocks
-from lastro.llm.parcels import Inbox, send
+from lastro.llm.parcels import deliver, from_blocks, keep, send
 from lastro.llm.words import LOWER_CASED, Words, run_hashes
-from tests.llm.corpora import ascii_lower, words_of
+from tests.llm.corpora import ascii_lower, documents, words_of
 
 
 @settings(deadline=None, database=None)
@@ -36,10 +37,25 @@ def test_blocks_are_bounded_and_lose_no_text(small_blocks):
     assert all(sum(map(len, block[:-1])) <= 2000 for block in cut)
 
 
-def test_replies_come_back_in_the_order_of_the_questions():
-    asked, values = np.array([2, 0, 2, 700, 0]), np.array([-5, 2**40, 7, 0, 9])
-    replies = []
-    for parcel in send("question", 1, asked, values).to_pylist():
-        inbox = Inbox(parcel["to"], [parcel])
-        replies += send("reply", inbox.address, inbox.senders("question"), inbox.open("question")[0] / 2).to_pylist()
-    assert Inbox(1, replies).answers("reply", asked)[0].tolist() == (values / 2).tolist()
+@pytest.mark.parametrize(("fan_out", "groups"), [(4096, 9), (3, 2), (3, 9)], ids=["direct", "mixed", "pooled"])
+def test_replies_come_back_in_the_order_of_the_questions(spark, small_blocks, monkeypatch, fan_out, groups):
+    monkeypatch.setattr("lastro.llm.parcels.FAN_OUT", fan_out)
+
+    def ask(number, block):
+        values = np.random.default_rng(number).integers(-5, 2**40, 500)
+        asked = values % (9 if block["doc_id"][0].as_py() % 2 else 2)
+        questions = send("question", number, asked, values)
+        assert len(questions) <= fan_out
+        return questions, keep("memory", number, asked, values)
+
+    def answer(inbox):
+        yield inbox.forward("memory")
+        if "question" in inbox:
+            yield send("reply", inbox.address, inbox.senders("question"), inbox.open("question")[0] / 2 + inbox.address)
+
+    def compare(inbox):
+        asked, values = inbox.open("memory")
+        yield pa.record_batch({"right": inbox.answers("reply", asked)[0] == values / 2 + asked})
+
+    replies = deliver(from_blocks(documents(spark, ["x" * 1999] * 12), ask), groups, answer)
+    assert deliver(replies, groups, compare, "right boolean").groupBy("right").count().collect() == [(True, 6000)]

@@ -91,6 +91,7 @@ def test_scores_do_not_depend_on_blocks_and_scratch_tables_are_removed(spark, mo
     assert model.summary.side == 3
     whole = by_key(score_documents(documents(spark, texts, 1), model), "doc_id")
     monkeypatch.setattr("lastro.llm.corpus.BLOCK_BYTES", 500)
+    monkeypatch.setattr("lastro.llm.parcels.FAN_OUT", 4)
     assert by_key(score_documents(documents(spark, texts, 4), model), "doc_id") == whole
     assert not any(
         name.startswith("language_model") for name in os.listdir(f"{shared_folder(spark).removeprefix('file:')}/lastro")
