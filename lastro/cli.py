@@ -21,6 +21,8 @@ from lastro.plans.store_loads import backfill
 from lastro.schema import RECEIVABLE
 from lastro.session import create_session, output_folder
 from lastro.sources.tables import read_archive, read_documents, read_items, table_path
+from lastro.streaming.acceptance import AcceptanceRun
+from lastro.streaming.index_feed import IndexFeedJob
 from lastro.streaming.intake import drop_retries, split_dead_letters
 from lastro.streaming.lifecycle import GenericLifecycleJob, LifecycleJob, PagedLifecycleJob
 from lastro.streaming.monitoring import ProgressLog, global_totals, topic_rates
@@ -32,6 +34,7 @@ INGESTS = {
     "lifecycle": LifecycleJob,
     "generic": GenericLifecycleJob,
     "paged": PagedLifecycleJob,
+    "index-feed": IndexFeedJob,
     "window-history": WindowHistoryJob,
 }
 WATCHES = {
@@ -103,6 +106,17 @@ def ingest_then_validate(args: argparse.Namespace) -> int:
     return validation.exit_code
 
 
+def accept(args: argparse.Namespace) -> int:
+    """Publish and ingest an archive, if one is given, and validate the result; exit with 1 on any failure."""
+    run = AcceptanceRun(_session(), args.out)
+    if args.data:
+        run.publish(read_archive(run.spark, args.data))
+        run.run()
+    validation = run.validate()
+    print(validation)
+    return validation.exit_code
+
+
 def measure(args: argparse.Namespace) -> None:
     """Time an ingest of what is waiting, and save a record of the run."""
     _print_figures(measure_ingest(_session(), args.config))
@@ -228,6 +242,10 @@ def _parser() -> argparse.ArgumentParser:
     configured("ingest-and-validate", ingest_then_validate)
     configured("measure", measure)
 
+    acceptance = command("accept", accept)
+    acceptance.add_argument("--data", **data_option)
+    acceptance.add_argument("--out", required=True, help="folder for the run's topics, tables and reports")
+
     watcher = configured("watch", watch)
     watcher.add_argument("name", choices=WATCHES)
     watcher.add_argument("--out", required=True, help="folder for the job's tables and checkpoint")

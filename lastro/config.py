@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from lastro.operators.decode import FIELD_TYPES
+from lastro.operators.fold import PAGE_ENTRIES
 from lastro.schema import TABLES, TOPICS
 from lastro.sources.feeds import Feed, kafka_feed, landing_feed, table_feed
 from lastro.sources.tables import table_path
@@ -43,6 +44,7 @@ class JobConfig:
         id_path, sort_key_path: JSON paths of the store key, for the jobs without a fixed schema.
         added_fields: members to store besides the fixed schema's, with their types.
         keep_every_operation: key the store by operation too, so none overwrites another.
+        page_entries: the most operations in one row of a paged index.
         store_seed, index_seed: Parquet tables that a new store or index starts as a copy of.
         index_connector: ``format`` and options of a connector that also receives the documents,
             with dates and window bounds in the form that a search index accepts.
@@ -66,6 +68,7 @@ class JobConfig:
     sort_key_path: str = "$.tipo_evento"
     added_fields: Mapping[str, str] = field(default_factory=dict)
     keep_every_operation: bool = False
+    page_entries: int = PAGE_ENTRIES
     store_seed: str | None = None
     index_seed: str | None = None
     index_connector: Mapping[str, str] | None = None

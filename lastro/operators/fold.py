@@ -92,21 +92,26 @@ def fold_items(items: DataFrame, **aggregates: Column) -> DataFrame:
         return F.first(F.when(is_type(kind), fields), ignorenulls=True)
 
     base = item(SCHEDULING, _base_fields(items))
+    entries = {kind: item(kind, F.struct(*kind.entry_fields)) for kind in OPERATIONS}
+    return _documents(items, base, {**document_parts(base, entries), **aggregates})
+
+
+def document_parts(base: Column, entries: Mapping[Operation, Column]) -> dict[str, Column]:
+    """A document's lists, counts, totals and balance from its scheduling and one entry, or null, per type."""
     parts, balance = {}, exact(base[ORIGINAL])
-    for kind in OPERATIONS:
-        entry = item(kind, F.struct(*kind.entry_fields))
+    for kind, entry in entries.items():
         parts[kind.entries] = F.when(entry.isNotNull(), F.array(entry)).otherwise(F.array())
         parts[kind.count] = entry.isNotNull().cast("int")
         parts[kind.total] = F.coalesce(entry[kind.amount], F.lit(0.0))
         balance -= exact(entry[kind.amount])
-    return _documents(items, base, {**parts, BALANCE: cents(balance), **aggregates})
+    return {**parts, BALANCE: cents(balance)}
 
 
-def finish_documents(documents: DataFrame) -> DataFrame:
+def finish_documents(documents: DataFrame, *further_fields: str) -> DataFrame:
     """Documents as the main index holds them: '' or 0 for what is missing, and the write time."""
     defaults = {**dict.fromkeys((PAYMENT, DUE_DATE, "event_ts"), ""), **dict.fromkeys((*CODES, ORIGINAL), 0)}
     written_at = utc_text(F.current_timestamp()).alias("ultima_atualizacao")
-    return documents.fillna(defaults).select(*INDEX_FIELDS, written_at)
+    return documents.fillna(defaults).select(*INDEX_FIELDS, written_at, *further_fields)
 
 
 def rebuild_documents(items: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lastro.functions.columns import named, names_where
 from lastro.functions.documents import listed_count
 from lastro.functions.events import is_type, own_amount, type_total
-from lastro.functions.money import TOLERANCE, Amount, differs, exact
+from lastro.functions.money import TOLERANCE, Amount, cents, differs, exact
 from lastro.schema import CANCELLATION, NEGOTIATION, ORIGINAL, RECEIVABLE, SCHEDULING, TYPE
 from lastro.session import output_folder
 from lastro.sinks.reports import write_json_lines
@@ -57,6 +57,27 @@ def comparison_rules(tolerance: Decimal = TOLERANCE) -> dict[str, Column]:
     }
 
 
+def _findings() -> Column:
+    """For each rule among a document's ``errors``, the two figures that it compared."""
+    figures = {
+        "no_events": ("quantidade_eventos", "store_events"),
+        "event_count": ("quantidade_eventos", "store_events"),
+        "cancel_count": (CANCELLATION.count, "store_cancellations"),
+        "negotiation_count": (NEGOTIATION.count, "store_negotiations"),
+        "original_value": (ORIGINAL, "store_original"),
+        "cancel_total": (cents(exact(CANCELLATION.total)), cents("store_cancelled")),
+        "negotiation_total": (cents(exact(NEGOTIATION.total)), cents("store_negotiated")),
+        "cancel_list": ("listed_cancellations", "store_cancellations"),
+        "negotiation_list": ("listed_negotiations", "store_negotiations"),
+    }
+    layout = "struct<rule_name: string, doc_value: double, store_value: double>"
+    findings = [
+        F.when(F.array_contains("errors", rule), F.struct(F.lit(rule), *sides).cast(layout))
+        for rule, sides in figures.items()
+    ]
+    return F.array_compact(F.array(*findings)).alias("findings")
+
+
 def reconcile(
     documents: DataFrame,
     items: DataFrame,
@@ -87,14 +108,6 @@ def reconcile(
         .when(F.col("store_events") == 0, F.lit(["no_events"]))
         .otherwise(names_where({name: broken & F.lit(name not in skipped_rules) for name, broken in rules.items()}))
     )
-    amounts = {
-        "doc_original": F.col(ORIGINAL),
-        "store_original": F.col("store_original"),
-        "doc_cancelled": F.col(CANCELLATION.total),
-        "store_cancelled": Amount.held_in("store_cancelled").as_double(),
-        "doc_negotiated": F.col(NEGOTIATION.total),
-        "store_negotiated": Amount.held_in("store_negotiated").as_double(),
-    }
     return (
         subjects.join(_store_facts(items), RECEIVABLE, "left")
         .fillna({"document_exists": False, **dict.fromkeys(_STORE_COUNTS, 0)})
@@ -110,7 +123,7 @@ def reconcile(
             "store_cancellations",
             F.col(NEGOTIATION.count).alias("doc_negotiations"),
             "store_negotiations",
-            F.struct(*named(amounts)).alias("amounts"),
+            _findings(),
         )
     )
 
@@ -157,7 +170,7 @@ def consistency_check_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Check every document against its stored events and save the report."""
     report_dir = output_folder(spark, out_dir, "consistency")
     validation = validate(read_documents(spark, data_dir), read_items(spark, data_dir), report_dir)
-    return validation.report.drop("document_exists", "amounts")
+    return validation.report.drop("document_exists", "findings")
 
 
 def consistency_listed_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -171,6 +184,13 @@ def consistency_listed_ids(spark: SparkSession, data_dir: str, out_dir: str | No
     return validation.report.where(_failed()).select(RECEIVABLE, "document_exists", "store_events", "errors")
 
 
+def consistency_findings_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List every broken rule with the document's figure beside the store's, and save the report."""
+    report_dir = output_folder(spark, out_dir, "consistency")
+    validation = validate(read_documents(spark, data_dir), read_items(spark, data_dir), report_dir)
+    return validation.report.select(RECEIVABLE, F.inline("findings"))
+
+
 def summarise(checks: DataFrame) -> DataFrame:
     """Failures and success rate per rule, and for ``any`` rule, against the targets."""
     broken = {rule: F.array_contains("errors", rule) for rule in ("no_events", *comparison_rules())}

@@ -27,8 +27,9 @@ from lastro.functions.money import finite
 from lastro.functions.payloads import ATTRIBUTE, members, typed_attributes
 from lastro.functions.times import window_floor
 from lastro.operators.decode import column_name, decode, key_by_paths, rejection_reason
-from lastro.operators.fold import INDEX_FIELDS, PAGE_ENTRIES, entry_pages, finish_documents, fold_history, fold_items
+from lastro.operators.fold import INDEX_FIELDS, entry_pages, finish_documents, fold_history, fold_items
 from lastro.operators.items import ITEM_FIELDS, OPERATION_KEY, TYPE_KEY, item_columns, typed_items, with_key
+from lastro.operators.joins import attach
 from lastro.operators.latest import keep_last
 from lastro.plans.documents import conform_to_mapping
 from lastro.schema import (
@@ -62,6 +63,11 @@ _TRACKING = {
 _FOLDED = (TYPE, *BASE_FIELDS, "event_ts", *(name for kind in OPERATIONS for name in kind.entry_fields))
 
 
+def latest_of_each_type() -> dict[str, Column]:
+    """Aggregates, by the type's name, of what a fold needs of the item that arrived last."""
+    return {kind.name: F.max_by(F.struct(*_FOLDED), F.when(is_type(kind), F.struct(*ARRIVAL))) for kind in EVENT_TYPES}
+
+
 def _payload_if_rejected() -> Column:
     return F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
 
@@ -88,7 +94,7 @@ class LifecycleJob:
         self.prepare()
         feed = feed or self.config.open_feed(self.spark)
         records, checkpoint = self.decode(feed.for_parsing()), self.config.checkpoint
-        if not self._keeps_state(feed):
+        if not self.keeps_state(feed):
             return run_stream(feed, records, screened(self.dead_letters, self.process), checkpoint)
 
         def handle(batch: DataFrame, label: str) -> Mapping[str, int]:
@@ -175,7 +181,7 @@ class LifecycleJob:
         activity = F.struct("window_start", F.sum("window_events").alias("events"))
         return recent.groupBy(RECEIVABLE, "window_start").agg(activity.alias("activity")).drop("window_start")
 
-    def _keeps_state(self, feed: Feed) -> bool:
+    def keeps_state(self, feed: Feed) -> bool:
         """The first start settles this, as a checkpoint holds for one plan."""
         if files.exists(self.spark, f"{self.config.checkpoint}/metadata"):
             return files.exists(self.spark, self._handed_over)
@@ -187,7 +193,7 @@ class LifecycleJob:
         arriving = arriving.select(RECEIVABLE, *_FOLDED, *ARRIVAL)
         self._hand_over(arriving.columns)
         stored = self.spark.readStream.schema(arriving.schema).option("recursiveFileLookup", "true")
-        latest = [F.max_by(F.struct(*_FOLDED), F.when(is_type(kind), F.struct(*ARRIVAL))) for kind in EVENT_TYPES]
+        latest = latest_of_each_type().values()
         return (
             arriving.union(stored.parquet(self._handed_over))
             .groupBy(RECEIVABLE)
@@ -261,26 +267,27 @@ class LifecycleJob:
 class PagedLifecycleJob(LifecycleJob):
     """Ingest that keeps every operation, and indexes each document in pages so that no row outgrows a task.
 
-    Page 1 is the document, with totals and counts over all operations and the first ``page_entries``
-    of them listed. Further pages hold only the id and the lists that continue them.
+    Operations fill the pages in the order of their store key, and page 1 exists even without any.
+    Every page repeats the rest of the document.
     """
 
-    def __init__(self, spark: SparkSession, config: JobConfig, page_entries: int = PAGE_ENTRIES):
+    def __init__(self, spark: SparkSession, config: JobConfig):
         if config.index_seed:
             raise ValueError("an index of pages starts empty; leave index_seed unset")
         super().__init__(spark, replace(config, keep_every_operation=True))
-        layout = f"{TABLES['lifecycle_docs']}, page_no bigint"
-        self.index = KeyedTable(spark, config.index, [RECEIVABLE, "page_no"], layout)
-        self._page_entries = page_entries
+        self.index = KeyedTable(
+            spark, config.index, [RECEIVABLE, "page_no"], f"{TABLES['lifecycle_docs']}, page_no int"
+        )
 
     def fold(self, items: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         items, lists = pin(items), [kind.entries for kind in OPERATIONS]
         # The whole lists are dropped from the plan, and so are never collected.
-        documents = super().fold(items, aggregates).withColumn("page_no", F.lit(1))
-        order = [*ARRIVAL, "event_ts", TYPE, "item_key"]
-        pages = entry_pages(items.where(is_type(*OPERATIONS)), order, self._page_entries)
-        joined = documents.drop(*lists).join(pages, [RECEIVABLE, "page_no"], "full")
-        return joined.withColumns({name: F.coalesce(name, F.array()) for name in lists}).select(*documents.columns)
+        documents = pin(super().fold(items, aggregates).drop(*lists))
+        pages = entry_pages(items.where(is_type(*OPERATIONS)), [TYPE, "item_key"], self.config.page_entries)
+        unlisted = documents.where(sum(F.col(kind.count) for kind in OPERATIONS) == 0)
+        empty_pages = unlisted.withColumns({"page_no": F.lit(1), **dict.fromkeys(lists, F.array())})
+        every_page = attach(pages, documents, RECEIVABLE, ["page_no"]).unionByName(empty_pages)
+        return every_page.withColumn("page_no", F.col("page_no").cast("int"))
 
 
 class GenericLifecycleJob(LifecycleJob):
@@ -347,11 +354,11 @@ def lifecycle_stream_job(
 
 
 def operation_keyed_stream_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, page_entries: int = PAGE_ENTRIES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: str | None = None
 ) -> DataFrame:
     """Stream the topics into a copy of the store that keeps every operation; return the documents in pages."""
-    config = replace(seeded_replay(data_dir, output_folder(spark, out_dir, "operation_keyed")), index_seed=None)
-    job = PagedLifecycleJob(spark, config, page_entries)
+    settings = seeded_replay(data_dir, output_folder(spark, out_dir, "operation_keyed"), config)
+    job = PagedLifecycleJob(spark, replace(settings, index_seed=None))
     job.run()
     return job.index.read().select(RECEIVABLE, "page_no", *INDEX_FIELDS[1:])
 

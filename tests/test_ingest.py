@@ -7,9 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lastro.cli import main
 from lastro.config import JobConfig
 from lastro.plans.documents import mapping_problems
 from lastro.plans.store_loads import backfill
+from lastro.streaming.acceptance import AcceptanceRun, end_to_end_acceptance_job
+from lastro.streaming.index_feed import IndexFeedJob
 from lastro.streaming.lifecycle import GenericLifecycleJob, LifecycleJob, PagedLifecycleJob, seeded_replay
 from lastro.streaming.supervised import ingest_and_validate, lifecycle_restart_job, stream_run_report_job
 from lastro.streaming.window_history import WindowHistoryJob, window_history_job
@@ -238,17 +241,17 @@ def test_the_state_learns_of_a_backfill_and_is_rebuilt_under_a_new_checkpoint(sp
 def test_a_paged_index_lists_every_operation_in_bounded_rows(spark, inbox, settings):
     first = [scheduled("r", 100.0), *[cancelled("r", f"c{n}", 1.0) for n in range(4)], scheduled("quiet", 7.0)]
     inbox.drop(records(*first))
-    PagedLifecycleJob(spark, settings("lifecycle"), page_entries=2).run()
+    PagedLifecycleJob(spark, settings("lifecycle", page_entries=2)).run()
     inbox.drop(records(negotiated("r", "n", 10.0), cancelled("r", "c0", 3.0), first_offset=len(first)))
-    job = PagedLifecycleJob(spark, settings("lifecycle"), page_entries=2)
+    job = PagedLifecycleJob(spark, settings("lifecycle", page_entries=2))
     job.run()
     listed = "cancelamentos.id_cancelamento", "negociacoes.id_negociacao"
     pages = job.index.read().select("id_recebivel", "page_no", "valor_disponivel", "quantidade_cancelamentos", *listed)
     assert sorted(pages.collect()) == [
         ("quiet", 1, 7.0, 0, [], []),
-        ("r", 1, 84.0, 4, ["c1", "c2"], []),
-        ("r", 2, None, None, ["c3"], ["n"]),
-        ("r", 3, None, None, ["c0"], []),
+        ("r", 1, 84.0, 4, ["c0", "c1"], []),
+        ("r", 2, 84.0, 4, ["c2", "c3"], []),
+        ("r", 3, 84.0, 4, [], ["n"]),
     ]
 
 
@@ -275,3 +278,38 @@ def test_a_batch_after_a_backfill_rewrites_only_the_documents_that_it_touches(sp
     job = LifecycleJob(spark, settings("lifecycle"))
     assert job.run().totals["documents_written"] == 1
     assert dict(job.index.read().select("id_recebivel", "valor_disponivel").collect()) == {"r": 65.0, "other": 1.0}
+
+
+def test_the_feed_holds_each_windows_document_across_batches_and_a_failure(spark, inbox, settings, tmp_path, out_dir):
+    write_rows(tmp_path / "seed.parquet", "event_store", [scheduled("r", "100", data_vencimento="2025-02-30")])
+    sink = {"format": "json", "path": f"{out_dir}/sent"}
+    config = settings("search_index", store_seed=str(tmp_path / "seed.parquet"), index_connector=sink)
+    inbox.drop(records((1, cancelled("r", "c1", 10.0)), (16, negotiated("r", "n", 5.0))))
+    IndexFeedJob(spark, config).run()
+    later = (17, cancelled("r", "c2", 20.0, data_cancelamento="soon")), (31, scheduled("r", 50.0))
+    inbox.drop(records(*later, first_offset=2))
+    with pytest.raises(StreamingQueryException):
+        IndexFeedJob(spark, replace(config, index_connector={"format": "no-such-connector"})).run()
+    job = IndexFeedJob(spark, config)
+    job.run()
+
+    feed, start = job.feed.read(), at(0).timestamp() * 1000
+    windows = feed.select("window_start", "quantidade_eventos", "valor_disponivel", "cancelamentos.id_cancelamento")
+    assert sorted(windows.collect()) == [
+        (start, 1, 90, ["c1"]),
+        (start + 15e3, 2, 75, ["c2"]),
+        (start + 30e3, 1, 25, ["c2"]),
+    ]
+    assert mapping_problems(feed).isEmpty()
+    assert [document["valor_disponivel"] for document in saved_json(out_dir, "sent/*.json")] == [85, 25]
+
+
+def test_an_acceptance_run_passes_and_later_finds_a_damaged_document(spark, tmp_path, out_dir):
+    overtaking = cancelled("r", "c2", 2.004, received_at=at(-99))
+    events = archive(scheduled("r", 10.0), cancelled("r", "c1", 1.0), overtaking, scheduled("", 1.0))
+    result = end_to_end_acceptance_job(spark, write_tables(tmp_path, receivable_events=events * 2), out_dir)
+    assert result.collect() == [("r", 3, 2, 2, 10.0, 8.0, 2.004, 0.0, "OK")]
+    assert saved_json(out_dir, "reports/*.json") == [{"unroutable": 1}, {"checked": 1, "passed": 1, "failed": 0}]
+    index = AcceptanceRun(spark, out_dir).index
+    index.upsert(index.read().replace(2.004, 3.0))
+    assert main(["accept", "--out", out_dir]) == 1

@@ -297,7 +297,7 @@ def test_store_census(run):
     ]
 
 
-def test_consistency_rules_summary_and_saved_amounts(run, out_dir):
+def test_consistency_rules_summary_and_findings(run, out_dir):
     counts = {"quantidade_eventos": 3, "quantidade_cancelamentos": 1, "quantidade_negociacoes": 1}
     right = {"valor_original": 9.0, "valor_total_cancelado": 2.01, "cancelamentos": [{}], "negociacoes": [{}], **counts}
     faults = {
@@ -321,8 +321,11 @@ def test_consistency_rules_summary_and_saved_amounts(run, out_dir):
     assert run("consistency_summary", **tables) == expected
     errors = {row[0]: row[2] for row in run("consistency_check_job", out_dir, **tables) if row[1] == "ERROR"}
     assert errors == {rule: [rule] for rule in faults}
-    (amounts,) = [row["amounts"] for row in saved_json(out_dir, "*/*.json") if row["errors"] == ["cancel_total"]]
-    assert (amounts["doc_cancelled"], amounts["store_cancelled"]) == (2.011, 2.0)
+    (saved,) = [row["findings"] for row in saved_json(out_dir, "*/*.json") if row["errors"] == ["cancel_total"]]
+    assert saved == [{"rule_name": "cancel_total", "doc_value": 2.01, "store_value": 2.0}]
+    figures = [(3, 0), (2, 3), (None, 1), (0, 1), (9.001, 9), (2.01, 2), (-0.02, 0), (0, 1), (2, 1)]
+    expected = sorted((rule, rule, *sides) for rule, sides in zip(faults, figures))
+    assert run("consistency_findings_report", **tables) == expected
 
 
 def test_topic_offset_gaps(run):
