@@ -109,20 +109,26 @@ def fit_language_model(
     return LanguageModel(parts, Summary(prior, side, tokens, vocabulary_size, tuple(parents)))
 
 
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_documents(docs: DataFrame, model: LanguageModel, passes: int = 2) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``unigram_score``, ``score``, ``perplexity``.
 
     ``score`` is the text's log10 probability, each token's probability being averaged over the
     sampled seatings. ``unigram_score`` is the same under add-0.1 word frequencies, as a yardstick.
     Null and empty texts are scored as their end mark; null and repeated ids pass through.
 
-    A block asks once for each of its distinct words and pairs, however often it has them.
+    A block asks once for each of its distinct words and pairs, however often it has them. Each of
+    the ``passes`` scores a share of the documents and frees its shuffle files before the next begins.
     """
     summary = model.summary
-    questions = from_blocks(docs, partial(_ask, summary.side))
-    tasks = group_count(docs.sparkSession, corpus_bytes(docs), TILE_BYTES)
-    answers = deliver(questions.union(model.parts), summary.side**2, partial(_answer, len(summary.parents)))
-    scores = deliver(answers, tasks, partial(_score_block, summary), _SCORES)
+    groups = group_count(docs.sparkSession, corpus_bytes(docs) // passes, TILE_BYTES)
+
+    def scored(share: int) -> DataFrame:
+        some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == share)
+        questions = from_blocks(some, partial(_ask, summary.side)).union(model.parts)
+        answers = deliver(questions, summary.side**2, partial(_answer, len(summary.parents)))
+        return settle(deliver(answers, groups, partial(_score_block, summary), _SCORES))
+
+    scores = reduce(DataFrame.union, map(scored, range(passes)))
     return scores.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
 
