@@ -19,6 +19,8 @@ from lastro.sources.tables import spread_for_parsing, table_path, useful_tasks
 BLOCK_BYTES = 8 << 20
 WORD = r"[^\x20\x09-\x0D]+"
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Once a result lies in the shared folder, nothing will read the shuffle files behind it again.
 DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -48,7 +50,13 @@ def computed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def ids_and_texts(docs: DataFrame, *more: Column) -> DataFrame:
-    """Just ``doc_id``, as a long, and ``text``, with null made empty."""
+    """Just ``doc_id``, as a long, and ``text``, with null made empty.
+
+    Unless the session sets a size, this also has Spark hand rows to Python about a block at a time.
+    Its default is eight times that, and both the JVM and the worker would hold on to such buffers.
+    """
+    if docs.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(_ARROW_BATCH_BYTES, "7m")
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), filled_text().alias("text"), *more)
 
 

@@ -79,8 +79,9 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, group_bytes: int
     spans = repeats.groupBy(identity).agg(F.collect_set(F.array("start", "length")).alias("spans"))
     rows = docs.select(F.struct("*").alias("document"), "doc_id", text_key()).select("document", identity)
     joined = attach(rows, spans, "identity", how="left")
-    cut = F.arrow_udf(_cut_spans, "n_words long, n_removed long, kept_text binary")("document.text", "spans")
-    return joined.select("document", cut.alias("cut")).select(
+    # Unless marked so, a later filter has Spark cut every text twice, in a second Python worker per task.
+    cut = F.arrow_udf(_cut_spans, "n_words long, n_removed long, kept_text binary").asNondeterministic()
+    return joined.select("document", cut("document.text", "spans").alias("cut")).select(
         "document",
         "cut.n_words",
         "cut.n_removed",

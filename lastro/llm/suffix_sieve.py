@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -39,8 +40,7 @@ def _list_windows(min_words: int, groups: int, number: int, block: pa.RecordBatc
     words = Words(block["text"])
     hashes, (rows, places) = words.hashes(), words.runs(min_words)
     before = np.where(places == words.bounds[rows], _TEXT_START, hashes[places - 1])
-    encoded = pa.array(run_hashes(hashes, min_words)[places]).dictionary_encode()
-    codes, windows = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
+    codes, windows = pd.factorize(run_hashes(hashes, min_words)[places])
     is_first = changes(np.maximum.accumulate(codes))
     firsts, always_before = places[is_first].astype(np.int32), before[is_first]
     always_before[codes[before != always_before[codes]]] = _TEXT_START
@@ -58,7 +58,7 @@ def _count_windows(inbox: Inbox) -> Iterator[pa.RecordBatch]:
     if "windows" not in inbox:
         return
     short_hashes, before, counts, places = inbox.open("windows")
-    codes = pa.array(short_hashes).dictionary_encode().indices.to_numpy()
+    codes, _ = pd.factorize(short_hashes)
     some_before = np.empty_like(before)
     some_before[codes] = before
     varied = np.bincount(codes, (before != some_before[codes]) | (before == _TEXT_START)) > 0

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -36,6 +37,17 @@ def utf8(texts: pa.Array) -> np.ndarray:
     return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
 
 
+def _split(texts: pa.Array, spelling: bytes) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts, and how many come before each text and before the end."""
+    raw = utf8(texts)
+    text_starts = offsets([len(text) + 1 for text in raw])
+    raw = np.frombuffer(b" ".join([b"", *raw, b""]).translate(spelling), np.uint8)
+    inside = raw != _SPACE
+    starts, ends = np.flatnonzero(inside[1:] > inside[:-1]), np.flatnonzero(inside[1:] < inside[:-1])
+    buffers = [None, pa.py_buffer(offsets(np.subtract(ends, starts, out=ends))), pa.py_buffer(raw[inside])]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers), np.searchsorted(starts, text_starts)
+
+
 class Words:
     """The words of some texts, end to end.
 
@@ -45,17 +57,11 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array, spelling: bytes = AS_WRITTEN):
-        raw = utf8(texts)
-        data = np.frombuffer(b" ".join([b"", *raw, b""]).translate(spelling), np.uint8)
-        inside = data != _SPACE
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
-        starts, ends = edges[::2], edges[1::2]
-        buffers = [None, pa.py_buffer(offsets(ends - starts)), pa.py_buffer(data[inside])]
-        encoded = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
-
+        spelled, self.bounds = _split(texts, spelling)
+        # Arrow's own allocator would keep the hash table's memory where numpy cannot reuse it.
+        encoded = pc.dictionary_encode(spelled, memory_pool=pa.system_memory_pool())
         self.codes = encoded.indices.to_numpy()
         self.vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False)
-        self.bounds = np.searchsorted(starts, offsets([len(text) + 1 for text in raw]))
         self.counts = np.diff(self.bounds)
 
     def hashes(self) -> np.ndarray:
