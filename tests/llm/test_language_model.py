@@ -9,7 +9,6 @@ import pytest
 from lastro.llm.language_model import Prior, fit_language_model, score_documents
 from lastro.llm.queries import language_model_scores
 from lastro.llm.seating import draw_tables, log_stirling
-from lastro.session import shared_folder
 from tests.compare import by_key
 from tests.llm.corpora import documents, odd_rows
 
@@ -85,7 +84,9 @@ def test_sampled_predictions_approach_the_exact_posterior(spark):
         assert scores[number]["score"] == pytest.approx(expected, abs=0.04 * scores[number]["n_tokens"])
 
 
-def test_scores_do_not_depend_on_blocks_and_scratch_tables_are_removed(spark, monkeypatch):
+def test_scores_do_not_depend_on_blocks_and_scratch_tables_are_removed(spark, monkeypatch, tmp_path):
+    # Other sessions may have scratch tables of their own in the configured folder.
+    monkeypatch.setattr("lastro.session.shared_folder", lambda _: str(tmp_path))
     texts = [text for _, text in odd_rows()]
     model = fit_language_model(documents(spark, texts[::2]), burn_in=1, samples=1, tile_bytes=25_000)
     assert model.summary.side == 3
@@ -93,9 +94,7 @@ def test_scores_do_not_depend_on_blocks_and_scratch_tables_are_removed(spark, mo
     monkeypatch.setattr("lastro.llm.corpus.BLOCK_BYTES", 500)
     monkeypatch.setattr("lastro.llm.parcels.FAN_OUT", 4)
     assert by_key(score_documents(documents(spark, texts, 4), model), "doc_id") == whole
-    assert not any(
-        name.startswith("language_model") for name in os.listdir(f"{shared_folder(spark).removeprefix('file:')}/lastro")
-    )
+    assert os.listdir(tmp_path / "lastro") == []
 
 
 def test_without_training_text_every_token_is_the_unknown_word(spark):
